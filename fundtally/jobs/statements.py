@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fundtally.functions.dates import month_start
 from fundtally.operators.reconciliation import is_material
 from fundtally.schemas import MONTH, heading
-from fundtally.session import batched_file_listing, shuffle_width
+from fundtally.session import many_small_files, session_settings, shuffle_width
 from fundtally.sources.csv_reports import WRITE_OPTIONS, read_report
 
 # Readable, safe on any file system, and distinct even for names that differ only in case or accents.
@@ -20,18 +20,19 @@ def export_statements(details: DataFrame, destination: str) -> DataFrame:
     has one writer, so this last step is the only one that gathers a fund's rows; they are just its
     material breaks, and the sort spills to disk.
     """
+    spark = details.sparkSession
     (
         details.where(is_material())
         .withColumn("fund", F.expr(_FOLDER_NAME))
-        .repartition(shuffle_width(details.sparkSession), "fund")
+        .repartition(shuffle_width(spark), "fund")
         .sortWithinPartitions("fund", *MONTH, "instrument_id")
         .toDF(*map(heading, details.columns), "fund")
         .write.partitionBy("fund")
         .options(**WRITE_OPTIONS, maxRecordsPerFile=0, partitionOverwriteMode="static")
         .csv(destination, mode="overwrite")
     )
-    with batched_file_listing(details.sparkSession):
-        return read_report(details.sparkSession, destination, details.schema).withColumn("file", F.input_file_name())
+    with session_settings(spark, many_small_files(spark)):
+        return read_report(spark, destination, details.schema).withColumn("file", F.input_file_name())
 
 
 def statement_totals(statements: DataFrame) -> DataFrame:

@@ -6,13 +6,24 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_OPEN_COST = "spark.sql.files.openCostInBytes"
 
 
-def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Master and sizing are left to `spark-submit` unless `settings` names them."""
+@contextmanager
+def job_session(app_name: str, settings: Mapping[str, str]) -> Iterator[SparkSession]:
+    """Join the running session, or start one for the length of a block.
+
+    Master and sizing are left to `spark-submit` unless `settings` names them.
+    """
+    joined = SparkSession.getActiveSession() is not None
     # Recording a Python call site for every column expression costs more than planning the query.
     builder = SparkSession.builder.appName(app_name).config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map=dict(settings)).getOrCreate()
+    try:
+        yield spark
+    finally:
+        if not joined:
+            spark.stop()
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -31,11 +42,25 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 @contextmanager
-def batched_file_listing(spark: SparkSession) -> Iterator[None]:
-    """List many paths with one task per core. By default Spark starts a task for every single path."""
-    previous = spark.conf.get(_LISTING_TASKS)
-    spark.conf.set(_LISTING_TASKS, min(int(previous), spark.sparkContext.defaultParallelism))
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings for the length of a block."""
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_LISTING_TASKS, previous)
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def many_small_files(spark: SparkSession) -> dict[str, str]:
+    """Settings for a folder with a file per fund.
+
+    By default Spark starts one task to list each path, and reads no more than 32 files in a task.
+    """
+    listing_tasks = min(int(spark.conf.get(_LISTING_TASKS)), spark.sparkContext.defaultParallelism)
+    return {_LISTING_TASKS: str(listing_tasks), _OPEN_COST: spark.conf.get(_OPEN_COST, None) or "256k"}

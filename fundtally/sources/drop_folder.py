@@ -45,6 +45,17 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _with_file_details(spark.read.text(folder, lineSep="\n"))
 
 
+def stream_files(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
+    """Every file that appears in the folder as one row of `feed_files`."""
+    layout = "path string, modificationTime timestamp, length bigint, content binary"
+    files = spark.readStream.options(**file_stream_options(max_files_per_batch)).load(folder, "binaryFile", layout)
+    return files.select(
+        percent_decode("_metadata.file_name").alias("file_name"),
+        F.col("modificationTime").alias("arrived_at"),
+        F.col("content").cast("string").alias("csv_text"),
+    )
+
+
 def with_row_ids(lines: DataFrame) -> DataFrame:
     """Number lines straight after reading, while those of a block still follow each other."""
     return lines.withColumn("row_id", F.monotonically_increasing_id())

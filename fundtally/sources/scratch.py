@@ -8,10 +8,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from fundtally.errors import InvalidSettings
-from fundtally.session import runs_in_one_process
+from fundtally.session import runs_in_one_process, session_settings
+from fundtally.sources.filesystem import working_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_PRIVATE_FOLDER_SETTING = "spark.fundtally.scratch.folder"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.
@@ -30,7 +33,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/fundtally/{label}-{uuid.uuid4().hex}"
+    parent = spark.conf.get(_PRIVATE_FOLDER_SETTING, None) or f"{shared_folder(spark)}/fundtally"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def private_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep a block's scratch files in one new folder, which is removed once the block has succeeded.
+
+    Results may read from those files, so they have to be used or written inside the block.
+    """
+    with working_folder(spark, f"{shared_folder(spark)}/fundtally") as folder:
+        with session_settings(spark, {_PRIVATE_FOLDER_SETTING: folder}):
+            yield
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

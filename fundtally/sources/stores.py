@@ -66,10 +66,21 @@ class DatabaseStore:
 Store = FolderStore | DatabaseStore
 
 
+def _is_database(location: str) -> bool:
+    return location.startswith("jdbc:")
+
+
 def open_store(spark: SparkSession, location: str) -> Store:
     """The store at a JDBC URL or in a folder."""
     location = str(location)
-    return DatabaseStore(spark, location) if location.startswith("jdbc:") else FolderStore(spark, location)
+    return DatabaseStore(spark, location) if _is_database(location) else FolderStore(spark, location)
+
+
+def open_folder_store(spark: SparkSession, location: str) -> FolderStore:
+    """The store in a folder, for work that a database store does not offer."""
+    if _is_database(str(location)):
+        raise InvalidSettings("this needs a store that is a folder, not a database")
+    return FolderStore(spark, str(location))
 
 
 def check_destinations(store: Store, *destinations: str, keep: tuple[str, ...] = ()) -> None:
@@ -79,7 +90,7 @@ def check_destinations(store: Store, *destinations: str, keep: tuple[str, ...] =
         return f"{qualified(store.spark, path).rstrip('/')}/"
 
     tables = map(store.path, TABLES) if isinstance(store, FolderStore) else ()
-    taken = [as_folder(path) for path in (*tables, *keep)]
+    taken = [as_folder(path) for path in (*tables, *keep) if not _is_database(path)]
     for destination in map(as_folder, destinations):
         for other in taken:
             if other.startswith(destination) or destination.startswith(other):

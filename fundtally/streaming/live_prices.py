@@ -14,7 +14,7 @@ from fundtally.operators.reconciliation import is_material
 from fundtally.schemas import FUND_MONTH, HOLDING, INSTRUMENT_MONTH
 from fundtally.sources.scratch import materialize
 from fundtally.streaming.maintained_table import MaintainedTable
-from fundtally.streaming.runner import run_until_drained
+from fundtally.streaming.runner import append_until_drained
 
 
 def maintain_month_prices(quote_stream: DataFrame, folder: str) -> DataFrame:
@@ -25,10 +25,7 @@ def maintain_month_prices(quote_stream: DataFrame, folder: str) -> DataFrame:
 
 
 def raise_break_alerts(file_stream: DataFrame, rules: DataFrame, quotes: DataFrame, folder: str) -> DataFrame:
-    """Append an alert for every materially mispriced line of every arriving file, resent ones too.
-
-    The stream holds no state, and the file sink's own log makes each batch count exactly once.
-    """
+    """Append an alert for every materially mispriced line of every arriving file, resent ones too."""
     closes = materialize(month_prices(quotes).select(*PRICE_MONTH, "instrument_id", "eom_price"), "month-prices")
     alerts = (
         with_month_prices(offered_positions(file_stream, rules), closes)
@@ -38,7 +35,7 @@ def raise_break_alerts(file_stream: DataFrame, rules: DataFrame, quotes: DataFra
         .where(is_material())
     )
     table = f"{folder}/table"
-    run_until_drained(alerts, lambda writer: writer.format("parquet").option("path", table), f"{folder}/checkpoint")
+    append_until_drained(alerts, table, f"{folder}/checkpoint")
     return alerts.sparkSession.read.schema(alerts.schema).parquet(table)
 
 
