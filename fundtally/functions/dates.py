@@ -1,7 +1,5 @@
 """Strict date reading and calendar arithmetic that ignores the session's time zone."""
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,29 +7,23 @@ from fundtally.schemas import MONTH
 
 SECONDS_PER_DAY = 86_400
 
-_PART_PATTERNS = {
-    "yyyy": "(?<year>[0-9]{4})",
-    "MM": "(?<month>[0-9]{2})",
-    "dd": "(?<day>[0-9]{2})",
-    "M": "(?<month>[0-9]{1,2})",
-    "d": "(?<day>[0-9]{1,2})",
-}
+# Spark would accept a year 0000, which the calendar does not have.
+_YEAR = "(?!0000)[0-9]{4}"
 
 
-def date_shape(date_format: str) -> str:
-    """A regular expression for text that looks like `date_format`, real date or not."""
-    return re.sub("|".join(_PART_PATTERNS), lambda part: _PART_PATTERNS[part.group()], date_format)
+def parse_iso_date(text: Column) -> Column:
+    """The date in `text`, or null unless the whole text is a calendar date written as `yyyy-MM-dd`.
 
+    `to_date` would raise or accept near misses depending on the session's ANSI mode and parser policy.
+    """
+    return F.when(text.rlike(rf"\A{_YEAR}-[0-9][0-9]-[0-9][0-9]\z"), text.try_cast("date"))
 
-def parse_date(text: Column, date_format: str) -> Column:
-    """The date in `text`, or null unless the whole text has `date_format` and is a calendar date.
 
-    `to_date` would raise or accept near misses depending on the session's ANSI mode and parser
-    policy. Here the text is rearranged to ISO order, which leaves just `--` of any other shape.
-    """
-    iso = F.regexp_replace(text, rf"(?s)\A(?:{date_shape(date_format)}\z|.*)", "${year}-${month}-${day}")
-    # Spark would accept a year 0000, which the calendar does not have.
-    return F.replace(iso, F.lit("0000-"), F.lit("--")).try_cast("date")
+def parse_month_first_date(text: Column) -> Column:
+    """The date in `text`, or null unless the whole text is a calendar date written as `M/d/yyyy`."""
+    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    year_first = F.concat_ws("-", F.substring_index(text, "/", -1), month_and_day)
+    return F.when(text.rlike(rf"\A[0-9][0-9]?/[0-9][0-9]?/{_YEAR}\z"), year_first.try_cast("date"))
 
 
 def midnight_seconds(date: Column | str) -> Column:

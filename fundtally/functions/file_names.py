@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fundtally.functions.dates import date_shape, parse_date
+from fundtally.functions.dates import parse_iso_date
 
 # The formats in which funds write the report date.
 DATE_FORMATS = ("dd-MM-yyyy", "dd_MM_yyyy", "MM_dd_yyyy", "MM-dd-yyyy", "yyyy-MM-dd", "yyyyMMdd")
@@ -18,6 +18,11 @@ def percent_decode(text: Column | str) -> Column:
     return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
 
 
+def name_in_uri(uri: Column | str) -> Column:
+    """A file's own name, from the escaped path that `input_file_name` and `_metadata` report for it."""
+    return percent_decode(F.substring_index(uri, "/", -1))
+
+
 def claimed_fund(file_name: Column | str) -> Column:
     """The fund that a file name claims to come from; whether that fund exists is not checked."""
     name = percent_decode(F.substring_index(file_name, ".", 1))
@@ -26,12 +31,12 @@ def claimed_fund(file_name: Column | str) -> Column:
     return F.regexp_replace(name, r"(?U)\A\s+|\s+\z", "")
 
 
-def date_pieces(file_name: Column | str, date_format: str) -> Column:
+def date_pieces(file_name: Column | str, date_format: Column) -> Column:
     """All pieces of a name that look like `date_format`, from left to right without overlap."""
-    return F.regexp_extract_all(file_name, F.lit(date_shape(date_format)), 0)
+    return F.regexp_extract_all(file_name, F.regexp_replace(date_format, "[yMd]", "[0-9]"), 0)
 
 
-def report_date(file_name: Column | str, date_format: str) -> Column:
-    """The date in a name: null unless exactly one piece has the format and it is a calendar date."""
-    pieces = date_pieces(file_name, date_format)
-    return F.when(F.size(pieces) == 1, parse_date(F.get(pieces, 0), date_format))
+def report_date(pieces: Column, date_format: Column) -> Column:
+    """The date that a name's `date_pieces` give: null unless there is just one and it is a calendar date."""
+    parts = (F.substring(F.get(pieces, 0), F.instr(date_format, part), len(part)) for part in ("yyyy", "MM", "dd"))
+    return F.when(F.size(pieces) == 1, parse_iso_date(F.concat_ws("-", *parts)))

@@ -7,7 +7,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundtally.operators.prices import BOND_DATE_FORMAT, EQUITY_DATE_FORMAT
+from fundtally.functions.dates import parse_iso_date, parse_month_first_date
 from fundtally.operators.validation import LOADED, judge_instruments, judge_quotes, one_row_per_copy, with_repeats
 from fundtally.schemas import TABLES
 from fundtally.sources.declared_schema import declare_schema
@@ -15,8 +15,8 @@ from fundtally.sources.scratch import cached
 from fundtally.sources.stores import FolderStore, Store, check_destinations
 
 _JUDGES = {
-    "bond_prices": partial(judge_quotes, id_column="isin", date_format=BOND_DATE_FORMAT),
-    "equity_prices": partial(judge_quotes, id_column="symbol", date_format=EQUITY_DATE_FORMAT),
+    "bond_prices": partial(judge_quotes, id_column="isin", read_date=parse_iso_date),
+    "equity_prices": partial(judge_quotes, id_column="symbol", read_date=parse_month_first_date),
     "bond_reference": partial(judge_instruments, id_column="isin"),
     "equity_reference": partial(judge_instruments, id_column="symbol"),
 }

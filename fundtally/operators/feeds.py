@@ -5,9 +5,7 @@ per registered fund: `fund_name` and the `date_format` of its file names. Taking
 a rule.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,12 +15,9 @@ from fundtally.functions.evaluation import computed_once
 from fundtally.functions.file_names import DATE_FORMATS, claimed_fund, date_pieces, report_date
 from fundtally.operators.joins import lookup
 from fundtally.schemas import FEED_FIELDS, FILE_NAME_FIELDS, ORIGIN
+from fundtally.session import shuffle_width
 
-
-def _by_rule(expression: Callable[[str], Column]) -> Column:
-    """`expression` for the row's own `date_format`; null if that is not a known format."""
-    rule = F.col("date_format")
-    return F.coalesce(*(F.when(rule == date_format, expression(date_format)) for date_format in DATE_FORMATS))
+_LINES_PER_CHUNK = 500
 
 
 def identify_files(files: DataFrame, rules: DataFrame) -> DataFrame:
@@ -31,21 +26,20 @@ def identify_files(files: DataFrame, rules: DataFrame) -> DataFrame:
     `status` is `ok`, or the first fault: `unknown_fund`, `no_rule` (no known date format is agreed),
     `no_date`, `multiple_dates` or `invalid_date`. The date columns are null unless it is `ok`.
     """
-    name = F.col("file_name")
     status = """CASE WHEN fund_name IS NULL THEN 'unknown_fund'
-                     WHEN dates IS NULL THEN 'no_rule'
-                     WHEN dates = 0 THEN 'no_date'
-                     WHEN dates > 1 THEN 'multiple_dates'
+                     WHEN date_format IS NULL THEN 'no_rule'
+                     WHEN size(pieces) = 0 THEN 'no_date'
+                     WHEN size(pieces) > 1 THEN 'multiple_dates'
                      WHEN report_date IS NULL THEN 'invalid_date'
                      ELSE 'ok' END"""
-    registered = rules.selectExpr("fund_name AS claimed_fund", "fund_name", "date_format")
+    rule = F.col("date_format")
+    registered = rules.select(
+        F.col("fund_name").alias("claimed_fund"), "fund_name", F.when(rule.isin(*DATE_FORMATS), rule).alias("date_format")
+    )
     return (
-        lookup(files.withColumn("claimed_fund", claimed_fund(name)), registered, ["claimed_fund"], "left")
-        .select(
-            "*",
-            _by_rule(lambda date_format: F.size(date_pieces(name, date_format))).alias("dates"),
-            computed_once(_by_rule(lambda date_format: report_date(name, date_format))).alias("report_date"),
-        )
+        lookup(files.withColumn("claimed_fund", claimed_fund("file_name")), registered, ["claimed_fund"], "left")
+        .withColumn("pieces", date_pieces("file_name", rule))
+        .withColumn("report_date", computed_once(report_date(F.col("pieces"), rule)))
         .select(
             *files.columns,
             F.expr(status).alias("status"),
@@ -64,14 +58,21 @@ def usable_files(files: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def data_lines(files: DataFrame) -> DataFrame:
-    """One row per non-blank `line` after the header, with `line_no` counting all lines of its file from 1."""
+    """One row per non-blank `line` after the header, with `line_no` counting all lines of its file from 1.
+
+    Files are dealt out in chunks of lines, so that a very large one is parsed by many tasks.
+    """
     kept = [name for name in files.columns if name != "csv_text"]
+    chunks = f"""transform(sequence(0, size(lines) - 1, {_LINES_PER_CHUNK}),
+                           skipped -> struct(skipped, slice(lines, skipped + 1, {_LINES_PER_CHUNK})))"""
     return (
         files.select(*kept, split_lines("csv_text").alias("lines"))
         .withColumn("header_no", header_line_no("lines"))
-        .select(*kept, "header_no", F.posexplode_outer("lines").alias("lines_before", "line"))
-        .where(F.expr("lines_before >= header_no") & is_filled(F.col("line")))
-        .selectExpr(*kept, "lines_before + 1L AS line_no", "line")
+        .selectExpr(*kept, "header_no", f"inline({chunks}) AS (skipped, chunk)")
+        .repartition(shuffle_width(files.sparkSession), "file_name", "skipped")
+        .selectExpr(*kept, "header_no", "skipped", "posexplode(chunk) AS (place, line)")
+        .where(F.expr("skipped + place >= header_no") & is_filled(F.col("line")))
+        .selectExpr(*kept, "skipped + place + 1L AS line_no", "line")
     )
 
 

@@ -1,26 +1,29 @@
 """Reference prices: one typed history of quotes, and the prices per day and month drawn from it."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundtally.functions.dates import is_weekday, midnight_seconds, month_index, parse_date
+from fundtally.functions.dates import is_weekday, midnight_seconds, month_index, parse_iso_date, parse_month_first_date
 from fundtally.functions.evaluation import computed_once
 from fundtally.operators.joins import lookup
 from fundtally.schemas import EQUITIES, GOVERNMENT_BOND, GOVERNMENT_BONDS, INSTRUMENT_MONTH
 
-# How each price source writes its dates.
-BOND_DATE_FORMAT = "yyyy-MM-dd"
-EQUITY_DATE_FORMAT = "M/d/yyyy"
-
 PRICE_MONTH = ("price_year", "price_month")
 
+DateReader = Callable[[Column], Column]
+
 
-def _typed_quotes(source: DataFrame, id_column: str, date_format: str, financial_type: str) -> DataFrame:
+def quote_date(source: DataFrame, read_date: DateReader) -> Column:
+    """The `price_date` of a price table as a date, for use in a `select`. Only text needs to be read."""
     date = F.col("price_date")
-    if dict(source.dtypes)["price_date"] != "date":
-        date = computed_once(parse_date(date, date_format))
+    return date if dict(source.dtypes)["price_date"] == "date" else computed_once(read_date(date))
+
+
+def _typed_quotes(source: DataFrame, id_column: str, read_date: DateReader, financial_type: str) -> DataFrame:
     return source.select(
-        date.alias("price_date"),
+        quote_date(source, read_date).alias("price_date"),
         F.col(id_column).alias("instrument_id"),
         "price",
         F.lit(financial_type).alias("financial_type"),
@@ -30,11 +33,11 @@ def _typed_quotes(source: DataFrame, id_column: str, date_format: str, financial
 def combine_quotes(bond_prices: DataFrame, equity_prices: DataFrame) -> DataFrame:
     """Both price tables as one history: `price_date`, `instrument_id`, `price`, `financial_type`.
 
-    No row is dropped; a date that is not in its table's format becomes null. Tables whose dates are
-    already typed, as in a loaded reference store, are taken as they are.
+    Bond dates are written `yyyy-MM-dd` and equity dates `M/d/yyyy`. No row is dropped; any other text
+    becomes null. Dates that are already typed, as in a loaded reference store, are taken as they are.
     """
-    bonds = _typed_quotes(bond_prices, "isin", BOND_DATE_FORMAT, GOVERNMENT_BONDS)
-    return bonds.unionByName(_typed_quotes(equity_prices, "symbol", EQUITY_DATE_FORMAT, EQUITIES))
+    bonds = _typed_quotes(bond_prices, "isin", parse_iso_date, GOVERNMENT_BONDS)
+    return bonds.unionByName(_typed_quotes(equity_prices, "symbol", parse_month_first_date, EQUITIES))
 
 
 def calendar_quotes(quotes: DataFrame) -> DataFrame:

@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundtally.functions.dates import parse_date
-from fundtally.functions.evaluation import computed_once
 from fundtally.operators.joins import lookup
+from fundtally.operators.prices import DateReader, quote_date
 from fundtally.session import shuffle_width
 
 LOADED = "loaded"
@@ -29,14 +28,14 @@ def judge_instruments(source: DataFrame, id_column: str) -> DataFrame:
     return _judge(source, [id_column], f"if({id_column} <> '', NULL, 'no_id')")
 
 
-def judge_quotes(source: DataFrame, id_column: str, date_format: str) -> DataFrame:
+def judge_quotes(source: DataFrame, id_column: str, read_date: DateReader) -> DataFrame:
     """A quote is `loaded` unless it has `no_id`, a `bad_date`, a `bad_price` or a `conflict` on its date.
 
     `price_date` becomes a date; text that is none is kept in `unreadable_date`.
     """
-    quotes = source.select(
-        computed_once(parse_date(F.col("price_date"), date_format)).alias("date"), "price_date", id_column, "price"
-    ).selectExpr("date AS price_date", id_column, "price", "if(date IS NULL, price_date, NULL) AS unreadable_date")
+    quotes = source.withColumn("date", quote_date(source, read_date)).selectExpr(
+        "date AS price_date", id_column, "price", "if(date IS NULL, string(price_date), NULL) AS unreadable_date"
+    )
     fault = f"""CASE WHEN coalesce({id_column}, '') = '' THEN 'no_id'
                      WHEN price_date IS NULL THEN 'bad_date'
                      WHEN coalesce(price, 0) <= 0 THEN 'bad_price' END"""

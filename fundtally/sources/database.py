@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import ExitStack, closing, contextmanager
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from fundtally.sources.partitions import Month, in_months
 from fundtally.sources.position_table import PositionTable
 
 _ROWS_PER_CALL = "10000"
+_ROWS_TO_PLACE_CUTS = 2000
 _STAGING_ATTEMPTS = 3
 
 _LOADED_FILES = "file_name string, fund_name string, report_year int, report_month int, positions bigint"
@@ -33,14 +35,12 @@ class Database:
     def read(self, table: str, types: StructType, split_by: str | None = None) -> DataFrame:
         """A table under its column names, those in `types` cast to their type.
 
-        `split_by` names a whole-number column whose range is divided among the connections.
+        `split_by` names a numeric column by which the rows are divided among the connections.
         """
-        reader = self.spark.read.format("jdbc").options(url=self.url, dbtable=table, fetchsize=_ROWS_PER_CALL)
-        if split_by:
-            column = self._quoted(split_by)
-            low, high = self._numbers(f"SELECT MIN({column}), MAX({column}) FROM {table}")
-            reader.options(partitionColumn=column, lowerBound=low, upperBound=high, numPartitions=self.connections)
-        rows = reader.load()
+        reader = self.spark.read.option("fetchsize", _ROWS_PER_CALL)
+        rows = reader.jdbc(self.url, table)
+        if split_by and (ranges := self._ranges(rows, split_by)):
+            rows = reader.jdbc(self.url, table, predicates=ranges)
         rows = rows.toDF(*map(column_name, rows.columns))
         known = (field for field in types if field.name in rows.columns)
         return rows.withColumns({field.name: F.col(field.name).cast(field.dataType) for field in known})
@@ -70,6 +70,17 @@ class Database:
             for sql in statements:
                 statement.executeUpdate(sql)
 
+    def _ranges(self, rows: DataFrame, name: str) -> list[str]:
+        """Conditions of which every row meets exactly one, cut at the quantiles of the table's first rows."""
+        shares = [place / self.connections for place in range(1, self.connections)]
+        first_rows = rows.toDF(*map(column_name, rows.columns)).select(name).limit(_ROWS_TO_PLACE_CUTS)
+        cuts = sorted(set(first_rows.approxQuantile(name, shares, 0.01))) if shares else []
+        if not cuts:
+            return []
+        column, cuts = self._quoted(name), [f"{cut:.16E}" for cut in cuts]
+        inner = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
+        return [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]
+
     @contextmanager
     def _staged(self, rows: DataFrame, table: str) -> Iterator[str]:
         staging, expected = f"{table}_{uuid.uuid4().hex[:12]}", rows.count()
@@ -77,7 +88,7 @@ class Database:
         try:
             for _ in range(_STAGING_ATTEMPTS):
                 self._write(rows, staging, "overwrite")
-                if self._numbers(f"SELECT COUNT(*) FROM {staging}") == [expected]:
+                if self._row_count(staging) == expected:
                     break
             else:
                 raise FundtallyError(f"could not stage exactly {expected} rows for {table}")
@@ -89,12 +100,11 @@ class Database:
         writer = rows.toDF(*map(heading, rows.columns)).write
         writer.options(batchsize=_ROWS_PER_CALL, numPartitions=self.connections).jdbc(self.url, table, mode)
 
-    def _numbers(self, query: str) -> list[int]:
-        """The single row of a query for whole numbers, with 0 for null."""
+    def _row_count(self, table: str) -> int:
         with self._transaction() as connection, closing(connection.createStatement()) as statement:
-            result = statement.executeQuery(query)
+            result = statement.executeQuery(f"SELECT COUNT(*) FROM {table}")
             result.next()
-            return [result.getLong(place + 1) for place in range(result.getMetaData().getColumnCount())]
+            return result.getLong(1)
 
     def _quoted(self, *names: str) -> str:
         with self._transaction() as connection:
@@ -134,7 +144,8 @@ class DatabasePositions(PositionTable):
         return self._database.read(self._table, POSITIONS).schema
 
     def read(self) -> DataFrame:
-        return self._database.read(self._table, POSITIONS, split_by="report_ts")
+        # Prices vary within every fund and month, so a large fund or a single month is spread too.
+        return self._database.read(self._table, POSITIONS, split_by="price")
 
     def append(self, rows: DataFrame) -> None:
         schema = self.schema()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundtally.functions.csv_lines import is_filled
-from fundtally.functions.file_names import percent_decode
+from fundtally.functions.file_names import name_in_uri
 from fundtally.operators.joins import lookup
 
 _BLOCK = ("escaped_name", "block_start")
@@ -50,7 +50,7 @@ def stream_files(spark: SparkSession, folder: str, max_files_per_batch: int | No
     layout = "path string, modificationTime timestamp, length bigint, content binary"
     files = spark.readStream.options(**file_stream_options(max_files_per_batch)).load(folder, "binaryFile", layout)
     return files.select(
-        percent_decode("_metadata.file_name").alias("file_name"),
+        name_in_uri("_metadata.file_path").alias("file_name"),
         F.col("modificationTime").alias("arrived_at"),
         F.col("content").cast("string").alias("csv_text"),
     )
@@ -80,7 +80,7 @@ def index_blocks(lines: DataFrame) -> DataFrame:
             *_BLOCK,
             "shift",
             F.min(F.expr("first_filled_row + shift")).over(in_file).alias("header_no"),
-            percent_decode("escaped_name").alias("file_name"),
+            name_in_uri("escaped_name").alias("file_name"),
             "arrived_at",
         )
     )

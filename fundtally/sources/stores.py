@@ -56,11 +56,11 @@ class DatabaseStore:
         return DatabasePositions(self.database)
 
     def read(self, table: str) -> DataFrame:
-        return self.database.read(table, TABLES[table])
+        return self.database.read(table, TABLES[table], split_by="price" if "price" in TABLES[table].names else None)
 
     def check(self, table: str) -> None:
         """Raise `SchemaMismatch` unless the table has the expected columns."""
-        require_columns(table, self.read(table).schema, TABLES[table])
+        require_columns(table, self.database.read(table, TABLES[table]).schema, TABLES[table])
 
 
 Store = FolderStore | DatabaseStore
