@@ -24,8 +24,8 @@ def append_new_holdings(table: PositionTable, offered: DataFrame, quarantine: st
     """
     table.prepare()
     with cached(offered):
-        in_offered_months = table.read().where(in_months(months_in(offered)))
-        stored = lookup(in_offered_months, offered.select(*FUND_MONTH).distinct(), FUND_MONTH, "left_semi")
+        reports = materialize(offered.select(*FUND_MONTH).distinct(), "offered-reports")
+        stored = lookup(table.read().where(in_months(months_in(reports))), reports, FUND_MONTH, "left_semi")
         lines = materialize(classify_by_holding(offered, stored), "classified-lines")
     if strict and (conflict := lines.where("outcome = 'conflict'").first()):
         raise RejectedInput(f"{conflict.file_name}, line {conflict.line_no} conflicts with the row holding its key")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundtally.operators.joins import lookup
-from fundtally.sources.scratch import materialize
+from fundtally.sources.scratch import materialize, materialize_and_measure
 
 
 def _smallest_neighbours(edges: DataFrame, named: str) -> DataFrame:
@@ -42,7 +42,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         links.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct(), "edges"
     )
     while True:
-        tightened = materialize(_small_star(_large_star(edges)), "edges")
+        tightened, step = materialize_and_measure(_small_star(_large_star(edges)), "edges", any_moved="any(moved)")
         edges = tightened.drop("moved")
-        if tightened.where("moved").isEmpty():
+        if not step.any_moved:
             return edges.toDF("node", "root")

@@ -57,8 +57,8 @@ def stream_files(spark: SparkSession, folder: str, max_files_per_batch: int | No
 
 
 def with_row_ids(lines: DataFrame) -> DataFrame:
-    """Number lines straight after reading, while those of a block still follow each other."""
-    return lines.withColumn("row_id", F.monotonically_increasing_id())
+    """Number lines straight after reading, while those of a block still follow each other, and note which are blank."""
+    return lines.withColumns({"row_id": F.monotonically_increasing_id(), "filled": is_filled(F.col("line"))})
 
 
 def index_blocks(lines: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def index_blocks(lines: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("lines"),
             F.min("row_id").alias("first_row"),
-            F.min(F.when(is_filled(F.col("line")), F.col("row_id"))).alias("first_filled_row"),
+            F.expr("min(row_id) FILTER (WHERE filled)").alias("first_filled_row"),
         )
         .withColumn("shift", lines_before + 1 - F.col("first_row"))
         .select(
@@ -91,6 +91,6 @@ def data_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     return (
         lookup(lines.drop("arrived_at"), blocks, _BLOCK)
         .withColumn("line_no", F.expr("row_id + shift"))
-        .where(F.expr("line_no > header_no") & is_filled(F.col("line")))
-        .drop(*_BLOCK, "row_id", "shift", "header_no")
+        .where("filled AND line_no > header_no")
+        .drop(*_BLOCK, "row_id", "filled", "shift", "header_no")
     )

@@ -23,6 +23,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.exists(hadoop_path) and file_system.getFileStatus(hadoop_path).isFile()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a small folder, without hidden ones; empty if the folder is missing."""
     file_system, hadoop_path = _resolve(spark, folder)

@@ -5,7 +5,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 
 from fundtally.errors import InvalidSettings
 from fundtally.session import runs_in_one_process, session_settings
@@ -60,6 +61,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_and_measure(rows: DataFrame, label: str, **aggregates: str) -> tuple[DataFrame, Row]:
+    """`materialize`, and the named SQL aggregates over all rows, which are taken in the same pass."""
+    observation = Observation()
+    observed = rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
+    return materialize(observed, label), Row(**observation.get)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block. Lost parts are computed again."""

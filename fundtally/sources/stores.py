@@ -8,7 +8,7 @@ from fundtally.schemas import TABLES, require_columns
 from fundtally.sources.database import Database, DatabasePositions
 from fundtally.sources.declared_schema import declared_schema
 from fundtally.sources.drop_folder import file_stream_options
-from fundtally.sources.filesystem import qualified
+from fundtally.sources.filesystem import is_file, qualified
 from fundtally.sources.position_table import ParquetPositions
 
 
@@ -38,7 +38,7 @@ class FolderStore:
         """A table as a stream of the files that are added to it."""
         reader = self.spark.readStream.schema(self._schema(table)).options(**file_stream_options(max_files_per_batch))
         # A stream refuses the plain path of a single file, but takes a pattern that matches it.
-        return reader.parquet(self.path("{" + table + "}"))
+        return reader.parquet(self.path("{" + table + "}" if is_file(self.spark, self.path(table)) else table))
 
     def _schema(self, table: str) -> StructType:
         return declared_schema(self.spark, self.path(table)) or TABLES[table]
