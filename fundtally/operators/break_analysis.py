@@ -39,17 +39,20 @@ def scorecard(details: DataFrame) -> DataFrame:
 def largest_breaks(details: DataFrame, places: int = 20) -> DataFrame:
     """Each month's breaks with the greatest effect on value; ties share a rank and all stay.
 
-    Spark applies a limit on the rank in every task before the shuffle, so a month's task sees only
-    the leaders of the others.
+    Every task hands on just `places` sizes per month, however many of its rows tie. The rows of the
+    winning sizes are then picked out where they lie.
     """
-    by_impact = Window.partitionBy(*MONTH).orderBy(F.abs("value_impact").desc())
-    return (
-        details.where("value_impact <> 0")
-        .withColumn("impact_rank", F.rank().over(by_impact))
-        .where(F.col("impact_rank") <= places)
-        .select(
-            *MONTH, "impact_rank", "fund_name", "instrument_id", "fund_price", "ref_price", "quantity", "value_impact"
-        )
+    breaks = details.where("value_impact <> 0").withColumn("size", F.abs("value_impact"))
+    by_size = Window.partitionBy(*MONTH).orderBy(F.desc("size"))
+    winning_sizes = (
+        breaks.select(*MONTH, "size", F.row_number().over(by_size).alias("place"))
+        .where(F.col("place") <= places)
+        .groupBy(*MONTH, "size")
+        .agg(F.min("place").alias("impact_rank"))
+    )
+    # At most `places` rows for each month of the calendar.
+    return breaks.join(F.broadcast(winning_sizes), [*MONTH, "size"]).select(
+        *MONTH, "impact_rank", "fund_name", "instrument_id", "fund_price", "ref_price", "quantity", "value_impact"
     )
 
 

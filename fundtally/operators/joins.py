@@ -5,8 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundtally.session import shuffle_width
+
 _KEY_HASH = "_key_hash"
 
+_ROWS_PER_BLOCK = 64
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join `rows` to `table` in a way that lets adaptive execution split hot keys of `rows`.
@@ -14,8 +18,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     Spark splits a skewed join partition only when both sides come straight from a shuffle. A table
     that was just grouped by the join keys is not shuffled again, and all rows of a hot key would then
     meet in one task. Joining on the hash of the keys as well gives that smaller side a shuffle of its
-    own. Nothing is hinted: Spark broadcasts `table` if its size allows and merges sorted sides if not.
+    own. Nothing is hinted: Spark broadcasts a side if its size allows and merges sorted sides if not.
     """
     key_hash = F.expr(f"xxhash64({', '.join(keys)})")
     left, right = rows.withColumn(_KEY_HASH, key_hash), table.withColumn(_KEY_HASH, key_hash)
     return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
+
+
+def join_in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
+    """A many-to-many equi-join in which many tasks share the output of a crowded key.
+
+    Such a key yields far more rows than it takes in, which adaptive execution cannot see. Its rows
+    in `right`, told apart by `member`, are dealt into blocks, and each row of `left` visits them all.
+    """
+    blocks = right.groupBy(*keys).agg(F.ceil(F.count("*") / _ROWS_PER_BLOCK).alias("blocks"))
+    visitors = lookup(left, blocks, keys).selectExpr(*left.columns, "explode(sequence(0, blocks - 1)) AS block")
+    dealt = lookup(right, blocks, keys).selectExpr(*right.columns, f"pmod(xxhash64({member}), blocks) AS block")
+    by_block = [*keys, "block"]
+    spread = visitors.repartition(shuffle_width(left.sparkSession), *by_block)
+    return spread.join(dealt.hint("merge"), by_block).drop("block")

@@ -1,191 +1,132 @@
 """Funds that hold nearly the same instruments.
 
 The similarity of two funds is the number of instruments in both divided by the number in either.
-Funds with equal sets are first merged into one portfolio, so a crowd of copies is compared once.
-Candidate pairs come from a join on rare instruments or on MinHash bands, and are then counted
-exactly. Sets stay spread over rows throughout; none is ever gathered into an array.
+Only `Portfolios` that share a bucket are compared, and their overlap is then counted exactly.
 """
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundtally.operators.graph import connected_components
-from fundtally.operators.joins import lookup
-from fundtally.operators.positions import identified
+from fundtally.operators.joins import join_in_blocks, lookup
+from fundtally.operators.portfolios import Portfolios
 from fundtally.schemas import FUND_MONTH, MONTH
-from fundtally.session import shuffle_width
-from fundtally.sources.scratch import materialize
+from fundtally.sources.scratch import materialize, materialize_and_measure
 
 NEARLY_EQUAL = Fraction(4, 5)
 LOOSELY_ALIKE = Fraction(1, 2)
 
-_FUNDS_PER_BLOCK = 64
+# From this many portfolios of one family in a bucket on, they are tried against one of them first.
+_CROWD = 32
 
 
-class Portfolios:
-    """The distinct instrument sets, of at least `min_size`, that funds hold within each `scope`.
+@dataclass(frozen=True)
+class _Matcher:
+    """Finds portfolios `a` and `b` that are at least `threshold` alike, with `shared` and `similarity`."""
 
-    A portfolio is named after the first of its funds. Its `bitmap` has one bit flipped for each of
-    its instruments, so two bitmaps differ in no more bits than the sets differ in instruments.
-    """
+    portfolios: Portfolios
+    threshold: Fraction
 
-    def __init__(self, positions: DataFrame, scope: Sequence[str], min_size: int):
-        self.scope = list(scope)
-        held = identified(positions).select(*scope, "fund_name", "instrument_id").distinct()
-        self._held = materialize(held, "held-instruments")
-        sets = (
-            self._held.groupBy(*scope, "fund_name")
-            .agg(
-                F.count("*").alias("size"),
-                F.expr("bit_xor(shiftleft(1L, int(pmod(xxhash64(instrument_id), 64))))").alias("bitmap"),
-                *(F.expr(f"bit_xor(xxhash64({half}, instrument_id)) AS print_{half}") for half in (1, 2)),
-            )
-            .where(F.col("size") >= min_size)
-        )
-        same_set = [*scope, "size", "bitmap", "print_1", "print_2"]
-        merged = sets.groupBy(same_set).agg(F.min("fund_name").alias("portfolio"), F.count("*").alias("copies"))
-        self.funds = materialize(lookup(sets, merged, same_set).drop("print_1", "print_2"), "portfolios")
-        self._portfolios = self.funds.where("fund_name = portfolio")
-        self._items = lookup(self._held, self._portfolios, [*scope, "fund_name"])
-
-    def candidates_by_rare_instruments(self, threshold: Fraction) -> DataFrame:
-        """Pairs of portfolios that include every pair at or above the threshold.
-
-        Put all instruments in order of rarity. Two sets that overlap enough must share one among
-        the first few of each, so only those are joined and widely held instruments rarely are.
-        Instruments are ranked by a bounded number of levels, which keeps the sort of even the
-        largest fund small; all instruments on the level where the cut falls are kept.
-        """
-        instrument = [*self.scope, "instrument_id"]
-        level = F.expr("floor(4 * log2(count(*))) * 256 + pmod(xxhash64(instrument_id), 256)")
-        ranked = lookup(self._items, self._items.groupBy(instrument).agg(level.alias("level")), instrument)
-        rarer = F.sum("on_level").over(Window.partitionBy(*self.scope, "portfolio").orderBy("level")) - F.col("on_level")
-
-        def last_level(overlap: Fraction) -> str:
-            return f"max(level) FILTER (WHERE (size - rarer) * {overlap.denominator} >= size * {overlap.numerator})"
-
-        cuts = (
-            ranked.groupBy(*self.scope, "portfolio", "size", "level")
-            .agg(F.count("*").alias("on_level"))
-            .withColumn("rarer", rarer)
-            .groupBy(*self.scope, "portfolio")
-            .agg(
-                F.expr(last_level(threshold)).alias("cut_as_larger"),
-                F.expr(last_level(2 * threshold / (1 + threshold))).alias("cut_as_smaller"),
-            )
-        )
-        rare = materialize(lookup(ranked, cuts, [*self.scope, "portfolio"]).where("level <= cut_as_larger"), "rare")
-        return self._meet(rare.where("level <= cut_as_smaller"), rare, "instrument_id", threshold)
+    def all_pairs(self, buckets: DataFrame) -> DataFrame:
+        """Every similar pair that shares a bucket."""
+        return self._verify(self._candidates(buckets.where("seeking"), buckets))
 
-    def candidates_by_minhash(self, threshold: Fraction, bands: int, band_width: int) -> DataFrame:
-        """Pairs of portfolios whose smallest hashes agree throughout one band.
+    def connecting_pairs(self, buckets: DataFrame) -> DataFrame:
+        """Enough of `all_pairs` to connect the same portfolios.
 
-        A pair of similarity s is found with probability 1 - (1 - s ** band_width) ** bands.
+        A crowded bucket gets a hub from its largest family. Whatever is similar to the hub is
+        connected through it, so the pairs among those portfolios are never formed.
         """
-        smallest = ", ".join(f"min(xxhash64(item, band, {row}))" for row in range(band_width))
-        buckets = (
-            self._items.select(*self.scope, "portfolio", "size", "bitmap", F.xxhash64("instrument_id").alias("item"))
-            .withColumn("band", F.expr(f"explode(sequence(1, {bands}))"))
-            .groupBy(*self.scope, "portfolio", "size", "bitmap", "band")
-            .agg(F.expr(f"xxhash64({smallest})").alias("bucket"))
+        scope = self.portfolios.scope
+        hubs, crowds = materialize_and_measure(self._hubs(buckets), "hubs", number="count(*)")
+        if not crowds.number:
+            return self.all_pairs(buckets)
+        members = lookup(buckets, hubs, [*scope, "bucket"], "left")
+        tried = members.where("b IS NOT NULL").selectExpr(*scope, "portfolio AS a", "b", "size AS a_size", "b_size")
+        spokes = materialize(self._verify(tried.distinct()), "spokes")
+        on_hub = spokes.selectExpr(*scope, "a AS portfolio", "b", "true AS linked")
+        members = lookup(members, on_hub, [*scope, "portfolio", "b"], "left").fillna({"linked": False})
+
+        # Each bucket is split in two. Linked portfolios look only into the half that is not linked.
+        halves = F.expr("explode(if(linked, array(false), array(false, true)))")
+        seekers = members.where("seeking").withColumn("half", halves).withColumn("bucket", F.xxhash64("bucket", "half"))
+        sought = members.withColumn("bucket", F.xxhash64("bucket", "linked"))
+        return spokes.unionByName(self._verify(self._candidates(seekers, sought)))
+
+    def _hubs(self, buckets: DataFrame) -> DataFrame:
+        bucket = [*self.portfolios.scope, "bucket"]
+        return (
+            buckets.groupBy(*bucket, "family")
+            .agg(F.count("*").alias("members"), F.expr("min(struct(portfolio AS b, size AS b_size))").alias("hub"))
+            .where(F.col("members") >= _CROWD)
+            .groupBy(bucket)
+            .agg(F.expr("max(struct(members, hub)).hub").alias("hub"))
+            .select(*bucket, "hub.*")
         )
-        buckets = materialize(buckets, "minhash-buckets")
-        return self._meet(buckets, buckets, "bucket", threshold)
 
-    def _meet(self, smaller: DataFrame, larger: DataFrame, key: str, threshold: Fraction) -> DataFrame:
-        """The distinct pairs that share a `key` and whose sizes and bitmaps allow the threshold."""
-        top, bottom = threshold.as_integer_ratio()
+    def _candidates(self, smaller: DataFrame, larger: DataFrame) -> DataFrame:
+        """The distinct pairs that share a bucket and whose sizes and bitmaps allow the threshold."""
+        scope, (top, bottom) = self.portfolios.scope, self.threshold.as_integer_ratio()
 
         def side(rows: DataFrame, name: str) -> DataFrame:
             renamed = (f"portfolio AS {name}", f"size AS {name}_size", f"bitmap AS {name}_bitmap")
-            return rows.selectExpr(*self.scope, key, *renamed)
+            return rows.selectExpr(*scope, "bucket", *renamed)
 
         return (
-            side(smaller, "a")
-            .join(side(larger, "b"), [*self.scope, key])
+            join_in_blocks(side(smaller, "a"), side(larger, "b"), [*scope, "bucket"], member="b")
             .where(
                 f"""bit_count(a_bitmap ^ b_bitmap) * {bottom + top} <= (a_size + b_size) * {bottom - top}
                     AND a_size * {bottom} >= b_size * {top}
                     AND (a_size < b_size OR a_size = b_size AND a < b)"""
             )
-            .select(*self.scope, "a", "b", "a_size", "b_size")
+            .select(*scope, "a", "b", "a_size", "b_size")
             .distinct()
         )
 
-    def verify(self, candidates: DataFrame, threshold: Fraction) -> DataFrame:
-        """The candidates at or above the threshold, with their exact `shared` count and `similarity`."""
-        top, bottom = threshold.as_integer_ratio()
-        in_smaller = self._held.withColumnRenamed("fund_name", "a").join(candidates, [*self.scope, "a"])
-        in_both = in_smaller.join(
-            self._held.withColumnRenamed("fund_name", "b"), [*self.scope, "b", "instrument_id"], "left_semi"
-        )
+    def _verify(self, candidates: DataFrame) -> DataFrame:
+        scope, held, (top, bottom) = self.portfolios.scope, self.portfolios.held, self.threshold.as_integer_ratio()
+        in_a = held.withColumnRenamed("fund_name", "a").join(candidates, [*scope, "a"])
         return (
-            in_both.groupBy(*candidates.columns)
+            in_a.join(held.withColumnRenamed("fund_name", "b"), [*scope, "b", "instrument_id"], "left_semi")
+            .groupBy(*candidates.columns)
             .agg(F.count("*").alias("shared"))
             .where(f"shared * {bottom} >= (a_size + b_size - shared) * {top}")
-            .selectExpr(*self.scope, "a", "b", "shared", "shared / (a_size + b_size - shared) AS similarity")
-        )
-
-    def fund_pairs(self, similar: DataFrame) -> DataFrame:
-        """Unfold pairs of portfolios, and each portfolio with itself, into `fund_a` before `fund_b`.
-
-        Every pair made here is part of the answer. The funds of a much copied portfolio are dealt
-        into blocks, so that its pairs are written by many tasks.
-        """
-        equal = self._portfolios.where("copies > 1").selectExpr(
-            *self.scope, "portfolio AS a", "portfolio AS b", "size AS shared", "1D AS similarity"
-        )
-        blocks = f"(copies div {_FUNDS_PER_BLOCK} + 1)"
-        left = self.funds.selectExpr(*self.scope, "portfolio AS a", "fund_name AS one")
-        right_blocks = self._portfolios.selectExpr(*self.scope, "portfolio AS b", f"{blocks} AS blocks")
-        right = self.funds.selectExpr(
-            *self.scope, "portfolio AS b", "fund_name AS other", f"pmod(xxhash64(fund_name), {blocks}) AS block"
-        )
-        return (
-            similar.unionByName(equal)
-            .join(right_blocks, [*self.scope, "b"])
-            .join(left, [*self.scope, "a"])
-            .withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
-            .repartition(shuffle_width(similar.sparkSession), *self.scope, "b", "block")
-            .join(right, [*self.scope, "b", "block"])
-            .where("a <> b OR one < other")
-            .selectExpr(
-                *self.scope, "least(one, other) AS fund_a", "greatest(one, other) AS fund_b", "shared", "similarity"
-            )
+            .selectExpr(*scope, "a", "b", "shared", "shared / (a_size + b_size - shared) AS similarity")
         )
 
 
-def _monthly_matches(positions: DataFrame, threshold: Fraction, min_size: int) -> tuple[Portfolios, DataFrame]:
-    portfolios = Portfolios(positions.where("quantity <> 0"), MONTH, min_size)
-    return portfolios, portfolios.verify(portfolios.candidates_by_rare_instruments(threshold), threshold)
+def _monthly_portfolios(positions: DataFrame, min_size: int) -> Portfolios:
+    return Portfolios(positions.where("quantity <> 0"), MONTH, min_size)
 
 
 def similar_pairs(positions: DataFrame, threshold: Fraction = NEARLY_EQUAL, min_size: int = 5) -> DataFrame:
     """Every pair of funds whose open holdings in one month are at least `threshold` alike."""
-    portfolios, similar = _monthly_matches(positions, threshold, min_size)
+    portfolios = _monthly_portfolios(positions, min_size)
+    similar = _Matcher(portfolios, threshold).all_pairs(portfolios.rare_instrument_buckets(threshold))
     return portfolios.fund_pairs(similar)
 
 
 def overlap_groups(positions: DataFrame, threshold: Fraction = NEARLY_EQUAL, min_size: int = 5) -> DataFrame:
     """Each fund's group in each month: all funds that it reaches through chains of `similar_pairs`.
 
-    Chains run between portfolios, so the pairs among copies are never spelt out.
+    The pairs among a crowd of copies or near copies are never spelt out.
     """
-    portfolios, similar = _monthly_matches(positions, threshold, min_size)
+    portfolios = _monthly_portfolios(positions, min_size)
+    similar = _Matcher(portfolios, threshold).connecting_pairs(portfolios.rare_instrument_buckets(threshold))
     links = similar.select(*(F.struct(*MONTH, F.col(end).alias("portfolio")).alias(end) for end in ("a", "b")))
     roots = connected_components(links).selectExpr("node.*", "root.portfolio AS root")
     members = lookup(portfolios.funds, roots, [*MONTH, "portfolio"], "left").selectExpr(
         *FUND_MONTH, "coalesce(root, portfolio) AS group_name"
     )
-    sizes = members.groupBy(*MONTH, "group_name").agg(F.count("*").alias("group_size"))
+    sizes = members.groupBy(*MONTH, "group_name").agg(F.count("*").alias("funds"))
     return (
         positions.select(*FUND_MONTH)
         .distinct()
         .join(lookup(members, sizes, [*MONTH, "group_name"]), list(FUND_MONTH), "left")
-        .selectExpr(*FUND_MONTH, "coalesce(group_name, fund_name) AS group_name", "coalesce(group_size, 1) AS group_size")
+        .selectExpr(*FUND_MONTH, "coalesce(group_name, fund_name) AS group_name", "coalesce(funds, 1) AS group_size")
     )
 
 
@@ -198,5 +139,5 @@ def loose_peers(
     often still, and equal sets always.
     """
     portfolios = Portfolios(positions, (), min_size)
-    similar = portfolios.verify(portfolios.candidates_by_minhash(threshold, bands, band_width), threshold)
+    similar = _Matcher(portfolios, threshold).all_pairs(portfolios.minhash_buckets(bands, band_width))
     return portfolios.fund_pairs(similar).drop("shared")
