@@ -12,20 +12,28 @@ import tomllib
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField
 
+from fundtally.datasets import Datasets
 from fundtally.errors import FundtallyError, InvalidSettings
+from fundtally.functions.dates import month_start
 from fundtally.jobs.corrections import append_new_holdings, merge_corrections
+from fundtally.jobs.holding_summaries import update_summaries
+from fundtally.jobs.late_prices import refresh_reconciliation, store_reconciliation
 from fundtally.jobs.month_end import close_month
 from fundtally.jobs.reference_load import load_reference_data
 from fundtally.jobs.reports import run_reports
+from fundtally.operators.sketches import distinct_to_date
 from fundtally.plans.catalogue import QUERIES, takes_destination
 from fundtally.session import job_session
 from fundtally.settings import IngestSettings, ReportSettings, require
 from fundtally.sources.csv_reports import write_report
 from fundtally.sources.feed_rules import load_rules
+from fundtally.sources.partitions import months_in
 from fundtally.sources.scratch import private_scratch
 from fundtally.sources.stores import check_destinations, open_folder_store, open_store
 from fundtally.streaming.archive import archive_files
@@ -50,7 +58,8 @@ _OPTIONS = {
     "name": {"help": "name of the query or column"},
     "type": {"help": "Spark SQL type of the column; default: string"},
     "after": {"help": "the column that it follows"},
-    "destination": {"help": "where a query that stores something does so"},
+    "destination": {"help": "where the job or query keeps what it stores"},
+    "since": {"help": "redo only the months from this yyyy-mm-dd date on; default: all"},
     "output": {"help": "folder that the result replaces, as CSV; default: show its first rows"},
 }
 
@@ -72,6 +81,13 @@ def _reporting(options: Namespace) -> ReportSettings:
     return ReportSettings(options.store, options.reconciliation_report, options.top_fund_report)
 
 
+def _since(options: Namespace) -> date | None:
+    try:
+        return date.fromisoformat(options.since) if options.since else None
+    except ValueError as error:
+        raise InvalidSettings(f"since: {error}") from error
+
+
 def _load_reference(spark: SparkSession, options: Namespace) -> DataFrame:
     """Validate prices and instrument data from the store at --source into the store."""
     return load_reference_data(open_store(spark, options.source), open_folder_store(spark, options.store))
@@ -109,6 +125,24 @@ def _merge(spark: SparkSession, options: Namespace) -> None:
     merge_corrections(store.position_table(), offered, options.quarantine)
 
 
+def _reconcile(spark: SparkSession, options: Namespace) -> DataFrame | None:
+    """Store the reconciliation as a table, or refresh it for the quotes dated from --since on."""
+    data, since = Datasets(spark, options.store), _since(options)
+    check_destinations(data.store, options.destination)
+    if since is None:
+        return store_reconciliation(data.positions, data.quotes, options.destination)
+    late_quotes = data.quotes.where(F.col("price_date") >= since)
+    return refresh_reconciliation(data.positions, data.quotes, late_quotes, options.destination)
+
+
+def _summarise(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Bring the stored monthly sketches up to date and show the distinct holdings to date."""
+    data, since = Datasets(spark, options.store), _since(options)
+    check_destinations(data.store, options.destination)
+    months = months_in(data.positions.where(month_start() >= since.replace(day=1))) if since else None
+    return distinct_to_date(update_summaries(data.positions, options.destination, months))
+
+
 def _archive(spark: SparkSession, options: Namespace) -> None:
     """Copy the new files at --source, and the rules, into the store for the feed checks."""
     store, rules = open_folder_store(spark, options.store), load_rules(spark, options.rules)
@@ -145,6 +179,8 @@ _COMMANDS = {
     "close": _Command(_close, ("store", *_LOAD, *_REPORTS), _LOAD_CHOICES),
     "append": _Command(_append, ("store", "source", "quarantine"), ("rules", "strict")),
     "merge": _Command(_merge, ("store", "source", "quarantine"), ("rules",)),
+    "reconcile": _Command(_reconcile, ("store", "destination"), ("since",)),
+    "summarise": _Command(_summarise, ("store", "destination"), ("since",)),
     "archive": _Command(_archive, ("store", "source"), ("rules", "max_files_per_batch")),
     "add-column": _Command(_add_column, ("store", "name", "after"), ("type",)),
     "query": _Command(_query, ("store", "name"), ("destination", "output")),

@@ -1,4 +1,4 @@
-"""What funds hold: duplicates, changes, concentration, look-through totals and audit samples.
+"""What funds hold: duplicates, concentration, look-through totals, bond maturities and audit samples.
 
 A holding is all of a fund's positions in one instrument and report month.
 """
@@ -6,7 +6,7 @@ A holding is all of a fund's positions in one instrument and report month.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundtally.functions.dates import month_columns, month_index
+from fundtally.functions.dates import month_start
 from fundtally.functions.sums import stable_sum
 from fundtally.operators.classification import OTHER, UNKNOWN
 from fundtally.operators.joins import lookup
@@ -14,6 +14,10 @@ from fundtally.operators.positions import identified, with_instrument_id
 from fundtally.operators.prices import by_report_month
 from fundtally.schemas import FUND_MONTH, HOLDING, INSTRUMENT_MONTH, MONTH, POSITIONS
 
+# The rungs of a maturity ladder, each with the number of years from the month's end that it reaches to.
+MATURITY_RUNGS = {"matured": 0, "up_to_1y": 1, "1_to_3y": 3, "3_to_5y": 5, "5_to_10y": 10}
+LAST_RUNG = "over_10y"
+
 
 def duplicate_holdings(positions: DataFrame) -> DataFrame:
     """Holdings stored in more than one row. `distinct_rows` is 1 if the rows are mere copies."""
@@ -46,46 +50,6 @@ def consolidate(positions: DataFrame, month_prices: DataFrame) -> DataFrame:
     )
 
 
-def holding_changes(positions: DataFrame, tolerance: float = 0.0001) -> DataFrame:
-    """What each fund opened, closed, reversed, increased and decreased since the calendar month before.
-
-    Two months are compared only if the fund reported both, so a skipped report is not taken for a
-    sale. A holding whose quantities are all null is unknown and gives no change.
-    """
-    dated = positions.withColumn("month_no", month_index())
-    comparable = (
-        dated.select("fund_name", "month_no")
-        .distinct()
-        .withColumn("reported_before", F.lag("month_no").over(Window.partitionBy("fund_name").orderBy("month_no")))
-        .where("reported_before = month_no - 1")
-    )
-    # Each position counts towards its own month and, as the previous quantity, towards the next.
-    both_months = (
-        identified(dated)
-        .withColumn("age", F.expr("explode(array(0, 1))"))
-        .groupBy("fund_name", F.expr("month_no + age").alias("month_no"), "instrument_id")
-        .agg(
-            *(
-                F.when(F.expr(f"any(age = {age})"), stable_sum(f"if(age = {age}, quantity, NULL)"))
-                .otherwise(0.0)
-                .alias(name)
-                for name, age in (("previous_quantity", 1), ("quantity", 0))
-            )
-        )
-        .where(F.expr("abs(quantity - previous_quantity)") > tolerance)
-    )
-    kind = """CASE WHEN previous_quantity = 0 THEN 'opened'
-                   WHEN quantity = 0 THEN 'closed'
-                   WHEN sign(quantity) <> sign(previous_quantity) THEN 'reversed'
-                   WHEN abs(quantity) > abs(previous_quantity) THEN 'increased'
-                   ELSE 'decreased' END"""
-    return (
-        lookup(both_months, comparable, ["fund_name", "month_no"])
-        .withColumns(month_columns(F.col("month_no")))
-        .selectExpr(*HOLDING, "previous_quantity", "quantity", f"{kind} AS change_kind")
-    )
-
-
 def concentration(positions: DataFrame) -> DataFrame:
     """Per fund and month: the weight of the largest and the ten largest holdings, and the Herfindahl index.
 
@@ -152,6 +116,33 @@ def exposure_rollup(positions: DataFrame, asset_classes: DataFrame) -> DataFrame
     )
 
 
+def maturity_ladder(positions: DataFrame, bond_reference: DataFrame) -> DataFrame:
+    """Each fund's bonds, known by ISIN or SEDOL, by the time from the month's end to their repayment.
+
+    A position on the rung `matured` is still reported although the bond has been repaid. Where the
+    reference gives a code several maturities, the latest is taken.
+    """
+    maturities = (
+        bond_reference.where("maturity_date IS NOT NULL")
+        .selectExpr("explode(array(isin, sedol)) AS instrument_id", "maturity_date")
+        .groupBy("instrument_id")
+        .agg(F.max("maturity_date").alias("maturity_date"))
+    )
+    reached = (
+        F.when(F.col("maturity_date") < F.add_months(month_start(), 12 * years + 1), rung)
+        for rung, years in MATURITY_RUNGS.items()
+    )
+    return (
+        lookup(with_instrument_id(positions), maturities, ["instrument_id"])
+        .groupBy(*FUND_MONTH, F.coalesce(*reached, F.lit(LAST_RUNG)).alias("rung"))
+        .agg(
+            F.count("*").alias("positions"),
+            F.sum("market_value").alias("market_value"),
+            F.min("maturity_date").alias("first_maturity"),
+        )
+    )
+
+
 def audit_sample(positions: DataFrame, size: int = 5) -> DataFrame:
     """Draw `size` holdings from every fund report; `sample_weight` is how many holdings each stands for.
 

@@ -102,3 +102,29 @@ def close_to_close_returns(positions: DataFrame, quotes: DataFrame) -> DataFrame
             stable_sum("coalesce(realised_pl, 0)").alias("realised_pl"),
         )
     )
+
+
+def return_sources(positions: DataFrame, month_prices: DataFrame) -> DataFrame:
+    """What each of the known `fund_returns` rests on, and so how far its place in the ranking can be trusted.
+
+    `price_return` comes from reference prices and `realised_return` from the fund's word alone; they
+    add up to the return. `own_price_effect` is what closing at the fund's own prices would add.
+    `covered_share` is the part of the fund's absolute market value that the return takes in.
+    """
+    terms = VALUE_TERMS | {"mispricing": "(price - eom_price) * quantity", "covered": "abs(market_value)"}
+    quoted = (stable_sum(f"if(eom_date IS NULL, NULL, {term})").alias(name) for name, term in terms.items())
+    return (
+        with_month_prices(positions, month_prices, "left")
+        .groupBy(*FUND_MONTH)
+        .agg(*quoted, stable_sum("abs(market_value)").alias("gross_value"))
+        .transform(with_return)
+        .where("rate_of_return IS NOT NULL")
+        .selectExpr(
+            *FUND_MONTH,
+            "rate_of_return",
+            "(mv_end - mv_start) / mv_start AS price_return",
+            "realised_pl / mv_start AS realised_return",
+            "coalesce(mispricing, 0) / mv_start AS own_price_effect",
+            "try_divide(coalesce(covered, 0), gross_value) AS covered_share",
+        )
+    )

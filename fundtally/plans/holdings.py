@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundtally.datasets import Datasets
 from fundtally.jobs.holding_summaries import update_summaries
-from fundtally.operators import classification, holdings, securities, similarity, sketches
+from fundtally.operators import classification, holdings, positions, securities, similarity, sketches, trading
+
+
+def instrument_identifier(spark: SparkSession, store: str) -> DataFrame:
+    """Every position with the id under which its reference price is looked up."""
+    return positions.with_instrument_id(Datasets(spark, store).positions)
 
 
 def duplicate_positions(spark: SparkSession, store: str) -> DataFrame:
@@ -20,7 +25,19 @@ def consolidated_holdings(spark: SparkSession, store: str) -> DataFrame:
 
 def position_changes(spark: SparkSession, store: str) -> DataFrame:
     """What each fund opened, closed, raised and cut between two monthly reports."""
-    return holdings.holding_changes(Datasets(spark, store).positions)
+    return trading.holding_changes(Datasets(spark, store).positions)
+
+
+def fund_turnover(spark: SparkSession, store: str) -> DataFrame:
+    """The value that each fund bought and sold in a month, and the share of its portfolio it replaced."""
+    data = Datasets(spark, store)
+    return trading.turnover(data.positions, data.month_prices)
+
+
+def bond_maturity_ladder(spark: SparkSession, store: str) -> DataFrame:
+    """Each fund's bonds by time to repayment, including those still reported after it."""
+    data = Datasets(spark, store)
+    return holdings.maturity_ladder(data.positions, data.bond_reference)
 
 
 def fund_concentration(spark: SparkSession, store: str) -> DataFrame:

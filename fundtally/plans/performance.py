@@ -17,6 +17,17 @@ def fund_performance(spark: SparkSession, store: str) -> DataFrame:
     return Datasets(spark, store).returns
 
 
+def top_performing_fund(spark: SparkSession, store: str) -> DataFrame:
+    """The rows of the top performing fund report, without publishing it."""
+    return performance.top_funds(Datasets(spark, store).returns)
+
+
+def fund_return_sources(spark: SparkSession, store: str) -> DataFrame:
+    """How much of each return comes from reference prices, and how much rests on the fund's own word."""
+    data = Datasets(spark, store)
+    return performance.return_sources(data.positions, data.month_prices)
+
+
 def fund_performance_reported_mv(spark: SparkSession, store: str) -> DataFrame:
     """Monthly returns and the best fund by the market values that funds report themselves."""
     return performance.reported_returns(Datasets(spark, store).positions)

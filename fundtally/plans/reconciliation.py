@@ -6,6 +6,12 @@ from fundtally.datasets import Datasets
 from fundtally.operators import break_analysis, reconciliation
 
 
+def pricing_reconciliation(spark: SparkSession, store: str) -> DataFrame:
+    """The rows of the price reconciliation report, without publishing it."""
+    data = Datasets(spark, store)
+    return reconciliation.price_breaks(data.positions, data.month_prices)
+
+
 def pricing_breaks_detail(spark: SparkSession, store: str) -> DataFrame:
     """Each price break with its reference date, both prices and its effect on value."""
     return Datasets(spark, store).break_details

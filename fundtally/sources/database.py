@@ -4,15 +4,21 @@ import uuid
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import ExitStack, closing, contextmanager
 from itertools import pairwise
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fundtally.errors import FundtallyError
+from fundtally.errors import FundtallyError, InvalidSettings
 from fundtally.schemas import FUND_MONTH, POSITIONS, column_name, heading, require_columns
+from fundtally.session import runs_in_one_process
+from fundtally.sources.filesystem import qualified
 from fundtally.sources.partitions import Month, in_months
 from fundtally.sources.position_table import PositionTable
+from fundtally.sources.scratch import new_folder
+
+DATABASE_URL_SETTING = "spark.fundtally.database.url"
 
 _ROWS_PER_CALL = "10000"
 _ROWS_TO_PLACE_CUTS = 2000
@@ -21,6 +27,23 @@ _STAGING_ATTEMPTS = 3
 _LOADED_FILES = "file_name string, fund_name string, report_year int, report_month int, positions bigint"
 
 
+def default_database(spark: SparkSession) -> str:
+    """The JDBC URL in `spark.fundtally.database.url`, or else that of a new embedded Derby database.
+
+    Only the session's own process can open an embedded database, so a cluster needs the setting.
+    """
+    if url := spark.conf.get(DATABASE_URL_SETTING, None):
+        return url
+    location = qualified(spark, new_folder(spark, "database"))
+    if not (runs_in_one_process(spark) and location.startswith("file:")):
+        raise InvalidSettings(f"set {DATABASE_URL_SETTING} to a database that all executors can reach")
+    folder = Path(location.removeprefix("file:"))
+    folder.mkdir(parents=True)
+    # Derby would otherwise leave its log in the working directory.
+    spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", str(folder / "derby.log"))
+    return f"jdbc:derby:{folder / 'positions'};create=true"
+
+
 class Database:
     """A database that the session and all its executors can reach at `url`.
 

@@ -1,6 +1,8 @@
 """Comparing DataFrames with expected rows or with DuckDB, in any row order."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -55,3 +57,10 @@ def assert_matches_sql(frame: DataFrame, statement: str, store: str) -> None:
     columns, rows = run_sql(statement, store)
     assert frame.columns == columns, f"{frame.columns} is not {columns}"
     assert_rows(frame, rows)
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The plan as `explain` prints it. After an action it includes what adaptive execution made of it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
