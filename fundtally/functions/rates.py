@@ -27,9 +27,9 @@ def _log_bond_price(rate: Column, coupon: Column, years: Column) -> Column:
 def yield_to_maturity(price: Column, coupon: Column, years: Column) -> Column:
     """The yearly yield at which yearly coupons and the face value after `years` are worth `price`.
 
-    The logarithm of the price falls with the rate along a convex, almost straight curve. The secant
-    method starts at the yield without coupons, which is never too high, and climbs from there
-    without overshooting. It settles in a few steps, after which the remaining ones cost nothing.
+    The logarithm of the price falls with the rate along an almost straight curve. The secant method
+    starts at the yield without coupons, which is never too high, and settles in a few steps, after
+    which the remaining ones cost next to nothing.
     """
 
     def error(rate: Column) -> Column:
@@ -42,7 +42,7 @@ def yield_to_maturity(price: Column, coupon: Column, years: Column) -> Column:
 
     def improve(now: Column) -> Column:
         move = F.try_divide(now["error"] * (now["rate"] - now["last_rate"]), now["last_error"] - now["error"])
-        unsettled = (now["error"] > 1e-14) & (move > 0)
+        unsettled = (F.abs(now["error"]) > 1e-14) & (move != 0)
         return F.when(unsettled, state(now["rate"] + move, now["rate"], now["error"])).otherwise(now)
 
     without_coupons = F.log(FACE_VALUE / price) / years

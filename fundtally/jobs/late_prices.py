@@ -49,5 +49,6 @@ def _changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     return (
         lookup(fresh.select("*", lot), before, [*HOLDING, "lot"], "left")
         .where("reported IS NULL OR NOT old_break <=> price_break")
-        .selectExpr(*HOLDING, "if(reported, 'changed', 'added') AS change_kind", "old_break", "price_break AS new_break")
+        .withColumn("change_kind", F.expr("if(reported, 'changed', 'added')"))
+        .selectExpr(*HOLDING, "change_kind", "old_break", "price_break AS new_break")
     )

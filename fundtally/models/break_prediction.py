@@ -101,7 +101,8 @@ def predict_breaks(details: DataFrame) -> DataFrame:
         "break-examples",
     ).withColumns({"month_no": month_index(), "breaks": F.col("is_break").cast("int"), "examples": F.lit(1)})
 
-    months = sorted(examples.groupBy("month_no").agg(F.sum("breaks").alias("breaks"), F.count("*").alias("n")).collect())
+    per_month = examples.groupBy("month_no").agg(F.sum("breaks").alias("breaks"), F.count("*").alias("n"))
+    months = sorted(per_month.collect())
     in_latest_month = F.col("month_no") == (months.pop().month_no if months else 0)
     breaks, total = sum(month.breaks for month in months), sum(month.n for month in months)
 

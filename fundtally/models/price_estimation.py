@@ -54,7 +54,8 @@ def estimate_prices(month_prices: DataFrame, equity_classes: DataFrame) -> DataF
     def moves(level: str, *key: str) -> DataFrame:
         return steps.groupBy(*key).agg(F.sum("move").alias(f"{level}_sum"), F.count("move").alias(f"{level}_count"))
 
-    wanted = steps.where(F.col("previous_price").isNotNull() & (F.col("month_no") < steps.agg(F.max("month_no")).scalar()))
+    after_latest_month = steps.agg(F.max("month_no")).scalar()
+    wanted = steps.where("previous_price IS NOT NULL").where(F.col("month_no") < after_latest_month)
     with_market = lookup(wanted, moves("market", "month_no"), ["month_no"])
     expected_move = _others_move("sector", _others_move("market", F.lit(0.0), 1), _MARKET_WEIGHT)
     return (

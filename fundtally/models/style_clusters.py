@@ -98,9 +98,8 @@ def cluster_styles(
     )
     commonest_first = [row.category for row in sorted(leads.collect(), key=lambda row: (-row.funds, row.category))]
     categories = _literal(commonest_first, "array<string>")
-    profiles = funds.withColumn(
-        "profile", F.transform(categories, lambda name: F.coalesce(F.col("by_category")[name], F.lit(0)) / F.col("total"))
-    )
+    shares = F.transform(categories, lambda name: F.coalesce(F.col("by_category")[name], F.lit(0)) / F.col("total"))
+    profiles = funds.withColumn("profile", shares)
 
     cluster_no = F.least(F.array_position(categories, F.col("main_category")), F.lit(clusters)).cast("int") - 1
     centres = _means(profiles, cluster_no)

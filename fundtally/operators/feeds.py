@@ -33,9 +33,8 @@ def identify_files(files: DataFrame, rules: DataFrame) -> DataFrame:
                      WHEN report_date IS NULL THEN 'invalid_date'
                      ELSE 'ok' END"""
     rule = F.col("date_format")
-    registered = rules.select(
-        F.col("fund_name").alias("claimed_fund"), "fund_name", F.when(rule.isin(*DATE_FORMATS), rule).alias("date_format")
-    )
+    known_format = F.when(rule.isin(*DATE_FORMATS), rule).alias("date_format")
+    registered = rules.select(F.col("fund_name").alias("claimed_fund"), "fund_name", known_format)
     return (
         lookup(files.withColumn("claimed_fund", claimed_fund("file_name")), registered, ["claimed_fund"], "left")
         .withColumn("pieces", date_pieces("file_name", rule))

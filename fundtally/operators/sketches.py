@@ -43,7 +43,11 @@ def distinct_to_date(summaries: DataFrame) -> DataFrame:
         )
     )
     return months.join(to_date, "month_no").selectExpr(
-        *MONTH, "positions", "hll_sketch_estimate(instruments) AS instruments", "instruments_to_date", "holdings_to_date"
+        *MONTH,
+        "positions",
+        "hll_sketch_estimate(instruments) AS instruments",
+        "instruments_to_date",
+        "holdings_to_date",
     )
 
 

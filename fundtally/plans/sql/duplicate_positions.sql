@@ -1,5 +1,6 @@
 -- uses: positions
-SELECT fund_name, report_year, report_month, instrument_id, row_count, distinct_rows, market_value, distinct_market_value
+SELECT fund_name, report_year, report_month, instrument_id,
+       row_count, distinct_rows, market_value, distinct_market_value
 FROM (SELECT fund_name, report_year, report_month, instrument_id,
              count(*) AS row_count, sum(market_value) AS market_value
       FROM positions

@@ -2,7 +2,9 @@
 WITH equities AS (
     SELECT symbol AS code, min(country) AS country, min(sector) AS sector FROM equity_reference GROUP BY 1
 ), bonds AS (
-    SELECT code, min(country) AS country FROM (SELECT unnest([isin, sedol]) AS code, country FROM bond_reference) GROUP BY 1
+    SELECT code, min(country) AS country
+    FROM (SELECT unnest([isin, sedol]) AS code, country FROM bond_reference)
+    GROUP BY 1
 ), classified AS (
     SELECT report_year, report_month, fund_name, market_value,
            CASE WHEN e.code IS NOT NULL THEN 'Equities' WHEN b.code IS NOT NULL THEN 'Government Bonds'

@@ -5,6 +5,8 @@ WITH RECURSIVE links AS (
 ), reach AS (
     SELECT fund_name, report_year, report_month, fund_name AS origin FROM fund_positions
     UNION
-    SELECT neighbour, report_year, report_month, origin FROM reach JOIN links USING (fund_name, report_year, report_month)
+    SELECT neighbour, report_year, report_month, origin
+    FROM reach
+    JOIN links USING (fund_name, report_year, report_month)
 )
 SELECT fund_name, report_year, report_month, min(origin) AS group_name, count(*) AS group_size FROM reach GROUP BY ALL

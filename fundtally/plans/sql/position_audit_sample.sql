@@ -1,6 +1,7 @@
 -- uses: holdings
 SELECT fund_name, report_year, report_month, instrument_id,
-       (row_number() OVER (report ORDER BY sha256(concat_ws('|', fund_name, report_year, report_month, instrument_id))))::INT
+       (row_number()
+            OVER (report ORDER BY sha256(concat_ws('|', fund_name, report_year, report_month, instrument_id))))::INT
            AS draw_no,
        market_value, count(*) OVER report / least(count(*) OVER report, 5) AS sample_weight
 FROM holdings

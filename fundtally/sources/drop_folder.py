@@ -13,6 +13,9 @@ from fundtally.functions.csv_lines import is_filled
 from fundtally.functions.file_names import name_in_uri
 from fundtally.operators.joins import lookup
 
+# SQL condition. For each such name in a batch, a file stream hands over all of the batch's files once more.
+LOOKS_LIKE_A_PATTERN = r"translate(file_name, r'\[]{}*?', '') <> file_name"
+
 _BLOCK = ("escaped_name", "block_start")
 
 
@@ -46,14 +49,14 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_files(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """Every file that appears in the folder as one row of `feed_files`."""
+    """Every file that appears in the folder as one row of `feed_files`, even if a name `LOOKS_LIKE_A_PATTERN`."""
     layout = "path string, modificationTime timestamp, length bigint, content binary"
     files = spark.readStream.options(**file_stream_options(max_files_per_batch)).load(folder, "binaryFile", layout)
     return files.select(
         name_in_uri("_metadata.file_path").alias("file_name"),
         F.col("modificationTime").alias("arrived_at"),
         F.col("content").cast("string").alias("csv_text"),
-    )
+    ).dropDuplicates(["file_name"])
 
 
 def with_row_ids(lines: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ RULES = {
 }
 FUNDS = list(RULES)[:-1]
 MONTHS = [(2023, 10), (2023, 11), (2023, 12), *((2024, month) for month in (1, 2, 3, 5, 8, 9, 10))]
+TYPES = ["Equities"] * 4 + ["Government Bond", "Government Bonds", "equities", "", None]
 SYMBOLS = [f"S{number}" for number in range(10)]
 ISINS = [f"XB{number}" for number in range(4)]
 SEDOLS = [f"D{number}" for number in range(3)]
@@ -29,6 +30,7 @@ ODD_CODES = [None, None, "", " S1 ", "s2", "XB1", "NEVER", 'Q"1,2', "Ｚ", "𝔷
 NAMES = [None, "", "Oak Mills", " OAK MILL ", "Oak Hills", "oak mils ltd", 'Yew, "B"', "Öl AG", "öl ag", "x" * 5000]
 PRICES = [8.0, 8.0, 8.0, 8.03125, 10.0, 10.0, 16.5, 800.0, 0.0, -2.0, None]
 AMOUNTS = [1.0, 2.0, 2.0, 64.5, 1000.0, -1.0, -2.0, 0.0, None]
+NUMBER_TEXTS = ["8", "10.0", "+.5", "-2.", "1.5E+03", "", "N/A", '"1,234.50"', "(12.00)", " 7", "NaN"]
 
 
 def _positions(draw: random.Random) -> list[tuple]:
@@ -37,7 +39,7 @@ def _positions(draw: random.Random) -> list[tuple]:
             fund,
             draw.choice(SYMBOLS + ODD_CODES + [None] * 8),
             month,
-            financial_type=draw.choice(["Equities"] * 4 + ["Government Bond", "Government Bonds", "equities", "", None]),
+            financial_type=draw.choice(TYPES),
             security_identifier=draw.choice(ISINS + SEDOLS + [None] * 4 + [""]),
             security_name=draw.choice(NAMES),
             price=draw.choice(PRICES),
@@ -68,8 +70,9 @@ def _quotes(draw: random.Random, ids: list[str], layouts: list[str]) -> list[tup
 
 def _file_text(draw: random.Random) -> str:
     def any_line() -> str:
-        kind, name = draw.choice(["Equities", "Equities", "Cash", ""]), draw.choice(["", '""', '"Yew, ""B"""', " a\\b "])
-        numbers = draw.choices(["8", "10.0", "+.5", "-2.", "1.5E+03", "", "N/A", '"1,234.50"', "(12.00)", " 7", "NaN"], k=4)
+        kind = draw.choice(["Equities", "Equities", "Cash", ""])
+        name = draw.choice(["", '""', '"Yew, ""B"""', " a\\b "])
+        numbers = draw.choices(NUMBER_TEXTS, k=4)
         fields = [kind, draw.choice(SYMBOLS[:4] + ["", " S1 "]), name, draw.choice(ISINS + [""])]
         fields += numbers if draw.random() < 0.4 else ["10", "1", "0", "10"]
         return ",".join((fields + [" desk 1", "spare"])[: draw.choice([8] * 8 + [1, 5, 9, 10])])
@@ -93,11 +96,12 @@ def _files(draw: random.Random) -> list[tuple]:
         'Report-of-Elm, "the" tall.10_31_2024',
         "𝔊inkgo.2024-11-30",
     ]
-    faulty = ["ALDER.30-11-2024", "100%.x", "Alder", "Alder.31-11-2024", "Alder.30-11-2024 01-12-2024", "Hazel.1", "Ivy.1"]
+    faulty = ["ALDER.30-11-2024", "100%.x", "Alder", "Alder.31-11-2024", "Alder.30-11-2024 01-12-2024", "Hazel", "Ivy"]
     names = [f"{stem}{ending}.csv" for stem in stems for ending in ("", " (2)", " [final]", "%20v%4")]
+    names += [f"{stem}.csv" for stem in faulty]
     texts = ["", "\n  \n", *(_file_text(draw) for _ in range(14))]
     hours = [0, 0, 14.99, 15, 300, 800, 1500]
-    files = [(name, arrival(draw.choice(hours)), draw.choice(texts)) for name in names + [f"{bad}.csv" for bad in faulty]]
+    files = [(name, arrival(draw.choice(hours)), draw.choice(texts)) for name in names]
     return files + [(f"{name} again.csv", arrival(2000), text) for name, _, text in files[::5]]
 
 
@@ -113,14 +117,13 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         for isin in ISINS + [None]
         for maturity in draw.sample(maturities, 2)
     ]
+    quoted = SYMBOLS + [code for code in ODD_CODES if code != "NEVER"]
     return {
         "fund_positions": _positions(draw),
         "feed_files": _files(draw),
         "feed_rules": list(RULES.items()),
         "bond_prices": _quotes(draw, ISINS + [None], ["{0:%Y-%m-%d}"]),
-        "equity_prices": _quotes(
-            draw, SYMBOLS + [code for code in ODD_CODES if code != "NEVER"], ["{0.month}/{0.day}/{0.year}", "{0:%m/%d/%Y}"]
-        ),
+        "equity_prices": _quotes(draw, quoted, ["{0.month}/{0.day}/{0.year}", "{0:%m/%d/%Y}"]),
         "equity_reference": equities + equities[:5],
         "bond_reference": bonds + bonds[:3],
     }

@@ -2,12 +2,15 @@
 
 import pytest
 
-from fundtally.plans.catalogue import QUERIES
+from fundtally.plans.catalogue import QUERIES, takes_destination
 from fundtally.plans.definitions import SQL_FOLDER, sql_definition
 from tests.comparison import assert_matches_sql, physical_plan
 
 STATED = [name for name in QUERIES if (SQL_FOLDER / f"{name}.sql").exists()]
 
+# These read back what they wrote, or decide on something they computed, which is where no rows at all can hurt.
+STEPWISE = [name for name in QUERIES if takes_destination(name) or name not in STATED]
+
 
 @pytest.mark.parametrize("store", ["small_store", "awkward_store"])
 @pytest.mark.parametrize("name", STATED)
@@ -19,6 +22,6 @@ def test_query_returns_what_its_sql_states(spark, request, name, store):
     assert_matches_sql(result, sql_definition(name), location)
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", STEPWISE)
 def test_query_on_empty_tables_returns_no_rows(spark, empty_store, name):
     assert QUERIES[name](spark, empty_store).collect() == []
