@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundtally.errors import RejectedInput
-from fundtally.operators.joins import lookup
+from fundtally.operators.joins import salted_lookup
 from fundtally.operators.keys import classify_by_holding, latest_delivery_wins
 from fundtally.operators.positions import identified, with_instrument_id
 from fundtally.schemas import FUND_MONTH
@@ -25,7 +25,7 @@ def append_new_holdings(table: PositionTable, offered: DataFrame, quarantine: st
     table.prepare()
     with cached(offered):
         reports = materialize(offered.select(*FUND_MONTH).distinct(), "offered-reports")
-        stored = lookup(table.read().where(in_months(months_in(reports))), reports, FUND_MONTH, "left_semi")
+        stored = salted_lookup(table.read().where(in_months(months_in(reports))), reports, FUND_MONTH, "left_semi")
         lines = materialize(classify_by_holding(offered, stored), "classified-lines")
     if strict and (conflict := lines.where("outcome = 'conflict'").first()):
         raise RejectedInput(f"{conflict.file_name}, line {conflict.line_no} conflicts with the row holding its key")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundtally.operators.joins import lookup
+from fundtally.operators.joins import salted_lookup
 from fundtally.operators.prices import PRICE_MONTH, dated_quotes, month_prices
 from fundtally.operators.reconciliation import REPORT_COLUMNS, break_details
 from fundtally.schemas import HOLDING
@@ -47,7 +47,7 @@ def _changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     lot = F.struct("fund_price").alias("lot")
     before = stored.groupBy(*HOLDING, lot).agg(F.max("price_break").alias("old_break"), F.lit(True).alias("reported"))
     return (
-        lookup(fresh.select("*", lot), before, [*HOLDING, "lot"], "left")
+        salted_lookup(fresh.select("*", lot), before, [*HOLDING, "lot"], "left")
         .where("reported IS NULL OR NOT old_break <=> price_break")
         .withColumn("change_kind", F.expr("if(reported, 'changed', 'added')"))
         .selectExpr(*HOLDING, "change_kind", "old_break", "price_break AS new_break")

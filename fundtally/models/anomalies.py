@@ -8,7 +8,7 @@ the errors being looked for cannot drag along. A signal without enough to compar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundtally.operators.joins import lookup
+from fundtally.operators.joins import salted_lookup
 from fundtally.operators.positions import with_instrument_id
 from fundtally.operators.prices import by_report_month
 from fundtally.schemas import HOLDING, INSTRUMENT_MONTH
@@ -73,8 +73,9 @@ def score_positions(positions: DataFrame, month_prices: DataFrame) -> DataFrame:
         .agg(F.expr(_quartiles("log_price")))
         .join(by_report_month(month_prices).where("eom_price > 0"), list(INSTRUMENT_MONTH), "left")
     )
-    compared = lookup(measured, history, ["fund_name", "instrument_id"], "left")
-    compared = lookup(lookup(compared, peers, INSTRUMENT_MONTH, "left"), funds, ["fund_name"], "left")
+    compared = measured
+    for usual, key in ((history, ["fund_name", "instrument_id"]), (peers, INSTRUMENT_MONTH), (funds, ["fund_name"])):
+        compared = salted_lookup(compared, usual, key, "left", probe=measured)
     strongest = " ".join(f"WHEN {name} THEN '{name}'" for name in SIGNALS)
     return (
         compared.selectExpr(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fundtally.functions.sums import stable_sum
 from fundtally.operators.classification import OTHER
-from fundtally.operators.joins import lookup
+from fundtally.operators.joins import salted_lookup
 from fundtally.schemas import EQUITIES, GOVERNMENT_BOND, GOVERNMENT_BONDS
 from fundtally.sources.scratch import materialize
 
@@ -31,7 +31,7 @@ def _category_values(positions: DataFrame, equity_classes: DataFrame) -> DataFra
         .otherwise(OTHER)
     )
     return (
-        lookup(positions.where("market_value <> 0"), sectors, ["symbol"], "left")
+        salted_lookup(positions.where("market_value <> 0"), sectors, ["symbol"], "left")
         .groupBy("fund_name", category.alias("category"))
         .agg(stable_sum("abs(market_value)").alias("value"))
         .groupBy("fund_name")

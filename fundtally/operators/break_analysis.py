@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from fundtally.functions.dates import month_index, month_start
 from fundtally.functions.rates import yield_to_maturity
-from fundtally.operators.joins import lookup
+from fundtally.operators.joins import salted_lookup
+from fundtally.operators.positions import identified, with_month_prices
 from fundtally.operators.prices import priced_quotes
-from fundtally.operators.reconciliation import is_material
+from fundtally.operators.reconciliation import break_details, is_material
 from fundtally.schemas import FUND_MONTH, HOLDING, MONTH
+from fundtally.session import shuffle_width
 
 # Half of one decimal place, with room for the error of binary fractions.
 ROUNDING_LIMIT = 0.051
@@ -77,7 +79,7 @@ def persistent_breaks(details: DataFrame, min_months: int = 3) -> DataFrame:
     )
 
 
-def break_causes(details: DataFrame, quotes: DataFrame, stale_days: int = 45) -> DataFrame:
+def break_causes(positions: DataFrame, month_prices: DataFrame, quotes: DataFrame, stale_days: int = 45) -> DataFrame:
     """The likely `cause` of each non-zero break, the first that fits.
 
     `unit`: the prices are about a factor of 100 apart. `stale`: the fund's price was quoted up to
@@ -98,8 +100,10 @@ def break_causes(details: DataFrame, quotes: DataFrame, stale_days: int = 45) ->
         .when(F.abs("price_break") < ROUNDING_LIMIT, "rounding")
         .otherwise("unexplained")
     )
+    breaks = break_details(positions, month_prices).where("price_break <> 0")
+    fund_prices = identified(positions).withColumnRenamed("price", "fund_price")
     return (
-        lookup(details.where("price_break <> 0"), quoted_on, ["instrument_id", "fund_price"], "left")
+        salted_lookup(breaks, quoted_on, ["instrument_id", "fund_price"], "left", probe=fund_prices)
         .withColumn("last_quoted", F.array_max(recent))
         .withColumn("cause", cause)
         .selectExpr(
@@ -108,7 +112,7 @@ def break_causes(details: DataFrame, quotes: DataFrame, stale_days: int = 45) ->
     )
 
 
-def yield_breaks(details: DataFrame, bond_reference: DataFrame) -> DataFrame:
+def yield_breaks(positions: DataFrame, month_prices: DataFrame, bond_reference: DataFrame) -> DataFrame:
     """Bond breaks as two yields to maturity, which are comparable between short and long bonds.
 
     Bonds within a year of maturity are left out. Where the reference contradicts itself, the latest
@@ -120,15 +124,21 @@ def yield_breaks(details: DataFrame, bond_reference: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("maturity_date", "coupon_rate")).alias("terms"))
         .select("instrument_id", "terms.*")
     )
-    breaks = details.where("fund_price > 0 AND ref_price > 0 AND fund_price <> ref_price")
+    bond_months = (
+        month_prices.join(terms, "instrument_id")
+        .where("eom_price > 0 AND datediff(maturity_date, eom_date) >= 365")
+        .withColumn("years", F.datediff("maturity_date", "eom_date") / DAYS_PER_YEAR)
+    )
     yields = F.transform(
         F.array("fund_price", "ref_price"),
         lambda price: yield_to_maturity(price, F.col("coupon_rate"), F.col("years")),
     )
     return (
-        lookup(breaks, terms, ["instrument_id"])
-        .where("datediff(maturity_date, ref_date) >= 365")
-        .withColumn("years", F.datediff("maturity_date", "ref_date") / DAYS_PER_YEAR)
+        with_month_prices(positions.where("price > 0"), bond_months)
+        .where("price <> eom_price")
+        .selectExpr(*HOLDING, "price AS fund_price", "eom_price AS ref_price", "coupon_rate", "years")
+        # Solving costs far more than moving a row, so every task gets an equal share.
+        .repartition(shuffle_width(positions.sparkSession))
         .withColumn("yields", yields)
         .selectExpr(*HOLDING, "fund_price", "ref_price", "yields[0] AS fund_yield", "yields[1] AS ref_yield")
     )

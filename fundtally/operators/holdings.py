@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fundtally.functions.dates import month_start
 from fundtally.functions.sums import stable_sum
 from fundtally.operators.classification import OTHER, UNKNOWN
-from fundtally.operators.joins import lookup
+from fundtally.operators.joins import salted_lookup
 from fundtally.operators.positions import identified, with_instrument_id
 from fundtally.operators.prices import by_report_month
 from fundtally.schemas import FUND_MONTH, HOLDING, INSTRUMENT_MONTH, MONTH, POSITIONS
@@ -94,7 +94,7 @@ def exposure_rollup(positions: DataFrame, asset_classes: DataFrame) -> DataFrame
     levels = ("asset_class", "country", "sector")
     # Summing per fund first means that the four depths multiply these totals and not the positions.
     per_fund = (
-        lookup(with_instrument_id(positions), asset_classes, ["instrument_id"], "left")
+        salted_lookup(with_instrument_id(positions), asset_classes, ["instrument_id"], "left")
         .fillna({"asset_class": OTHER, "country": UNKNOWN, "sector": UNKNOWN})
         .groupBy(*FUND_MONTH, *levels)
         .agg(
@@ -133,7 +133,7 @@ def maturity_ladder(positions: DataFrame, bond_reference: DataFrame) -> DataFram
         for rung, years in MATURITY_RUNGS.items()
     )
     return (
-        lookup(with_instrument_id(positions), maturities, ["instrument_id"])
+        salted_lookup(with_instrument_id(positions), maturities, ["instrument_id"])
         .groupBy(*FUND_MONTH, F.coalesce(*reached, F.lit(LAST_RUNG)).alias("rung"))
         .agg(
             F.count("*").alias("positions"),

@@ -1,17 +1,22 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows. None of them changes a result."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundtally.session import shuffle_width
-
-_KEY_HASH = "_key_hash"
+from fundtally.session import is_small, shuffle_width
+from fundtally.sources.scratch import materialize_and_measure
 
+_PROBED_SHARE = 0.01
+_ROWS_PER_SALT = 20_000
 _ROWS_PER_BLOCK = 64
 
 
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.expr(f"xxhash64({', '.join(keys)}) AS key_hash")
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join `rows` to `table` in a way that lets adaptive execution split hot keys of `rows`.
 
@@ -20,9 +25,53 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     meet in one task. Joining on the hash of the keys as well gives that smaller side a shuffle of its
     own. Nothing is hinted: Spark broadcasts a side if its size allows and merges sorted sides if not.
     """
-    key_hash = F.expr(f"xxhash64({', '.join(keys)})")
-    left, right = rows.withColumn(_KEY_HASH, key_hash), table.withColumn(_KEY_HASH, key_hash)
-    return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
+    left, right = rows.select("*", _key_hash(keys)), table.select("*", _key_hash(keys))
+    return left.join(right, ["key_hash", *keys], how).drop("key_hash")
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", probe: DataFrame | None = None
+) -> DataFrame:
+    """`lookup` for rows that have not been aggregated yet, among which may be a crowd of copies.
+
+    Copies compress to almost nothing, so adaptive execution, which goes by bytes, leaves them in one
+    task. Unless a side is small, the hot keys are therefore found first. Their rows are dealt out
+    over several salts, and their rows of `table` are repeated for each. If `rows` are costly to
+    compute twice, `probe` names cheaper ones with the same keys.
+    """
+    probe = rows if probe is None else probe
+    if rows.isStreaming or is_small(probe) or is_small(table):
+        return lookup(rows, table, keys, how)
+    hot, found = materialize_and_measure(_hot_keys(probe, keys), "hot-keys", number="count(*)")
+    if not found.number:
+        return lookup(rows, table, keys, how)
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        with_salts = side.select("*", _key_hash(keys)).join(F.broadcast(hot), "key_hash", "left").fillna({"salts": 1})
+        return with_salts.withColumn("salt", F.expr(salt)).drop("key_hash", "salts")
+
+    # Unlike a random number, the partition of a row is the same when a lost task is repeated.
+    left, right = salted(rows, "spark_partition_id() % salts"), salted(table, "explode(sequence(0, salts - 1))")
+    return left.join(right, [*keys, "salt"], how).drop("salt")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `key_hash` and number of `salts` of the commonest keys, as estimated from a sample.
+
+    There is at most one row per shuffle partition, which makes them safe to broadcast. Any key
+    further down the list has less than one partition's fair share of the rows.
+    """
+    width = shuffle_width(rows.sparkSession)
+    salts = F.ceil(F.count("*") / (_PROBED_SHARE * _ROWS_PER_SALT))
+    return (
+        rows.sample(_PROBED_SHARE, seed=0)
+        .groupBy(_key_hash(keys))
+        .agg(salts.alias("salts"))
+        .where("salts > 1")
+        .orderBy(F.desc("salts"))
+        .limit(width)
+        .selectExpr("key_hash", f"int(least(salts, {width})) AS salts")
+    )
 
 
 def join_in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str], member: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundtally.operators.joins import lookup
+from fundtally.operators.joins import salted_lookup
 from fundtally.operators.prices import by_report_month, last_available_prices
 from fundtally.schemas import EQUITIES, INSTRUMENT_MONTH
 
@@ -26,10 +26,10 @@ def with_month_prices(positions: DataFrame, month_prices: DataFrame, how: str =
     Ids match exactly and the financial type plays no part, since sources spell it differently.
     By default positions without a quote in their month are left out.
     """
-    return lookup(with_instrument_id(positions), by_report_month(month_prices), INSTRUMENT_MONTH, how)
+    return salted_lookup(with_instrument_id(positions), by_report_month(month_prices), INSTRUMENT_MONTH, how)
 
 
 def with_last_available_prices(positions: DataFrame, quotes: DataFrame) -> DataFrame:
     """Give every position its `last_available_prices`, null where there are none."""
     positions = with_instrument_id(positions)
-    return lookup(positions, last_available_prices(positions, quotes), INSTRUMENT_MONTH, "left")
+    return salted_lookup(positions, last_available_prices(positions, quotes), INSTRUMENT_MONTH, "left")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundtally.functions.dates import is_weekday, midnight_seconds, month_index, parse_iso_date, parse_month_first_date
 from fundtally.functions.evaluation import computed_once
-from fundtally.operators.joins import lookup
+from fundtally.operators.joins import salted_lookup
 from fundtally.schemas import EQUITIES, GOVERNMENT_BOND, GOVERNMENT_BONDS, INSTRUMENT_MONTH
 
 PRICE_MONTH = ("price_year", "price_month")
@@ -100,7 +100,7 @@ def month_prices_per_closing_quote(quotes: DataFrame) -> DataFrame:
     once per tied quote, so it shows where a report made in that way counted twice.
     """
     dates = quotes.selectExpr("instrument_id", "price_date AS eom_date")
-    return lookup(dates, month_prices(quotes), ["instrument_id", "eom_date"])
+    return salted_lookup(dates, month_prices(quotes), ["instrument_id", "eom_date"])
 
 
 def by_report_month(prices: DataFrame) -> DataFrame:

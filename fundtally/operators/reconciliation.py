@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fundtally.functions.dates import month_index
 from fundtally.functions.text import fold
-from fundtally.operators.joins import lookup
+from fundtally.operators.joins import lookup, salted_lookup
 from fundtally.operators.positions import identified, with_instrument_id, with_last_available_prices, with_month_prices
 from fundtally.operators.prices import by_report_month
 from fundtally.operators.ranking import medians, value_counts_in_order
@@ -69,7 +69,9 @@ def breaks_by_sedol(positions: DataFrame, month_prices: DataFrame, bond_referenc
         *FUND_MONTH, "security_identifier AS sedol", "price AS fund_price"
     )
     closes = by_report_month(month_prices).selectExpr("instrument_id AS isin", *MONTH, "eom_price AS ref_price")
-    return lookup(lookup(bonds, isins, ["sedol"]), closes, ["isin", *MONTH], "left").selectExpr(
+    sedol_closes = lookup(isins, closes, ["isin"]).drop("isin")
+    known = salted_lookup(bonds, isins, ["sedol"])
+    return salted_lookup(known, sedol_closes, ["sedol", *MONTH], "left", probe=bonds).selectExpr(
         *FUND_MONTH,
         "sedol",
         "isin",
@@ -128,7 +130,7 @@ def unmatched_summary(positions: DataFrame, month_prices: DataFrame) -> DataFram
         .alias("reason"),
     )
     return (
-        lookup(with_instrument_id(positions), reasons, INSTRUMENT_MONTH, "left")
+        salted_lookup(with_instrument_id(positions), reasons, INSTRUMENT_MONTH, "left")
         .withColumn("reason", F.expr("if(instrument_id IS NULL, 'no_id', reason)"))
         .groupBy(*FUND_MONTH, "reason")
         .agg(F.count("*").alias("positions"), F.expr("coalesce(sum(abs(market_value)), 0)").alias("gross_value"))

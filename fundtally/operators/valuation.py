@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundtally.functions.dates import month_start
-from fundtally.operators.joins import lookup
+from fundtally.operators.joins import salted_lookup
 from fundtally.operators.positions import with_instrument_id
-from fundtally.operators.prices import day_prices, last_available_prices
+from fundtally.operators.prices import last_available_prices, priced_quotes
 from fundtally.schemas import FUND_MONTH, INSTRUMENT_MONTH
 
 # A month has at most 23 weekdays. They are numbered from 0.
@@ -25,12 +25,13 @@ def _weekday_prices(held: DataFrame, quotes: DataFrame) -> DataFrame:
     """Per instrument and month in `held`: `prices`, the last available price on each of its weekdays."""
     slot = f"{_weekday_no('price_date')} - {_weekday_no('date_sub(price_date, day(price_date) - 1)')}"
     fresh = (
-        day_prices(quotes)
+        priced_quotes(quotes)
         .selectExpr("*", "year(price_date) AS report_year", "month(price_date) AS report_month", f"{slot} AS slot")
         .groupBy(*INSTRUMENT_MONTH)
-        .agg(*(F.expr(f"max_by(price, price_date) FILTER (WHERE slot = {day}) AS day_{day}") for day in _WEEKDAYS))
+        .pivot("slot", list(_WEEKDAYS))
+        .agg(F.expr("max(struct(price_date, price)).price"))
     )
-    latest_first = (", ".join(f"day_{earlier}" for earlier in range(day, -1, -1)) for day in _WEEKDAYS)
+    latest_first = (", ".join(f"`{earlier}`" for earlier in range(day, -1, -1)) for day in _WEEKDAYS)
     carried = ", ".join(f"coalesce({days}, opening_price)" for days in latest_first)
     return (
         last_available_prices(held, quotes)
@@ -49,7 +50,7 @@ def daily_values(positions: DataFrame, quotes: DataFrame) -> DataFrame:
     terms = [f"quantity * prices[{day}]" for day in _WEEKDAYS]
     totals = ", ".join(f"struct(sum({term}) AS value, count({term}) AS valued)" for term in terms)
     return (
-        lookup(held, _weekday_prices(held, quotes), INSTRUMENT_MONTH, "left")
+        salted_lookup(held, _weekday_prices(held, quotes), INSTRUMENT_MONTH, "left")
         .groupBy(*FUND_MONTH)
         .agg(F.count("*").alias("positions"), F.expr(f"array({totals})").alias("days"))
         .select("fund_name", "positions", month_start().alias("start"), F.posexplode("days").alias("slot", "day"))

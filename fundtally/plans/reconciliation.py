@@ -65,13 +65,13 @@ def persistent_price_breaks(spark: SparkSession, store: str) -> DataFrame:
 def price_break_causes(spark: SparkSession, store: str) -> DataFrame:
     """A likely cause for each break: wrong unit, stale price, rounding or unexplained."""
     data = Datasets(spark, store)
-    return break_analysis.break_causes(data.break_details, data.quotes)
+    return break_analysis.break_causes(data.positions, data.month_prices, data.quotes)
 
 
 def bond_yield_breaks(spark: SparkSession, store: str) -> DataFrame:
     """Bond price breaks restated as yields to maturity."""
     data = Datasets(spark, store)
-    return break_analysis.yield_breaks(data.break_details, data.bond_reference)
+    return break_analysis.yield_breaks(data.positions, data.month_prices, data.bond_reference)
 
 
 def approx_break_quantiles(spark: SparkSession, store: str) -> DataFrame:

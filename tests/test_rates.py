@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from fundtally.functions.rates import yield_to_maturity
 from fundtally.operators.break_analysis import yield_breaks
 from fundtally.operators.prices import month_prices
-from fundtally.operators.reconciliation import break_details
 from fundtally.operators.track_record import money_weighted_returns
 from tests.builders import bond, frame, positions_frame, quotes_frame
 from tests.comparison import rows_of
@@ -35,7 +34,7 @@ def test_yield_breaks_use_the_latest_terms_and_skip_short_bonds(spark):
     bonds = frame(spark, "bond_reference", [(isin, None, None, None, *rest) for isin, *rest in terms])
     prices = month_prices(quotes_frame(spark, ("2024-03-01", "LONG", 100.0), ("2024-03-01", "SHORT", 100.0)))
     held = [bond(code=code, price=price) for code in ("LONG", "SHORT") for price in (90.0, 100.0, 0.0, None)]
-    [found] = yield_breaks(break_details(positions_frame(spark, *held), prices), bonds).collect()
+    [found] = yield_breaks(positions_frame(spark, *held), prices, bonds).collect()
     assert found.ref_yield == pytest.approx(0.04)
     assert bond_price(found.fund_yield, 4.0, 3652 / 365.25) == pytest.approx(90.0)
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundtally.errors import InvalidSettings
-from fundtally.operators.joins import join_in_blocks
+from fundtally.operators.joins import join_in_blocks, salted_lookup
 from fundtally.operators.performance import fund_returns
 from fundtally.operators.prices import month_prices
 from fundtally.plans.performance import top_performing_fund
@@ -18,7 +18,7 @@ from fundtally.sources import scratch
 from fundtally.sources.partitions import in_months
 from fundtally.sources.position_table import copy_positions
 from tests.builders import position, positions_frame, quotes_frame
-from tests.comparison import physical_plan, rows_of
+from tests.comparison import assert_rows, physical_plan, rows_of
 
 # With these, kilobytes stand in for the gigabytes at which Spark stops broadcasting and starts splitting.
 AS_IF_LARGE = {
@@ -60,6 +60,18 @@ def test_an_instrument_on_a_third_of_all_positions_is_joined_by_several_tasks(sp
         assert "skew=true" in physical_plan(returns)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_crowds_of_copies_are_spread_by_salting_without_changing_the_join(spark, how):
+    rows = spark.range(0, 900_000, numPartitions=16).selectExpr("array(7, NULL, id)[int(id % 3)] AS key")
+    table = spark.range(-1, 500).selectExpr("nullif(id, -1) AS key", "id * 2 AS value")
+    with session_settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        joined = salted_lookup(rows, table, ["key"], how)
+        per_task = [made for _, made in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+        checksum = ("count(*)", "sum(hash(*))")
+        assert_rows(joined.selectExpr(*checksum), rows_of(rows.join(table, "key", how).selectExpr(*checksum)))
+    assert max(per_task) < 300_000 / 3
+
+
 def test_the_pairs_of_a_crowded_key_are_made_by_many_tasks(spark):
     crowd = spark.range(1000).withColumn("key", F.least("id", F.lit(0)))
     with session_settings(spark, AS_IF_LARGE):
