@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from fundtally.session import is_small, shuffle_width
 from fundtally.sources.scratch import materialize_and_measure
 
+# Size estimates rest on compressed files, so a table must fit several times over to be broadcast.
+_BROADCAST_MARGIN = 4
+
 _PROBED_SHARE = 0.01
 _ROWS_PER_SALT = 20_000
 _ROWS_PER_BLOCK = 64
@@ -34,13 +37,15 @@ def salted_lookup(
 ) -> DataFrame:
     """`lookup` for rows that have not been aggregated yet, among which may be a crowd of copies.
 
-    Copies compress to almost nothing, so adaptive execution, which goes by bytes, leaves them in one
-    task. Unless a side is small, the hot keys are therefore found first. Their rows are dealt out
-    over several salts, and their rows of `table` are repeated for each. If `rows` are costly to
-    compute twice, `probe` names cheaper ones with the same keys.
+    Copies compress to almost nothing, so Spark, which goes by bytes, would broadcast them or leave
+    them in one task. A small `table` is therefore broadcast. Beyond that size the hot keys are found
+    first: their rows are dealt out over several salts, and their rows of `table` are repeated for
+    each. If `rows` are costly to compute twice, `probe` names cheaper ones with the same keys.
     """
+    if is_small(table, _BROADCAST_MARGIN):
+        return rows.join(F.broadcast(table), list(keys), how)
     probe = rows if probe is None else probe
-    if rows.isStreaming or is_small(probe) or is_small(table):
+    if rows.isStreaming or is_small(probe):
         return lookup(rows, table, keys, how)
     hot, found = materialize_and_measure(_hot_keys(probe, keys), "hot-keys", number="count(*)")
     if not found.number:

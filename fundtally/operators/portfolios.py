@@ -57,7 +57,7 @@ class Portfolios:
         """
         instrument, portfolio = [*self.scope, "instrument_id"], [*self.scope, "portfolio"]
         level = F.expr("floor(4 * log2(count(*))) * 256 + pmod(xxhash64(instrument_id), 256)")
-        ranked = lookup(self._items, self._items.groupBy(instrument).agg(level.alias("level")), instrument)
+        ranked = lookup(self._items, self.held.groupBy(instrument).agg(level.alias("level")), instrument)
 
         def last_level(overlap: Fraction) -> str:
             return f"max(level) FILTER (WHERE (size - rarer) * {overlap.denominator} >= size * {overlap.numerator})"
