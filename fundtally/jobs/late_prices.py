@@ -1,5 +1,7 @@
 """A stored reconciliation that is brought up to date, month by month, when reference prices come late."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +36,9 @@ def refresh_reconciliation(positions: DataFrame, quotes: DataFrame, late_quotes:
     Returns one row per position whose report row was `added` or whose break has `changed`.
     """
     months = months_in(dated_quotes(late_quotes), PRICE_MONTH)
-    prices = month_prices(quotes).where(in_months(months, PRICE_MONTH))
+    # A plain bound on the date reaches the files of a master store, which a condition on its month cannot.
+    recent = quotes.where(F.col("price_date") >= (date(*min(months), 1) if months else date.max))
+    prices = month_prices(recent).where(in_months(months, PRICE_MONTH))
     stored = read_reconciliation(positions.sparkSession, path).where(in_months(months))
     with cached(_report_rows(positions.where(in_months(months)), prices)) as fresh:
         changes = materialize(_changes(stored, fresh), "changed-breaks")

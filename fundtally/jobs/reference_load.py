@@ -43,7 +43,8 @@ def _load_table(source: Store, target: FolderStore, table: str) -> DataFrame:
     spark, path, quarantine = target.spark, target.path(table), f"{target.location}/quarantine/{table}"
     with cached(with_repeats(_JUDGES[table](source.read(table)))) as judged:
         loaded = judged.where(F.col("outcome") == LOADED).select(*TABLES[table].names)
-        loaded.write.parquet(path, mode="overwrite")
+        # Quotes are thereby in order of date, so that a reader of recent ones can skip the rest.
+        loaded.sortWithinPartitions(loaded.columns[0]).write.parquet(path, mode="overwrite")
         declare_schema(spark, path, loaded.schema)
         one_row_per_copy(judged.where(F.col("outcome") != LOADED)).write.parquet(quarantine, mode="overwrite")
     return (

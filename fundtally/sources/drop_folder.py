@@ -19,7 +19,7 @@ LOOKS_LIKE_A_PATTERN = r"translate(file_name, r'\[]{}*?', '') <> file_name"
 _BLOCK = ("escaped_name", "block_start")
 
 
-def file_stream_options(max_files_per_batch: int | None) -> dict[str, str]:
+def file_stream_options(max_files_per_batch: int | None = None) -> dict[str, str]:
     """Options for a file stream that takes every file once.
 
     By default Spark silently skips a file that is a week older than the newest one it has seen.

@@ -34,9 +34,9 @@ class FolderStore:
         if self.read(table).inputFiles():
             require_columns(table, self.spark.read.parquet(self.path(table)).schema, self._schema(table))
 
-    def stream(self, table: str, max_files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, table: str) -> DataFrame:
         """A table as a stream of the files that are added to it."""
-        reader = self.spark.readStream.schema(self._schema(table)).options(**file_stream_options(max_files_per_batch))
+        reader = self.spark.readStream.schema(self._schema(table)).options(**file_stream_options())
         # A stream refuses the plain path of a single file, but takes a pattern that matches it.
         return reader.parquet(self.path("{" + table + "}" if is_file(self.spark, self.path(table)) else table))
 
@@ -62,6 +62,9 @@ class DatabaseStore:
         """Raise `SchemaMismatch` unless the table has the expected columns."""
         require_columns(table, self.database.read(table, TABLES[table]).schema, TABLES[table])
 
+    def stream(self, table: str) -> DataFrame:
+        raise InvalidSettings(f"{table} can be read as a stream only from a store that is a folder")
+
 
 Store = FolderStore | DatabaseStore
 

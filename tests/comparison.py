@@ -1,8 +1,6 @@
 """Comparing DataFrames with expected rows or with DuckDB, in any row order."""
 
-import io
 import math
-from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -61,6 +59,4 @@ def assert_matches_sql(frame: DataFrame, statement: str, store: str) -> None:
 
 def physical_plan(frame: DataFrame) -> str:
     """The plan as `explain` prints it. After an action it includes what adaptive execution made of it."""
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")

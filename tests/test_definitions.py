@@ -1,27 +1,38 @@
-"""Every ready-made query against its independent statement in SQL."""
+"""Every ready-made query against its independent statement in SQL, and on empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from fundtally.plans.catalogue import QUERIES, takes_destination
+from fundtally.plans.catalogue import QUERIES
 from fundtally.plans.definitions import SQL_FOLDER, sql_definition
 from tests.comparison import assert_matches_sql, physical_plan
 
 STATED = [name for name in QUERIES if (SQL_FOLDER / f"{name}.sql").exists()]
-
-# These read back what they wrote, or decide on something they computed, which is where no rows at all can hurt.
-STEPWISE = [name for name in QUERIES if takes_destination(name) or name not in STATED]
+CASES = [(name, store) for store in ("small_store", "awkward_store") for name in STATED]
+CASES += [(name, "empty_store") for name in QUERIES]
 
 
-@pytest.mark.parametrize("store", ["small_store", "awkward_store"])
-@pytest.mark.parametrize("name", STATED)
-def test_query_returns_what_its_sql_states(spark, request, name, store):
-    location = request.getfixturevalue(store)
-    result = QUERIES[name](spark, location)
+def check(spark, name: str, store: str, location: str) -> None:
+    result = QUERIES[name](spark.newSession(), location)
     plan = physical_plan(result)
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
-    assert_matches_sql(result, sql_definition(name), location)
+    if store == "empty_store":
+        assert result.collect() == []
+    else:
+        assert_matches_sql(result, sql_definition(name), location)
+
+
+@pytest.fixture(scope="module")
+def checks(spark, request):
+    """The selected cases, run side by side. On tables this small one query keeps only one core busy."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(params["name"], params["store"]) for params in selected]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(check, spark, *case, request.getfixturevalue(case[1])) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STEPWISE)
-def test_query_on_empty_tables_returns_no_rows(spark, empty_store, name):
-    assert QUERIES[name](spark, empty_store).collect() == []
+@pytest.mark.parametrize(("name", "store"), CASES)
+def test_query_returns_the_rows_it_should(checks, name, store):
+    checks[name, store].result()
