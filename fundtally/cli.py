@@ -215,6 +215,8 @@ def _read_config(path: str | None) -> dict:
     wrong = [name for name, value in config.items() if type(value) is not kinds.get(name)]
     if wrong:
         raise InvalidSettings(f"{path} has settings that are unknown or of the wrong type: {', '.join(wrong)}")
+    if any(isinstance(value, dict | list) for value in config.get("spark", {}).values()):
+        raise InvalidSettings(f"{path}: each setting under [spark] needs its name in quotes and a single value")
     return config
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundtally.functions.dates import parse_iso_date, parse_month_first_date
-from fundtally.operators.validation import LOADED, judge_instruments, judge_quotes, one_row_per_copy, with_repeats
+from fundtally.operators.copies import one_row_per_copy
+from fundtally.operators.validation import LOADED, judge_instruments, judge_quotes, with_repeats
 from fundtally.schemas import TABLES
 from fundtally.sources.declared_schema import declare_schema
 from fundtally.sources.scratch import cached

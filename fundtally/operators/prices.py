@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundtally.functions.dates import is_weekday, midnight_seconds, month_index, parse_iso_date, parse_month_first_date
 from fundtally.functions.evaluation import computed_once
-from fundtally.operators.joins import salted_lookup
+from fundtally.operators.copies import one_row_per_copy
 from fundtally.schemas import EQUITIES, GOVERNMENT_BOND, GOVERNMENT_BONDS, INSTRUMENT_MONTH
 
 PRICE_MONTH = ("price_year", "price_month")
@@ -94,13 +94,26 @@ def merge_month_prices(parts: DataFrame) -> DataFrame:
 
 
 def month_prices_per_closing_quote(quotes: DataFrame) -> DataFrame:
-    """`month_prices`, repeated once for every quote on the month's last quoted date.
+    """Each month's `eom_price` and `bom_price`, repeated once for every quote on the month's last quoted date.
 
     This is what picking the last date with a rank gives. Joined to positions it counts a holding
     once per tied quote, so it shows where a report made in that way counted twice.
     """
-    dates = quotes.selectExpr("instrument_id", "price_date AS eom_date")
-    return salted_lookup(dates, month_prices(quotes), ["instrument_id", "eom_date"])
+    return one_row_per_copy(
+        dated_quotes(quotes)
+        .groupBy(*PRICE_MONTH, "instrument_id", "price_date")
+        .agg(
+            F.max("price").alias("highest"),
+            F.expr("if(any(price IS NULL), NULL, min(price))").alias("lowest"),
+            F.count("*").alias("quotes"),
+        )
+        .groupBy(*PRICE_MONTH, "instrument_id")
+        .agg(
+            F.max_by("highest", "price_date").alias("eom_price"),
+            F.min_by("lowest", "price_date").alias("bom_price"),
+            F.max_by("quotes", "price_date").alias("copies"),
+        )
+    )
 
 
 def by_report_month(prices: DataFrame) -> DataFrame:

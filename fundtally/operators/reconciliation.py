@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtally.functions.dates import month_index
+from fundtally.functions.evaluation import computed_once
 from fundtally.functions.text import fold
 from fundtally.operators.joins import lookup, salted_lookup
 from fundtally.operators.positions import identified, with_instrument_id, with_last_available_prices, with_month_prices
@@ -109,7 +110,8 @@ def unmatched_summary(positions: DataFrame, month_prices: DataFrame) -> DataFram
     case or padding), `priced_earlier`, `priced_later` and `never_priced`.
     """
     quoted = by_report_month(month_prices).select(*INSTRUMENT_MONTH)
-    spellings = quoted.select(fold("instrument_id").alias("folded_id"), *MONTH, F.lit(True).alias("respelled"))
+    folded_id = computed_once(fold("instrument_id"))
+    spellings = quoted.select(folded_id.alias("folded_id"), *MONTH, F.lit(True).alias("respelled"))
     first_months = quoted.groupBy("instrument_id").agg(F.min(month_index()).alias("first_quoted"))
 
     # Reasons are found once per instrument and month, so the positions go through a single join.
@@ -119,7 +121,7 @@ def unmatched_summary(positions: DataFrame, month_prices: DataFrame) -> DataFram
         .distinct()
         .join(quoted, list(INSTRUMENT_MONTH), "left_anti")
         .join(first_months, "instrument_id", "left")
-        .withColumn("folded_id", fold("instrument_id"))
+        .withColumn("folded_id", folded_id)
     )
     reasons = lookup(unquoted, spellings.distinct(), ["folded_id", *MONTH], "left").select(
         *INSTRUMENT_MONTH,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundtally.operators.graph import connected_components
-from fundtally.operators.joins import join_in_blocks, lookup
+from fundtally.operators.joins import join_in_blocks, lookup, salted_lookup
 from fundtally.operators.portfolios import Portfolios
 from fundtally.schemas import FUND_MONTH, MONTH
 from fundtally.sources.scratch import materialize, materialize_and_measure
@@ -87,14 +87,16 @@ class _Matcher:
         )
 
     def _verify(self, candidates: DataFrame) -> DataFrame:
-        scope, held, (top, bottom) = self.portfolios.scope, self.portfolios.held, self.threshold.as_integer_ratio()
-        in_a = held.withColumnRenamed("fund_name", "a").join(candidates, [*scope, "a"])
+        """The candidates that reach the threshold by an exact count of the instruments in either set."""
+        scope, (top, bottom) = self.portfolios.scope, self.threshold.as_integer_ratio()
+        both_ends = materialize(candidates.withColumn("fund_name", F.expr("explode(array(a, b))")), "candidates")
         return (
-            in_a.join(held.withColumnRenamed("fund_name", "b"), [*scope, "b", "instrument_id"], "left_semi")
+            salted_lookup(self.portfolios.held, both_ends, [*scope, "fund_name"])
             .groupBy(*candidates.columns)
-            .agg(F.count("*").alias("shared"))
-            .where(f"shared * {bottom} >= (a_size + b_size - shared) * {top}")
-            .selectExpr(*scope, "a", "b", "shared", "shared / (a_size + b_size - shared) AS similarity")
+            .agg(F.count_distinct("instrument_id").alias("in_either"))
+            .withColumn("shared", F.expr("a_size + b_size - in_either"))
+            .where(f"shared * {bottom} >= in_either * {top}")
+            .selectExpr(*scope, "a", "b", "shared", "shared / in_either AS similarity")
         )
 
 

@@ -7,12 +7,9 @@ from pyspark.sql import functions as F
 
 from fundtally.operators.joins import lookup
 from fundtally.operators.prices import DateReader, quote_date
-from fundtally.session import shuffle_width
 
 LOADED = "loaded"
 
-_COPIES_PER_ROW = 1000
-
 
 def _judge(rows: DataFrame, key: Sequence[str], fault: str) -> DataFrame:
     """One row per distinct row, with its number of `copies` and the `outcome` of the first copy."""
@@ -48,13 +45,3 @@ def with_repeats(judged: DataFrame) -> DataFrame:
                           array(struct(outcome, 1L AS copies), struct('repeat' AS outcome, copies - 1 AS copies)),
                           array(struct(outcome, copies))))"""
     return judged.selectExpr(*judged.drop("outcome", "copies").columns, parts)
-
-
-def one_row_per_copy(counted: DataFrame) -> DataFrame:
-    """Repeat each row `copies` times. A much repeated row is dealt out to many tasks before it is unfolded."""
-    return (
-        counted.withColumn("left_over", F.expr(f"explode(sequence(copies, 1, -{_COPIES_PER_ROW}))"))
-        .repartition(shuffle_width(counted.sparkSession))
-        .withColumn("copy", F.expr(f"explode(sequence(1, least(left_over, {_COPIES_PER_ROW})))"))
-        .drop("copies", "left_over", "copy")
-    )

@@ -9,8 +9,6 @@ from fundtally.sources.partitions import write_table
 
 PRICING_VIEW = "instrument_pricing"
 
-_MONTH_PRICE_COLUMNS = (*prices.PRICE_MONTH, "instrument_id", "eom_price", "bom_price")
-
 
 def combined_instrument_pricing(spark: SparkSession, store: str) -> DataFrame:
     """Bond and equity quotes as one typed price history."""
@@ -25,12 +23,12 @@ def instrument_pricing_view(spark: SparkSession, store: str) -> DataFrame:
 
 def eom_and_bom_pricing(spark: SparkSession, store: str) -> DataFrame:
     """Each instrument's last and first reference price of every month."""
-    return Datasets(spark, store).month_prices.select(*_MONTH_PRICE_COLUMNS)
+    return Datasets(spark, store).month_prices.select(*prices.PRICE_MONTH, "instrument_id", "eom_price", "bom_price")
 
 
 def eom_and_bom_pricing_all_ties(spark: SparkSession, store: str) -> DataFrame:
     """Month prices once per quote on the last date, which shows where older reports counted twice."""
-    return prices.month_prices_per_closing_quote(Datasets(spark, store).quotes).select(*_MONTH_PRICE_COLUMNS)
+    return prices.month_prices_per_closing_quote(Datasets(spark, store).quotes)
 
 
 def price_history_coverage(spark: SparkSession, store: str) -> DataFrame:

@@ -75,6 +75,13 @@ def test_bad_settings_are_refused(arguments):
     assert main(arguments) == SETTINGS_REFUSED
 
 
+@pytest.mark.parametrize("text", ["stroe = 'x'", "strict = 'yes'", "[spark]\nspark.master = 'yarn'", "store = "])
+def test_a_faulty_settings_file_is_refused(tmp_path, text):
+    (tmp_path / "jobs.toml").write_text(text)
+    arguments = ["query", "--config", str(tmp_path / "jobs.toml"), "--store", "anywhere", "--name", "fund_performance"]
+    assert main(arguments) == SETTINGS_REFUSED
+
+
 def test_every_query_is_listed_with_a_description(capsys):
     assert main(["list"]) == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
