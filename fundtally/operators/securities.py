@@ -1,20 +1,12 @@
-"""Which codes and names stand for the same security."""
-
-from itertools import combinations, product
+"""Which codes stand for the same security."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundtally.functions.text import fold
 from fundtally.operators.graph import connected_components
 from fundtally.operators.joins import lookup
-from fundtally.session import shuffle_width
 from fundtally.sources.scratch import materialize
 
-MAX_EDITS = 2
-
-_SEGMENTS = 8
-
 
 def code_groups(positions: DataFrame, bond_reference: DataFrame) -> DataFrame:
     """A cross-reference of all symbols, ISINs and SEDOLs.
@@ -38,64 +30,3 @@ def code_groups(positions: DataFrame, bond_reference: DataFrame) -> DataFrame:
     return lookup(codes, sizes, ["group_code"], "left").selectExpr(
         "code", "group_code", "coalesce(others, 0) + 1 AS group_size"
     )
-
-
-def _signatures(names: DataFrame, name: str, length_changes: tuple[int, ...]) -> DataFrame:
-    """One row for each `signature` of a name: a hash of all of it but two of its eight segments.
-
-    With `length_changes` other than 0, the name is read as a misspelling in which each of the two
-    segments has grown by that much, and the signatures are those its original would have.
-    """
-    cuts = {
-        (first, second, shift if second > first + 1 else 0, shift + further)
-        for first, second in combinations(range(_SEGMENTS), MAX_EDITS)
-        for shift, further in product(length_changes, repeat=MAX_EDITS)
-    }
-
-    def start(segment: str) -> str:
-        return f"int(({segment}) * original_length div {_SEGMENTS})"
-
-    head = f"left({name}, {start('first')})"
-    middle = f"substr({name}, {start('first + 1')} + shift + 1, {start('second')} - {start('first + 1')})"
-    tail = f"substr({name}, {start('second + 1')} + growth + 1)"
-    listed = ", ".join(f"struct{cut}" for cut in sorted(cuts))
-    return (
-        names.repartition(shuffle_width(names.sparkSession), name)
-        .selectExpr("*", f"inline(array({listed})) AS (first, second, shift, growth)")
-        .withColumn("original_length", F.length(name) - F.col("growth"))
-        .where("original_length >= 0")
-        .selectExpr(*names.columns, f"xxhash64(original_length, first, second, {head}, {middle}, {tail}) AS signature")
-    )
-
-
-def match_names(positions: DataFrame, equity_reference: DataFrame) -> DataFrame:
-    """For each name of positions without any code: the equity whose name is nearest, within two edits.
-
-    Case and padding do not count, and the smallest symbol wins a tie. Two edits spoil at most two of
-    a name's segments, so names that near always share a signature and no match is missed. A
-    signature covers three quarters of a name, so a common ending like "Holdings Ltd" does not make
-    two names worth comparing.
-    """
-    written = (
-        positions.where("symbol IS NULL AND security_identifier IS NULL AND security_name IS NOT NULL")
-        .groupBy("security_name")
-        .agg(F.count("*").alias("positions"))
-        .withColumn("typed", fold("security_name"))
-    )
-    known = (
-        equity_reference.where("symbol IS NOT NULL AND security_name IS NOT NULL")
-        .groupBy(fold("security_name").alias("known"))
-        .agg(F.min("symbol").alias("matched_symbol"))
-    )
-    nearest = (
-        _signatures(written.select("typed").distinct(), "typed", (-1, 0, 1))
-        # Spark would size both sides as they were before unfolding, and broadcast one that is too large.
-        .join(_signatures(known, "known", (0,)).hint("merge"), "signature")
-        .withColumn("distance", F.levenshtein("typed", "known", MAX_EDITS))
-        .where("distance >= 0")
-        .groupBy("typed")
-        .agg(F.min(F.struct("distance", "matched_symbol")).alias("nearest"))
-    )
-    return lookup(written, nearest, ["typed"], "left").select(
-        "security_name", "positions", "nearest.matched_symbol", "nearest.distance"
-    )

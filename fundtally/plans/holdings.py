@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundtally.datasets import Datasets
 from fundtally.jobs.holding_summaries import update_summaries
 from fundtally.operators import classification, holdings, positions, securities, similarity, sketches, trading
+from fundtally.operators.name_matching import match_names
 
 
 def instrument_identifier(spark: SparkSession, store: str) -> DataFrame:
@@ -81,7 +82,7 @@ def security_code_groups(spark: SparkSession, store: str) -> DataFrame:
 def security_name_matching(spark: SparkSession, store: str) -> DataFrame:
     """A proposed symbol for each hand-typed name that came without any code."""
     data = Datasets(spark, store)
-    return securities.match_names(data.positions, data.equity_reference)
+    return match_names(data.positions, data.equity_reference)
 
 
 def approx_distinct_holdings(spark: SparkSession, store: str, destination: str | None = None) -> DataFrame:

@@ -3,9 +3,11 @@
 import pytest
 
 from fundtally.cli import JOB_FAILED, SETTINGS_REFUSED, main
+from fundtally.datasets import Datasets
 from fundtally.jobs.late_prices import read_reconciliation
 from fundtally.plans.catalogue import QUERIES
 from tests.builders import add_rows, bond_line, data_files, drop_file, equity_line, file_text, position, write_store
+from tests.comparison import assert_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -54,6 +56,16 @@ def test_the_stored_reconciliation_is_refreshed_from_a_date_on(spark, tmp_path):
     assert read_reconciliation(spark, f"{tmp_path}/table").first().price_break == 0
 
 
+def test_new_holdings_are_appended_with_an_added_column_and_then_summarised(spark, tmp_path, config, capsys):
+    drop_file(tmp_path / "source", "Magnum.31-12-2024.csv", file_text(equity_line("BBB") + ",desk 7"))
+    assert main(["add-column", "-c", config, "--name", "account", "--after", "market_value"]) == 0
+    assert main(["append", "-c", config, "--quarantine", f"{tmp_path}/held"]) == 0
+    stored = Datasets(spark, f"{tmp_path}/store").positions.select("symbol", "account")
+    assert_rows(stored, [("AAA", None), (None, None), ("BBB", "desk 7")])
+    assert main(["summarise", "-c", config, "--destination", f"{tmp_path}/sketches", "--since", "2024-11-30"]) == 0
+    assert "|2024|12|1|1|3|3|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_a_failed_job_gives_a_non_zero_status(tmp_path, config):
     drop_file(tmp_path / "source", "Nobody.30-11-2024.csv", file_text())
     assert main(["ingest", "--config", config, "--strict"]) == JOB_FAILED

@@ -6,7 +6,7 @@ from unittest.mock import patch
 
 import pytest
 
-from fundtally.operators import securities, similarity
+from fundtally.operators import name_matching, similarity
 from fundtally.operators.graph import connected_components
 from tests.builders import frame, position, positions_frame
 from tests.comparison import assert_rows, rows_of
@@ -96,7 +96,8 @@ def edit_distance(one: str, other: str) -> int:
     return row[-1]
 
 
-def test_no_name_within_two_edits_is_missed(spark):
+@pytest.mark.parametrize("crowd", [256, 1])
+def test_no_name_within_two_edits_is_missed(spark, crowd):
     draw, letters = random.Random(7), "abcé𝔷"
 
     def misspell(name: str) -> str:
@@ -104,6 +105,8 @@ def test_no_name_within_two_edits_is_missed(spark):
         return name[:place] + draw.choice(["", *letters]) + name[place + draw.randrange(2) :]
 
     known = {f"S{number}": "".join(draw.choices(letters, k=number % 26)) for number in range(80)}
+    known |= {f"T{number}": f"a cab, cabbac & cba {number * 37 % 1000}" for number in range(40)}
+    known |= {f"U{number}": f"{number % 7} cab, cabbac & cba {number}" for number in range(20)}
     typed = {misspell(misspell(name)) for name in known.values() for _ in range(4)}
     typed |= {misspell(name) for name in sorted(typed)[::3]}
     expected = []
@@ -112,4 +115,12 @@ def test_no_name_within_two_edits_is_missed(spark):
         expected.append((f" {name.replace('a', 'A')}", 1, *((symbol, distance) if distance <= 2 else (None, None))))
     positions = positions_frame(spark, *(position(symbol=None, security_name=row[0]) for row in expected))
     equities = frame(spark, "equity_reference", [(*equity, None, None, None) for equity in known.items()])
-    assert_rows(securities.match_names(positions, equities), expected)
+    with patch.object(name_matching, "_CROWD", crowd):
+        assert_rows(name_matching.match_names(positions, equities), expected)
+
+
+def test_a_long_series_of_names_is_not_compared_all_with_all(spark):
+    names = spark.range(3000).selectExpr("concat('global income and growth trust ', left(md5(string(id)), 8)) AS name")
+    typed, known = names.selectExpr("name AS typed"), names.selectExpr("name AS known", "name AS matched_symbol")
+    compared = sum(pairs.count() for pairs in name_matching._candidates(typed, known))
+    assert 3000 <= compared < 3000 * 3000 / 20
