@@ -90,7 +90,7 @@ def _since(options: Namespace) -> date | None:
 
 def _load_reference(spark: SparkSession, options: Namespace) -> DataFrame:
     """Validate prices and instrument data from the store at --source into the store."""
-    return load_reference_data(open_store(spark, options.source), open_folder_store(spark, options.store))
+    return load_reference_data(open_store(spark, options.source), open_store(spark, options.store), options.quarantine)
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
@@ -173,7 +173,7 @@ _LOAD, _LOAD_CHOICES = ("source", "checkpoint"), ("rules", "quarantine", "strict
 _REPORTS = ("reconciliation_report", "top_fund_report")
 
 _COMMANDS = {
-    "load-reference": _Command(_load_reference, ("store", "source")),
+    "load-reference": _Command(_load_reference, ("store", "source", "quarantine")),
     "ingest": _Command(_ingest, ("store", *_LOAD), _LOAD_CHOICES),
     "report": _Command(_report, ("store", *_REPORTS)),
     "close": _Command(_close, ("store", *_LOAD, *_REPORTS), _LOAD_CHOICES),

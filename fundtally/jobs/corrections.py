@@ -7,20 +7,34 @@ from fundtally.errors import RejectedInput
 from fundtally.operators.joins import salted_lookup
 from fundtally.operators.keys import classify_by_holding, latest_delivery_wins
 from fundtally.operators.positions import identified, with_instrument_id
-from fundtally.schemas import FUND_MONTH
+from fundtally.schemas import FUND_MONTH, ORIGIN, ORIGIN_FIELDS
+from fundtally.sources.filesystem import exists
 from fundtally.sources.partitions import in_months, months_in
 from fundtally.sources.position_table import ParquetPositions, PositionTable
 from fundtally.sources.scratch import cached, materialize
 
+# The tables in the quarantine folder.
+NOT_APPENDED = "not_appended"
+NOT_MERGED = "not_merged"
+
 _OUTCOME_COUNTS = {"appended": "appended", "replays": "replay", "conflicts": "conflict", "keyless": "keyless"}
 
 
+def _set_aside(lines: DataFrame, path: str) -> None:
+    """Add to a quarantine table the lines that it does not list yet."""
+    spark = lines.sparkSession
+    if exists(spark, path):
+        listed = spark.read.schema(ORIGIN_FIELDS).parquet(path)
+        lines = lines.join(listed, list(ORIGIN), "left_anti").select(lines.columns)
+    lines.write.parquet(path, mode="append")
+
+
 def append_new_holdings(table: PositionTable, offered: DataFrame, quarantine: str, strict: bool = False) -> DataFrame:
     """Append the first line of every holding that is not stored yet. Stored rows never change.
 
-    Replays are skipped. Conflicting and keyless lines replace the table at `quarantine`; with
-    `strict` a conflict raises `RejectedInput` before anything is written. Returns the count of each
-    outcome per file.
+    Replays are skipped. Conflicting and keyless lines are listed under `quarantine`; with `strict`
+    a conflict raises `RejectedInput` before anything is written. Returns the count of each outcome
+    per file.
     """
     table.prepare()
     with cached(offered):
@@ -29,7 +43,7 @@ def append_new_holdings(table: PositionTable, offered: DataFrame, quarantine: st
         lines = materialize(classify_by_holding(offered, stored), "classified-lines")
     if strict and (conflict := lines.where("outcome = 'conflict'").first()):
         raise RejectedInput(f"{conflict.file_name}, line {conflict.line_no} conflicts with the row holding its key")
-    lines.where("outcome IN ('conflict', 'keyless')").write.parquet(quarantine, mode="overwrite")
+    _set_aside(lines.where("outcome IN ('conflict', 'keyless')"), f"{quarantine}/{NOT_APPENDED}")
     table.append(lines.where("outcome = 'appended'"))
     return lines.groupBy("file_name").agg(
         *(F.count_if(F.col("outcome") == outcome).alias(name) for name, outcome in _OUTCOME_COUNTS.items())
@@ -40,12 +54,12 @@ def merge_corrections(table: ParquetPositions, offered: DataFrame, quarantine: s
     """Let the latest delivery of each holding replace its stored rows, or add it.
 
     Only the months that have offered lines are rewritten, and a stopped merge can be run again.
-    Lines without an instrument id replace the table at `quarantine`.
+    Lines without an instrument id are listed under `quarantine`.
     """
     table.prepare()
     with cached(offered):
         months = months_in(identified(offered))
-        with_instrument_id(offered).where("instrument_id IS NULL").write.parquet(quarantine, mode="overwrite")
+        _set_aside(with_instrument_id(offered).where("instrument_id IS NULL"), f"{quarantine}/{NOT_MERGED}")
         if months:
             stored = table.read_with_origin().where(in_months(months))
             table.rewrite_months(latest_delivery_wins(offered, stored), months)

@@ -7,11 +7,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundtally.errors import InvalidSettings
 from fundtally.functions.dates import parse_iso_date, parse_month_first_date
 from fundtally.operators.copies import one_row_per_copy
 from fundtally.operators.validation import LOADED, judge_instruments, judge_quotes, with_repeats
 from fundtally.schemas import TABLES
-from fundtally.sources.declared_schema import declare_schema
 from fundtally.sources.scratch import cached
 from fundtally.sources.stores import FolderStore, Store, check_destinations
 
@@ -23,34 +23,36 @@ _JUDGES = {
 }
 
 
-def load_reference_data(source: Store, target: FolderStore) -> DataFrame:
+def load_reference_data(source: Store, target: Store, quarantine: str) -> DataFrame:
     """Replace the four reference tables of `target` with the valid rows of `source`, dates typed.
 
-    All other rows go, with their `outcome`, to `quarantine/<table>` in the target. Returns the
-    `row_count` per `source_table` and outcome, counted from what was written.
+    All other rows go, with their `outcome`, to a table of the same name under `quarantine`. Returns
+    the `row_count` per `source_table` and outcome, counted from what was written.
     """
-    check_destinations(source, *map(target.path, _JUDGES))
+    if source.location == target.location:
+        raise InvalidSettings("the reference data cannot be loaded into the store that it comes from")
+    in_folder = isinstance(target, FolderStore)
+    check_destinations(source, quarantine, *(map(target.path, _JUDGES) if in_folder else ()))
     in_session = inheritable_thread_target(source.spark)
-    # The tables are independent and of very different size, so the small ones run beside the large.
-    with ThreadPoolExecutor(len(_JUDGES)) as pool:
+    # The small tables run beside the large, except in a database, where their locks could clash.
+    with ThreadPoolExecutor(len(_JUDGES) if in_folder else 1) as pool:
         for check in [pool.submit(in_session(source.check), table) for table in _JUDGES]:
             check.result()
-        loads = [pool.submit(in_session(_load_table), source, target, table) for table in _JUDGES]
+        loads = [pool.submit(in_session(_load_table), source, target, table, quarantine) for table in _JUDGES]
         outcomes = reduce(DataFrame.unionByName, (load.result() for load in loads))
     return outcomes.groupBy("source_table", "outcome").agg(F.count("*").alias("row_count"))
 
 
-def _load_table(source: Store, target: FolderStore, table: str) -> DataFrame:
-    spark, path, quarantine = target.spark, target.path(table), f"{target.location}/quarantine/{table}"
+def _load_table(source: Store, target: Store, table: str, quarantine: str) -> DataFrame:
+    set_aside = f"{quarantine}/{table}"
     with cached(with_repeats(_JUDGES[table](source.read(table)))) as judged:
         loaded = judged.where(F.col("outcome") == LOADED).select(*TABLES[table].names)
         # Quotes are thereby in order of date, so that a reader of recent ones can skip the rest.
-        loaded.sortWithinPartitions(loaded.columns[0]).write.parquet(path, mode="overwrite")
-        declare_schema(spark, path, loaded.schema)
-        one_row_per_copy(judged.where(F.col("outcome") != LOADED)).write.parquet(quarantine, mode="overwrite")
+        target.replace(table, loaded.sortWithinPartitions(loaded.columns[0]))
+        one_row_per_copy(judged.where(F.col("outcome") != LOADED)).write.parquet(set_aside, mode="overwrite")
     return (
         target.read(table)
         .select(F.lit(LOADED).alias("outcome"))
-        .unionByName(spark.read.schema("outcome string").parquet(quarantine))
+        .unionByName(target.spark.read.schema("outcome string").parquet(set_aside))
         .withColumn("source_table", F.lit(table))
     )

@@ -6,9 +6,9 @@ from contextlib import ExitStack, closing, contextmanager
 from itertools import pairwise
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from fundtally.errors import FundtallyError, InvalidSettings
 from fundtally.schemas import FUND_MONTH, POSITIONS, column_name, heading, require_columns
@@ -19,6 +19,7 @@ from fundtally.sources.position_table import PositionTable
 from fundtally.sources.scratch import new_folder
 
 DATABASE_URL_SETTING = "spark.fundtally.database.url"
+CONNECTIONS_SETTING = "spark.fundtally.database.connections"
 
 _ROWS_PER_CALL = "10000"
 _ROWS_TO_PLACE_CUTS = 2000
@@ -44,19 +45,30 @@ def default_database(spark: SparkSession) -> str:
     return f"jdbc:derby:{folder / 'positions'};create=true"
 
 
+def _in_spark_terms(field: StructField, types: StructType) -> Column:
+    column = F.col(f"`{field.name}`")
+    if field.dataType == StringType():
+        # This keeps conditions on text in Spark. Many databases ignore case or padding when they compare.
+        column = F.concat(column, F.lit(""))
+    if field.name in types.names and field.dataType != DateType():
+        return column.cast(types[field.name].dataType)
+    return column
+
+
 class Database:
     """A database that the session and all its executors can reach at `url`.
 
-    `connections` is how many tasks may use it at once. SQLite allows a single writer, so it gets one.
+    `spark.fundtally.database.connections` says how many tasks may use it at once, by default 8.
+    SQLite allows a single writer, so it gets one.
     """
 
-    def __init__(self, spark: SparkSession, url: str, connections: int = 8):
+    def __init__(self, spark: SparkSession, url: str):
         self.spark = spark
         self.url = url
-        self.connections = 1 if url.startswith("jdbc:sqlite:") else connections
+        self.connections = 1 if url.startswith("jdbc:sqlite:") else int(spark.conf.get(CONNECTIONS_SETTING, "8"))
 
     def read(self, table: str, types: StructType, split_by: str | None = None) -> DataFrame:
-        """A table under its column names, those in `types` cast to their type.
+        """A table under its column names, those in `types` cast to their type unless they are dates.
 
         `split_by` names a numeric column by which the rows are divided among the connections.
         """
@@ -65,8 +77,7 @@ class Database:
         if split_by and (ranges := self._ranges(rows, split_by)):
             rows = reader.jdbc(self.url, table, predicates=ranges)
         rows = rows.toDF(*map(column_name, rows.columns))
-        known = (field for field in types if field.name in rows.columns)
-        return rows.withColumns({field.name: F.col(field.name).cast(field.dataType) for field in known})
+        return rows.select(*(_in_spark_terms(field, types).alias(field.name) for field in rows.schema))
 
     def create_if_missing(self, table: str, schema: StructType) -> None:
         columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
@@ -80,12 +91,14 @@ class Database:
         then moved over in one transaction.
         """
         with ExitStack() as cleanup:
-            moves = []
-            for table, rows in rows_by_table.items():
-                staging = cleanup.enter_context(self._staged(rows, table))
-                columns = self._quoted(*rows.columns)
-                moves.append(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
-            self.execute(*moves)
+            self.execute(*(cleanup.enter_context(self._staged(rows, table)) for table, rows in rows_by_table.items()))
+
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Make `rows` the whole content of a table in one transaction, creating it if it is missing."""
+        self.create_if_missing(table, rows.schema)
+        require_columns(table, self.read(table, StructType()).schema, rows.schema)
+        with self._staged(rows, table) as move:
+            self.execute(f"DELETE FROM {table}", move)
 
     def execute(self, *statements: str) -> None:
         """Run SQL statements in one transaction."""
@@ -106,6 +119,7 @@ class Database:
 
     @contextmanager
     def _staged(self, rows: DataFrame, table: str) -> Iterator[str]:
+        """Fill a staging table for the length of a block, and give the statement that moves it into `table`."""
         staging, expected = f"{table}_{uuid.uuid4().hex[:12]}", rows.count()
         self.create_if_missing(staging, rows.schema)
         try:
@@ -115,7 +129,8 @@ class Database:
                     break
             else:
                 raise FundtallyError(f"could not stage exactly {expected} rows for {table}")
-            yield staging
+            columns = self._quoted(*rows.columns)
+            yield f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
         finally:
             self.execute(f"DROP TABLE {staging}")
 

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 from fundtally.errors import InvalidSettings
 from fundtally.schemas import TABLES, require_columns
 from fundtally.sources.database import Database, DatabasePositions
-from fundtally.sources.declared_schema import declared_schema
+from fundtally.sources.declared_schema import declare_schema, declared_schema
 from fundtally.sources.drop_folder import file_stream_options
 from fundtally.sources.filesystem import is_file, qualified
 from fundtally.sources.position_table import ParquetPositions
@@ -29,6 +29,10 @@ class FolderStore:
         """A table with the columns it is expected to have. No job is run to look at its files."""
         return self.spark.read.schema(self._schema(table)).parquet(self.path(table))
 
+    def replace(self, table: str, rows: DataFrame) -> None:
+        rows.write.parquet(self.path(table), mode="overwrite")
+        declare_schema(self.spark, self.path(table), rows.schema)
+
     def check(self, table: str) -> None:
         """Raise `SchemaMismatch` unless the table's files really have the expected columns."""
         if self.read(table).inputFiles():
@@ -58,6 +62,9 @@ class DatabaseStore:
     def read(self, table: str) -> DataFrame:
         return self.database.read(table, TABLES[table], split_by="price" if "price" in TABLES[table].names else None)
 
+    def replace(self, table: str, rows: DataFrame) -> None:
+        self.database.replace(table, rows)
+
     def check(self, table: str) -> None:
         """Raise `SchemaMismatch` unless the table has the expected columns."""
         require_columns(table, self.database.read(table, TABLES[table]).schema, TABLES[table])

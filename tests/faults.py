@@ -1,8 +1,10 @@
-"""Stopping a job at a chosen point."""
+"""Failures at a chosen point of a job."""
 
 from contextlib import AbstractContextManager
 from unittest.mock import patch
 
+from pyspark.sql import SparkSession
+
 
 class Stopped(Exception):
     """Stands for the job being killed."""
@@ -22,3 +24,16 @@ def stop_after(owner: object, step: str) -> AbstractContextManager:
         raise Stopped
 
     return patch.object(owner, step, run_then_stop)
+
+
+def lose_cache_before(spark: SparkSession, owner: object, step: str) -> AbstractContextManager:
+    """Within the block, all cached partitions vanish ahead of `owner.step`, as they do with a lost executor."""
+    run = getattr(owner, step)
+
+    def lose_then_run(*arguments):
+        blocks = spark._jsc.sc().env().blockManager().master()
+        for rdd_id in spark._jsc.getPersistentRDDs():
+            blocks.removeRdd(rdd_id, True)
+        return run(*arguments)
+
+    return patch.object(owner, step, lose_then_run)

@@ -3,7 +3,7 @@
 import pytest
 
 from fundtally.errors import RejectedInput
-from fundtally.jobs.corrections import append_new_holdings, merge_corrections
+from fundtally.jobs.corrections import NOT_APPENDED, NOT_MERGED, append_new_holdings, merge_corrections
 from fundtally.schemas import ORIGIN_FIELDS, POSITIONS
 from fundtally.sources import position_table
 from tests.builders import arrival, bond, data_files, frame, position, positions_frame
@@ -39,7 +39,7 @@ def test_only_new_holdings_are_appended_and_only_once(spark, table, quarantine):
     assert_rows(append_new_holdings(table, offered, quarantine), [("sooner", 1, 1, 1, 1), ("later", 0, 1, 1, 0)])
     assert_rows(append_new_holdings(table, offered, quarantine), [("sooner", 0, 2, 1, 1), ("later", 0, 1, 1, 0)])
     assert_rows(table.read(), [*STORED, new])
-    held_back = spark.read.parquet(quarantine).select("outcome", "price")
+    held_back = spark.read.parquet(f"{quarantine}/{NOT_APPENDED}").select("outcome", "price")
     assert_rows(held_back, [("conflict", 4.0), ("conflict", 5.0), ("keyless", 10.0)])
 
 
@@ -55,7 +55,7 @@ def test_the_latest_delivery_wins_even_if_it_is_merged_first(spark, table, quara
     merge_corrections(table, offer(spark, ("new", 5, [bond(price=6.0), bond(price=None)])), quarantine)
     merge_corrections(table, offer(spark, ("old", 0, [bond(), position(symbol="NEW"), bond(code=None)])), quarantine)
     assert_rows(table.read(), [STORED[0], *STORED[3:], bond(price=None), position(symbol="NEW")])
-    assert_rows(spark.read.parquet(quarantine).select("file_name", "line_no"), [("old", 4)])
+    assert_rows(spark.read.parquet(f"{quarantine}/{NOT_MERGED}").select("file_name", "line_no"), [("old", 4)])
     assert february and february <= data_files(table.path)
 
 

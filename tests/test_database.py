@@ -1,16 +1,19 @@
 """A store in a relational database, here an embedded one."""
 
+from datetime import date
 from unittest.mock import patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from fundtally.jobs.reference_load import load_reference_data
+from fundtally.plans.definitions import sql_definition
 from fundtally.plans.performance import top_performing_fund
-from fundtally.schemas import TABLES
+from fundtally.plans.reconciliation import pricing_reconciliation_by_sedol
 from fundtally.sources.database import default_database
-from fundtally.sources.stores import DatabaseStore
-from tests.builders import frame, position, positions_frame
-from tests.comparison import assert_rows, physical_plan, rows_of
+from fundtally.sources.stores import DatabaseStore, FolderStore
+from tests.builders import frame, position, positions_frame, write_store
+from tests.comparison import assert_matches_sql, assert_rows, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -52,11 +55,19 @@ def test_an_append_to_several_tables_is_all_or_nothing(spark, store):
     assert store.position_table().read().isEmpty()
 
 
-def test_queries_read_a_database_like_a_folder(spark, store):
-    quotes = [("3/1/2024", "AAA", 8.0), ("3/28/2024", "AAA", 10.0)]
-    for table in ("bond_prices", "equity_prices"):
-        store.database.create_if_missing(table, TABLES[table])
-    store.database.append(
-        {"equity_prices": frame(spark, "equity_prices", quotes), "fund_positions": positions_frame(spark, position())}
-    )
+def test_queries_read_a_database_like_a_folder(spark, store, awkward_store):
+    for table in ("fund_positions", "bond_prices", "equity_prices", "bond_reference"):
+        store.replace(table, FolderStore(spark, awkward_store).read(table))
+    for query in (top_performing_fund, pricing_reconciliation_by_sedol):
+        assert_matches_sql(query(spark, store.location), sql_definition(query.__name__), awkward_store)
+
+
+def test_reference_data_replaces_the_tables_of_a_database(spark, store, tmp_path):
+    typed = "price_date date, symbol string, price double"
+    store.replace("equity_prices", frame(spark, typed, [(date(2024, 3, 31), "AAA", 1.0)]))
+    store.position_table().append(positions_frame(spark, position()))
+    quotes = [("3/1/2024", "AAA", 8.0), ("3/28/2024", "AAA", 10.0), ("3/29/2024", "AAA", None)]
+    source = FolderStore(spark, write_store(tmp_path / "raw", equity_prices=quotes))
+    counts = load_reference_data(source, store, str(tmp_path / "quarantine"))
+    assert_rows(counts, [("equity_prices", "loaded", 2), ("equity_prices", "bad_price", 1)])
     assert_rows(top_performing_fund(spark, store.location), [(2024, 3, "Alder", 0.25)])
