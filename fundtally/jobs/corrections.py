@@ -26,7 +26,7 @@ def _set_aside(lines: DataFrame, path: str) -> None:
     if exists(spark, path):
         listed = spark.read.schema(ORIGIN_FIELDS).parquet(path)
         lines = lines.join(listed, list(ORIGIN), "left_anti").select(lines.columns)
-    lines.write.parquet(path, mode="append")
+    lines.hint("rebalance").write.parquet(path, mode="append")
 
 
 def append_new_holdings(table: PositionTable, offered: DataFrame, quarantine: str, strict: bool = False) -> DataFrame:

@@ -12,7 +12,7 @@ from fundtally.functions.dates import parse_iso_date, parse_month_first_date
 from fundtally.operators.copies import one_row_per_copy
 from fundtally.operators.validation import LOADED, judge_instruments, judge_quotes, with_repeats
 from fundtally.schemas import TABLES
-from fundtally.sources.scratch import cached
+from fundtally.sources.scratch import materialize
 from fundtally.sources.stores import FolderStore, Store, check_destinations
 
 _JUDGES = {
@@ -45,11 +45,12 @@ def load_reference_data(source: Store, target: Store, quarantine: str) -> DataFr
 
 def _load_table(source: Store, target: Store, table: str, quarantine: str) -> DataFrame:
     set_aside = f"{quarantine}/{table}"
-    with cached(with_repeats(_JUDGES[table](source.read(table)))) as judged:
-        loaded = judged.where(F.col("outcome") == LOADED).select(*TABLES[table].names)
-        # Quotes are thereby in order of date, so that a reader of recent ones can skip the rest.
-        target.replace(table, loaded.sortWithinPartitions(loaded.columns[0]))
-        one_row_per_copy(judged.where(F.col("outcome") != LOADED)).write.parquet(set_aside, mode="overwrite")
+    judged = materialize(with_repeats(_JUDGES[table](source.read(table))), "judged")
+    loaded = judged.where(F.col("outcome") == LOADED).select(*TABLES[table].names)
+    # Quotes are thereby in order of date, so that a reader of recent ones can skip the rest.
+    target.replace(table, loaded.sortWithinPartitions(loaded.columns[0]))
+    refused = one_row_per_copy(judged.where(F.col("outcome") != LOADED))
+    refused.hint("rebalance").write.parquet(set_aside, mode="overwrite")
     return (
         target.read(table)
         .select(F.lit(LOADED).alias("outcome"))

@@ -49,7 +49,7 @@ def salted_lookup(
         return lookup(rows, table, keys, how)
     hot, found = materialize_and_measure(_hot_keys(probe, keys), "hot-keys", number="count(*)")
     if not found.number:
-        return lookup(rows, table, keys, how)
+        return rows.join(table, list(keys), how)
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         with_salts = side.select("*", _key_hash(keys)).join(F.broadcast(hot), "key_hash", "left").fillna({"salts": 1})

@@ -5,6 +5,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Used unless set otherwise. Where the prices of every partition measure less than this, positions
+# are joined to them by hashing and need not be sorted.
+DEFAULT_SETTINGS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _OPEN_COST = "spark.sql.files.openCostInBytes"
 
@@ -19,8 +23,10 @@ def job_session(app_name: str, settings: Mapping[str, str]) -> Iterator[SparkSes
     # Recording a Python call site for every column expression costs more than planning the query.
     builder = SparkSession.builder.appName(app_name).config("spark.python.sql.dataFrameDebugging.enabled", "false")
     spark = builder.config(map=dict(settings)).getOrCreate()
+    defaults = {name: spark.conf.get(name, value) for name, value in DEFAULT_SETTINGS.items()}
     try:
-        yield spark
+        with session_settings(spark, defaults):
+            yield spark
     finally:
         if not joined:
             spark.stop()
