@@ -60,7 +60,7 @@ _OPTIONS = {
     "after": {"help": "the column that it follows"},
     "destination": {"help": "where the job or query keeps what it stores"},
     "since": {"help": "redo only the months from this yyyy-mm-dd date on; default: all"},
-    "output": {"help": "folder that the result replaces, as CSV; default: show its first rows"},
+    "output": {"help": "folder that the result replaces, as CSV unless it ends in .parquet; default: show some rows"},
 }
 
 
@@ -165,7 +165,11 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame | None:
     if not options.output:
         return QUERIES[options.name](spark, options.store, *destination)
     check_destinations(open_store(spark, options.store), options.output, keep=destination)
-    write_report(QUERIES[options.name](spark, options.store, *destination), options.output)
+    result = QUERIES[options.name](spark, options.store, *destination)
+    if options.output.endswith(".parquet"):
+        result.write.parquet(options.output, mode="overwrite")
+    else:
+        write_report(result, options.output)
     return None
 
 

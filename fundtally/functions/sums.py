@@ -1,10 +1,10 @@
 """Sums of doubles that do not depend on the order of the rows.
 
 Floating-point addition rounds at every step, so two funds with the same positions can get totals
-that differ in the last digit and then fail to tie. Each amount is therefore cut into three whole
-numbers (units, 2^-24ths and 2^-48ths), which doubles add up without any rounding. That holds for
-totals below 9e15 and a billion rows per group; beyond it the result is an ordinary double sum. Unlike
-a cast to decimal this needs no object per row and cannot overflow.
+that differ in the last digit and then fail to tie. Each amount is therefore cut into whole units,
+whole 2^-24ths and the rest. Each part has so few digits that doubles add it up without rounding, as
+long as totals stay below 9e15 and amounts are not tiny fractions of a cent; beyond that the result
+is still as good as an ordinary sum. Unlike a cast to decimal this loses no digit and cannot overflow.
 """
 
 from pyspark.sql import Column
@@ -17,7 +17,7 @@ _PARTS = ("units", "coarse", "fine")
 def _part_sums(amount: str) -> tuple[str, str, str]:
     fraction = f"(({amount}) - rint({amount})) * {_STEP}"
     remainder = f"({fraction} - rint({fraction})) * {_STEP}"
-    return f"sum(rint({amount}))", f"sum(rint({fraction}))", f"sum(rint({remainder}))"
+    return f"sum(rint({amount}))", f"sum(rint({fraction}))", f"sum({remainder})"
 
 
 def _join_parts(units: str, coarse: str, fine: str) -> Column:

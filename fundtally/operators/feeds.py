@@ -17,7 +17,10 @@ from fundtally.operators.joins import lookup
 from fundtally.schemas import FEED_FIELDS, FILE_NAME_FIELDS, ORIGIN
 from fundtally.session import shuffle_width
 
-_LINES_PER_CHUNK = 500
+_MIN_CHUNK_LINES = 500
+
+# Cutting out a chunk costs a pass over all lines, so a long file gets longer chunks and not more of them.
+_MAX_CHUNKS = 64
 
 
 def identify_files(files: DataFrame, rules: DataFrame) -> DataFrame:
@@ -62,11 +65,11 @@ def data_lines(files: DataFrame) -> DataFrame:
     Files are dealt out in chunks of lines, so that a very large one is parsed by many tasks.
     """
     kept = [name for name in files.columns if name != "csv_text"]
-    chunks = f"""transform(sequence(0, size(lines) - 1, {_LINES_PER_CHUNK}),
-                           skipped -> struct(skipped, slice(lines, skipped + 1, {_LINES_PER_CHUNK})))"""
+    chunks = "transform(sequence(0, size(lines) - 1, step), start -> struct(start, slice(lines, start + 1, step)))"
     return (
         files.select(*kept, split_lines("csv_text").alias("lines"))
         .withColumn("header_no", header_line_no("lines"))
+        .withColumn("step", F.expr(f"greatest({_MIN_CHUNK_LINES}, int(ceil(size(lines) / {_MAX_CHUNKS})))"))
         .selectExpr(*kept, "header_no", f"inline({chunks}) AS (skipped, chunk)")
         .repartition(shuffle_width(files.sparkSession), "file_name", "skipped")
         .selectExpr(*kept, "header_no", "skipped", "posexplode(chunk) AS (place, line)")
