@@ -95,7 +95,9 @@ def _load_reference(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Load the new files of the drop folder at --source into the positions table."""
-    ingest(open_store(spark, options.store).position_table(), load_rules(spark, options.rules), _loading(options))
+    store, loading = open_store(spark, options.store), _loading(options)
+    check_destinations(store, loading.checkpoint, loading.quarantine_folder, keep=(loading.source,))
+    ingest(store.position_table(), load_rules(spark, options.rules), loading)
 
 
 def _report(spark: SparkSession, options: Namespace) -> DataFrame:

@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 from fundtally.errors import InvalidSettings
 from fundtally.functions.dates import parse_iso_date, parse_month_first_date
 from fundtally.operators.copies import one_row_per_copy
-from fundtally.operators.validation import LOADED, judge_instruments, judge_quotes, with_repeats
+from fundtally.operators.validation import LOADED, assess_instruments, assess_quotes, with_repeats
 from fundtally.schemas import TABLES
 from fundtally.sources.scratch import materialize
 from fundtally.sources.stores import FolderStore, Store, check_destinations
 
-_JUDGES = {
-    "bond_prices": partial(judge_quotes, id_column="isin", read_date=parse_iso_date),
-    "equity_prices": partial(judge_quotes, id_column="symbol", read_date=parse_month_first_date),
-    "bond_reference": partial(judge_instruments, id_column="isin"),
-    "equity_reference": partial(judge_instruments, id_column="symbol"),
+_ASSESSMENTS = {
+    "bond_prices": partial(assess_quotes, id_column="isin", read_date=parse_iso_date),
+    "equity_prices": partial(assess_quotes, id_column="symbol", read_date=parse_month_first_date),
+    "bond_reference": partial(assess_instruments, id_column="isin"),
+    "equity_reference": partial(assess_instruments, id_column="symbol"),
 }
 
 
@@ -32,24 +32,24 @@ def load_reference_data(source: Store, target: Store, quarantine: str) -> DataFr
     if source.location == target.location:
         raise InvalidSettings("the reference data cannot be loaded into the store that it comes from")
     in_folder = isinstance(target, FolderStore)
-    check_destinations(source, quarantine, *(map(target.path, _JUDGES) if in_folder else ()))
+    check_destinations(source, quarantine, *(map(target.path, _ASSESSMENTS) if in_folder else ()))
     in_session = inheritable_thread_target(source.spark)
     # The small tables run beside the large, except in a database, where their locks could clash.
-    with ThreadPoolExecutor(len(_JUDGES) if in_folder else 1) as pool:
-        for check in [pool.submit(in_session(source.check), table) for table in _JUDGES]:
+    with ThreadPoolExecutor(len(_ASSESSMENTS) if in_folder else 1) as pool:
+        for check in [pool.submit(in_session(source.check), table) for table in _ASSESSMENTS]:
             check.result()
-        loads = [pool.submit(in_session(_load_table), source, target, table, quarantine) for table in _JUDGES]
+        loads = [pool.submit(in_session(_load_table), source, target, table, quarantine) for table in _ASSESSMENTS]
         outcomes = reduce(DataFrame.unionByName, (load.result() for load in loads))
     return outcomes.groupBy("source_table", "outcome").agg(F.count("*").alias("row_count"))
 
 
 def _load_table(source: Store, target: Store, table: str, quarantine: str) -> DataFrame:
     set_aside = f"{quarantine}/{table}"
-    judged = materialize(with_repeats(_JUDGES[table](source.read(table))), "judged")
-    loaded = judged.where(F.col("outcome") == LOADED).select(*TABLES[table].names)
+    assessed = materialize(with_repeats(_ASSESSMENTS[table](source.read(table))), "assessed")
+    loaded = assessed.where(F.col("outcome") == LOADED).select(*TABLES[table].names)
     # Quotes are thereby in order of date, so that a reader of recent ones can skip the rest.
     target.replace(table, loaded.sortWithinPartitions(loaded.columns[0]))
-    refused = one_row_per_copy(judged.where(F.col("outcome") != LOADED))
+    refused = one_row_per_copy(assessed.where(F.col("outcome") != LOADED))
     refused.hint("rebalance").write.parquet(set_aside, mode="overwrite")
     return (
         target.read(table)

@@ -30,7 +30,7 @@ def estimate_prices(month_prices: DataFrame, equity_classes: DataFrame) -> DataF
     """An `estimated_price` for every equity and month that follows one with a positive price.
 
     The estimate never uses the equity's own quotes of that month, nor any later ones. It is given
-    also where there is an `actual_price`, so that it can be judged against it.
+    also where there is an `actual_price`, so that it can be measured against it.
     """
     closes = month_prices.join(equity_classes, "instrument_id").select(
         "instrument_id",

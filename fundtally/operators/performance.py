@@ -4,6 +4,9 @@ A month's return is `(end value - start value + realised profit and loss) / star
 are order-independent sums, so funds with identical positions have identical returns and tie.
 """
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -128,3 +131,13 @@ def return_sources(positions: DataFrame, month_prices: DataFrame) -> DataFrame:
             "try_divide(coalesce(covered, 0), gross_value) AS covered_share",
         )
     )
+
+
+def winners_by_method(returns_by_method: Mapping[str, DataFrame]) -> DataFrame:
+    """Each month's best funds under several ways of measuring returns, with the number of `methods_won`."""
+    winners = (
+        top_funds(returns.where("rate_of_return IS NOT NULL")).withColumn("method", F.lit(method))
+        for method, returns in returns_by_method.items()
+    )
+    methods_won = F.count("*").over(Window.partitionBy(*FUND_MONTH)).cast("int")
+    return reduce(DataFrame.unionByName, winners).withColumn("methods_won", methods_won)

@@ -34,8 +34,8 @@ def distinct_to_date(summaries: DataFrame) -> DataFrame:
     """From `month_summaries` alone: each month's distinct instruments, and instruments and holdings so far."""
     months = summaries.withColumn("month_no", month_index())
     to_date = (
-        months.withColumn("latest", months.agg(F.max("month_no")).scalar())
-        .selectExpr("explode(sequence(month_no, latest)) AS month_no", "instruments", "holdings")
+        months.withColumn("calendar", months.agg(F.collect_set("month_no")).scalar())
+        .selectExpr("explode(filter(calendar, other -> other >= month_no)) AS month_no", "instruments", "holdings")
         .groupBy("month_no")
         .agg(
             F.hll_sketch_estimate(F.hll_union_agg("instruments")).alias("instruments_to_date"),

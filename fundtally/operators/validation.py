@@ -11,7 +11,7 @@ from fundtally.operators.prices import DateReader, quote_date
 LOADED = "loaded"
 
 
-def _judge(rows: DataFrame, key: Sequence[str], fault: str) -> DataFrame:
+def _assess(rows: DataFrame, key: Sequence[str], fault: str) -> DataFrame:
     """One row per distinct row, with its number of `copies` and the `outcome` of the first copy."""
     versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")).withColumn("fault", F.expr(fault))
     disputed = versions.where("fault IS NULL").groupBy(*key).agg(F.count("*").alias("versions")).where("versions > 1")
@@ -20,12 +20,12 @@ def _judge(rows: DataFrame, key: Sequence[str], fault: str) -> DataFrame:
     )
 
 
-def judge_instruments(source: DataFrame, id_column: str) -> DataFrame:
+def assess_instruments(source: DataFrame, id_column: str) -> DataFrame:
     """Static data is `loaded` unless it has `no_id` or is in `conflict` with another row of its id."""
-    return _judge(source, [id_column], f"if({id_column} <> '', NULL, 'no_id')")
+    return _assess(source, [id_column], f"if({id_column} <> '', NULL, 'no_id')")
 
 
-def judge_quotes(source: DataFrame, id_column: str, read_date: DateReader) -> DataFrame:
+def assess_quotes(source: DataFrame, id_column: str, read_date: DateReader) -> DataFrame:
     """A quote is `loaded` unless it has `no_id`, a `bad_date`, a `bad_price` or a `conflict` on its date.
 
     `price_date` becomes a date; text that is none is kept in `unreadable_date`.
@@ -36,12 +36,12 @@ def judge_quotes(source: DataFrame, id_column: str, read_date: DateReader) -> Da
     fault = f"""CASE WHEN coalesce({id_column}, '') = '' THEN 'no_id'
                      WHEN price_date IS NULL THEN 'bad_date'
                      WHEN coalesce(price, 0) <= 0 THEN 'bad_price' END"""
-    return _judge(quotes, [id_column, "price_date"], fault)
+    return _assess(quotes, [id_column, "price_date"], fault)
 
 
-def with_repeats(judged: DataFrame) -> DataFrame:
+def with_repeats(assessed: DataFrame) -> DataFrame:
     """Split off, with the outcome `repeat`, all but one copy of each row that has no fault of its own."""
     parts = f"""inline(if(copies > 1 AND outcome IN ('{LOADED}', 'conflict'),
                           array(struct(outcome, 1L AS copies), struct('repeat' AS outcome, copies - 1 AS copies)),
                           array(struct(outcome, copies))))"""
-    return judged.selectExpr(*judged.drop("outcome", "copies").columns, parts)
+    return assessed.selectExpr(*assessed.drop("outcome", "copies").columns, parts)

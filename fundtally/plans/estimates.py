@@ -8,7 +8,7 @@ from fundtally.operators import classification
 
 
 def price_break_prediction(spark: SparkSession, store: str) -> DataFrame:
-    """How likely each holding of the newest month was to break, judged from earlier months."""
+    """How likely each holding of the newest month was to break, estimated from earlier months."""
     return break_prediction.predict_breaks(Datasets(spark, store).break_details)
 
 

@@ -39,6 +39,16 @@ def fund_performance_last_available(spark: SparkSession, store: str) -> DataFram
     return performance.close_to_close_returns(data.positions, data.quotes)
 
 
+def top_fund_by_method(spark: SparkSession, store: str) -> DataFrame:
+    """Whether each month's winner stays the same at last available prices and at the funds' own values."""
+    methods = {
+        "month_prices": fund_performance,
+        "last_available": fund_performance_last_available,
+        "reported_values": fund_performance_reported_mv,
+    }
+    return performance.winners_by_method({method: query(spark, store) for method, query in methods.items()})
+
+
 def fund_league_table(spark: SparkSession, store: str) -> DataFrame:
     """Every fund's monthly rank and quartile, with its previous rank and wins so far."""
     return track_record.league_table(Datasets(spark, store).returns)

@@ -7,7 +7,7 @@ WITH appended AS (
     QUALIFY turn = min(turn) OVER (PARTITION BY fund_name, report_year, report_month, instrument_id)
 ), held AS (
     FROM positions UNION ALL BY NAME FROM appended
-), judged AS (
+), assessed AS (
     SELECT file_name,
            CASE WHEN instrument_id IS NULL THEN 'keyless'
                 WHEN turn IN (SELECT turn FROM appended) THEN 'appended'
@@ -24,5 +24,5 @@ WITH appended AS (
 )
 SELECT file_name, count(*) FILTER (outcome = 'appended') AS appended, count(*) FILTER (outcome = 'replay') AS replays,
        count(*) FILTER (outcome = 'conflict') AS conflicts, count(*) FILTER (outcome = 'keyless') AS keyless
-FROM judged
+FROM assessed
 GROUP BY file_name

@@ -10,7 +10,7 @@ WITH offered AS (
     UNION ALL
     SELECT 'equity_reference', symbol, NULL, [security_name, country, sector, industry], NULL
     FROM equity_reference
-), judged AS (
+), assessed AS (
     SELECT source_table,
            CASE WHEN id IS NULL OR id = '' THEN 'no_id'
                 WHEN fault IS NOT NULL THEN fault
@@ -19,4 +19,4 @@ WITH offered AS (
                 ELSE 'loaded' END AS outcome
     FROM offered
 )
-SELECT source_table, outcome, count(*) AS row_count FROM judged GROUP BY ALL
+SELECT source_table, outcome, count(*) AS row_count FROM assessed GROUP BY ALL

@@ -34,9 +34,10 @@ class FolderStore:
         declare_schema(self.spark, self.path(table), rows.schema)
 
     def check(self, table: str) -> None:
-        """Raise `SchemaMismatch` unless the table's files really have the expected columns."""
+        """Raise `SchemaMismatch` unless the table's files really have its columns, other than added ones."""
+        expected = StructType([field for field in self._schema(table) if field.name in TABLES[table].names])
         if self.read(table).inputFiles():
-            require_columns(table, self.spark.read.parquet(self.path(table)).schema, self._schema(table))
+            require_columns(table, self.spark.read.parquet(self.path(table)).schema, expected)
 
     def stream(self, table: str) -> DataFrame:
         """A table as a stream of the files that are added to it."""

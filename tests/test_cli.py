@@ -80,6 +80,7 @@ def test_a_failed_job_gives_a_non_zero_status(tmp_path, config):
         ["query", "--store", "anywhere", "--name", "no_such_query"],
         ["query", "--store", "anywhere", "--name", "fund_performance", "--destination", "somewhere"],
         ["summarise", "--store", "anywhere", "--destination", "somewhere", "--since", "yesterday"],
+        ["ingest", "--store", "a", "--source", "b", "--checkpoint", "b/inside"],
         ["ingest", "--store", "a", "--source", "b", "--checkpoint", "c", "--max-files-per-batch", "0"],
     ],
 )

@@ -59,6 +59,14 @@ def test_the_latest_delivery_wins_even_if_it_is_merged_first(spark, table, quara
     assert february and february <= data_files(table.path)
 
 
+def test_a_merge_leaves_loaded_lots_alone_unless_it_has_a_newer_line_for_them(spark, table, quarantine):
+    lots = [bond(code=code, price=price) for code in ("KEPT", "NEWER", "FIXED") for price in (1.0, 2.0)]
+    table.append(offer(spark, ("loaded", 5, lots)))
+    offered = offer(spark, ("old", 0, [bond(code="NEWER")]), ("fix", 9, [bond(code="FIXED")]))
+    merge_corrections(table, offered, quarantine)
+    assert_rows(table.read(), [*STORED, *lots[:4], bond(code="FIXED")])
+
+
 def test_a_stopped_merge_reads_whole_and_is_finished_by_the_next_job(spark, table, quarantine):
     merged = [position(price=9.0), *STORED[1:]]
     with stop_before(position_table, "replace_months"), pytest.raises(Stopped):

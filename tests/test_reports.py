@@ -6,6 +6,7 @@ from datetime import date
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StringType, StructField
 
 from fundtally.datasets import Datasets
 from fundtally.errors import InvalidSettings, SchemaMismatch
@@ -15,7 +16,9 @@ from fundtally.plans.loads import reference_data_load
 from fundtally.plans.reports import fund_break_statements
 from fundtally.settings import ReportSettings
 from fundtally.sources.csv_reports import publish_report
-from tests.builders import data_files, frame, position, positions_frame, quotes_frame, write_store
+from fundtally.sources.position_table import copy_positions
+from fundtally.sources.stores import FolderStore
+from tests.builders import add_rows, data_files, frame, position, positions_frame, quotes_frame, write_store
 from tests.comparison import assert_rows, rows_of
 
 QUOTES = [("3/1/2024", "AAA", 8.0), ("3/28/2024", "AAA", 10.0)]
@@ -37,6 +40,16 @@ def test_both_reports_carry_their_headings_and_replace_earlier_ones(spark, tmp_p
     assert (header, row) == (["YEAR", "MONTH", "FUND NAME", "RATE OF RETURN"], ["2024", "3", "Alder", "0.25"])
 
 
+def test_reports_run_on_a_table_whose_files_lack_an_added_column(spark, tmp_path):
+    store = FolderStore(spark, str(tmp_path / "store"))
+    add_rows(store.location, "equity_prices", QUOTES)
+    add_rows(store.location, "bond_prices", [])
+    table = copy_positions(positions_frame(spark, position()), store.path("fund_positions"))
+    table.add_column(StructField("account", StringType()), after="market_value")
+    totals = run_reports(spark, ReportSettings(store.location, str(tmp_path / "breaks"), str(tmp_path / "top")))
+    assert_rows(totals.select("top_fund"), [("Alder",)])
+
+
 @pytest.mark.parametrize("top_report", ["", "store", "store/bond_prices.parquet/top", "breaks/top", "other/../breaks"])
 def test_a_missing_or_destructive_destination_is_refused_before_writing(spark, tmp_path, top_report):
     store = write_store(tmp_path / "store", fund_positions=[position()], equity_prices=QUOTES)
