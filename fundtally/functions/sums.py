@@ -34,6 +34,11 @@ def subtotal(amount: str) -> Column:
     return F.struct(*(F.expr(f"{total} AS {part}") for part, total in zip(_PARTS, _part_sums(amount))))
 
 
+def merged_subtotal(column: str) -> Column:
+    """Aggregate: one `subtotal` for all the rows behind the subtotals in `column`."""
+    return F.struct(*(F.expr(f"sum({column}.{part}) AS {part}") for part in _PARTS))
+
+
 def sum_of_subtotals(column: str) -> Column:
     """Aggregate: exactly what `stable_sum` gives for all the rows behind the subtotals in `column`."""
     return _join_parts(*(f"sum({column}.{part})" for part in _PARTS))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundtally.functions.dates import month_index
-from fundtally.functions.sums import stable_sum, subtotal, sum_of_subtotals
+from fundtally.functions.sums import merged_subtotal, stable_sum, subtotal, sum_of_subtotals
 from fundtally.operators.joins import lookup
 from fundtally.operators.positions import with_last_available_prices, with_month_prices
 from fundtally.schemas import FUND_MONTH, MONTH
@@ -32,7 +32,7 @@ def fund_values(positions: DataFrame, month_prices: DataFrame) -> DataFrame:
 
 
 def fund_subtotals(positions: DataFrame, month_prices: DataFrame) -> DataFrame:
-    """`fund_values` of some of the positions, in a form that `merge_fund_subtotals` can add up."""
+    """`fund_values` of some of the positions, in a form that can be added up later without rounding."""
     return (
         with_month_prices(positions, month_prices)
         .groupBy(*_FUND_BY_MONTH)
@@ -41,6 +41,11 @@ def fund_subtotals(positions: DataFrame, month_prices: DataFrame) -> DataFrame:
 
 
 def merge_fund_subtotals(subtotals: DataFrame) -> DataFrame:
+    """Combine the `fund_subtotals` of separate sets of positions into those of all of them together."""
+    return subtotals.groupBy(*_FUND_BY_MONTH).agg(*(merged_subtotal(name).alias(name) for name in VALUE_TERMS))
+
+
+def values_from_subtotals(subtotals: DataFrame) -> DataFrame:
     """The `fund_values` of all positions behind the subtotals, to the last digit."""
     return subtotals.groupBy(*_FUND_BY_MONTH).agg(*(sum_of_subtotals(name).alias(name) for name in VALUE_TERMS))
 

@@ -12,7 +12,7 @@ from fundtally.functions.rates import internal_rate
 from fundtally.functions.sums import subtotal, sum_of_subtotals
 from fundtally.operators.classification import UNKNOWN
 from fundtally.operators.joins import lookup
-from fundtally.operators.performance import VALUE_TERMS, merge_fund_subtotals, with_return
+from fundtally.operators.performance import VALUE_TERMS, values_from_subtotals, with_return
 from fundtally.operators.positions import with_month_prices
 from fundtally.operators.ranking import medians, value_counts_in_order
 from fundtally.schemas import FUND_MONTH, MONTH
@@ -94,7 +94,7 @@ def sector_attribution(positions: DataFrame, month_prices: DataFrame, sectors: D
         .agg(*(subtotal(term).alias(name) for name, term in VALUE_TERMS.items()))
     )
     funds = (
-        with_return(merge_fund_subtotals(subtotals))
+        with_return(values_from_subtotals(subtotals))
         .where("rate_of_return IS NOT NULL")
         .selectExpr(*FUND_MONTH, "mv_start AS fund_start")
     )

@@ -22,18 +22,18 @@ def maintain_arrival_counts(file_stream: DataFrame, rules: DataFrame, folder: st
     """Files, funds and data lines per UTC day of arrival and file name status, however late a file is seen."""
     day = (*_ARRIVAL_MONTH, "arrival_date", "status")
 
-    def per_fund(files: DataFrame) -> DataFrame:
+    def per_fund(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*day, "fund_name").agg(*(F.sum(name).alias(name) for name in ("files", "data_lines")))
+
+    def count(files: DataFrame) -> DataFrame:
         counted = files.select(
             "file_name",
             utc_date("arrived_at").alias("arrival_date"),
+            F.lit(1).alias("files"),
             data_line_count(split_lines("csv_text")).alias("data_lines"),
         )
-        return (
-            identify_files(counted, rules)
-            .withColumns({"arrival_year": F.year("arrival_date"), "arrival_month": F.month("arrival_date")})
-            .groupBy(*day, "fund_name")
-            .agg(F.count("*").alias("files"), F.sum("data_lines").alias("data_lines"))
-        )
+        month = {"arrival_year": F.year("arrival_date"), "arrival_month": F.month("arrival_date")}
+        return per_fund(identify_files(counted, rules).withColumns(month))
 
     def per_day(summaries: DataFrame) -> DataFrame:
         return summaries.groupBy(*day).agg(
@@ -44,7 +44,7 @@ def maintain_arrival_counts(file_stream: DataFrame, rules: DataFrame, folder: st
 
     columns = """arrival_date date, status string, files bigint, funds bigint, data_lines bigint,
                  arrival_year int, arrival_month int"""
-    table = MaintainedTable(folder, columns, per_fund, per_day, _ARRIVAL_MONTH)
+    table = MaintainedTable(folder, columns, count, per_fund, per_day, _ARRIVAL_MONTH)
     return table.catch_up(file_stream).drop(*_ARRIVAL_MONTH)
 
 
@@ -72,4 +72,4 @@ def maintain_delivery_register(file_stream: DataFrame, rules: DataFrame, folder:
 
     columns = """file_name string, fund_name string, report_date date, arrived_at timestamp,
                  copies bigint, version_no int, report_year int, report_month int"""
-    return MaintainedTable(folder, columns, digest, number_versions).catch_up(file_stream).drop(*MONTH)
+    return MaintainedTable(folder, columns, digest, _deliveries, number_versions).catch_up(file_stream).drop(*MONTH)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from fundtally.operators.performance import fund_subtotals, leaders, merge_fund_subtotals, with_return
+from fundtally.operators import performance
 from fundtally.operators.prices import month_prices
 from fundtally.sources.scratch import materialize
 from fundtally.streaming.maintained_table import MaintainedTable
@@ -16,8 +16,12 @@ def maintain_leader_board(position_stream: DataFrame, quotes: DataFrame, folder:
     """
     prices = materialize(month_prices(quotes), "month-prices")
 
+    def value(batch: DataFrame) -> DataFrame:
+        return performance.fund_subtotals(batch, prices)
+
     def rank(subtotals: DataFrame) -> DataFrame:
-        return leaders(with_return(merge_fund_subtotals(subtotals)).where("rate_of_return IS NOT NULL"), places)
+        returns = performance.with_return(performance.values_from_subtotals(subtotals))
+        return performance.leaders(returns.where("rate_of_return IS NOT NULL"), places)
 
     columns = "report_year int, report_month int, fund_name string, return_rank int, rate_of_return double"
-    return MaintainedTable(folder, columns, lambda batch: fund_subtotals(batch, prices), rank).catch_up(position_stream)
+    return MaintainedTable(folder, columns, value, performance.merge_fund_subtotals, rank).catch_up(position_stream)

@@ -21,7 +21,8 @@ def maintain_month_prices(quote_stream: DataFrame, folder: str) -> DataFrame:
     """Keep `month_prices` current, however late and out of order the quotes come."""
     columns = """price_year int, price_month int, instrument_id string,
                  bom_date date, bom_price double, eom_date date, eom_price double, quotes bigint"""
-    return MaintainedTable(folder, columns, month_prices, merge_month_prices, PRICE_MONTH).catch_up(quote_stream)
+    table = MaintainedTable(folder, columns, month_prices, merge_month_prices, merge_month_prices, PRICE_MONTH)
+    return table.catch_up(quote_stream)
 
 
 def raise_break_alerts(file_stream: DataFrame, rules: DataFrame, quotes: DataFrame, folder: str) -> DataFrame:
@@ -41,7 +42,7 @@ def raise_break_alerts(file_stream: DataFrame, rules: DataFrame, quotes: DataFra
 
 def _summarise_both_sides(events: DataFrame) -> DataFrame:
     return events.groupBy("is_quote", *HOLDING, "fund_price").agg(
-        F.count("*").alias("copies"), F.max("close").alias("close")
+        F.sum("copies").alias("copies"), F.max("close").alias("close")
     )
 
 
@@ -72,5 +73,5 @@ def maintain_reconciliation(position_stream: DataFrame, quote_stream: DataFrame,
     )
     columns = """fund_name string, report_year int, report_month int,
                  matched_positions bigint, waiting_positions bigint, breaks bigint, gross_break double"""
-    table = MaintainedTable(folder, columns, _summarise_both_sides, _reconcile_both_sides)
-    return table.catch_up(positions.unionByName(quotes, allowMissingColumns=True))
+    table = MaintainedTable(folder, columns, _summarise_both_sides, _summarise_both_sides, _reconcile_both_sides)
+    return table.catch_up(positions.unionByName(quotes, allowMissingColumns=True).withColumn("copies", F.lit(1)))

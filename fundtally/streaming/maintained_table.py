@@ -3,13 +3,15 @@
 Without a bound on lateness there is no watermark, and a streaming aggregation would keep every key
 in the executors' state for ever. Here the state lives in storage instead. Each batch is reduced to
 a mergeable summary and filed in a ledger by month. The months it touched are then published anew
-from their summaries, and all other months are neither read nor written.
+from their summaries, and all other months are neither read nor written. Once a month has many
+summaries they are merged into a balance that stands in for them, so that the work per batch does not
+grow with the age of the stream.
 
-A repeated batch overwrites its own summaries, and published rows derive from the ledger alone, so a
-stop at any point is repaired by running again.
+A repeated batch overwrites its own summaries and balances, and published rows derive from those
+alone, so a stop at any point is repaired by running again.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,21 +20,28 @@ from pyspark.sql.types import StructType
 
 from fundtally.schemas import MONTH
 from fundtally.sources.declared_schema import declare_schema
-from fundtally.sources.partitions import MonthColumns, month_folder, overwrite_partitions, replace_months
+from fundtally.sources.filesystem import child_names
+from fundtally.sources.partitions import Month, MonthColumns, month_folder, overwrite_partitions, replace_months
 from fundtally.streaming.runner import process_batches
 
+_SUMMARY, _BALANCE = "summary", "balance"
+
+_MAX_OPEN_ENTRIES = 8
+
 
 @dataclass(frozen=True)
 class MaintainedTable:
     """`folder` holds the `table`, its `ledger` and the stream's `checkpoint`, which belong together.
 
-    `summarise` reduces one batch. `publish` turns all summaries of some months into those months'
-    rows, which have the `columns` given in DDL. Both results include the month columns `by`.
+    `summarise` reduces one batch, and `merge` several summaries to one of the same form. `publish`
+    turns all summaries of some months into those months' rows, which have the `columns` given in DDL.
+    All results include the month columns `by`.
     """
 
     folder: str
     columns: str
     summarise: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame]
     publish: Callable[[DataFrame], DataFrame]
     by: MonthColumns = MONTH
 
@@ -50,11 +59,36 @@ class MaintainedTable:
     def _table(self) -> str:
         return f"{self.folder}/table"
 
+    @property
+    def _ledger(self) -> str:
+        return f"{self.folder}/ledger"
+
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
-        ledger = f"{self.folder}/ledger"
-        summary = self.summarise(batch).withColumn("batch", F.lit(batch_id))
-        months = overwrite_partitions(summary, ledger, self.by, "batch")
-        if months:
-            reader = batch.sparkSession.read.schema(summary.schema).option("basePath", ledger)
-            summaries = reader.parquet(*(month_folder(ledger, month, self.by) for month in months))
-            replace_months(self.publish(summaries).to(StructType.fromDDL(self.columns)), self._table, months, self.by)
+        spark, summary = batch.sparkSession, self.summarise(batch)
+        months = self._file(summary, _SUMMARY, batch_id)
+        if not months:
+            return
+        entries = {month: self._open_entries(spark, month, batch_id) for month in months}
+
+        def read(chosen: Collection[Month]) -> DataFrame:
+            reader = spark.read.schema(summary.schema).option("basePath", self._ledger)
+            return reader.parquet(*(path for month in chosen for path in entries[month])).select(summary.columns)
+
+        replace_months(self.publish(read(months)).to(StructType.fromDDL(self.columns)), self._table, months, self.by)
+        if crowded := [month for month in months if len(entries[month]) > _MAX_OPEN_ENTRIES]:
+            self._file(self.merge(read(crowded)), _BALANCE, batch_id)
+
+    def _file(self, rows: DataFrame, kind: str, batch_id: int) -> set[Month]:
+        entry = rows.withColumn("entry", F.lit(f"{kind}_{batch_id}"))
+        return overwrite_partitions(entry, self._ledger, self.by, "entry")
+
+    def _open_entries(self, spark: SparkSession, month: Month, batch_id: int) -> list[str]:
+        """The folders of a month's last balance from a finished batch, and of all its summaries since."""
+        folder = month_folder(self._ledger, month, self.by)
+        filed: dict[str, dict[int, str]] = {_SUMMARY: {}, _BALANCE: {}}
+        for name in child_names(spark, folder):
+            kind, number = name.removeprefix("entry=").split("_")
+            filed[kind][int(number)] = f"{folder}/{name}"
+        balanced = max((number for number in filed[_BALANCE] if number < batch_id), default=-1)
+        since = [path for number, path in filed[_SUMMARY].items() if number > balanced]
+        return [filed[_BALANCE][balanced], *since] if balanced >= 0 else since

@@ -1,7 +1,9 @@
 """Streams end at the same result as one pass over all rows, whatever the batches, order and stops."""
 
 import random
+from collections.abc import Iterator
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -12,17 +14,20 @@ from fundtally.streaming import maintained_table
 from tests.awkward import awkward_tables
 from tests.builders import add_rows, data_files, position, positions_frame, write_store
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.faults import Stopped, stop_before
+from tests.faults import Stopped, stop_after, stop_before
 
 PRICES = ("bond_prices", "equity_prices")
 
 
-def store_with_half_held_back(folder: Path, streamed: tuple[str, ...]) -> tuple[str, dict[str, list[tuple]]]:
-    tables, held_back = awkward_tables(), {}
-    for table in streamed:
-        rows = random.Random(4).sample(tables[table], len(tables[table]))
-        tables[table], held_back[table] = rows[::2], rows[1::2]
-    return write_store(folder, **tables), held_back
+def filling_store(folder: Path, streamed: tuple[str, ...], parts: int) -> Iterator[str]:
+    """The awkward store, again after each further part of its `streamed` tables has arrived, in no order."""
+    tables = awkward_tables()
+    held_back = {table: random.Random(4).sample(tables[table], len(tables[table])) for table in streamed}
+    store = write_store(folder, **{table: rows for table, rows in tables.items() if table not in streamed})
+    for part in range(parts):
+        for table, rows in held_back.items():
+            add_rows(store, table, rows[part::parts])
+        yield store
 
 
 @pytest.mark.parametrize(
@@ -36,19 +41,20 @@ def store_with_half_held_back(folder: Path, streamed: tuple[str, ...]) -> tuple[
     ],
 )
 def test_a_table_is_right_after_a_stop_in_mid_batch_and_late_rows(spark, tmp_path, query, streamed):
-    store, held_back = store_with_half_held_back(tmp_path / "store", streamed)
-    with stop_before(maintained_table, "replace_months"), pytest.raises(Stopped):
-        query(spark, store, str(tmp_path / "live"))
-    for table, rows in held_back.items():
-        add_rows(store, table, rows)
-    assert_matches_sql(query(spark, store, str(tmp_path / "live")), sql_definition(query.__name__), store)
+    stages, live = filling_store(tmp_path / "store", streamed, parts=3), str(tmp_path / "live")
+    # A balance is drawn as soon as a month has two summaries.
+    with patch.object(maintained_table, "_MAX_OPEN_ENTRIES", 1):
+        query(spark, next(stages), live)
+        with stop_after(maintained_table.MaintainedTable, "_take_in"), pytest.raises(Stopped):
+            query(spark, next(stages), live)
+        store = next(stages)
+        assert_matches_sql(query(spark, store, live), sql_definition(query.__name__), store)
+    assert any(tmp_path.rglob("kind=balance"))
 
 
 def test_alerts_are_not_repeated_after_a_restart(spark, tmp_path):
-    store, held_back = store_with_half_held_back(tmp_path / "store", ("feed_files",))
-    streams.stream_price_break_alerts(spark, store, str(tmp_path / "live"))
-    add_rows(store, "feed_files", held_back["feed_files"])
-    alerts = streams.stream_price_break_alerts(spark, store, str(tmp_path / "live"))
+    for store in filling_store(tmp_path / "store", ("feed_files",), parts=2):
+        alerts = streams.stream_price_break_alerts(spark, store, str(tmp_path / "live"))
     assert_matches_sql(alerts, sql_definition("stream_price_break_alerts"), store)
 
 
@@ -65,5 +71,7 @@ def test_the_board_follows_the_positions_table_and_rewrites_only_touched_months(
 
     # This brings March's start value to zero, which leaves that month without any return.
     table.append(positions_frame(spark, position(quantity=-1.0)))
+    with stop_before(maintained_table, "replace_months"), pytest.raises(Stopped):
+        streams.stream_top_funds(spark, store, board)
     assert_rows(streams.stream_top_funds(spark, store, board), [february])
     assert untouched and untouched <= data_files(board)
