@@ -49,7 +49,7 @@ def test_a_table_is_right_after_a_stop_in_mid_batch_and_late_rows(spark, tmp_pat
             query(spark, next(stages), live)
         store = next(stages)
         assert_matches_sql(query(spark, store, live), sql_definition(query.__name__), store)
-    assert any(tmp_path.rglob("kind=balance"))
+    assert any(tmp_path.rglob("entry=balance_*"))
 
 
 def test_alerts_are_not_repeated_after_a_restart(spark, tmp_path):
