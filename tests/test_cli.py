@@ -47,6 +47,13 @@ def test_archived_files_can_be_checked_by_a_query(tmp_path, config):
     assert checked == ["Magnum.30-11-2024.csv,ok,ISIN,8,2", "Notes [old].csv,unrecognised,,1,0"]
 
 
+def test_loaded_reference_data_can_be_exported_as_parquet(spark, tmp_path):
+    raw, master = write_store(tmp_path / "raw", equity_prices=QUOTES * 2), ["--store", f"{tmp_path}/master"]
+    assert main(["load-reference", *master, "--source", raw, "--quarantine", f"{tmp_path}/held"]) == 0
+    assert main(["query", *master, "--name", "eom_and_bom_pricing", "--output", f"{tmp_path}/out.parquet"]) == 0
+    assert_rows(spark.read.parquet(f"{tmp_path}/out.parquet"), [(2024, 11, "AAA", 10.0, 8.0)])
+
+
 def test_the_stored_reconciliation_is_refreshed_from_a_date_on(spark, tmp_path):
     store = write_store(tmp_path / "store", fund_positions=[position(month=(2024, 11))], equity_prices=QUOTES[:1])
     command = ["reconcile", "--store", store, "--destination", f"{tmp_path}/table"]
