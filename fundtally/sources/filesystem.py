@@ -44,13 +44,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    write_new_file(spark, path, text.encode())
+
+
+def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears complete or not at all."""
     file_system, final = _resolve(spark, path)
     _, draft = _resolve(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
     if file_system.exists(final):
         raise FileExistsError(path)
     with closing(file_system.create(draft, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
     if not file_system.rename(draft, final):
         raise OSError(f"could not create {path}")
 
