@@ -28,6 +28,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path) and file_system.getFileStatus(hadoop_path).isFile()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a small folder, without hidden ones; empty if the folder is missing."""
     file_system, hadoop_path = _resolve(spark, folder)
