@@ -53,6 +53,19 @@ def decoded(text: bytes) -> str:
     return text.decode(errors="replace")
 
 
+def on_matching_texts(pattern: str, compute: Callable[[str], object], otherwise: object) -> Callable:
+    """Make `compute`, which gives `otherwise` for any text without a match of `pattern`, skip such texts.
+
+    The pattern is in RE2's syntax and is matched against bytes, many times faster than Python would.
+    """
+
+    def evaluate(texts: list[bytes]) -> list:
+        matches = pc.match_substring_regex(pa.array(texts, pa.large_binary()), pattern).to_pylist()
+        return [compute(decoded(text)) if matched else otherwise for text, matched in zip(texts, matches)]
+
+    return evaluate
+
+
 def _slices(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
     """Runs of whole texts of about `_SLICE_BYTES`, each with the position of its first text."""
     slice_numbers = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // _SLICE_BYTES
