@@ -4,24 +4,125 @@ The folder holds `documents` (doc_id, text), `labels` (doc_id, quality), `benchm
 `pages` (page_id, url, html), each as `<table>.parquet`.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundtally.llm.decontamination import with_leaks
+from fundtally.llm.licenses import with_licenses
 from fundtally.llm.near_duplicates import near_duplicate_groups
 from fundtally.llm.packing import pack_pieces
+from fundtally.llm.personal_data import KINDS, with_personal_data
+from fundtally.llm.quality import GOOD_FROM, QualityModel, fit_quality_model, with_quality
+from fundtally.llm.repeated_spans import remove_repeated_spans
 from fundtally.llm.tokens import token_pieces
+from fundtally.llm.url_filter import ALLOW, BLOCK, STANDARD_BLOCKLIST, SiteRule, UrlPolicy, judge_urls
+from fundtally.llm.warc import normalise_archives, read_index, read_records
+from fundtally.llm.warc_writer import PAGE_ID_HEADER, warc_records, write_monolithic_archives
+from fundtally.operators.joins import lookup
+from fundtally.sources.scratch import materialize, new_folder, private_scratch
+
+SITE_RULES = (
+    SiteRule(ALLOW, "org", "/"),
+    SiteRule(BLOCK, "example.org", "/es/"),
+    SiteRule(BLOCK, "example.org", "/en/1"),
+    SiteRule(ALLOW, "com", "/fr/"),
+    SiteRule(BLOCK, "com", "/de/"),
+)
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def corpus_quality_model(spark: SparkSession, folder: str) -> QualityModel:
+    """The model of the corpus's labelled documents. A quarter of the ids is held out, to measure it by."""
+    labels = read_table(spark, folder, "labels").where(~_is_held_out())
+    return fit_quality_model(read_table(spark, folder, "documents"), labels)
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
     pieces = token_pieces(read_table(spark, folder, "documents"))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
 
 
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document contains a benchmark item, and which items lie where."""
+    docs = with_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return docs.selectExpr("doc_id", "size(leaks) > 0 AS contaminated", "bigint(size(leaks)) AS n_leaks", "leaks")
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one to keep."""
     return near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score and predicted label, and whether its own label was held out."""
+    scored = with_quality(read_table(spark, folder, "documents"), corpus_quality_model(spark, folder))
+    predicted = (F.col("score") >= GOOD_FROM).cast("int")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, counts and a digest of the undisguised identifiers, and a list of all identifiers."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    found = with_personal_data(read_table(spark, folder, "documents"))
+    return found.selectExpr("doc_id", "personal_data", "filter(personal_data, span -> span.plain) AS plain").selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(plain, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in KINDS),
+        f"sha2({listed('plain')}, 256) AS base_sha256",
+        f"{listed('personal_data')} AS spans",
+    )
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without the passages that came earlier in the corpus, and how much was removed."""
+    cleaned = remove_repeated_spans(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return cleaned.withColumn("has_repeats", F.col("removed_passages") > 0)
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed by the site rules or, where none fits, by the standard blocklist."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    return judge_urls(pages, UrlPolicy(SITE_RULES, STANDARD_BLOCKLIST)).drop("url")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that each document names or quotes, with the evidence for each."""
+    return with_licenses(read_table(spark, folder, "documents")).selectExpr(
+        "doc_id",
+        "bigint(size(licenses)) AS n_matches",
+        "nullif(array_join(array_sort(array_distinct(licenses.license)), ','), '') AS license_ids",
+        "licenses AS matches",
+    )
+
+
+def archived_pages(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
+    """Archive all pages as indexed WARC files in `destination`, and describe each record as it is read back."""
+    destination = destination or new_folder(spark, "archives")
+    with private_scratch(spark):
+        monolithic = new_folder(spark, "monolithic-archives")
+        write_monolithic_archives(warc_records(read_table(spark, folder, "pages")), monolithic)
+        normalise_archives(spark, monolithic, destination)
+    described = read_records(read_index(spark, destination)).selectExpr(
+        f"bigint(headers['{PAGE_ID_HEADER.lower()}']) AS page_id",
+        "headers['warc-type'] AS record_type",
+        "coalesce(headers['warc-refers-to'], headers['warc-record-id']) AS response_id",
+        "bigint(length(payload)) AS payload_bytes",
+        "sha1(payload) AS payload_digest",
+    )
+    records = materialize(described, "warc-records")
+    responses = records.where("record_type = 'response'")
+    originals = responses.selectExpr("response_id", "payload_bytes", "payload_digest", "page_id AS refers_to").distinct()
+    revisits = records.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest")
+    return responses.unionByName(lookup(revisits, originals, ["response_id"], "left"), allowMissingColumns=True).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
