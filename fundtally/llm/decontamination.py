@@ -110,8 +110,10 @@ class _LeakFinder:
             first, last = max(place - slack, found_up_to.get((text, item), 0)), place + len(wanted) + slack
             if last - first < len(wanted) - slack:
                 continue
-            # Twice the slack, so that a proposal a little before a copy does not cut off its end.
-            edits, start, end = best_alignment(wanted, split.words(text, first, last + slack))
+            edits, start, end = best_alignment(wanted, split.words(text, first, last))
+            if 0 < edits <= slack:
+                # The proposal may lie a little before the copy and have cut off its end.
+                edits, start, end = best_alignment(wanted, split.words(text, first, last + 2 * slack))
             if edits <= slack:
                 leaks[text].append((self._ids[item], edits, *split.characters(text, first + start, first + end)))
                 found_up_to[text, item] = first + end
