@@ -136,8 +136,10 @@ def pack_pieces(
     packer, placement = _Packer(capacity, nearly_full, fan_in, block_rows), StructType.fromDDL(_PLACEMENT)
     misfit = f"raise_error('a piece of length ' || length || ' fits no sequence of {capacity} tokens')"
     items = pieces.drop(*placement.names).where(f"if(length NOT BETWEEN 0 AND {capacity}, {misfit}, length > 0)")
+    aliases = [name if name == "length" else f"carried_{number}" for number, name in enumerate(items.columns)]
+    carried = items.toDF(*aliases)
     placed, found = materialize_and_measure(
-        items.mapInArrow(packer.pack_partition, StructType(items.schema.fields + placement.fields)),
+        carried.mapInArrow(packer.pack_partition, StructType(carried.schema.fields + placement.fields)),
         "placed-pieces",
         leaves=f"coalesce(shiftright(max(sequence_id), {_COUNTER_BITS}), 0) + 1",
     )
@@ -149,10 +151,10 @@ def pack_pieces(
         "0L AS shift",
     )
     moves = side_table(_merge_up_the_tree(residuals, found.leaves, packer), "moved-bins")
-    return placed.join(moves, placed["sequence_id"] == moves["first_bin"], "left").select(
-        *(placed[f"`{name}`"] for name in items.columns),
-        F.coalesce(moves["bin"], placed["sequence_id"]).alias("sequence_id"),
-        (placed["offset"] + F.coalesce(moves["shift"], F.lit(0))).alias("offset"),
+    return (
+        placed.join(moves, F.col("sequence_id") == F.col("first_bin"), "left")
+        .selectExpr(*aliases, "coalesce(bin, sequence_id)", "offset + coalesce(shift, 0)")
+        .toDF(*items.columns, "sequence_id", "offset")
     )
 
 
