@@ -45,7 +45,7 @@ class MalformedArchive(ValueError):
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    return FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@%"))
 
 
 def _header_fields(head: bytes) -> dict[str, str]:
