@@ -94,7 +94,7 @@ STANDARD_TEMPLATES = (
 )
 
 # Parts of words of which license wording has one every few lines.
-STANDARD_CUES = ("licens", "licenc", "copyright", "reserved", "permission", "redistribut", "warrant", "commons", "domain")
+STANDARD_CUES = tuple("licens licenc copyright reserved permission redistribut warrant commons domain".split())
 
 # A difference in one of these words, or in a version number, makes it another license or none.
 DECISIVE_WORDS = frozenset("not no never neither nor without only lesser affero nc nd sa noncommercial".split())

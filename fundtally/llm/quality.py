@@ -6,8 +6,6 @@ weighted term counts, gives the space in which texts are compared. The labelled
 and every document is compared with all of them by exact cosine products, a block at a time.
 """
 
-from dataclasses import dataclass
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

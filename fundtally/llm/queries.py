@@ -121,7 +121,7 @@ def archived_pages(spark: SparkSession, folder: str, destination: str | None = N
     )
     records = materialize(described, "warc-records")
     responses = records.where("record_type = 'response'")
-    originals = responses.selectExpr("response_id", "payload_bytes", "payload_digest", "page_id AS refers_to").distinct()
+    originals = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
     revisits = records.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest")
     return responses.unionByName(lookup(revisits, originals, ["response_id"], "left"), allowMissingColumns=True).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"

@@ -62,7 +62,8 @@ def warc_records(
         .where("pages > 1")
     )
     is_revisit = F.coalesce(F.col("original") != F.col("record_id"), F.lit(False))
-    http = _head("HTTP/1.1 200 OK", {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.col("size")})
+    http_fields = {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.col("size")}
+    http = _head("HTTP/1.1 200 OK", http_fields)
     block = F.concat(http, F.when(is_revisit, "").otherwise(F.col("payload")))
     fields = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
