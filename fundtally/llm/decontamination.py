@@ -38,7 +38,7 @@ class LeakSearch:
     `index_bytes` of item text; a larger benchmark is searched in several passes.
     """
 
-    edit_rate: float = 0.1
+    edit_rate: float = 0.15
     recall: float = 0.95
     min_words: int = 5
     index_bytes: int = 4 << 20

@@ -46,7 +46,7 @@ def test_a_walk_repeats_or_advances_and_stops_at_the_padding():
 @pytest.mark.parametrize("length", [5, 10, 20, 31, 40, 60, 200])
 def test_exact_copies_are_all_found_and_the_most_edited_ones_at_the_target_recall(spark, length):
     draw = random.Random(length)
-    items, most = [words(draw, length) for _ in range(30)], length // 10
+    items, most = [words(draw, length) for _ in range(30)], length * 15 // 100
     copies = [edited(draw, items[number % 30], edits) for edits in (0, most, 3 * most + 2) for number in range(300)]
     texts = [words(draw, draw.randrange(20)) + copy + words(draw, draw.randrange(3)) for copy in copies]
     docs = documents(spark, enumerate(map(" ".join, texts)))
