@@ -93,7 +93,7 @@ def remove_repeated_spans(
         results = (_without(decoded(text.as_py()), own.as_py() or [], min_chars) for text, own in zip(texts, cuts))
         return pa.array(results, _ARROW_RESULT)
 
-    rank, version = F.coalesce(docs[id_column].cast("long"), F.lit(_LAST_ID)), F.hash(docs[text_column])
+    rank, version = F.coalesce(docs[id_column].cast("long"), F.lit(_LAST_ID)), F.xxhash64(docs[text_column])
     spans = rows_per_text(docs, [rank.alias("rank"), version.alias("version")], text_column, hash_spans, _SPAN)
     spans = materialize(spans, "sentence-spans")
     repeated = (
