@@ -104,8 +104,13 @@ def rewrite_records(stream: BinaryIO, members: BinaryIO, level: int) -> Iterator
 def _published(file_system: FileSystem, path: str) -> Iterator[BinaryIO]:
     """A file that gets its name only once it is complete. Spark does not list the hidden draft of a lost task."""
     draft = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}")
-    with file_system.open_output_stream(draft, compression=None, buffer_size=_CHUNK_BYTES) as stream:
-        yield stream
+    stream = file_system.open_output_stream(draft, compression=None, buffer_size=_CHUNK_BYTES)
+    try:
+        with stream:
+            yield stream
+    except Exception:
+        file_system.delete_file(draft)
+        raise
     file_system.move(draft, path)
 
 

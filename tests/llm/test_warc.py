@@ -78,7 +78,7 @@ def test_a_damaged_file_is_named_and_not_published(spark, tmp_path, damaged):
     (tmp_path / "in" / "damaged.warc.gz").write_bytes(damaged)
     with pytest.raises(Exception, match="MalformedArchive: .*damaged.warc.gz"):
         normalise_archives(spark, f"{tmp_path}/in", f"{tmp_path}/out")
-    assert not list(tmp_path.glob("out/*.warc.gz*"))
+    assert not list((tmp_path / "out").iterdir())
 
 
 @pytest.mark.parametrize("plans", [{}, AS_IF_LARGE])
