@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 FACE_VALUE = 100.0
 
 _SECANT_STEPS = 40
+_LARGEST_RESIDUAL = 1e-9
 _BISECTION_STEPS = 64
 
 
-def _repeat(step: Callable[[Column], Column], start: Column, times: int) -> Column:
-    return F.aggregate(F.array_repeat(F.lit(0), times), start, lambda state, _: step(state))
+def _repeat(step: Callable[[Column], Column], start: Column, times: int, finish: Callable | None = None) -> Column:
+    return F.aggregate(F.array_repeat(F.lit(0), times), start, lambda state, _: step(state), finish)
 
 
 def _log_bond_price(rate: Column, coupon: Column, years: Column) -> Column:
@@ -29,7 +30,7 @@ def yield_to_maturity(price: Column, coupon: Column, years: Column) -> Column:
 
     The logarithm of the price falls with the rate along an almost straight curve. The secant method
     starts at the yield without coupons, which is never too high, and settles in a few steps, after
-    which the remaining ones cost next to nothing.
+    which the remaining ones cost next to nothing. A rate that does not give the price back is null.
     """
 
     def error(rate: Column) -> Column:
@@ -45,10 +46,13 @@ def yield_to_maturity(price: Column, coupon: Column, years: Column) -> Column:
         unsettled = (F.abs(now["error"]) > 1e-14) & (move != 0)
         return F.when(unsettled, state(now["rate"] + move, now["rate"], now["error"])).otherwise(now)
 
+    def solution(last: Column) -> Column:
+        return F.when(F.abs(last["error"]) < _LARGEST_RESIDUAL, F.expm1(last["rate"]))
+
     without_coupons = F.log(FACE_VALUE / price) / years
     just_below = without_coupons - 1e-4
     start = state(without_coupons, just_below, error(just_below))
-    return F.expm1(_repeat(improve, start, _SECANT_STEPS)["rate"])
+    return _repeat(improve, start, _SECANT_STEPS, finish=solution)
 
 
 def internal_rate(periods: Column) -> Column:

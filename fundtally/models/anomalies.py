@@ -2,33 +2,41 @@
 
 Each signal is a distance from what is typical, in units of the usual spread, so all are on one scale
 on which about 5 and more deserves a look. Typical values and spreads are medians and quartiles, which
-the errors being looked for cannot drag along. A signal without enough to compare with is null.
+the errors being looked for cannot drag along. A signal is worked out in the same way however few
+holdings it rests on, and is damped by their number.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundtally.operators.joins import salted_lookup
+from fundtally.operators.joins import lookup, salted_lookup
 from fundtally.operators.positions import with_instrument_id
 from fundtally.operators.prices import by_report_month
-from fundtally.schemas import HOLDING, INSTRUMENT_MONTH
+from fundtally.schemas import FUND_MONTH, HOLDING, INSTRUMENT_MONTH
+from fundtally.sources.scratch import materialize
 
-_MIN_COMPARED = 3
 _QUARTILE_ACCURACY = 1000
 
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_SPAN = 1.349
 
 
-def _quartiles(measure: str) -> str:
-    found = f"percentile_approx({measure}, array(0.25, 0.5, 0.75), {_QUARTILE_ACCURACY})"
-    return f"if(count({measure}) >= {_MIN_COMPARED}, {found}, NULL) AS usual_{measure}"
+def _usual(measure: str) -> Column:
+    """Aggregate: the `quartiles` of a measure and the `number` of its values."""
+    quartiles = F.percentile_approx(measure, [0.25, 0.5, 0.75], _QUARTILE_ACCURACY)
+    return F.struct(quartiles.alias("quartiles"), F.count(measure).alias("number")).alias(f"usual_{measure}")
+
+
+def _doubt(measure: str) -> str:
+    """SQL for how little the usual values of a measure say: 1 for a single one, and soon next to 0."""
+    return f"pow(greatest(usual_{measure}.number, 1), -2)"
 
 
 def _deviation(measure: str, least_spread: float) -> str:
-    """SQL for a robust z-score. `least_spread` keeps a steady history from making every small step an outlier."""
-    usual = f"usual_{measure}"
-    return f"({measure} - {usual}[1]) / greatest(({usual}[2] - {usual}[0]) / {_QUARTILE_SPAN}, {least_spread})"
+    """SQL for a damped robust z-score. `least_spread` keeps a steady history from making every step an outlier."""
+    low, middle, high = (f"usual_{measure}.quartiles[{place}]" for place in range(3))
+    spread = f"greatest(({high} - {low}) / {_QUARTILE_SPAN}, {least_spread})"
+    return f"({measure} - {middle}) / {spread} * (1 - {_doubt(measure)})"
 
 
 def _above(deviation: str) -> str:
@@ -48,37 +56,42 @@ SIGNALS = {
     "size_vs_fund": _above(_deviation("log_size", 0.5)),
     "profit_vs_fund": _above(_deviation("log_profit", 0.05)),
     "price_vs_peers": f"abs({_deviation('log_price', 0.02)})",
-    "price_vs_reference": "if(usual_log_price IS NULL, abs(log_price - asinh(1000 * eom_price)) / 0.05, NULL)",
+    "price_vs_reference": f"abs(log_price - asinh(1000 * eom_price)) / 0.05 * {_doubt('log_price')}",
     "value_vs_price": "abs(asinh(market_value) - asinh(price * quantity)) / 0.01",
 }
 
 
+def _usual_values(holdings: DataFrame, month_prices: DataFrame) -> DataFrame:
+    """Each holding with what is usual for it, for its instrument and for its fund, and with its reference price."""
+    known = holdings.where("instrument_id IS NOT NULL")
+    history = known.groupBy("fund_name", "instrument_id").agg(_usual("log_quantity"))
+    references = by_report_month(month_prices).where("eom_price > 0").select(*INSTRUMENT_MONTH, "eom_price")
+    peers = known.groupBy(*INSTRUMENT_MONTH).agg(_usual("log_price")).join(references, list(INSTRUMENT_MONTH), "left")
+    funds = holdings.groupBy("fund_name").agg(_usual("log_size"), _usual("log_profit"))
+    usual = holdings.select(*HOLDING)
+    for table, key in ((history, ["fund_name", "instrument_id"]), (peers, INSTRUMENT_MONTH), (funds, ["fund_name"])):
+        usual = lookup(usual, table, key, "left")
+    return usual
+
+
 def score_positions(positions: DataFrame, month_prices: DataFrame) -> DataFrame:
     """Every position with its `SIGNALS`, the greatest as `anomaly_score` and its name as `main_signal`.
 
     The quantity is compared with the same holding in other months, size and realised profit with the
-    fund's other positions, and the market value with price times quantity. The price is compared
-    with the other funds' prices, and with the reference price only where they are too few.
+    fund's other holdings, and the market value with price times quantity. The price is compared with
+    the other funds' prices and with the reference price, which counts the less the more funds there are.
+
+    All comparing is done on holdings, so the positions are aggregated once and joined once.
     """
     measured = with_instrument_id(positions).withColumns({name: F.expr(sql) for name, sql in _MEASURES.items()})
-    holdings = (
-        measured.where("instrument_id IS NOT NULL")
-        .groupBy(*HOLDING)
-        .agg(F.max("log_quantity").alias("log_quantity"), F.max("log_price").alias("log_price"))
-    )
-    history = holdings.groupBy("fund_name", "instrument_id").agg(F.expr(_quartiles("log_quantity")))
-    funds = measured.groupBy("fund_name").agg(F.expr(_quartiles("log_size")), F.expr(_quartiles("log_profit")))
-    peers = (
-        holdings.groupBy(*INSTRUMENT_MONTH)
-        .agg(F.expr(_quartiles("log_price")))
-        .join(by_report_month(month_prices).where("eom_price > 0"), list(INSTRUMENT_MONTH), "left")
-    )
-    compared = measured
-    for usual, key in ((history, ["fund_name", "instrument_id"]), (peers, INSTRUMENT_MONTH), (funds, ["fund_name"])):
-        compared = salted_lookup(compared, usual, key, "left", probe=measured)
+    holdings = materialize(measured.groupBy(*HOLDING).agg(*(F.max(name).alias(name) for name in _MEASURES)), "holdings")
+    # Inside a struct a null id matches a null id, so such positions are still compared with their fund.
+    held = F.struct("instrument_id").alias("held")
+    usual = _usual_values(holdings, month_prices).select("*", held).drop("instrument_id")
     strongest = " ".join(f"WHEN {name} THEN '{name}'" for name in SIGNALS)
     return (
-        compared.selectExpr(
+        salted_lookup(measured.select("*", held), usual, [*FUND_MONTH, "held"], "left")
+        .selectExpr(
             *HOLDING, "price", "quantity", "market_value", *(f"{sql} AS {name}" for name, sql in SIGNALS.items())
         )
         .withColumn("anomaly_score", F.greatest(*SIGNALS, F.lit(0.0)))

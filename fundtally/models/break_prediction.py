@@ -21,9 +21,7 @@ from fundtally.sources.scratch import materialize
 # A record is blended with this many imaginary examples at the overall rate, so short ones count little.
 _PRIOR_EXAMPLES = 10
 
-# With fewer examples of either label, corrections to the fund's own share would be noise.
-_MIN_EXAMPLES_PER_LABEL = 50
-
+# The penalty on the correction is this much, plus one over the number of examples of the rarer label.
 _RIDGE = 0.003
 
 
@@ -82,9 +80,10 @@ def _with_features(examples: DataFrame, overall_rate: float) -> DataFrame:
     )
 
 
-def _fit_correction(training: DataFrame) -> Column:
-    """The learnt amount to add to `fund_log_odds`."""
-    regression = GeneralizedLinearRegression(family="binomial", offsetCol="fund_log_odds", regParam=_RIDGE, tol=1e-2)
+def _fit_correction(training: DataFrame, rarer_examples: int) -> Column:
+    """The learnt amount to add to `fund_log_odds`. It shrinks as the examples of the rarer label get fewer."""
+    penalty = _RIDGE + 1 / rarer_examples
+    regression = GeneralizedLinearRegression(family="binomial", offsetCol="fund_log_odds", regParam=penalty, tol=1e-2)
     model = regression.fit(
         training.withColumns({"features": array_to_vector("features"), "label": F.col("is_break").cast("double")})
     )
@@ -108,8 +107,8 @@ def predict_breaks(details: DataFrame) -> DataFrame:
 
     featured = materialize(_with_features(examples, (breaks + 0.5) / (total + 1)), "break-features")
     log_odds = F.col("fund_log_odds")
-    if min(breaks, total - breaks) >= _MIN_EXAMPLES_PER_LABEL:
-        log_odds += _fit_correction(featured.where(~in_latest_month))
+    if rarer_examples := min(breaks, total - breaks):
+        log_odds += _fit_correction(featured.where(~in_latest_month), rarer_examples)
     return featured.where(in_latest_month).select(
         *HOLDING, "is_break", (1 / (1 + F.exp(-log_odds))).alias("break_probability")
     )

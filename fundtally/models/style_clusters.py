@@ -84,11 +84,12 @@ def _fill_empty_clusters(profiles: DataFrame, centres: Centres, clusters: int) -
 
 
 def cluster_styles(
-    positions: DataFrame, equity_classes: DataFrame, clusters: int = 8, max_passes: int = 20, tolerance: float = 0.01
+    positions: DataFrame, equity_classes: DataFrame, clusters: int = 8, tolerance: float = 0.01
 ) -> DataFrame:
     """Each fund's `main_category`, its `cluster_no` and its `distance` from that cluster's mean profile.
 
-    The search ends when no centre moves by more than `tolerance`, or after `max_passes`.
+    The search ends when no centre moves by more than `tolerance`. It gets there, since each move
+    tightens the groups and there are only so many ways to form them.
     """
     funds = materialize(_category_values(positions, equity_classes), "fund-profiles")
     leads = (
@@ -103,7 +104,7 @@ def cluster_styles(
 
     cluster_no = F.least(F.array_position(categories, F.col("main_category")), F.lit(clusters)).cast("int") - 1
     centres = _means(profiles, cluster_no)
-    for _ in range(max_passes):
+    while True:
         previous = _fill_empty_clusters(profiles, centres, clusters)
         cluster_no = F.array_min(_distances(previous))["cluster_no"]
         centres = _means(profiles, cluster_no)

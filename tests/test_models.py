@@ -1,6 +1,7 @@
 """Learnt estimates: better than their plain alternatives on held-out rows, and blind to what they predict."""
 
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundtally.datasets import Datasets
+from fundtally.models import style_clusters
 from fundtally.models.anomalies import score_positions
 from fundtally.models.break_prediction import predict_breaks
 from fundtally.models.price_estimation import estimate_prices
@@ -16,7 +18,7 @@ from fundtally.operators.prices import month_prices
 from fundtally.operators.reconciliation import break_details
 from fundtally.plans import estimates
 from fundtally.plans.definitions import sql_definition
-from tests.builders import frame, position, positions_frame, quotes_frame
+from tests.builders import bond, frame, position, positions_frame, quotes_frame
 from tests.comparison import assert_rows, rows_of, run_sql
 
 EXAMPLES = f"""
@@ -87,6 +89,21 @@ def test_a_first_month_is_scored_without_anything_to_learn_from(spark):
     assert_rows(scored, [("Alder", 2024, 3, "AAA", True, 0.5)])
 
 
+@pytest.mark.parametrize("funds", [2, 24, 26])
+def test_a_correction_is_learnt_from_few_examples_as_from_many(spark, funds):
+    months = [(2024, month) for month in (1, 2, 3)]
+    quotes = [(f"2024-0{month}-28", symbol, 10.0) for _, month in months for symbol in ("RIGHT", "WRONG")]
+    rows = [
+        position(f"F{fund}", symbol, month, price=price)
+        for fund in range(funds)
+        for month in months
+        for symbol, price in (("RIGHT", 10.0), ("WRONG", 12.0))
+    ]
+    scored = predict_breaks(break_details(positions_frame(spark, *rows), month_prices(quotes_frame(spark, *quotes))))
+    chances = dict(rows_of(scored.select("instrument_id", "break_probability")))
+    assert 0 < chances["RIGHT"] < 0.5 < chances["WRONG"] < 1
+
+
 def test_every_example_of_the_latest_month_is_scored_among_awkward_rows(spark, awkward_store):
     scored = estimates.price_break_prediction(spark, awkward_store)
     latest = f"SELECT * EXCLUDE month_no, true FROM ({EXAMPLES}) QUALIFY month_no = max(month_no) OVER ()"
@@ -157,3 +174,26 @@ def test_every_awkward_position_gets_a_finite_anomaly_score(spark, awkward_store
     scores = estimates.position_anomaly_scores(spark, awkward_store).toArrow()["anomaly_score"].to_numpy()
     assert [(len(scores),)] == run_sql("SELECT count(*) FROM fund_positions", awkward_store)[1]
     assert np.isfinite(scores).all() and (scores >= 0).all()
+
+
+def test_a_gap_to_the_reference_price_counts_less_the_more_funds_agree(spark):
+    rows = [position(f"F{fund}", f"S{holders}") for holders in (1, 2, 3, 4) for fund in range(holders)]
+    quotes = quotes_frame(spark, *(("2024-03-28", f"S{holders}", 20.0) for holders in (1, 2, 3, 4)))
+    scored = score_positions(positions_frame(spark, *rows), month_prices(quotes)).where("fund_name = 'F0'")
+    signals = [signal for _, signal in sorted(rows_of(scored.select("instrument_id", "price_vs_reference")))]
+    assert signals == pytest.approx([np.log(2) / 0.05 / holders**2 for holders in (1, 2, 3, 4)])
+
+
+def test_style_clusters_run_until_every_fund_is_with_its_nearest_centre(spark):
+    # On an even line of profiles the borders creep, which takes dozens of passes.
+    shares = np.linspace(0.01, 0.45, 240)
+    rows = [position(f"F{fund:03}", market_value=1 - share) for fund, share in enumerate(shares)]
+    rows += [bond(f"F{fund:03}", market_value=share) for fund, share in enumerate(shares)]
+    classes = equity_classes(frame(spark, "equity_reference", []))
+    with patch.object(style_clusters, "_means", wraps=style_clusters._means) as passes:
+        found = style_clusters.cluster_styles(positions_frame(spark, *rows), classes, clusters=6, tolerance=0.0)
+    groups = pd.Series([group for _, group in sorted(rows_of(found.select("fund_name", "cluster_no")))])
+    centres = pd.Series(shares).groupby(groups).mean()
+    assert passes.call_count > 21
+    nearest = abs(shares[:, None] - centres.to_numpy()).min(axis=1)
+    assert abs(shares - centres[groups].to_numpy()) == pytest.approx(nearest)
