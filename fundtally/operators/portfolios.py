@@ -79,16 +79,23 @@ class Portfolios:
     def minhash_buckets(self, bands: int, band_width: int) -> DataFrame:
         """One bucket per band, shared by the sets whose smallest hashes agree throughout that band.
 
-        A pair of similarity s shares a bucket with probability 1 - (1 - s ** band_width) ** bands.
+        A pair of similarity s shares a bucket with probability 1 - (1 - s ** band_width) ** bands. In place
+        of the usual `bitmap` comes an array with the last bit of every smallest hash. Such a pair differs
+        in a share of about (1 - s) / 2 of these bits, however large the sets are.
         """
-        smallest = ", ".join(f"min(xxhash64(item, band, {row}))" for row in range(band_width))
+        smallest = [f"min(xxhash64(item, band, {row}))" for row in range(band_width)]
+        last_bits = " | ".join(f"shiftleft({value} & 1, {row})" for row, value in enumerate(smallest))
+        per_word, traits = 64 // band_width, [*self.scope, "portfolio", "size", "family"]
+        placed = f"shiftleft(last_bits, band % {per_word} * {band_width})"
+        words = (F.expr(f"if(band div {per_word} = {word}, {placed}, 0)") for word in range(-(-bands // per_word)))
         buckets = (
-            self._items.select(*self.scope, *_TRAITS, F.xxhash64("instrument_id").alias("item"))
-            .withColumn("band", F.expr(f"explode(sequence(1, {bands}))"))
-            .groupBy(*self.scope, *_TRAITS, "band")
-            .agg(F.expr(f"xxhash64({smallest})").alias("bucket"), F.lit(True).alias("seeking"))
+            self._items.select(*traits, F.xxhash64("instrument_id").alias("item"))
+            .withColumn("band", F.expr(f"explode(sequence(0, {bands - 1}))"))
+            .groupBy(*traits, "band")
+            .agg(F.expr(f"xxhash64({', '.join(smallest)}) AS bucket"), F.expr(f"{last_bits} AS last_bits"))
+            .withColumn("bitmap", F.array(*(F.bit_or(word).over(Window.partitionBy(traits)) for word in words)))
         )
-        return materialize(buckets.drop("band"), "buckets")
+        return materialize(buckets.selectExpr(*self.scope, *_TRAITS, "bucket", "true AS seeking"), "buckets")
 
     def fund_pairs(self, similar: DataFrame) -> DataFrame:
         """Unfold pairs of portfolios `a` and `b`, and each portfolio with itself, into `fund_a` before `fund_b`.

@@ -6,6 +6,7 @@ Only `Portfolios` that share a bucket are compared, and their overlap is then co
 
 from dataclasses import dataclass
 from fractions import Fraction
+from math import sqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,10 +26,14 @@ _CROWD = 32
 
 @dataclass(frozen=True)
 class _Matcher:
-    """Finds portfolios `a` and `b` that are at least `threshold` alike, with `shared` and `similarity`."""
+    """Finds portfolios `a` and `b` that are at least `threshold` alike, with `shared` and `similarity`.
+
+    `screen` is a SQL condition on their bitmaps and sizes that a pair must meet to be counted exactly.
+    """
 
     portfolios: Portfolios
     threshold: Fraction
+    screen: str
 
     def all_pairs(self, buckets: DataFrame) -> DataFrame:
         """Every similar pair that shares a bucket."""
@@ -78,7 +83,7 @@ class _Matcher:
         return (
             join_in_blocks(side(smaller, "a"), side(larger, "b"), [*scope, "bucket"], member="b")
             .where(
-                f"""bit_count(a_bitmap ^ b_bitmap) * {bottom + top} <= (a_size + b_size) * {bottom - top}
+                f"""{self.screen}
                     AND a_size * {bottom} >= b_size * {top}
                     AND (a_size < b_size OR a_size = b_size AND a < b)"""
             )
@@ -100,6 +105,20 @@ class _Matcher:
         )
 
 
+def _exact_screen(threshold: Fraction) -> str:
+    """Sets differ in at least as many instruments as their bitmaps do in bits, so this loses no pair."""
+    top, bottom = threshold.as_integer_ratio()
+    return f"bit_count(a_bitmap ^ b_bitmap) * {bottom + top} <= (a_size + b_size) * {bottom - top}"
+
+
+def _minhash_screen(threshold: Fraction, bands: int, band_width: int) -> str:
+    """Allow as many differing bits as a pair at the threshold has, and three and a half standard deviations more."""
+    bits, share = bands * band_width, float(1 - threshold) / 2
+    words = range(-(-bands // (64 // band_width)))
+    differing = " + ".join(f"bit_count(a_bitmap[{word}] ^ b_bitmap[{word}])" for word in words)
+    return f"{differing} <= {int(bits * share + 3.5 * sqrt(bits * share * (1 - share)))}"
+
+
 def _monthly_portfolios(positions: DataFrame, min_size: int) -> Portfolios:
     return Portfolios(positions.where("quantity <> 0"), MONTH, min_size)
 
@@ -107,8 +126,8 @@ def _monthly_portfolios(positions: DataFrame, min_size: int) -> Portfolios:
 def similar_pairs(positions: DataFrame, threshold: Fraction = NEARLY_EQUAL, min_size: int = 5) -> DataFrame:
     """Every pair of funds whose open holdings in one month are at least `threshold` alike."""
     portfolios = _monthly_portfolios(positions, min_size)
-    similar = _Matcher(portfolios, threshold).all_pairs(portfolios.rare_instrument_buckets(threshold))
-    return portfolios.fund_pairs(similar)
+    matcher = _Matcher(portfolios, threshold, _exact_screen(threshold))
+    return portfolios.fund_pairs(matcher.all_pairs(portfolios.rare_instrument_buckets(threshold)))
 
 
 def overlap_groups(positions: DataFrame, threshold: Fraction = NEARLY_EQUAL, min_size: int = 5) -> DataFrame:
@@ -117,7 +136,8 @@ def overlap_groups(positions: DataFrame, threshold: Fraction = NEARLY_EQUAL, min
     The pairs among a crowd of copies or near copies are never spelt out.
     """
     portfolios = _monthly_portfolios(positions, min_size)
-    similar = _Matcher(portfolios, threshold).connecting_pairs(portfolios.rare_instrument_buckets(threshold))
+    matcher = _Matcher(portfolios, threshold, _exact_screen(threshold))
+    similar = matcher.connecting_pairs(portfolios.rare_instrument_buckets(threshold))
     links = similar.select(*(F.struct(*MONTH, F.col(end).alias("portfolio")).alias(end) for end in ("a", "b")))
     roots = connected_components(links).selectExpr("node.*", "root.portfolio AS root")
     members = lookup(portfolios.funds, roots, [*MONTH, "portfolio"], "left").selectExpr(
@@ -133,13 +153,14 @@ def overlap_groups(positions: DataFrame, threshold: Fraction = NEARLY_EQUAL, min
 
 
 def loose_peers(
-    positions: DataFrame, threshold: Fraction = LOOSELY_ALIKE, min_size: int = 10, bands: int = 96, band_width: int = 4
+    positions: DataFrame, threshold: Fraction = LOOSELY_ALIKE, min_size: int = 10, bands: int = 168, band_width: int = 5
 ) -> DataFrame:
     """Pairs of funds that have held largely the same instruments at some time, with their exact similarity.
 
-    With the default bands a pair just at one half is found 998 times in 1000, a closer one more
-    often still, and equal sets always.
+    With the default bands a pair just at one half is found 995 times in 1000, a closer one more
+    often still, and equal sets always. Pairs that merely share a bucket by chance are turned away by their
+    MinHashes, before any of their holdings are looked at.
     """
     portfolios = Portfolios(positions, (), min_size)
-    similar = _Matcher(portfolios, threshold).all_pairs(portfolios.minhash_buckets(bands, band_width))
-    return portfolios.fund_pairs(similar).drop("shared")
+    matcher = _Matcher(portfolios, threshold, _minhash_screen(threshold, bands, band_width))
+    return portfolios.fund_pairs(matcher.all_pairs(portfolios.minhash_buckets(bands, band_width))).drop("shared")

@@ -78,6 +78,21 @@ def test_loose_peers_miss_next_to_nothing_and_invent_nothing(spark, sets):
     assert all(alike[pair] < 1 for pair in missed)
 
 
+def test_funds_that_are_only_slightly_alike_are_not_counted_exactly(spark):
+    draw = random.Random(8)
+    sets = {f"F{fund:03}": set(draw.sample(range(300), 100)) for fund in range(200)}
+    sets["Twin"] = sets["F000"] | {300}
+    verify, counted = similarity._Matcher._verify, []
+
+    def count_and_verify(matcher, candidates):
+        counted.append(candidates.count())
+        return verify(matcher, candidates)
+
+    with patch.object(similarity._Matcher, "_verify", count_and_verify):
+        assert_rows(similarity.loose_peers(holdings_frame(spark, sets)), [("F000", "Twin", 100 / 101)])
+    assert sum(counted) < len(sets) / 4
+
+
 def test_components_follow_long_chains_hubs_and_cycles(spark):
     draw = random.Random(6)
     links = list(pairwise(draw.sample(range(60), 60))) + [(199, leaf) for leaf in range(100, 199)]
