@@ -15,3 +15,7 @@ class SchemaMismatch(FundtallyError):
 
 class RejectedInput(FundtallyError):
     """A job in strict mode met input that it would otherwise have set aside."""
+
+
+class MixedLayout(InvalidSettings):
+    """A table's folder holds data in two layouts, so that reading it would miss rows."""

@@ -1,6 +1,6 @@
 """A stored reconciliation that is brought up to date, month by month, when reference prices come late."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +9,9 @@ from fundtally.operators.joins import salted_lookup
 from fundtally.operators.prices import PRICE_MONTH, dated_quotes, month_prices
 from fundtally.operators.reconciliation import REPORT_COLUMNS, break_details
 from fundtally.schemas import HOLDING
+from fundtally.sources.filesystem import replacing
 from fundtally.sources.partitions import in_months, months_in, replace_months, write_table
-from fundtally.sources.scratch import cached, materialize
+from fundtally.sources.scratch import cached
 
 # The fund's price is kept with the report's columns because it tells the lots of one holding apart.
 _STORED = """fund_name string, financial_type string, instrument_id string, price_break double, fund_price double,
@@ -23,7 +24,8 @@ def _report_rows(positions: DataFrame, prices: DataFrame) -> DataFrame:
 
 def store_reconciliation(positions: DataFrame, quotes: DataFrame, path: str) -> None:
     """Write the whole reconciliation as a table partitioned by report month."""
-    write_table(_report_rows(positions, month_prices(quotes)), path)
+    with replacing(positions.sparkSession, path) as draft:
+        write_table(_report_rows(positions, month_prices(quotes)), draft)
 
 
 def read_reconciliation(spark: SparkSession, path: str) -> DataFrame:
@@ -33,7 +35,8 @@ def read_reconciliation(spark: SparkSession, path: str) -> DataFrame:
 def refresh_reconciliation(positions: DataFrame, quotes: DataFrame, late_quotes: DataFrame, path: str) -> DataFrame:
     """Redo the stored months that `late_quotes` fall into; `quotes` are all quotes, the late ones included.
 
-    Returns one row per position whose report row was `added` or whose break has `changed`.
+    Returns one row per position whose report row was `added` or whose break has `changed`. That list
+    cannot be worked out again afterwards, so each refresh keeps it in the table's folder `_changes`.
     """
     months = months_in(dated_quotes(late_quotes), PRICE_MONTH)
     # A plain bound on the date reaches the files of a master store, which a condition on its month cannot.
@@ -41,9 +44,10 @@ def refresh_reconciliation(positions: DataFrame, quotes: DataFrame, late_quotes:
     prices = month_prices(recent).where(in_months(months, PRICE_MONTH))
     stored = read_reconciliation(positions.sparkSession, path).where(in_months(months))
     with cached(_report_rows(positions.where(in_months(months)), prices)) as fresh:
-        changes = materialize(_changes(stored, fresh), "changed-breaks")
+        changes, record = _changes(stored, fresh), f"{path}/_changes/{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
+        changes.write.parquet(record)
         replace_months(fresh, path, months)
-    return changes
+    return positions.sparkSession.read.schema(changes.schema).parquet(record)
 
 
 def _changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Spark sessions for the command line, and settings that single steps need."""
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -32,6 +33,11 @@ def job_session(app_name: str, settings: Mapping[str, str]) -> Iterator[SparkSes
             spark.stop()
 
 
+def java_class(spark: SparkSession, name: str):
+    """A class of the session's JVM. Reaching it package by package would search the class path for each."""
+    return getattr(spark._jvm, name)
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own JVM, as under `local[*]`."""
     master = spark.sparkContext.master
@@ -53,6 +59,11 @@ def is_small(rows: DataFrame, margin: int = 1) -> bool:
     return margin * int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
+def comes_straight_from_files(rows: DataFrame) -> bool:
+    """Whether the plan of `rows` has neither a shuffle nor a database in it."""
+    return not re.search(r"\bExchange |JDBCRelation", rows._jdf.queryExecution().executedPlan().toString())
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change SQL settings for the length of a block."""

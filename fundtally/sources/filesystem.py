@@ -3,15 +3,24 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from datetime import UTC, datetime
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+from fundtally.session import java_class
+
 
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def _without_checksums(spark: SparkSession, path: str):
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.getRawFileSystem() if file_system.getUri().getScheme() == "file" else file_system, hadoop_path
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme, so that two spellings can be compared."""
     file_system, hadoop_path = _resolve(spark, path)
@@ -42,6 +51,42 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith("."))
 
 
+def _matching_children(spark: SparkSession, folder: str, pattern: str):
+    file_system, hadoop_path = _resolve(spark, folder)
+    return file_system.listStatus(hadoop_path, java_class(spark, "org.apache.hadoop.fs.GlobFilter")(pattern))
+
+
+def count_children(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many names in a folder match a glob pattern. A plain file is its own only child."""
+    return len(_matching_children(spark, folder, pattern)) if exists(spark, folder) else 0
+
+
+def hidden_or_empty_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The names of a folder's files that start with `_` or `.` or have no length, with their time in milliseconds."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    empty = (status for status in file_system.listStatus(hadoop_path) if not status.getLen())
+    found = (status for status in (*_matching_children(spark, folder, "[_.]*"), *empty) if status.isFile())
+    return {status.getPath().getName(): status.getModificationTime() for status in found}
+
+
+def can_be_read(spark: SparkSession, path: str) -> bool:
+    """Whether the start of a file can be read, and inflated if its name says that it is compressed."""
+    file_system, hadoop_path = _without_checksums(spark, path)
+    codecs = java_class(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec = codecs(spark._jsc.hadoopConfiguration()).getCodec(hadoop_path)
+    try:
+        with closing(file_system.open(hadoop_path)) as stream:
+            (codec.createInputStream(stream) if codec else stream).read()
+    except Py4JJavaError:
+        return False
+    return True
+
+
+def copy_file(spark: SparkSession, source: str, destination: str) -> None:
+    places = (*_without_checksums(spark, source), *_resolve(spark, destination))
+    java_class(spark, "org.apache.hadoop.fs.FileUtil").copy(*places, False, spark._jsc.hadoopConfiguration())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, hadoop_path = _resolve(spark, path)
     with closing(file_system.open(hadoop_path)) as stream:
@@ -75,3 +120,43 @@ def working_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     file_system.mkdirs(own_path)
     yield folder
     file_system.delete(own_path, True)
+
+
+def _versions_folder(spark: SparkSession, path: str) -> str:
+    parent, _, name = qualified(spark, path).rpartition("/")
+    return f"{parent}/.{name}.versions"
+
+
+def _rename(spark: SparkSession, source: str, destination: str) -> None:
+    file_system, hadoop_path = _resolve(spark, source)
+    if not file_system.rename(hadoop_path, _resolve(spark, destination)[1]):
+        raise OSError(f"could not move {source} to {destination}")
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a new path to write to, which takes the place of `path` once the block has succeeded.
+
+    Until then `path` is untouched, so the block may read it. Its content is not deleted but kept, under
+    the time of its replacement, in the hidden folder `.<name>.versions` beside it.
+    """
+    finish_replacement(spark, path)
+    versions = _versions_folder(spark, path)
+    draft = f"{versions}/draft-{uuid.uuid4().hex}"
+    try:
+        yield draft
+    except BaseException:
+        file_system, own_path = _resolve(spark, draft)
+        file_system.delete(own_path, True)
+        raise
+    _rename(spark, draft, f"{versions}/next")
+    finish_replacement(spark, path)
+
+
+def finish_replacement(spark: SparkSession, path: str) -> None:
+    """Put the complete new content of `path` in its place, if some is waiting, as after a stop between two moves."""
+    versions = _versions_folder(spark, path)
+    if exists(spark, f"{versions}/next"):
+        if exists(spark, path):
+            _rename(spark, path, f"{versions}/{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}")
+        _rename(spark, f"{versions}/next", path)

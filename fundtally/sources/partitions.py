@@ -1,9 +1,9 @@
 """Parquet tables that are partitioned by calendar month."""
 
 import random
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
 from fundtally.schemas import MONTH
@@ -35,7 +35,7 @@ def month_folder(path: str, month: Month, by: MonthColumns = MONTH) -> str:
     return "/".join([path, *(f"{name}={value}" for name, value in zip(by, month))])
 
 
-def _balanced(rows: DataFrame, by: MonthColumns) -> DataFrame:
+def _balanced(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Gather a small month into one file and spread a large one over many tasks."""
     return rows.hint("rebalance", *by)
 
@@ -45,20 +45,32 @@ def write_table(rows: DataFrame, path: str, by: MonthColumns = MONTH) -> None:
     _balanced(rows, by).write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(by))
 
 
-def append_rows(rows: DataFrame, path: str, by: MonthColumns = MONTH) -> None:
-    """Add rows to a table.
+def _appender(rows: DataFrame) -> DataFrameWriter:
+    """A writer that commits under an attempt number of its own.
 
-    Each append commits under an attempt number of its own. With the default number, Hadoop would
-    also publish the finished task files that a killed earlier append left in the table's folder.
+    With the default number, Hadoop would also publish the finished task files that a killed earlier
+    append left in the table's folder.
     """
-    attempt = random.SystemRandom().randrange(1, 2**31)
-    _balanced(rows, by).write.option(_ATTEMPT_SETTING, attempt).parquet(path, "append", list(by))
+    return rows.write.mode("append").option(_ATTEMPT_SETTING, random.SystemRandom().randrange(1, 2**31))
+
+
+def append_rows(rows: DataFrame, path: str, by: MonthColumns = MONTH) -> None:
+    """Add rows to a table."""
+    _appender(_balanced(rows, by)).partitionBy(*by).parquet(path)
+
+
+def append_unlisted(rows: DataFrame, path: str, key: Sequence[str]) -> None:
+    """Add to an unpartitioned table the rows whose `key` it does not hold yet."""
+    if exists(rows.sparkSession, path):
+        listed = rows.sparkSession.read.schema(rows.select(*key).schema).parquet(path, recursiveFileLookup=True)
+        rows = rows.join(listed, list(key), "left_anti").select(rows.columns)
+    _appender(rows.hint("rebalance")).parquet(path)
 
 
 def overwrite_partitions(rows: DataFrame, path: str, by: MonthColumns, *further: str) -> set[Month]:
     """Replace the partitions, by month and any `further` columns, that `rows` fall into; return their months."""
     written = Observation()
-    observed = _balanced(rows, by).observe(written, F.collect_set(F.array(*by)).alias("months"))
+    observed = _balanced(rows, (*by, *further)).observe(written, F.collect_set(F.array(*by)).alias("months"))
     observed.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", [*by, *further])
     return {tuple(month) for month in written.get["months"]}
 

@@ -1,6 +1,7 @@
 """The stored positions table, and its form as partitioned Parquet."""
 
 import json
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Collection
 
@@ -11,8 +12,19 @@ from pyspark.sql.types import StructField, StructType
 from fundtally.errors import InvalidSettings, SchemaMismatch
 from fundtally.schemas import FUND_MONTH, ORIGIN, ORIGIN_FIELDS, POSITIONS, require_columns
 from fundtally.sources.declared_schema import declare_schema, declared_schema
-from fundtally.sources.filesystem import child_names, exists, read_text, working_folder, write_new_text
-from fundtally.sources.partitions import Month, append_rows, in_months, replace_months
+from fundtally.sources.filesystem import (
+    child_names,
+    exists,
+    finish_replacement,
+    read_text,
+    replacing,
+    working_folder,
+    write_new_text,
+)
+from fundtally.sources.parquet_layout import require_one_layout, require_stored_columns, takes_month_folders
+from fundtally.sources.partitions import Month, append_rows, append_unlisted, in_months, replace_months, write_table
+
+log = logging.getLogger(__name__)
 
 
 class PositionTable(ABC):
@@ -44,21 +56,39 @@ class PositionTable(ABC):
     def loaded_files(self) -> DataFrame:
         """How many `positions` each `file_name` has in the table, with its fund and month."""
 
+    @abstractmethod
+    def position_counts(self) -> DataFrame:
+        """Per fund and month: its `positions`, and the `new_positions` among them that came from files."""
+
+    def withdrawn_files(self) -> DataFrame | None:
+        """The `file_name` of each file that must not be loaded any more, if there are any."""
+        return None
+
 
 class ParquetPositions(PositionTable):
     """Positions as plain Parquet, partitioned by report month.
 
     Next to its declared columns each row keeps its origin, null for rows that came from no file. The
     origin lets a repeated load recognise its own rows and a late merge see that it is out of date.
+
+    A Parquet file or folder in any other layout can be read as it is. Before the first write to it, it
+    is rewritten by month, and the original is kept beside it (see `filesystem.replacing`).
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self._journal = f"{path}/_rewrites"
+        self._withdrawn = f"{path}/_withdrawals/files"
 
     def prepare(self) -> None:
-        declare_schema(self.spark, self.path, self.schema())
+        finish_replacement(self.spark, self.path)
+        in_month_folders = takes_month_folders(self.spark, self.path)
+        schema = declared_schema(self.spark, self.path) or self._schema_of_files()
+        if in_month_folders:
+            declare_schema(self.spark, self.path, schema)
+        else:
+            self._partition(schema)
         for rewrite in self._unfinished_rewrites():
             self._finish(rewrite)
 
@@ -66,7 +96,8 @@ class ParquetPositions(PositionTable):
         return declared_schema(self.spark, self.path) or POSITIONS
 
     def add_column(self, field: StructField, after: str) -> None:
-        """Declare one more column. No file is rewritten; the rows stored so far read it as null."""
+        """Declare one more column. The rows stored so far read it as null, without being rewritten for it."""
+        self.prepare()
         schema = self.schema()
         if field.name in (*schema.names, *ORIGIN) or after not in schema.names:
             raise SchemaMismatch(f"cannot add {field.name} after {after} to a table with {', '.join(schema.names)}")
@@ -78,7 +109,11 @@ class ParquetPositions(PositionTable):
 
     def read_with_origin(self) -> DataFrame:
         """All positions with `arrived_at`, `file_name` and `line_no`, whole even after a stopped rewrite."""
-        rows = self._scan(self.path)
+        require_one_layout(self.spark, self.path)
+        declared = declared_schema(self.spark, self.path)
+        rows = self._scan(self.path, declared or POSITIONS)
+        if declared is None:
+            require_stored_columns("fund_positions", rows, POSITIONS.names)
         for rewrite in self._unfinished_rewrites():
             rows = rows.where(~in_months(self._months_of(rewrite))).unionByName(self._scan(f"{rewrite}/rows"))
         return rows
@@ -95,6 +130,18 @@ class ParquetPositions(PositionTable):
         from_files = self.read_with_origin().where("file_name IS NOT NULL")
         return from_files.groupBy("file_name", *FUND_MONTH).agg(F.count("*").alias("positions"))
 
+    def position_counts(self) -> DataFrame:
+        counts = (F.count("*").alias("positions"), F.count("file_name").alias("new_positions"))
+        return self.read_with_origin().groupBy(*FUND_MONTH).agg(*counts)
+
+    def withdrawn_files(self) -> DataFrame | None:
+        if not exists(self.spark, self._withdrawn):
+            return None
+        return self.spark.read.schema("file_name string").parquet(self._withdrawn)
+
+    def note_withdrawn(self, files: DataFrame) -> None:
+        append_unlisted(files.select("file_name").dropna().distinct(), self._withdrawn, ["file_name"])
+
     def rewrite_months(self, rows: DataFrame, months: Collection[Month]) -> None:
         """Make `rows`, which may be computed from the table itself, the content of the given months.
 
@@ -106,8 +153,22 @@ class ParquetPositions(PositionTable):
             write_new_text(self.spark, f"{rewrite}.begun", json.dumps(sorted(months)))
             self._finish(rewrite)
 
-    def _scan(self, path: str) -> DataFrame:
-        schema = StructType(self.schema().fields + ORIGIN_FIELDS.fields)
+    def _schema_of_files(self) -> StructType:
+        """The usual columns, and any further ones that the files of an undeclared table have."""
+        if not exists(self.spark, self.path) or self.read().isEmpty():
+            return POSITIONS
+        found = self.spark.read.parquet(self.path, mergeSchema=True).schema
+        known = (*POSITIONS.names, *ORIGIN)
+        return StructType(POSITIONS.fields + [field for field in found if field.name.lower() not in known])
+
+    def _partition(self, schema: StructType) -> None:
+        log.warning("%s is not partitioned by month; rewriting it so, and keeping the original beside it", self.path)
+        with replacing(self.spark, self.path) as draft:
+            write_table(self._scan(self.path, schema), draft)
+            declare_schema(self.spark, draft, schema)
+
+    def _scan(self, path: str, schema: StructType | None = None) -> DataFrame:
+        schema = StructType((schema or self.schema()).fields + ORIGIN_FIELDS.fields)
         return self.spark.read.schema(schema).parquet(path).selectExpr(*(f"`{name}`" for name in schema.names))
 
     def _unfinished_rewrites(self) -> list[str]:

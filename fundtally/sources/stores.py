@@ -8,7 +8,8 @@ from fundtally.schemas import TABLES, require_columns
 from fundtally.sources.database import Database, DatabasePositions
 from fundtally.sources.declared_schema import declare_schema, declared_schema
 from fundtally.sources.drop_folder import file_stream_options
-from fundtally.sources.filesystem import is_file, qualified
+from fundtally.sources.filesystem import child_names, exists, is_file, qualified, read_text, replacing, write_new_text
+from fundtally.sources.parquet_layout import require_one_layout, require_stored_columns
 from fundtally.sources.position_table import ParquetPositions
 
 
@@ -18,6 +19,7 @@ class FolderStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.location = folder.rstrip("/")
+        self._views = f"{self.location}/views"
 
     def path(self, table: str) -> str:
         return f"{self.location}/{table}.parquet"
@@ -25,23 +27,40 @@ class FolderStore:
     def position_table(self) -> ParquetPositions:
         return ParquetPositions(self.spark, self.path("fund_positions"))
 
+    def has(self, table: str) -> bool:
+        return exists(self.spark, self.path(table))
+
     def read(self, table: str) -> DataFrame:
-        """A table with the columns it is expected to have. No job is run to look at its files."""
-        return self.spark.read.schema(self._schema(table)).parquet(self.path(table))
+        """A table with the columns it is expected to have; `SchemaMismatch` if one is missing. No job is run."""
+        if table == "fund_positions":
+            require_one_layout(self.spark, self.path(table))
+        scan = self.spark.read.schema(self._schema(table)).parquet(self.path(table))
+        return require_stored_columns(table, scan, TABLES[table].names)
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        rows.write.parquet(self.path(table), mode="overwrite")
-        declare_schema(self.spark, self.path(table), rows.schema)
+        """Make `rows`, which may be computed from the table itself, its whole content once all are written."""
+        with replacing(self.spark, self.path(table)) as draft:
+            rows.write.parquet(draft)
+            declare_schema(self.spark, draft, rows.schema)
+
+    def views(self) -> dict[str, str]:
+        """The latest statement of each kept view, in the order in which the views were first defined."""
+        names = child_names(self.spark, self._views)
+        return {name.split(".")[1]: read_text(self.spark, f"{self._views}/{name}") for name in names}
+
+    def keep_view(self, name: str, statement: str) -> None:
+        version = len(child_names(self.spark, self._views)) + 1
+        write_new_text(self.spark, f"{self._views}/{version:06d}.{name}.sql", statement)
 
     def check(self, table: str) -> None:
-        """Raise `SchemaMismatch` unless the table's files really have its columns, other than added ones."""
+        """Raise `SchemaMismatch` unless the table's files have its columns, other than added ones, in their types."""
         expected = StructType([field for field in self._schema(table) if field.name in TABLES[table].names])
         if self.read(table).inputFiles():
             require_columns(table, self.spark.read.parquet(self.path(table)).schema, expected)
 
     def stream(self, table: str) -> DataFrame:
         """A table as a stream of the files that are added to it."""
-        reader = self.spark.readStream.schema(self._schema(table)).options(**file_stream_options())
+        reader = self.spark.readStream.schema(self.read(table).schema).options(**file_stream_options())
         # A stream refuses the plain path of a single file, but takes a pattern that matches it.
         return reader.parquet(self.path("{" + table + "}" if is_file(self.spark, self.path(table)) else table))
 
@@ -60,8 +79,15 @@ class DatabaseStore:
     def position_table(self) -> DatabasePositions:
         return DatabasePositions(self.database)
 
+    def has(self, table: str) -> bool:
+        return self.database.endpoint.has_table(table)
+
     def read(self, table: str) -> DataFrame:
-        return self.database.read(table, TABLES[table], split_by="price" if "price" in TABLES[table].names else None)
+        split_by = [name for name in ("isin", "symbol", "price") if name in TABLES[table].names]
+        return self.database.read(table, TABLES[table], split_by)
+
+    def views(self) -> dict[str, str]:
+        return {}
 
     def replace(self, table: str, rows: DataFrame) -> None:
         self.database.replace(table, rows)

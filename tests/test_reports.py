@@ -2,6 +2,7 @@
 
 import csv
 from datetime import date
+from unittest.mock import DEFAULT, patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,13 +14,15 @@ from fundtally.errors import InvalidSettings, SchemaMismatch
 from fundtally.jobs.late_prices import read_reconciliation, refresh_reconciliation, store_reconciliation
 from fundtally.jobs.reports import run_reports
 from fundtally.plans.loads import reference_data_load
-from fundtally.plans.reports import fund_break_statements
+from fundtally.plans.reports import fund_break_statements, pricing_reconciliation_report
 from fundtally.settings import ReportSettings
+from fundtally.sources import filesystem
 from fundtally.sources.csv_reports import publish_report
 from fundtally.sources.position_table import copy_positions
 from fundtally.sources.stores import FolderStore
 from tests.builders import add_rows, data_files, frame, position, positions_frame, quotes_frame, write_store
 from tests.comparison import assert_rows, rows_of
+from tests.faults import Stopped
 
 QUOTES = [("3/1/2024", "AAA", 8.0), ("3/28/2024", "AAA", 10.0)]
 
@@ -114,3 +117,33 @@ def test_a_source_with_a_wrong_column_type_stops_the_whole_load(spark, tmp_path)
     with pytest.raises(SchemaMismatch, match="price should be double but is string"):
         reference_data_load(spark, source, str(tmp_path / "master"))
     assert not (tmp_path / "master").exists()
+
+
+@pytest.mark.parametrize("table", ["equity_prices", "fund_positions"])
+def test_a_renamed_column_stops_a_report_and_keeps_the_earlier_one(spark, tmp_path, table):
+    store = write_store(tmp_path / "store", fund_positions=[position()], equity_prices=QUOTES)
+    pricing_reconciliation_report(spark, store, str(tmp_path / "report"))
+    earlier = csv_files(tmp_path / "report")
+    renamed = pq.read_table(f"{store}/{table}.parquet/part-0.parquet").rename_columns({"symbol": "ticker"})
+    pq.write_table(renamed, f"{store}/{table}.parquet/part-1.parquet")
+    with pytest.raises(SchemaMismatch, match="symbol is missing"):
+        pricing_reconciliation_report(spark, store, str(tmp_path / "report"))
+    assert csv_files(tmp_path / "report") == earlier
+
+
+def test_a_report_survives_a_write_that_fails_halfway(spark, tmp_path):
+    publish_report(spark.range(3), str(tmp_path / "report"))
+    earlier = data_files(tmp_path / "report")
+    failing = spark.range(0, 100, numPartitions=4).selectExpr("if(id = 99, raise_error('halfway'), id) AS id")
+    with pytest.raises(Exception, match="halfway"):
+        publish_report(failing, str(tmp_path / "report"))
+    assert earlier and data_files(tmp_path / "report") == earlier
+
+
+def test_a_table_that_was_stopped_between_its_two_moves_is_put_in_place(spark, tmp_path):
+    table = FolderStore(spark, write_store(tmp_path / "store", fund_positions=[position()])).position_table()
+    last_move_fails = {"wraps": filesystem._rename, "side_effect": [DEFAULT, DEFAULT, Stopped]}
+    with patch.object(filesystem, "_rename", **last_move_fails), pytest.raises(Stopped):
+        table.prepare()
+    table.prepare()
+    assert_rows(table.read(), [position()])
