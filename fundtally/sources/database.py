@@ -1,30 +1,35 @@
 """Tables in a relational database, reached over JDBC. Their columns carry the headings of `schemas`."""
 
 import uuid
-from collections.abc import Collection, Iterator, Mapping
-from contextlib import ExitStack, closing, contextmanager
-from itertools import pairwise
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
+from contextlib import ExitStack
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, NumericType, StringType, StructField, StructType
 
 from fundtally.errors import FundtallyError, InvalidSettings
 from fundtally.schemas import FUND_MONTH, POSITIONS, column_name, heading, require_columns
 from fundtally.session import runs_in_one_process
 from fundtally.sources.filesystem import qualified
+from fundtally.sources.jdbc import Endpoint
 from fundtally.sources.partitions import Month, in_months
 from fundtally.sources.position_table import PositionTable
-from fundtally.sources.scratch import new_folder
+from fundtally.sources.scratch import materialize_and_measure, new_folder
 
 DATABASE_URL_SETTING = "spark.fundtally.database.url"
 CONNECTIONS_SETTING = "spark.fundtally.database.connections"
+STEP_ROWS_SETTING = "spark.fundtally.database.rowsPerTransaction"
 
 _ROWS_PER_CALL = "10000"
-_ROWS_TO_PLACE_CUTS = 2000
 _STAGING_ATTEMPTS = 3
 
+# Unbounded text cannot be indexed everywhere.
+_INDEXED_TEXT = "VARCHAR(500)"
+
+_PENDING_STEPS = "fundtally_pending_steps"
 _LOADED_FILES = "file_name string, fund_name string, report_year int, report_month int, positions bigint"
 
 
@@ -56,7 +61,7 @@ def _in_spark_terms(field: StructField, types: StructType) -> Column:
 
 
 class Database:
-    """A database that the session and all its executors can reach at `url`.
+    """A database that the session and all its executors can reach at `url` (see `Endpoint` for how).
 
     `spark.fundtally.database.connections` says how many tasks may use it at once, by default 8.
     SQLite allows a single writer, so it gets one.
@@ -65,107 +70,143 @@ class Database:
     def __init__(self, spark: SparkSession, url: str):
         self.spark = spark
         self.url = url
+        self.endpoint = Endpoint(spark, url)
         self.connections = 1 if url.startswith("jdbc:sqlite:") else int(spark.conf.get(CONNECTIONS_SETTING, "8"))
+        self._step_rows = int(spark.conf.get(STEP_ROWS_SETTING, "100000"))
 
-    def read(self, table: str, types: StructType, split_by: str | None = None) -> DataFrame:
+    def read(self, table: str, types: StructType, split_by: Sequence[str] = ()) -> DataFrame:
         """A table under its column names, those in `types` cast to their type unless they are dates.
 
-        `split_by` names a numeric column by which the rows are divided among the connections.
+        Columns that the database generates are left out. Rows are divided among the connections by those
+        of the columns `split_by` that have an index, and failing that or beyond that by the numeric ones.
         """
-        reader = self.spark.read.option("fetchsize", _ROWS_PER_CALL)
-        rows = reader.jdbc(self.url, table)
-        if split_by and (ranges := self._ranges(rows, split_by)):
-            rows = reader.jdbc(self.url, table, predicates=ranges)
+        reader = self.spark.read.options(**self.endpoint.options, fetchsize=_ROWS_PER_CALL)
+        rows = reader.jdbc(self.url, table, predicates=self._split(table, types, split_by)).coalesce(self.connections)
+        rows = rows.drop(*self.endpoint.generated_columns(table))
         rows = rows.toDF(*map(column_name, rows.columns))
         return rows.select(*(_in_spark_terms(field, types).alias(field.name) for field in rows.schema))
 
-    def create_if_missing(self, table: str, schema: StructType) -> None:
+    def create_if_missing(self, table: str, schema: StructType, index: Sequence[str] = ()) -> None:
+        if self.endpoint.has_table(table):
+            return
         columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-        self._write(self.spark.range(0).select(*columns), table, "ignore")
+        bounded = [f"`{heading(name)}` {_INDEXED_TEXT}" for name in index if schema[name].dataType == StringType()]
+        options = {"createTableColumnTypes": ", ".join(bounded)} if bounded else {}
+        self._write(self.spark.range(0).select(*columns), table, "ignore", **options)
+        if index:
+            self._create_index(table, index)
 
     def append(self, rows_by_table: Mapping[str, DataFrame]) -> None:
         """Add rows to existing tables: every row exactly once, or none at all.
 
-        Spark commits each task's rows separately and repeats a task whose executor is lost, which
-        can leave rows out or double them. Tasks therefore fill staging tables, which are counted and
-        then moved over in one transaction.
+        Spark commits each task's rows separately and repeats a task whose executor is lost, which can
+        leave rows out or double them. Tasks therefore fill staging tables, which are counted and then
+        moved over in steps of at most `spark.fundtally.database.rowsPerTransaction` rows. The first step
+        also notes down the others, so after a stop `finish_appends` takes those that are left.
         """
-        with ExitStack() as cleanup:
-            self.execute(*(cleanup.enter_context(self._staged(rows, table)) for table, rows in rows_by_table.items()))
+        self.finish_appends()
+        with ExitStack() as on_failure:
+            first, later = [], []
+            for table, rows in rows_by_table.items():
+                staging = self._staging_table(table, rows.schema)
+                on_failure.callback(self.endpoint.execute, f"DROP TABLE {staging}")
+                moves = self._stage(rows, staging, table)
+                first, later = first + moves[:1], [*later, *moves[1:], f"DROP TABLE {staging}"]
+            notes = (f"({number}, {self.endpoint.literal(step)})" for number, step in enumerate(later))
+            self.endpoint.execute(*first, *(f"INSERT INTO {_PENDING_STEPS} VALUES {note}" for note in notes))
+            on_failure.pop_all()
+        self.finish_appends()
+
+    def finish_appends(self) -> None:
+        """Take the pending steps of an append, each in one transaction with striking it off."""
+        if not self.endpoint.has_table(_PENDING_STEPS):
+            self.endpoint.execute(f"CREATE TABLE {_PENDING_STEPS} (step_no INTEGER, step_sql VARCHAR(4000))")
+        for number, step in self.endpoint.query(f"SELECT step_no, step_sql FROM {_PENDING_STEPS} ORDER BY step_no"):
+            self.endpoint.execute(f"DELETE FROM {_PENDING_STEPS} WHERE step_no = {number}", step)
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make `rows` the whole content of a table in one transaction, creating it if it is missing."""
-        self.create_if_missing(table, rows.schema)
+        self.create_if_missing(table, rows.schema, index=["price"] if "price" in rows.columns else [])
         require_columns(table, self.read(table, StructType()).schema, rows.schema)
-        with self._staged(rows, table) as move:
-            self.execute(f"DELETE FROM {table}", move)
-
-    def execute(self, *statements: str) -> None:
-        """Run SQL statements in one transaction."""
-        with self._transaction() as connection, closing(connection.createStatement()) as statement:
-            for sql in statements:
-                statement.executeUpdate(sql)
-
-    def _ranges(self, rows: DataFrame, name: str) -> list[str]:
-        """Conditions of which every row meets exactly one, cut at the quantiles of the table's first rows."""
-        shares = [place / self.connections for place in range(1, self.connections)]
-        first_rows = rows.toDF(*map(column_name, rows.columns)).select(name).limit(_ROWS_TO_PLACE_CUTS)
-        cuts = sorted(set(first_rows.approxQuantile(name, shares, 0.01))) if shares else []
-        if not cuts:
-            return []
-        column, cuts = self._quoted(name), [f"{cut:.16E}" for cut in cuts]
-        inner = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
-        return [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]
-
-    @contextmanager
-    def _staged(self, rows: DataFrame, table: str) -> Iterator[str]:
-        """Fill a staging table for the length of a block, and give the statement that moves it into `table`."""
-        staging, expected = f"{table}_{uuid.uuid4().hex[:12]}", rows.count()
-        self.create_if_missing(staging, rows.schema)
+        staging = self._staging_table(table, rows.schema)
         try:
-            for _ in range(_STAGING_ATTEMPTS):
-                self._write(rows, staging, "overwrite")
-                if self._row_count(staging) == expected:
-                    break
-            else:
-                raise FundtallyError(f"could not stage exactly {expected} rows for {table}")
-            columns = self._quoted(*rows.columns)
-            yield f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
+            self.endpoint.execute(f"DELETE FROM {table}", *self._stage(rows, staging, table))
         finally:
-            self.execute(f"DROP TABLE {staging}")
+            self.endpoint.execute(f"DROP TABLE {staging}")
+
+    def _split(self, table: str, types: StructType, candidates: Sequence[str]) -> list[str]:
+        indexed = self.endpoint.indexed_columns(table) if candidates else set()
+        columns = [name for name in candidates if heading(name) in indexed]
+        numeric = (name for name in candidates if isinstance(types[name].dataType, NumericType))
+        columns += [name for name in numeric if name not in columns]
+        return self._ranges(table, columns, self.connections, "1 = 1")
 
-    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
-        writer = rows.toDF(*map(heading, rows.columns)).write
+    def _ranges(self, table: str, columns: Sequence[str], parts: int, within: str) -> list[str]:
+        """Conditions of which every row `within` meets exactly one, cut at the quantiles of all those rows.
+
+        The database finds the cuts, so they follow its own order of text. A value that spans several
+        parts is divided further by the next column.
+        """
+        if not columns or parts < 2:
+            return [within]
+        column = self._quoted(columns[0])
+        ranges, above = [f"{within} AND {column} IS NULL"], f"{within} AND {column} IS NOT NULL"
+        [(rows,)] = self.endpoint.query(f"SELECT COUNT(*) FROM {table} WHERE {above}")
+        ordered = f"SELECT {column} FROM {table} WHERE {above} ORDER BY {column}"
+        quantiles = (f"{ordered} {self.endpoint.row_after(rows * part // parts)}" for part in range(1, parts))
+        cuts = Counter(self.endpoint.literal(value) for query in quantiles for (value,) in self.endpoint.query(query))
+        for cut, times in cuts.items():
+            ranges.append(f"{above} AND {column} {'<' if times > 1 else '<='} {cut}")
+            if times > 1:
+                ranges += self._ranges(table, columns[1:], times, f"{above} AND {column} = {cut}")
+            above = f"{within} AND {column} > {cut}"
+        return [*ranges, above]
+
+    def _staging_table(self, table: str, schema: StructType) -> str:
+        staging = f"{table}_{uuid.uuid4().hex[:12]}"
+        self.create_if_missing(staging, schema)
+        return staging
+
+    def _stage(self, rows: DataFrame, staging: str, table: str) -> list[str]:
+        """Fill a staging table and return the statements that move it into `table`, a bounded part each."""
+        sliced = rows.withColumn("slice", F.expr(f"monotonically_increasing_id() div {self._step_rows}"))
+        sliced, found = materialize_and_measure(sliced, "rows-to-stage", expected="count(*)")
+        columns, part = self._quoted(*rows.columns), self._quoted("slice")
+        for _ in range(_STAGING_ATTEMPTS):
+            self._write(sliced, staging, "overwrite")
+            self._create_index(staging, ["slice"])
+            slices = self.endpoint.query(f"SELECT {part}, COUNT(*) FROM {staging} GROUP BY {part} ORDER BY {part}")
+            if sum(count for _, count in slices) == found.expected:
+                move = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging} WHERE {part} BETWEEN"
+                return [f"{move} {first} AND {last}" for first, last in _runs(slices, self._step_rows)]
+        raise FundtallyError(f"could not stage exactly {found.expected} rows for {table}")
+
+    def _write(self, rows: DataFrame, table: str, mode: str, **options: str) -> None:
+        writer = rows.toDF(*map(heading, rows.columns)).write.options(**self.endpoint.options, **options)
         writer.options(batchsize=_ROWS_PER_CALL, numPartitions=self.connections).jdbc(self.url, table, mode)
 
-    def _row_count(self, table: str) -> int:
-        with self._transaction() as connection, closing(connection.createStatement()) as statement:
-            result = statement.executeQuery(f"SELECT COUNT(*) FROM {table}")
-            result.next()
-            return result.getLong(1)
+    def _create_index(self, table: str, columns: Sequence[str]) -> None:
+        self.endpoint.execute(f"CREATE INDEX {table}_index ON {table} ({self._quoted(*columns)})")
 
     def _quoted(self, *names: str) -> str:
-        with self._transaction() as connection:
-            quote = connection.getMetaData().getIdentifierQuoteString()
-        return ", ".join(quote + heading(name).replace(quote, quote * 2) + quote for name in names)
-
-    @contextmanager
-    def _transaction(self):
-        with closing(self.spark._jvm.java.sql.DriverManager.getConnection(self.url)) as connection:
-            connection.setAutoCommit(False)
-            try:
-                yield connection
-                connection.commit()
-            except BaseException:
-                connection.rollback()
-                raise
+        return ", ".join(self.endpoint.identifier(heading(name)) for name in names)
+
+
+def _runs(counts: list[tuple[int, int]], limit: int) -> list[tuple[int, int]]:
+    """The first and last key of runs of consecutive keys whose counts add up to at most `limit`."""
+    runs, total = [], limit
+    for key, count in counts:
+        if total + count > limit:
+            runs, total = [*runs, (key, key)], 0
+        runs[-1], total = (runs[-1][0], key), total + count
+    return runs
 
 
 class DatabasePositions(PositionTable):
-    """Positions in a database table without any extra column.
+    """Positions in a database table without any extra column. One that exists keeps its key and indexes.
 
-    A second table lists the loaded files. It is filled in the same transaction as their rows, so a
-    repeated load can tell which files are already in.
+    A second table lists the loaded files. It is filled by the same append as their rows, so a repeated
+    load can tell which files are already in.
     """
 
     def __init__(self, database: Database, table: str = "fund_positions"):
@@ -175,15 +216,15 @@ class DatabasePositions(PositionTable):
         self._file_log = f"{table}_files"
 
     def prepare(self) -> None:
-        self._database.create_if_missing(self._table, POSITIONS)
+        self._database.finish_appends()
+        self._database.create_if_missing(self._table, POSITIONS, index=FUND_MONTH)
         self._database.create_if_missing(self._file_log, StructType.fromDDL(_LOADED_FILES))
 
     def schema(self) -> StructType:
         return self._database.read(self._table, POSITIONS).schema
 
     def read(self) -> DataFrame:
-        # Prices vary within every fund and month, so a large fund or a single month is spread too.
-        return self._database.read(self._table, POSITIONS, split_by="price")
+        return self._database.read(self._table, POSITIONS, split_by=("fund_name", "report_month", "price"))
 
     def append(self, rows: DataFrame) -> None:
         schema = self.schema()
@@ -198,3 +239,8 @@ class DatabasePositions(PositionTable):
 
     def loaded_files(self) -> DataFrame:
         return self._database.read(self._file_log, StructType.fromDDL(_LOADED_FILES))
+
+    def position_counts(self) -> DataFrame:
+        from_files = self.loaded_files().groupBy(*FUND_MONTH).agg(F.sum("positions").alias("new_positions"))
+        counts = self.read().groupBy(*FUND_MONTH).agg(F.count("*").alias("positions"))
+        return counts.join(from_files, list(FUND_MONTH), "left").fillna({"new_positions": 0})

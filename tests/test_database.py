@@ -5,15 +5,29 @@ from unittest.mock import patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
+from fundtally.jobs.month_end import close_month
 from fundtally.jobs.reference_load import load_reference_data
 from fundtally.plans.definitions import sql_definition
 from fundtally.plans.performance import top_performing_fund
 from fundtally.plans.reconciliation import pricing_reconciliation_by_sedol
-from fundtally.sources.database import default_database
+from fundtally.schemas import POSITIONS
+from fundtally.session import session_settings
+from fundtally.settings import IngestSettings, ReportSettings
+from fundtally.sources.database import STEP_ROWS_SETTING, default_database
+from fundtally.sources.jdbc import DRIVER_SETTING, PROPERTY_SETTINGS
 from fundtally.sources.stores import DatabaseStore, FolderStore
-from tests.builders import frame, position, positions_frame, write_store
+from tests.builders import bond_line, drop_file, equity_line, file_text, frame, position, positions_frame, write_store
 from tests.comparison import assert_matches_sql, assert_rows, physical_plan, rows_of
+from tests.faults import Stopped, stop_after
+
+KEYED_TABLE = """
+    CREATE TABLE fund_positions (
+        "ID" INTEGER GENERATED ALWAYS AS IDENTITY, "FINANCIAL TYPE" VARCHAR(40), "SYMBOL" VARCHAR(40),
+        "SECURITY NAME" VARCHAR(400), "SECURITY IDENTIFIER" VARCHAR(40), "PRICE" DOUBLE, "QUANTITY" DOUBLE,
+        "REALISED P/L" DOUBLE, "MARKET VALUE" DOUBLE, "FUND NAME" VARCHAR(40), "TIMESTAMP" INTEGER, "YEAR" INTEGER,
+        "MONTH" INTEGER, UNIQUE ("FUND NAME", "YEAR", "MONTH", "SYMBOL"))"""
 
 
 @pytest.fixture
@@ -71,3 +85,45 @@ def test_reference_data_replaces_the_tables_of_a_database(spark, store, tmp_path
     counts = load_reference_data(source, store, str(tmp_path / "quarantine"))
     assert_rows(counts, [("equity_prices", "loaded", 2), ("equity_prices", "bad_price", 1)])
     assert_rows(top_performing_fund(spark, store.location), [(2024, 3, "Alder", 0.25)])
+
+
+def test_a_close_runs_on_a_keyed_table_that_was_made_beforehand(spark, tmp_path):
+    loading = IngestSettings(str(tmp_path / "drop"), str(tmp_path / "checkpoint"))
+    lines = [equity_line("AAA", 10.5), equity_line("AAA", 11), bond_line("XB01"), bond_line("XB01")]
+    drop_file(loading.source, "Alder.31-03-2024.csv", file_text(*lines))
+    rules = frame(spark, "feed_rules", [("Alder", "dd-MM-yyyy")])
+    # This user is made up. Derby gives each user a schema, so only connections that name it find the tables.
+    login = {DRIVER_SETTING: "org.apache.derby.iapi.jdbc.AutoloadedDriver", f"{PROPERTY_SETTINGS}user": "clerk"}
+    with session_settings(spark, login):
+        store = DatabaseStore(spark, default_database(spark))
+        store.database.endpoint.execute(KEYED_TABLE)
+        store.replace("bond_prices", frame(spark, "bond_prices", []))
+        store.replace("equity_prices", frame(spark, "equity_prices", [("3/1/2024", "AAA", 10.0)]))
+        table, reporting = store.position_table(), ReportSettings(store.location, f"{tmp_path}/a", f"{tmp_path}/b")
+        with stop_after(table, "append"), pytest.raises(Stopped):
+            close_month(table, rules, loading, reporting)
+        assert_rows(close_month(table, rules, loading, reporting), [("Alder", 2024, 3, 3, 3, 1, 1, 0.5, 0.0, True)])
+        with pytest.raises(Py4JJavaError, match="duplicate key"):
+            table.append(positions_frame(spark, position(symbol="BBB"), position()))
+        assert table.read().count() == 3
+
+
+def test_a_large_append_moves_in_steps_and_is_finished_after_a_stop(spark, store):
+    rows = [position(price=float(number)) for number in range(50)]
+    with session_settings(spark, {STEP_ROWS_SETTING: "10"}):
+        stepping = DatabaseStore(spark, store.location)
+    with patch.object(stepping.database, "finish_appends", side_effect=[None, Stopped]), pytest.raises(Stopped):
+        stepping.position_table().append(positions_frame(spark, *rows))
+    assert 0 < store.position_table().read().count() <= 10
+    store.position_table().prepare()
+    assert_rows(store.position_table().read(), rows)
+
+
+def test_reads_are_split_by_the_index_over_the_whole_table(spark, store):
+    dominant = [position("Alder", price=float(number)) for number in range(2400)]
+    others = [position(f"O'Fund {number % 60}", price=None) for number in range(2400)]
+    store.position_table().append(positions_frame(spark, *others, *dominant).coalesce(1))
+    ranges = store.database._split("fund_positions", POSITIONS, ["fund_name", "price"])
+    per_task = [read for _, read in rows_of(store.position_table().read().groupBy(F.spark_partition_id()).count())]
+    assert all('"FUND NAME"' in condition for condition in ranges)
+    assert sum(per_task) == 4800 and max(per_task) < 4800 / 3
