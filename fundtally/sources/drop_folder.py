@@ -1,22 +1,44 @@
 """The folder into which funds drop their CSV files. A file's modification time is its arrival.
 
-Files are read as lines, so Spark splits a large one into blocks for many tasks. Line numbers and the
-header's place are then worked out from one small summary per block; no file is ever held whole.
-Spark passes over files of no length and those whose name starts with `_` or `.`, which makes such a
-name a safe one for an upload in progress.
+Files are first known by name alone, and only the wanted ones are then opened. They are read as lines, so
+Spark splits a large one into blocks for many tasks. Line numbers and the header's place are worked out
+from one small summary per block; no file is ever held whole.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import hashlib
+import json
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundtally.functions.csv_lines import is_filled
 from fundtally.functions.file_names import name_in_uri
 from fundtally.operators.joins import lookup
+from fundtally.sources.filesystem import can_be_read, copy_file, hidden_or_empty_files
+from fundtally.sources.scratch import new_folder
+
+_BLOCK = ("file_key", "block_start")
+
+_WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+
+# Hadoop cannot form the name of the checksum file for a local file with a colon in its name.
+_WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
+_UPLOAD_IN_PROGRESS = "._COPYING_"
+
+# No name in the folder starts with this, so it marks the key of a file that is read from a copy.
+_COPIED = "/"
 
-# SQL condition. For each such name in a batch, a file stream hands over all of the batch's files once more.
-LOOKS_LIKE_A_PATTERN = r"translate(file_name, r'\[]{}*?', '') <> file_name"
 
-_BLOCK = ("escaped_name", "block_start")
+class DroppedFile(NamedTuple):
+    """`arrived` is in microseconds since 1970, and `key` is what a scan calls the file."""
+
+    name: str
+    arrived: int
+    key: str
 
 
 def file_stream_options(max_files_per_batch: int | None = None) -> dict[str, str]:
@@ -28,35 +50,83 @@ def file_stream_options(max_files_per_batch: int | None = None) -> dict[str, str
     return {"maxFileAge": "36500d", **limit}
 
 
-def _with_file_details(text: DataFrame) -> DataFrame:
-    return text.selectExpr(
-        "_metadata.file_name AS escaped_name",
-        "_metadata.file_block_start AS block_start",
-        "_metadata.file_modification_time AS arrived_at",
-        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
+def _described(files: DataFrame) -> DataFrame:
+    return files.select(
+        name_in_uri("_metadata.file_name").alias("name"),
+        F.unix_micros("modificationTime").alias("arrived"),
+        F.col("_metadata.file_name").alias("key"),
     )
 
 
-def stream_lines(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """The lines of every file that appears in the folder, oldest files first."""
-    reader = spark.readStream.options(**file_stream_options(max_files_per_batch))
-    return _with_file_details(reader.text(folder, lineSep="\n"))
+def stream_files(spark: SparkSession, folder: str, max_files_per_batch: int) -> DataFrame:
+    """The files that appear in the folder, oldest first, except for the `overlooked_files`. None is opened."""
+    reader = spark.readStream.options(**file_stream_options(max_files_per_batch), ignoreMissingFiles=True)
+    return _described(reader.load(folder, "binaryFile", _WHOLE_FILES))
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the files now in the folder. A filter on `arrived_at` keeps other files from being opened."""
-    return _with_file_details(spark.read.text(folder, lineSep="\n"))
+def listed_files(batch: DataFrame) -> list[DroppedFile]:
+    """Each file of a batch once. Spark repeats a whole batch for every name in it that looks like a glob pattern."""
+    return [DroppedFile(*file) for file in batch.distinct().collect()]
 
 
-def stream_files(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """Every file that appears in the folder as one row of `feed_files`, even if a name `LOOKS_LIKE_A_PATTERN`."""
-    layout = "path string, modificationTime timestamp, length bigint, content binary"
-    files = spark.readStream.options(**file_stream_options(max_files_per_batch)).load(folder, "binaryFile", layout)
-    return files.select(
-        name_in_uri("_metadata.file_path").alias("file_name"),
-        F.col("modificationTime").alias("arrived_at"),
-        F.col("content").cast("string").alias("csv_text"),
-    ).dropDuplicates(["file_name"])
+def files_of_instant(spark: SparkSession, folder: str, arrived: int) -> list[DroppedFile]:
+    files = spark.read.load(folder, "binaryFile", _WHOLE_FILES)
+    return listed_files(_described(files.where(f"_metadata.file_modification_time = timestamp_micros({arrived})")))
+
+
+def overlooked_files(spark: SparkSession, folder: str) -> list[DroppedFile]:
+    """The files that no scan delivers: those of no length, and those whose name starts with `_` or `.`."""
+    return [
+        DroppedFile(name, 1000 * millis, _COPIED + hashlib.sha1(name.encode()).hexdigest())
+        for name, millis in hidden_or_empty_files(spark, folder).items()
+        if not name.endswith(_UPLOAD_IN_PROGRESS)
+    ]
+
+
+@dataclass(frozen=True)
+class Arrivals:
+    """Some files of a drop folder."""
+
+    spark: SparkSession
+    folder: str
+    files: Sequence[DroppedFile]
+
+    def only(self, names: Collection[str]) -> "Arrivals":
+        return replace(self, files=[file for file in self.files if file.name in names])
+
+    def unreadable(self) -> set[str]:
+        """The names of the files that cannot be opened. Each is tried in turn, so this is for after a failure."""
+        return {file.name for file in self.files if not can_be_read(self.spark, f"{self.folder}/{file.name}")}
+
+    def listing(self) -> DataFrame:
+        """One row per file: `file_name`, `arrived_at`, and the `file_key` that its content comes under."""
+        listed = F.lit(json.dumps([file._asdict() for file in self.files]))
+        files = self.spark.tvf.inline(F.from_json(listed, "array<struct<name: string, arrived: long, key: string>>"))
+        return files.selectExpr("name AS file_name", "timestamp_micros(arrived) AS arrived_at", "key AS file_key")
+
+    def lines(self) -> DataFrame:
+        """Every `line`, with its `file_key` and the `block_start` of the part of the file that it was read from."""
+        line = r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"
+        reader = self.spark.read.format("text").schema("value string").option("lineSep", "\n")
+        return self._scan(reader, "_metadata.file_block_start AS block_start", line)
+
+    def contents(self) -> DataFrame:
+        """Each file as one row of `feed_files`."""
+        texts = self._scan(self.spark.read.format("binaryFile").schema(_WHOLE_FILES), "string(content) AS csv_text")
+        return self.listing().join(texts, "file_key", "left").drop("file_key").fillna({"csv_text": ""})
+
+    def _scan(self, reader: DataFrameReader, *columns: str) -> DataFrame:
+        # Keys are escaped like URLs, so they hold neither double quotes nor backslashes.
+        keys = ", ".join(f'"{file.key}"' for file in self.files) or "NULL"
+        wanted = reader.load(self.folder, **_WITHOUT_CHECKSUMS).where(f"_metadata.file_name IN ({keys})")
+        rows = wanted.selectExpr("_metadata.file_name AS file_key", *columns)
+        hidden = [file for file in self.files if file.key.startswith(_COPIED) and file.name.startswith(("_", "."))]
+        if not hidden:
+            return rows
+        copies = new_folder(self.spark, "hidden-files")
+        for file in hidden:
+            copy_file(self.spark, f"{self.folder}/{file.name}", copies + file.key)
+        return rows.union(reader.load(copies).selectExpr(f"'{_COPIED}' || _metadata.file_name", *columns))
 
 
 def with_row_ids(lines: DataFrame) -> DataFrame:
@@ -65,34 +135,28 @@ def with_row_ids(lines: DataFrame) -> DataFrame:
 
 
 def index_blocks(lines: DataFrame) -> DataFrame:
-    """One row per block of `with_row_ids`, with its `file_name` and `arrived_at`.
+    """One row per block of `with_row_ids`.
 
     `shift` turns the block's row ids into line numbers and `header_no` is the file's header line.
     """
-    in_file = Window.partitionBy("escaped_name")
+    in_file = Window.partitionBy("file_key")
     lines_before = F.sum("lines").over(in_file.orderBy("block_start")) - F.col("lines")
     return (
-        lines.groupBy(*_BLOCK, "arrived_at")
+        lines.groupBy(*_BLOCK)
         .agg(
             F.count("*").alias("lines"),
             F.min("row_id").alias("first_row"),
             F.expr("min(row_id) FILTER (WHERE filled)").alias("first_filled_row"),
         )
         .withColumn("shift", lines_before + 1 - F.col("first_row"))
-        .select(
-            *_BLOCK,
-            "shift",
-            F.min(F.expr("first_filled_row + shift")).over(in_file).alias("header_no"),
-            name_in_uri("escaped_name").alias("file_name"),
-            "arrived_at",
-        )
+        .select(*_BLOCK, "shift", F.min(F.expr("first_filled_row + shift")).over(in_file).alias("header_no"))
     )
 
 
 def data_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The non-blank lines after the header in the given blocks, with `line_no` and their file's columns."""
+    """The non-blank lines after the header in the given blocks, with `line_no` and their block's columns."""
     return (
-        lookup(lines.drop("arrived_at"), blocks, _BLOCK)
+        lookup(lines, blocks, _BLOCK)
         .withColumn("line_no", F.expr("row_id + shift"))
         .where("filled AND line_no > header_no")
         .drop(*_BLOCK, "row_id", "filled", "shift", "header_no")

@@ -2,15 +2,22 @@
 
 from pyspark.sql import DataFrame
 
-from fundtally.sources import drop_folder
-from fundtally.sources.scratch import materialize
+from fundtally.errors import InvalidSettings
+from fundtally.sources.drop_folder import Arrivals
+from fundtally.sources.parquet_layout import is_stream_output
+from fundtally.sources.partitions import append_unlisted
 from fundtally.sources.stores import FolderStore
-from fundtally.streaming.runner import append_until_drained
+from fundtally.streaming.arrivals import process_arrivals
 
 
 def archive_files(store: FolderStore, rules: DataFrame, source: str, max_files_per_batch: int | None = None) -> None:
     """Add each file in `source` to `feed_files` exactly once, and make `rules` the store's `feed_rules`."""
-    # The rules may have been read from the very table that they replace.
-    materialize(rules, "rules").write.parquet(store.path("feed_rules"), mode="overwrite")
-    files = drop_folder.stream_files(store.spark, source, max_files_per_batch)
-    append_until_drained(files, store.path("feed_files"), f"{store.location}/feed_files.checkpoint")
+    archive = store.path("feed_files")
+    if is_stream_output(store.spark, archive):
+        raise InvalidSettings(f"{archive} has the log of a file sink, which would hide all that is added to it")
+    store.replace("feed_rules", rules)
+
+    def keep(arrivals: Arrivals) -> None:
+        append_unlisted(arrivals.contents(), archive, ["file_name"])
+
+    process_arrivals(store.spark, source, f"{store.location}/feed_files.checkpoint", keep, max_files_per_batch)
