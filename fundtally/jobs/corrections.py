@@ -5,30 +5,20 @@ from pyspark.sql import functions as F
 
 from fundtally.errors import RejectedInput
 from fundtally.operators.joins import salted_lookup
-from fundtally.operators.keys import classify_by_holding, latest_delivery_wins
+from fundtally.operators.keys import classify_by_holding, contested_holdings, latest_delivery_wins
 from fundtally.operators.positions import identified, with_instrument_id
-from fundtally.schemas import FUND_MONTH, ORIGIN, ORIGIN_FIELDS
-from fundtally.sources.filesystem import exists
-from fundtally.sources.partitions import in_months, months_in
+from fundtally.schemas import FUND_MONTH, MONTH
+from fundtally.settings import IngestSettings
+from fundtally.sources.filesystem import make_folder
+from fundtally.sources.partitions import append_unlisted, in_months, months_in
 from fundtally.sources.position_table import ParquetPositions, PositionTable
-from fundtally.sources.scratch import cached, materialize
-
-# The tables in the quarantine folder.
-NOT_APPENDED = "not_appended"
-NOT_MERGED = "not_merged"
+from fundtally.sources.quarantine import NOT_APPENDED, NOT_MERGED, Quarantine
+from fundtally.sources.scratch import cached, materialize, materialize_and_measure, new_folder
+from fundtally.streaming.ingestion import Offer, process_offers
 
 _OUTCOME_COUNTS = {"appended": "appended", "replays": "replay", "conflicts": "conflict", "keyless": "keyless"}
 
 
-def _set_aside(lines: DataFrame, path: str) -> None:
-    """Add to a quarantine table the lines that it does not list yet."""
-    spark = lines.sparkSession
-    if exists(spark, path):
-        listed = spark.read.schema(ORIGIN_FIELDS).parquet(path)
-        lines = lines.join(listed, list(ORIGIN), "left_anti").select(lines.columns)
-    lines.hint("rebalance").write.parquet(path, mode="append")
-
-
 def append_new_holdings(table: PositionTable, offered: DataFrame, quarantine: str, strict: bool = False) -> DataFrame:
     """Append the first line of every holding that is not stored yet. Stored rows never change.
 
@@ -37,13 +27,13 @@ def append_new_holdings(table: PositionTable, offered: DataFrame, quarantine: st
     per file.
     """
     table.prepare()
-    with cached(offered):
-        reports = materialize(offered.select(*FUND_MONTH).distinct(), "offered-reports")
-        stored = salted_lookup(table.read().where(in_months(months_in(reports))), reports, FUND_MONTH, "left_semi")
-        lines = materialize(classify_by_holding(offered, stored), "classified-lines")
+    offered, found = materialize_and_measure(offered, "offered", months=f"collect_set(array({', '.join(MONTH)}))")
+    stored = table.read().where(in_months({tuple(month) for month in found.months}))
+    stored = salted_lookup(stored, offered.select(*FUND_MONTH).distinct(), FUND_MONTH, "left_semi")
+    lines = classify_by_holding(offered, materialize(contested_holdings(offered, stored), "contested"))
     if strict and (conflict := lines.where("outcome = 'conflict'").first()):
         raise RejectedInput(f"{conflict.file_name}, line {conflict.line_no} conflicts with the row holding its key")
-    _set_aside(lines.where("outcome IN ('conflict', 'keyless')"), f"{quarantine}/{NOT_APPENDED}")
+    Quarantine(table.spark, quarantine).add(NOT_APPENDED, lines.where("outcome IN ('conflict', 'keyless')"))
     table.append(lines.where("outcome = 'appended'"))
     return lines.groupBy("file_name").agg(
         *(F.count_if(F.col("outcome") == outcome).alias(name) for name, outcome in _OUTCOME_COUNTS.items())
@@ -59,7 +49,30 @@ def merge_corrections(table: ParquetPositions, offered: DataFrame, quarantine: s
     table.prepare()
     with cached(offered):
         months = months_in(identified(offered))
-        _set_aside(with_instrument_id(offered).where("instrument_id IS NULL"), f"{quarantine}/{NOT_MERGED}")
+        Quarantine(table.spark, quarantine).add(NOT_MERGED, with_instrument_id(offered).where("instrument_id IS NULL"))
         if months:
             stored = table.read_with_origin().where(in_months(months))
             table.rewrite_months(latest_delivery_wins(offered, stored), months)
+
+
+def append_from_folder(table: PositionTable, rules: DataFrame, settings: IngestSettings) -> DataFrame:
+    """`append_new_holdings` for the files of a drop folder that the checkpoint does not know yet."""
+    counts = new_folder(table.spark, "outcomes")
+    make_folder(table.spark, counts)
+
+    def append(offer: Offer) -> None:
+        outcomes = append_new_holdings(table, offer.positions, settings.quarantine_folder, settings.strict)
+        append_unlisted(outcomes, counts, ["file_name"])
+
+    process_offers(table, rules, settings, append)
+    columns = ("file_name string", *(f"{name} bigint" for name in _OUTCOME_COUNTS))
+    return table.spark.read.schema(", ".join(columns)).parquet(counts)
+
+
+def merge_from_folder(table: ParquetPositions, rules: DataFrame, settings: IngestSettings) -> None:
+    """`merge_corrections` for the files of a drop folder that the checkpoint does not know yet."""
+
+    def merge(offer: Offer) -> None:
+        merge_corrections(table, offer.positions, settings.quarantine_folder)
+
+    process_offers(table, rules, settings, merge)

@@ -3,9 +3,10 @@
 import pytest
 
 from fundtally.errors import RejectedInput
-from fundtally.jobs.corrections import NOT_APPENDED, NOT_MERGED, append_new_holdings, merge_corrections
+from fundtally.jobs.corrections import append_new_holdings, merge_corrections
 from fundtally.schemas import ORIGIN_FIELDS, POSITIONS
 from fundtally.sources import position_table
+from fundtally.sources.quarantine import NOT_APPENDED, NOT_MERGED
 from tests.builders import arrival, bond, data_files, frame, position, positions_frame
 from tests.comparison import assert_rows
 from tests.faults import Stopped, stop_before
@@ -74,3 +75,9 @@ def test_a_stopped_merge_reads_whole_and_is_finished_by_the_next_job(spark, tabl
     assert_rows(table.read(), merged)
     table.prepare()
     assert_rows(spark.read.parquet(table.path).select(*POSITIONS.names), merged)
+
+
+def test_a_value_that_moved_to_the_next_field_is_a_conflict(spark, table, quarantine):
+    lines = [bond(code="XB02", price=None, quantity=5.0), bond(code="XB02", price=5.0, quantity=None)]
+    lines += [bond(code="XB03", price=0.0), bond(code="XB03", price=-0.0)]
+    assert_rows(append_new_holdings(table, offer(spark, ("one", 0, lines)), quarantine), [("one", 2, 1, 1, 0)])
