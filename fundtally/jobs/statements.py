@@ -1,6 +1,15 @@
 """One CSV file of material price breaks for each fund, ready to be sent back to it."""
 
-from pyspark.sql import DataFrame
+import io
+import shutil
+import uuid
+from collections.abc import Iterator
+from posixpath import dirname
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtally.functions.dates import month_start
@@ -8,30 +17,68 @@ from fundtally.operators.reconciliation import is_material
 from fundtally.schemas import MONTH, heading
 from fundtally.session import many_small_files, session_settings, shuffle_width
 from fundtally.sources.csv_reports import WRITE_OPTIONS, read_report
+from fundtally.sources.filesystem import replacing
+from fundtally.sources.scratch import materialize
 
 # Readable, safe on any file system, and distinct even for names that differ only in case or accents.
 _FOLDER_NAME = "concat(left(regexp_replace(fund_name, '[^A-Za-z0-9]+', '-'), 80), '-', md5(fund_name))"
 
 
+def ordered_breaks(details: DataFrame) -> DataFrame:
+    """The material breaks with their statement's folder, `fund`, sorted in ranges of fund, month and instrument.
+
+    A large fund spans many ranges, and so does a crowd of copies, so no task sorts more than its share.
+    """
+    numbered = details.where(is_material()).withColumn("row_id", F.monotonically_increasing_id())
+    rows = materialize(numbered, "material-breaks").withColumn("fund", F.expr(_FOLDER_NAME))
+    order = ("fund", *MONTH, "instrument_id")
+    in_ranges = rows.repartitionByRange(shuffle_width(details.sparkSession), *order, "row_id")
+    return in_ranges.sortWithinPartitions(*order).drop("row_id")
+
+
+def _join_parts(spark: SparkSession, folder: str) -> None:
+    """Where several ranges have written a part of one statement, copy the parts into one file, in order."""
+
+    # Nested, so that it is sent by value and executors need not import this package.
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for uris in batch["parts"].to_pylist():
+                located = [FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@%")) for uri in uris]
+                file_system, parts = located[0][0], [path for _, path in located]
+                whole, draft = (f"{dirname(parts[0])}/{name}" for name in ("part-joined.csv", f".{uuid.uuid4().hex}"))
+                # A task that is run again may find its work done in part.
+                if not file_system.get_file_info(whole).is_file:
+                    with file_system.open_output_stream(draft) as joined:
+                        for part in parts:
+                            with io.BufferedReader(file_system.open_input_stream(part)) as lines:
+                                header = lines.readline()
+                                joined.write(header if part == parts[0] else b"")
+                                shutil.copyfileobj(lines, joined)
+                    file_system.move(draft, whole)
+                for part in file_system.get_file_info(parts):
+                    if part.is_file:
+                        file_system.delete_file(part.path)
+            yield batch
+
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).selectExpr("_metadata.file_path AS uri")
+    in_order = "sort_array(collect_list(struct(int(regexp_extract(uri, '/part-([0-9]+)[^/]*$')), uri))).uri"
+    statements = files.groupBy(F.regexp_replace("uri", "/[^/]*$", "")).agg(F.expr(f"{in_order} AS parts"))
+    divided = statements.select("parts").where("size(parts) > 1").repartition(shuffle_width(spark))
+    divided.mapInArrow(join, divided.schema).write.format("noop").mode("overwrite").save()
+
+
 def export_statements(details: DataFrame, destination: str) -> DataFrame:
     """Replace all statements at `destination` and return their rows as read back, each with its `file`.
 
-    A statement is a single file in a folder of its own, ordered by month and instrument. One file
-    has one writer, so this last step is the only one that gathers a fund's rows; they are just its
-    material breaks, and the sort spills to disk.
+    A statement is a single file in a folder of its own, ordered by month and instrument. The earlier
+    statements stay until all new ones are complete.
     """
     spark = details.sparkSession
-    (
-        details.where(is_material())
-        .withColumn("fund", F.expr(_FOLDER_NAME))
-        .repartition(shuffle_width(spark), "fund")
-        .sortWithinPartitions("fund", *MONTH, "instrument_id")
-        .toDF(*map(heading, details.columns), "fund")
-        .write.partitionBy("fund")
-        .options(**WRITE_OPTIONS, maxRecordsPerFile=0, partitionOverwriteMode="static")
-        .csv(destination, mode="overwrite")
-    )
     with session_settings(spark, many_small_files(spark)):
+        with replacing(spark, destination) as draft:
+            rows = ordered_breaks(details).toDF(*map(heading, details.columns), "fund")
+            rows.write.partitionBy("fund").options(**WRITE_OPTIONS, maxRecordsPerFile=0).csv(draft)
+            _join_parts(spark, draft)
         return read_report(spark, destination, details.schema).withColumn("file", F.input_file_name())
 
 
