@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundtally.session import is_small, shuffle_width
+from fundtally.session import comes_straight_from_files, is_small, shuffle_width
 from fundtally.sources.scratch import materialize_and_measure
 
 # Size estimates rest on compressed files, so a table must fit several times over to be broadcast.
@@ -55,9 +55,18 @@ def salted_lookup(
         with_salts = side.select("*", _key_hash(keys)).join(F.broadcast(hot), "key_hash", "left").fillna({"salts": 1})
         return with_salts.withColumn("salt", F.expr(salt)).drop("key_hash", "salts")
 
-    # Unlike a random number, the partition of a row is the same when a lost task is repeated.
-    left, right = salted(rows, "spark_partition_id() % salts"), salted(table, "explode(sequence(0, salts - 1))")
-    return left.join(right, [*keys, "salt"], how).drop("salt")
+    left = salted(_with_places(rows), "int(place_in_task % salts)").drop("place_in_task")
+    return left.join(salted(table, "explode(sequence(0, salts - 1))"), [*keys, "salt"], how).drop("salt")
+
+
+def _with_places(rows: DataFrame) -> DataFrame:
+    """Add `place_in_task`, which tells copies apart and, unlike a random number, is the same if a task is repeated.
+
+    Files are always read in the same order. Rows from a shuffle or a database are not, and are sorted first.
+    """
+    if not comes_straight_from_files(rows):
+        rows = rows.sortWithinPartitions(F.xxhash64(*rows.columns))
+    return rows.withColumn("place_in_task", F.monotonically_increasing_id())
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -24,11 +24,11 @@ _FUND_BY_MONTH = (*MONTH, "fund_name")
 
 def fund_values(positions: DataFrame, month_prices: DataFrame) -> DataFrame:
     """`mv_start`, `mv_end` and `realised_pl` per month and fund, over the positions quoted in that month."""
-    return (
-        with_month_prices(positions, month_prices)
-        .groupBy(*_FUND_BY_MONTH)
-        .agg(*(stable_sum(term).alias(name) for name, term in VALUE_TERMS.items()))
-    )
+    return _values_of_priced(with_month_prices(positions, month_prices))
+
+
+def _values_of_priced(priced: DataFrame) -> DataFrame:
+    return priced.groupBy(*_FUND_BY_MONTH).agg(*(stable_sum(term).alias(name) for name, term in VALUE_TERMS.items()))
 
 
 def fund_subtotals(positions: DataFrame, month_prices: DataFrame) -> DataFrame:
@@ -57,7 +57,12 @@ def with_return(values: DataFrame) -> DataFrame:
 
 def fund_returns(positions: DataFrame, month_prices: DataFrame) -> DataFrame:
     """`rate_of_return` per month and fund, from the month's first to its last reference price."""
-    return with_return(fund_values(positions, month_prices)).select(*_FUND_BY_MONTH, "rate_of_return")
+    return returns_of_priced(with_month_prices(positions, month_prices))
+
+
+def returns_of_priced(priced: DataFrame) -> DataFrame:
+    """`fund_returns` of positions that already have their month prices."""
+    return with_return(_values_of_priced(priced)).select(*_FUND_BY_MONTH, "rate_of_return")
 
 
 def leaders(returns: DataFrame, places: int) -> DataFrame:

@@ -29,7 +29,12 @@ def is_material(materiality: float = MATERIALITY) -> Column:
 
 def price_breaks(positions: DataFrame, month_prices: DataFrame) -> DataFrame:
     """The reconciliation report: one break, zero and null included, per position quoted in its month."""
-    return with_month_prices(positions, month_prices).selectExpr(*_POSITION, "price - eom_price AS price_break")
+    return breaks_of_priced(with_month_prices(positions, month_prices))
+
+
+def breaks_of_priced(priced: DataFrame) -> DataFrame:
+    """`price_breaks` of positions that already have their month prices."""
+    return priced.selectExpr(*_POSITION, "price - eom_price AS price_break")
 
 
 def break_details(positions: DataFrame, month_prices: DataFrame) -> DataFrame:

@@ -2,17 +2,21 @@
 
 import re
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 from urllib.parse import unquote, urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
 from fundtally.errors import InvalidSettings
+from fundtally.jobs.statements import ordered_breaks
+from fundtally.operators import joins
 from fundtally.operators.joins import join_in_blocks, salted_lookup
 from fundtally.operators.performance import fund_returns
 from fundtally.operators.prices import month_prices
+from fundtally.plans.estimates import position_anomaly_scores
 from fundtally.plans.performance import top_performing_fund
+from fundtally.plans.reports import monthly_report_job
 from fundtally.session import session_settings
 from fundtally.sources import scratch
 from fundtally.sources.partitions import in_months
@@ -72,6 +76,42 @@ def test_crowds_of_copies_are_spread_by_salting_without_changing_the_join(spark,
     assert max(per_task) < 300_000 / 3
 
 
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_copies_that_lie_in_one_input_partition_are_spread_too(spark, shuffled):
+    rows = spark.range(0, 1_600_000, numPartitions=8).selectExpr("if(id < 200000, 7, id) AS key")
+    with session_settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        joined = salted_lookup(rows.repartition("key") if shuffled else rows, spark.range(10).toDF("key"), ["key"])
+        per_task = [made for _, made in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 200_000 and max(per_task) < 200_000 / 3
+    assert bool(re.search(r"xxhash64\(key#\d+L, 42\) ASC", physical_plan(joined))) == shuffled
+
+
+def test_a_report_run_looks_for_hot_keys_once(spark, small_store):
+    with session_settings(spark, AS_IF_LARGE), patch.object(joins, "_hot_keys", wraps=joins._hot_keys) as search:
+        monthly_report_job(spark, small_store)
+    assert search.call_count == 1
+
+
+def test_anomaly_scores_meet_the_positions_in_one_join(spark, small_store):
+    with session_settings(spark, AS_IF_LARGE), patch.object(joins, "_hot_keys", wraps=joins._hot_keys) as search:
+        plan = physical_plan(position_anomaly_scores(spark, small_store))
+    assert search.call_count == 1 and len(re.findall(r"ReadSchema: .*market_value", plan)) == 1
+
+
+def test_the_statement_of_a_dominant_fund_is_sorted_by_many_tasks(spark):
+    details = spark.range(30_000).selectExpr(
+        "concat('F', if(id % 2 = 0, 0, id % 100)) AS fund_name",
+        "concat('S', if(id % 4 = 0, 0, id)) AS instrument_id",
+        "2024 AS report_year",
+        "3 AS report_month",
+        "1D AS ref_price",
+        "1D AS price_break",
+    )
+    with session_settings(spark, AS_IF_LARGE):
+        per_task = [made for _, made in rows_of(ordered_breaks(details).groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 30_000 and max(per_task) < 2 * 30_000 / 32
+
+
 def test_the_pairs_of_a_crowded_key_are_made_by_many_tasks(spark):
     crowd = spark.range(1000).withColumn("key", F.least("id", F.lit(0)))
     with session_settings(spark, AS_IF_LARGE):
