@@ -3,7 +3,7 @@
 Each function resumes from the checkpoint in `folder`, catches up and returns the stored table.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtally.operators.feeds import offered_positions
@@ -12,10 +12,20 @@ from fundtally.operators.positions import with_instrument_id, with_month_prices
 from fundtally.operators.prices import PRICE_MONTH, by_report_month, dated_quotes, merge_month_prices, month_prices
 from fundtally.operators.reconciliation import is_material
 from fundtally.schemas import FUND_MONTH, HOLDING, INSTRUMENT_MONTH
+from fundtally.session import shuffle_width
+from fundtally.sources.filesystem import exists, read_text, write_new_text
 from fundtally.sources.scratch import materialize
 from fundtally.streaming.maintained_table import MaintainedTable
 from fundtally.streaming.runner import append_until_drained
 
+# What the `copies` of one position add to each of their fund's figures.
+_RECONCILIATION_TERMS = {
+    "matched_positions": "if(close IS NOT NULL, copies, 0)",
+    "waiting_positions": "if(close IS NULL, copies, 0)",
+    "breaks": "if(price_break <> 0, copies, 0)",
+    "gross_break": "coalesce(abs(price_break) * copies, 0)",
+}
+
 
 def maintain_month_prices(quote_stream: DataFrame, folder: str) -> DataFrame:
     """Keep `month_prices` current, however late and out of order the quotes come."""
@@ -41,7 +51,7 @@ def raise_break_alerts(file_stream: DataFrame, rules: DataFrame, quotes: DataFra
 
 
 def _summarise_both_sides(events: DataFrame) -> DataFrame:
-    return events.groupBy("is_quote", *HOLDING, "fund_price").agg(
+    return events.groupBy("bucket", "is_quote", *HOLDING, "fund_price").agg(
         F.sum("copies").alias("copies"), F.max("close").alias("close")
     )
 
@@ -51,27 +61,45 @@ def _reconcile_both_sides(summaries: DataFrame) -> DataFrame:
     return (
         lookup(summaries.where("NOT is_quote").drop("close"), closes, INSTRUMENT_MONTH, "left")
         .withColumn("price_break", F.expr("fund_price - close.price"))
-        .groupBy(*FUND_MONTH)
-        .agg(
-            F.expr("sum(if(close IS NOT NULL, copies, 0))").alias("matched_positions"),
-            F.expr("sum(if(close IS NULL, copies, 0))").alias("waiting_positions"),
-            F.expr("sum(if(price_break <> 0, copies, 0))").alias("breaks"),
-            F.expr("coalesce(sum(abs(price_break) * copies), 0)").alias("gross_break"),
-        )
+        .groupBy("bucket", *FUND_MONTH)
+        .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in _RECONCILIATION_TERMS.items()))
     )
 
 
-def maintain_reconciliation(position_stream: DataFrame, quote_stream: DataFrame, folder: str) -> DataFrame:
+def _add_up_buckets(subtotals: DataFrame) -> DataFrame:
+    return subtotals.groupBy(*FUND_MONTH).agg(*(F.sum(name).alias(name) for name in _RECONCILIATION_TERMS))
+
+
+def _buckets_of(spark: SparkSession, folder: str, wanted: int) -> int:
+    """The number of buckets that the ledger in `folder` was started with."""
+    if not exists(spark, note := f"{folder}/buckets"):
+        write_new_text(spark, note, str(wanted))
+    return int(read_text(spark, note))
+
+
+def maintain_reconciliation(
+    position_stream: DataFrame, quote_stream: DataFrame, folder: str, buckets: int | None = None
+) -> DataFrame:
     """Keep matched and waiting positions and their breaks current per fund and month.
 
     Either side may come first: a position waits for a quote of its month, and a later quote revises
     its break. Both sides travel in one stream, so they share one checkpoint and cannot drift apart.
+
+    The ledger is divided into `buckets` of instruments, so a late quote redoes only its own bucket of its
+    month. Their number is fixed by the first run, by default as that of the shuffle partitions, up to 64.
     """
+    spark = position_stream.sparkSession
+    buckets = _buckets_of(spark, folder, buckets or min(shuffle_width(spark), 64))
     positions = with_instrument_id(position_stream).selectExpr("false AS is_quote", *HOLDING, "price AS fund_price")
     quotes = by_report_month(dated_quotes(quote_stream)).selectExpr(
         "true AS is_quote", *INSTRUMENT_MONTH, "struct(price_date, price) AS close"
     )
     columns = """fund_name string, report_year int, report_month int,
                  matched_positions bigint, waiting_positions bigint, breaks bigint, gross_break double"""
-    table = MaintainedTable(folder, columns, _summarise_both_sides, _summarise_both_sides, _reconcile_both_sides)
-    return table.catch_up(positions.unionByName(quotes, allowMissingColumns=True).withColumn("copies", F.lit(1)))
+    events = positions.unionByName(quotes, allowMissingColumns=True).selectExpr(
+        "*", "1 AS copies", f"int(pmod(xxhash64(instrument_id), {buckets})) AS bucket"
+    )
+    table = MaintainedTable(
+        folder, columns, _summarise_both_sides, _summarise_both_sides, _add_up_buckets, subtotal=_reconcile_both_sides
+    )
+    return table.catch_up(events)

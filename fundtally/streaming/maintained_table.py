@@ -1,41 +1,42 @@
 """A stored table that follows a stream in which nothing is ever too late.
 
 Without a bound on lateness there is no watermark, and a streaming aggregation would keep every key
-in the executors' state for ever. Here the state lives in storage instead. Each batch is reduced to
-a mergeable summary and filed in a ledger by month. The months it touched are then published anew
-from their summaries, and all other months are neither read nor written. Once a month has many
-summaries they are merged into a balance that stands in for them, so that the work per batch does not
-grow with the age of the stream.
-
-A repeated batch overwrites its own summaries and balances, and published rows derive from those
-alone, so a stop at any point is repaired by running again.
+in the executors' state for ever. Here the state lives in storage instead, in a ledger that is divided
+by month and, if need be, by bucket. Each batch is reduced to a mergeable summary and merged into the
+balances of the parts that it touches. Their months are published anew, and all other parts are
+neither read nor written.
+
+A part has two slots, which take turns to hold its balance, so the ledger does not grow with the age
+of the stream. The balance that a batch starts from stays intact, and a stop at any point is repaired
+by running again.
 """
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fundtally.errors import FundtallyError
 from fundtally.schemas import MONTH
 from fundtally.sources.declared_schema import declare_schema
-from fundtally.sources.filesystem import child_names
-from fundtally.sources.partitions import Month, MonthColumns, month_folder, overwrite_partitions, replace_months
+from fundtally.sources.filesystem import exists, make_folder
+from fundtally.sources.partitions import MonthColumns, in_months, overwrite_partitions, replace_months
+from fundtally.sources.scratch import materialize_and_measure, private_scratch
 from fundtally.streaming.runner import process_batches
 
-_SUMMARY, _BALANCE = "summary", "balance"
-
-_MAX_OPEN_ENTRIES = 8
-
 
 @dataclass(frozen=True)
 class MaintainedTable:
-    """`folder` holds the `table`, its `ledger` and the stream's `checkpoint`, which belong together.
+    """`folder` holds the `table`, its ledger of `balances` and the stream's `checkpoint`, which belong together.
 
     `summarise` reduces one batch, and `merge` several summaries to one of the same form. `publish`
-    turns all summaries of some months into those months' rows, which have the `columns` given in DDL.
+    turns the balances of some months into those months' rows, which have the `columns` given in DDL.
     All results include the month columns `by`.
+
+    Where a month's balance is large, summaries also have an integer `bucket`. `subtotal` then reduces
+    the balances of some buckets, bucket by bucket, and `publish` gets the months' subtotals instead.
     """
 
     folder: str
@@ -44,6 +45,7 @@ class MaintainedTable:
     merge: Callable[[DataFrame], DataFrame]
     publish: Callable[[DataFrame], DataFrame]
     by: MonthColumns = MONTH
+    subtotal: Callable[[DataFrame], DataFrame] | None = None
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in all that has arrived since the last call and return the table."""
@@ -61,34 +63,50 @@ class MaintainedTable:
 
     @property
     def _ledger(self) -> str:
-        return f"{self.folder}/ledger"
+        return f"{self.folder}/balances"
+
+    @property
+    def _buckets(self) -> list[str]:
+        return ["bucket"] if self.subtotal else []
+
+    @property
+    def _part(self) -> str:
+        """SQL for the name of a row's part of the ledger. A condition on it prunes the ledger's folders."""
+        return f"concat_ws('/', {', '.join([*self.by, *self._buckets])})"
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
-        spark, summary = batch.sparkSession, self.summarise(batch)
-        months = self._file(summary, _SUMMARY, batch_id)
-        if not months:
-            return
-        entries = {month: self._open_entries(spark, month, batch_id) for month in months}
-
-        def read(chosen: Collection[Month]) -> DataFrame:
-            reader = spark.read.schema(summary.schema).option("basePath", self._ledger)
-            return reader.parquet(*(path for month in chosen for path in entries[month])).select(summary.columns)
-
-        replace_months(self.publish(read(months)).to(StructType.fromDDL(self.columns)), self._table, months, self.by)
-        if crowded := [month for month in months if len(entries[month]) > _MAX_OPEN_ENTRIES]:
-            self._file(self.merge(read(crowded)), _BALANCE, batch_id)
-
-    def _file(self, rows: DataFrame, kind: str, batch_id: int) -> set[Month]:
-        entry = rows.withColumn("entry", F.lit(f"{kind}_{batch_id}"))
-        return overwrite_partitions(entry, self._ledger, self.by, "entry")
-
-    def _open_entries(self, spark: SparkSession, month: Month, batch_id: int) -> list[str]:
-        """The folders of a month's last balance from a finished batch, and of all its summaries since."""
-        folder = month_folder(self._ledger, month, self.by)
-        filed: dict[str, dict[int, str]] = {_SUMMARY: {}, _BALANCE: {}}
-        for name in child_names(spark, folder):
-            kind, number = name.removeprefix("entry=").split("_")
-            filed[kind][int(number)] = f"{folder}/{name}"
-        balanced = max((number for number in filed[_BALANCE] if number < batch_id), default=-1)
-        since = [path for number, path in filed[_SUMMARY].items() if number > balanced]
-        return [filed[_BALANCE][balanced], *since] if balanced >= 0 else since
+        spark = batch.sparkSession
+        if batch_id and not exists(spark, self._ledger):
+            raise FundtallyError(f"the checkpoint in {self.folder} has lost its ledger; start in a new folder")
+        make_folder(spark, self._ledger)
+        with private_scratch(spark):
+            touched = f"collect_set({self._part})"
+            summary, found = materialize_and_measure(self.summarise(batch), "summary", parts=touched)
+            if found.parts:
+                self._publish(self._merged_into_ledger(summary, found.parts, batch_id), found.parts)
+
+    def _merged_into_ledger(self, summary: DataFrame, parts: Collection[str], batch_id: int) -> DataFrame:
+        """Store and return the new balances of the given parts."""
+        layout = StructType(summary.schema.fields[:]).add("batch", "long").add("slot", "integer")
+
+        def read(condition: Column) -> DataFrame:
+            return summary.sparkSession.read.schema(layout).parquet(self._ledger).where(among(parts) & condition)
+
+        def among(chosen: Collection[str]) -> Column:
+            return F.expr(f"{self._part} IN ({', '.join(map(repr, chosen))})" if chosen else "false")
+
+        finished = read(F.col("batch") < batch_id).groupBy(F.expr(self._part)).agg(F.max_by("slot", "batch"))
+        free_slot = among([part for part, slot in finished.collect() if slot == 0]).cast("int")
+        merged = self.merge(read(F.col("slot") != free_slot).select(summary.columns).union(summary))
+        entries = merged.withColumns({"batch": F.lit(batch_id).cast("long"), "slot": free_slot})
+        overwrite_partitions(entries, self._ledger, self.by, *self._buckets, "slot")
+        return read(F.col("slot") == free_slot).select(summary.columns)
+
+    def _publish(self, balances: DataFrame, parts: Collection[str]) -> None:
+        months = {tuple(map(int, part.split("/")[:2])) for part in parts}
+        if self.subtotal:
+            subtotals, path = self.subtotal(balances), f"{self.folder}/subtotals"
+            overwrite_partitions(subtotals, path, self.by, "bucket")
+            stored = balances.sparkSession.read.schema(subtotals.schema).parquet(path)
+            balances = stored.where(in_months(months, self.by))
+        replace_months(self.publish(balances).to(StructType.fromDDL(self.columns)), self._table, months, self.by)

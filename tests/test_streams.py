@@ -3,7 +3,6 @@
 import random
 from collections.abc import Iterator
 from pathlib import Path
-from unittest.mock import patch
 
 import pytest
 
@@ -42,14 +41,28 @@ def filling_store(folder: Path, streamed: tuple[str, ...], parts: int) -> Iterat
 )
 def test_a_table_is_right_after_a_stop_in_mid_batch_and_late_rows(spark, tmp_path, query, streamed):
     stages, live = filling_store(tmp_path / "store", streamed, parts=3), str(tmp_path / "live")
-    # A balance is drawn as soon as a month has two summaries.
-    with patch.object(maintained_table, "_MAX_OPEN_ENTRIES", 1):
+    query(spark, next(stages), live)
+    with stop_after(maintained_table.MaintainedTable, "_take_in"), pytest.raises(Stopped):
         query(spark, next(stages), live)
-        with stop_after(maintained_table.MaintainedTable, "_take_in"), pytest.raises(Stopped):
-            query(spark, next(stages), live)
-        store = next(stages)
-        assert_matches_sql(query(spark, store, live), sql_definition(query.__name__), store)
-    assert any(tmp_path.rglob("entry=balance_*"))
+    store = next(stages)
+    assert_matches_sql(query(spark, store, live), sql_definition(query.__name__), store)
+
+
+def test_a_late_quote_redoes_only_its_bucket_and_the_ledger_stays_bounded(spark, tmp_path):
+    positions = [position(symbol=f"S{number}") for number in range(40)]
+    store, live = write_store(tmp_path / "store", fund_positions=positions), tmp_path / "live"
+    streams.stream_reconcile_both_sides(spark, store, str(live))
+    first_balances = data_files(live / "balances")
+    for day in range(1, 5):
+        add_rows(store, "equity_prices", [(f"3/{day}/2024", "S0", float(day))])
+        reconciled = streams.stream_reconcile_both_sides(spark, store, str(live))
+        assert_rows(reconciled, [("Alder", 2024, 3, 1, 39, 1, 10 - day)])
+        (own_bucket,) = {path.parents[1] for path in data_files(live / "balances") - first_balances}
+        # From here on, reading any other bucket would fail.
+        for path in first_balances:
+            if not path.is_relative_to(own_bucket):
+                path.write_bytes(b"made unreadable for this test")
+    assert len(first_balances) > 4 and len(list(live.rglob("slot=*"))) == len(first_balances) + 1
 
 
 def test_alerts_are_not_repeated_after_a_restart(spark, tmp_path):
