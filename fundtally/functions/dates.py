@@ -10,6 +10,9 @@ SECONDS_PER_DAY = 86_400
 # Spark would accept a year 0000, which the calendar does not have.
 _YEAR = "(?!0000)[0-9]{4}"
 
+# Counting from a Monday before any calendar date numbers all weekdays without a gap.
+_FIRST_MONDAY = "DATE '0001-01-01'"
+
 
 def parse_iso_date(text: Column) -> Column:
     """The date in `text`, or null unless the whole text is a calendar date written as `yyyy-MM-dd`.
@@ -55,3 +58,13 @@ def month_start(year: str = "report_year", month: str = "report_month") -> Colum
 def is_weekday(date: Column | str) -> Column:
     """True from Monday to Friday. Holidays are not taken into account."""
     return F.weekday(date) < 5
+
+
+def weekday_no(date: str) -> str:
+    """SQL for the running number of a weekday; a weekend gets that of the Monday after it."""
+    return f"(datediff({date}, {_FIRST_MONDAY}) div 7 * 5 + least(weekday({date}), 5))"
+
+
+def weekday_date(number: str) -> str:
+    """SQL for the date of a `weekday_no`."""
+    return f"date_add({_FIRST_MONDAY}, int(({number}) div 5 * 7 + ({number}) % 5))"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundtally.functions.dates import month_start
+from fundtally.functions.dates import month_start, weekday_date, weekday_no
 from fundtally.operators.joins import salted_lookup
 from fundtally.operators.positions import with_instrument_id
 from fundtally.operators.prices import last_available_prices, priced_quotes
@@ -12,18 +12,10 @@ from fundtally.schemas import FUND_MONTH, INSTRUMENT_MONTH
 # A month has at most 23 weekdays. They are numbered from 0.
 _WEEKDAYS = range(23)
 
-# Counting from a Monday before any calendar date numbers all weekdays without a gap.
-_FIRST_MONDAY = "DATE '0001-01-01'"
-
-
-def _weekday_no(date: str) -> str:
-    """SQL for the running number of a weekday; a weekend gets that of the Monday after it."""
-    return f"(datediff({date}, {_FIRST_MONDAY}) div 7 * 5 + least(weekday({date}), 5))"
-
 
 def _weekday_prices(held: DataFrame, quotes: DataFrame) -> DataFrame:
     """Per instrument and month in `held`: `prices`, the last available price on each of its weekdays."""
-    slot = f"{_weekday_no('price_date')} - {_weekday_no('date_sub(price_date, day(price_date) - 1)')}"
+    slot = f"{weekday_no('price_date')} - {weekday_no('date_sub(price_date, day(price_date) - 1)')}"
     fresh = (
         priced_quotes(quotes)
         .selectExpr("*", "year(price_date) AS report_year", "month(price_date) AS report_month", f"{slot} AS slot")
@@ -54,8 +46,8 @@ def daily_values(positions: DataFrame, quotes: DataFrame) -> DataFrame:
         .groupBy(*FUND_MONTH)
         .agg(F.count("*").alias("positions"), F.expr(f"array({totals})").alias("days"))
         .select("fund_name", "positions", month_start().alias("start"), F.posexplode("days").alias("slot", "day"))
-        .withColumn("weekday_no", F.expr(f"{_weekday_no('start')} + slot"))
-        .withColumn("value_date", F.expr(f"date_add({_FIRST_MONDAY}, int(weekday_no div 5 * 7 + weekday_no % 5))"))
+        .withColumn("weekday_no", F.expr(f"{weekday_no('start')} + slot"))
+        .withColumn("value_date", F.expr(weekday_date("weekday_no")))
         .where("value_date <= last_day(start)")
         .selectExpr(
             "fund_name",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fundtally.datasets import Datasets
-from fundtally.operators import classification, performance, track_record, valuation
+from fundtally.operators import classification, performance, risk, track_record, valuation
 
 
 def fund_aggregated_market_value(spark: SparkSession, store: str) -> DataFrame:
@@ -80,3 +80,9 @@ def fund_daily_valuation(spark: SparkSession, store: str) -> DataFrame:
     """The value of each fund's reported holdings on every weekday of the month."""
     data = Datasets(spark, store)
     return valuation.daily_values(data.positions, data.quotes)
+
+
+def fund_value_at_risk(spark: SparkSession, store: str) -> DataFrame:
+    """What each fund's month-end holdings could lose in a day, by the price moves of the last sixty weekdays."""
+    data = Datasets(spark, store)
+    return risk.value_at_risk(data.positions, data.quotes)
