@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fundtally.errors import InvalidSettings
 from fundtally.schemas import TABLES, require_columns
+from fundtally.sources.stores import Store
 
 # The funds that are known without a register of one's own, and their date formats.
 STANDARD_RULES = {
@@ -33,3 +34,16 @@ def load_rules(spark: SparkSession, path: str | None = None) -> DataFrame:
     if repeated:
         raise InvalidSettings(f"{path} has {repeated['count']} rules for {repeated['fund_name']}")
     return rules.select(*schema.names)
+
+
+def rules_in_force(store: Store, path: str | None = None) -> DataFrame:
+    """The rules at `path`, or else the store's, or else the standard ones.
+
+    Date formats that are left open at `path` are taken from the store, which has those adopted since.
+    """
+    if not store.has("feed_rules") or (stored := store.read("feed_rules")).isEmpty():
+        return load_rules(store.spark, path)
+    if path is None:
+        return stored
+    both = load_rules(store.spark, path).join(stored.toDF("fund_name", "adopted"), "fund_name", "left")
+    return both.selectExpr("fund_name", "coalesce(date_format, adopted) AS date_format")
