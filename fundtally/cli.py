@@ -9,6 +9,7 @@ import argparse
 import inspect
 import logging
 import tomllib
+import uuid
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -21,46 +22,52 @@ from pyspark.sql.types import DataType, StructField
 from fundtally.datasets import Datasets
 from fundtally.errors import FundtallyError, InvalidSettings
 from fundtally.functions.dates import month_start
-from fundtally.jobs.corrections import append_new_holdings, merge_corrections
+from fundtally.jobs.corrections import append_from_folder, merge_from_folder
 from fundtally.jobs.holding_summaries import update_summaries
 from fundtally.jobs.late_prices import refresh_reconciliation, store_reconciliation
 from fundtally.jobs.month_end import close_month
+from fundtally.jobs.onboarding import backfill
 from fundtally.jobs.reference_load import load_reference_data
 from fundtally.jobs.reports import run_reports
+from fundtally.jobs.sql_reports import define_view, run_statement
+from fundtally.jobs.withdrawal import withdraw_files
 from fundtally.operators.sketches import distinct_to_date
 from fundtally.plans.catalogue import QUERIES, takes_destination
 from fundtally.session import job_session
 from fundtally.settings import IngestSettings, ReportSettings, require
-from fundtally.sources.csv_reports import write_report
-from fundtally.sources.feed_rules import load_rules
+from fundtally.sources.csv_reports import save_result
+from fundtally.sources.feed_rules import rules_in_force
 from fundtally.sources.partitions import months_in
-from fundtally.sources.scratch import private_scratch
-from fundtally.sources.stores import check_destinations, open_folder_store, open_store
+from fundtally.sources.quarantine import Quarantine
+from fundtally.sources.scratch import new_folder, private_scratch
+from fundtally.sources.stores import Store, check_destinations, open_folder_store, open_store
 from fundtally.streaming.archive import archive_files
-from fundtally.streaming.ingestion import ingest, read_offered_positions
+from fundtally.streaming.ingestion import ingest
 
 log = logging.getLogger(__name__)
 
 JOB_FAILED, SETTINGS_REFUSED = 1, 2
 
-_ROWS_SHOWN = 40
+_PREVIEW_ROWS = 40
 
 _OPTIONS = {
     "store": {"help": "folder of Parquet tables, or JDBC URL"},
     "source": {"help": "where the input lies"},
     "checkpoint": {"help": "folder that remembers which files are done"},
-    "rules": {"help": "CSV file or Parquet table of fund_name and date_format; default: the standard funds"},
+    "rules": {"help": "CSV file or Parquet table of fund_name and date_format; default: the store's, or standard"},
     "quarantine": {"help": "folder for the input that is set aside"},
     "strict": {"help": "fail on bad input instead of setting it aside", "action": argparse.BooleanOptionalAction},
     "max_files_per_batch": {"help": "take at most this many files at a time", "type": int},
     "reconciliation_report": {"help": "folder that the price reconciliation report replaces"},
     "top_fund_report": {"help": "folder that the top performing fund report replaces"},
-    "name": {"help": "name of the query or column"},
+    "name": {"help": "name of the query, view or column"},
+    "statement": {"help": "a Spark SQL query over the store's tables and views"},
+    "files": {"help": "text file with one file name on each line"},
     "type": {"help": "Spark SQL type of the column; default: string"},
     "after": {"help": "the column that it follows"},
     "destination": {"help": "where the job or query keeps what it stores"},
     "since": {"help": "redo only the months from this yyyy-mm-dd date on; default: all"},
-    "output": {"help": "folder that the result replaces, as CSV unless it ends in .parquet; default: show some rows"},
+    "output": {"help": "folder for the whole result, as CSV unless it ends in .parquet; default: show a preview"},
 }
 
 
@@ -71,10 +78,16 @@ class _Command:
     optional: tuple[str, ...] = ()
 
 
-def _loading(options: Namespace) -> IngestSettings:
-    return IngestSettings(
-        options.source, options.checkpoint, options.quarantine, bool(options.strict), options.max_files_per_batch
-    )
+def _loading(store: Store, options: Namespace, job: str | None = None) -> IngestSettings:
+    """How to read the drop folder. A `job` other than ingestion has a checkpoint of its own, or reads all files."""
+    checkpoint = options.checkpoint
+    if job:
+        checkpoint = f"{checkpoint.rstrip('/')}-{job}" if checkpoint else new_folder(store.spark, job)
+        checkpoint += f"/{uuid.uuid5(uuid.NAMESPACE_URL, options.source.rstrip('/'))}"
+    strict, limit = bool(options.strict), options.max_files_per_batch
+    loading = IngestSettings(options.source, checkpoint, options.quarantine, strict, limit)
+    check_destinations(store, loading.checkpoint, loading.quarantine_folder, keep=(loading.source,))
+    return loading
 
 
 def _reporting(options: Namespace) -> ReportSettings:
@@ -95,9 +108,8 @@ def _load_reference(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Load the new files of the drop folder at --source into the positions table."""
-    store, loading = open_store(spark, options.store), _loading(options)
-    check_destinations(store, loading.checkpoint, loading.quarantine_folder, keep=(loading.source,))
-    ingest(store.position_table(), load_rules(spark, options.rules), loading)
+    store = open_store(spark, options.store)
+    ingest(store.position_table(), rules_in_force(store, options.rules), _loading(store, options))
 
 
 def _report(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -107,24 +119,34 @@ def _report(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _close(spark: SparkSession, options: Namespace) -> DataFrame:
     """The month-end run: ingest, then report."""
-    table = open_store(spark, options.store).position_table()
-    return close_month(table, load_rules(spark, options.rules), _loading(options), _reporting(options))
+    store = open_store(spark, options.store)
+    rules = rules_in_force(store, options.rules)
+    return close_month(store.position_table(), rules, _loading(store, options), _reporting(options))
 
 
 def _append(spark: SparkSession, options: Namespace) -> DataFrame:
     """Append the holdings in the files at --source that are not stored yet, bonds included."""
     store = open_store(spark, options.store)
-    check_destinations(store, options.quarantine, keep=(options.source,))
-    offered = read_offered_positions(store.position_table(), load_rules(spark, options.rules), options.source)
-    return append_new_holdings(store.position_table(), offered, options.quarantine, bool(options.strict))
+    rules = rules_in_force(store, options.rules)
+    return append_from_folder(store.position_table(), rules, _loading(store, options, "append"))
 
 
 def _merge(spark: SparkSession, options: Namespace) -> None:
     """Merge the corrected files at --source, so that the latest delivery of each holding wins."""
     store = open_folder_store(spark, options.store)
-    check_destinations(store, options.quarantine, keep=(options.source,))
-    offered = read_offered_positions(store.position_table(), load_rules(spark, options.rules), options.source)
-    merge_corrections(store.position_table(), offered, options.quarantine)
+    merge_from_folder(store.position_table(), rules_in_force(store, options.rules), _loading(store, options, "merge"))
+
+
+def _withdraw(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Take the files named in --files back out of the positions table, and let in the lines that they kept out."""
+    store, files = open_folder_store(spark, options.store), spark.read.text(options.files).toDF("file_name")
+    return withdraw_files(store.position_table(), files, Quarantine(spark, _loading(store, options).quarantine_folder))
+
+
+def _onboard(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Adopt a date format for each fund that lacks one, and load the set-aside files that are usable now."""
+    store = open_store(spark, options.store)
+    return backfill(store, rules_in_force(store, options.rules), _loading(store, options))
 
 
 def _reconcile(spark: SparkSession, options: Namespace) -> DataFrame | None:
@@ -147,8 +169,8 @@ def _summarise(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _archive(spark: SparkSession, options: Namespace) -> None:
     """Copy the new files at --source, and the rules, into the store for the feed checks."""
-    store, rules = open_folder_store(spark, options.store), load_rules(spark, options.rules)
-    archive_files(store, rules, options.source, options.max_files_per_batch)
+    store = open_folder_store(spark, options.store)
+    archive_files(store, rules_in_force(store, options.rules), options.source, options.max_files_per_batch)
 
 
 def _add_column(spark: SparkSession, options: Namespace) -> None:
@@ -157,38 +179,45 @@ def _add_column(spark: SparkSession, options: Namespace) -> None:
     open_folder_store(spark, options.store).position_table().add_column(column, options.after)
 
 
-def _query(spark: SparkSession, options: Namespace) -> DataFrame | None:
+def _define_view(spark: SparkSession, options: Namespace) -> None:
+    """Keep --statement with the store as a view that `sql` finds from then on."""
+    define_view(open_folder_store(spark, options.store), options.name, options.statement)
+
+
+def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Run --statement over the store's tables and views, such as instrument_pricing."""
+    return run_statement(spark, options.store, options.statement)
+
+
+def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run one of the queries that `list` shows."""
     if options.name not in QUERIES:
         raise InvalidSettings(f"there is no query named {options.name}")
     if options.destination and not takes_destination(options.name):
         raise InvalidSettings(f"{options.name} stores nothing, so it takes no destination")
     destination = (options.destination,) if options.destination else ()
-    if not options.output:
-        return QUERIES[options.name](spark, options.store, *destination)
-    check_destinations(open_store(spark, options.store), options.output, keep=destination)
-    result = QUERIES[options.name](spark, options.store, *destination)
-    if options.output.endswith(".parquet"):
-        result.write.parquet(options.output, mode="overwrite")
-    else:
-        write_report(result, options.output)
-    return None
+    return QUERIES[options.name](spark, options.store, *destination)
 
 
 _LOAD, _LOAD_CHOICES = ("source", "checkpoint"), ("rules", "quarantine", "strict", "max_files_per_batch")
 _REPORTS = ("reconciliation_report", "top_fund_report")
+_PATHS = (*_LOAD, *_REPORTS, "rules", "quarantine", "destination", "files")
 
 _COMMANDS = {
-    "load-reference": _Command(_load_reference, ("store", "source", "quarantine")),
+    "load-reference": _Command(_load_reference, ("store", "source", "quarantine"), ("output",)),
     "ingest": _Command(_ingest, ("store", *_LOAD), _LOAD_CHOICES),
-    "report": _Command(_report, ("store", *_REPORTS)),
-    "close": _Command(_close, ("store", *_LOAD, *_REPORTS), _LOAD_CHOICES),
-    "append": _Command(_append, ("store", "source", "quarantine"), ("rules", "strict")),
-    "merge": _Command(_merge, ("store", "source", "quarantine"), ("rules",)),
-    "reconcile": _Command(_reconcile, ("store", "destination"), ("since",)),
-    "summarise": _Command(_summarise, ("store", "destination"), ("since",)),
+    "report": _Command(_report, ("store", *_REPORTS), ("output",)),
+    "close": _Command(_close, ("store", *_LOAD, *_REPORTS), (*_LOAD_CHOICES, "output")),
+    "append": _Command(_append, ("store", "source", "quarantine"), ("checkpoint", "rules", "strict", "output")),
+    "merge": _Command(_merge, ("store", "source", "quarantine"), ("checkpoint", "rules")),
+    "withdraw": _Command(_withdraw, ("store", *_LOAD, "files"), ("quarantine", "output")),
+    "onboard": _Command(_onboard, ("store", *_LOAD), (*_LOAD_CHOICES, "output")),
+    "reconcile": _Command(_reconcile, ("store", "destination"), ("since", "output")),
+    "summarise": _Command(_summarise, ("store", "destination"), ("since", "output")),
     "archive": _Command(_archive, ("store", "source"), ("rules", "max_files_per_batch")),
     "add-column": _Command(_add_column, ("store", "name", "after"), ("type",)),
+    "define-view": _Command(_define_view, ("store", "name", "statement")),
+    "sql": _Command(_sql, ("store", "statement"), ("output",)),
     "query": _Command(_query, ("store", "name"), ("destination", "output")),
 }
 
@@ -232,9 +261,15 @@ def _run(arguments: Namespace) -> None:
     options = dict.fromkeys(_OPTIONS) | config | given
     require(**{name: options[name] for name in command.required})
     with job_session(f"fundtally {arguments.command}", config.get("spark", {})) as spark, private_scratch(spark):
+        if options["output"]:
+            in_use = tuple(options[name] for name in _PATHS if options[name])
+            check_destinations(open_store(spark, options["store"]), options["output"], keep=in_use)
         result = command.run(spark, Namespace(**options))
-        if result is not None:
-            result.show(_ROWS_SHOWN, truncate=False)
+        if result is not None and options["output"]:
+            save_result(result, options["output"])
+        elif result is not None:
+            result.show(_PREVIEW_ROWS, truncate=False)
+            log.info("this is a preview; --output stores the whole result")
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -5,10 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundtally.functions.dates import is_weekday, midnight_seconds, month_index, parse_iso_date, parse_month_first_date
+from fundtally.functions.dates import is_weekday, month_index, parse_iso_date, parse_month_first_date
 from fundtally.functions.evaluation import computed_once
 from fundtally.operators.copies import one_row_per_copy
-from fundtally.schemas import EQUITIES, GOVERNMENT_BOND, GOVERNMENT_BONDS, INSTRUMENT_MONTH
+from fundtally.schemas import EQUITIES, GOVERNMENT_BONDS, INSTRUMENT_MONTH
 
 PRICE_MONTH = ("price_year", "price_month")
 
@@ -40,19 +40,6 @@ def combine_quotes(bond_prices: DataFrame, equity_prices: DataFrame) -> DataFram
     return bonds.unionByName(_typed_quotes(equity_prices, "symbol", parse_month_first_date, EQUITIES))
 
 
-def calendar_quotes(quotes: DataFrame) -> DataFrame:
-    """Quotes laid out for SQL users: Unix time and day, month and year instead of a date."""
-    return quotes.select(
-        F.when(F.col("financial_type") == EQUITIES, EQUITIES).otherwise(GOVERNMENT_BOND).alias("financial_type"),
-        "instrument_id",
-        "price",
-        midnight_seconds("price_date").alias("price_ts"),
-        F.dayofmonth("price_date").alias("price_day"),
-        F.month("price_date").alias("price_month"),
-        F.year("price_date").alias("price_year"),
-    )
-
-
 def dated_quotes(quotes: DataFrame) -> DataFrame:
     """The quotes that can be placed, having an id and a date, with their `price_year` and `price_month`."""
     return quotes.where("instrument_id IS NOT NULL AND price_date IS NOT NULL").withColumns(

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtally.datasets import Datasets
+from fundtally.jobs.sql_reports import PRICING_VIEW, PRICING_VIEW_SQL, QUOTES_VIEW
 from fundtally.operators import price_quality, prices
 from fundtally.sources.partitions import write_table
 
-PRICING_VIEW = "instrument_pricing"
-
 
 def combined_instrument_pricing(spark: SparkSession, store: str) -> DataFrame:
     """Bond and equity quotes as one typed price history."""
@@ -17,7 +16,8 @@ def combined_instrument_pricing(spark: SparkSession, store: str) -> DataFrame:
 
 def instrument_pricing_view(spark: SparkSession, store: str) -> DataFrame:
     """All quotes with Unix time, day, month and year, registered as the SQL view `instrument_pricing`."""
-    prices.calendar_quotes(Datasets(spark, store).quotes).createOrReplaceTempView(PRICING_VIEW)
+    Datasets(spark, store).quotes.createOrReplaceTempView(QUOTES_VIEW)
+    spark.sql(PRICING_VIEW_SQL).createOrReplaceTempView(PRICING_VIEW)
     return spark.table(PRICING_VIEW)
 
 

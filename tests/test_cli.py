@@ -1,12 +1,25 @@
 """The command line, from a drop folder to the published reports."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from fundtally.cli import JOB_FAILED, SETTINGS_REFUSED, main
 from fundtally.datasets import Datasets
 from fundtally.jobs.late_prices import read_reconciliation
 from fundtally.plans.catalogue import QUERIES
-from tests.builders import add_rows, bond_line, data_files, drop_file, equity_line, file_text, position, write_store
+from tests.builders import (
+    add_rows,
+    bond_line,
+    data_files,
+    drop_file,
+    equity_line,
+    file_text,
+    position,
+    positions_frame,
+    write_store,
+)
 from tests.comparison import assert_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -41,10 +54,15 @@ def test_a_close_a_correction_and_a_second_close(tmp_path, config):
 
 def test_archived_files_can_be_checked_by_a_query(tmp_path, config):
     drop_file(tmp_path / "source", "Notes [old].csv", "nothing new")
+    drop_file(tmp_path / "source", "_blank.csv", "")
     assert main(["archive", "--config", config]) == 0
     assert main(["query", "--config", config, "--name", "feed_header_check", "--output", f"{tmp_path}/out"]) == 0
     checked = published_lines(tmp_path / "out")
-    assert checked == ["Magnum.30-11-2024.csv,ok,ISIN,8,2", "Notes [old].csv,unrecognised,,1,0"]
+    assert checked == [
+        "Magnum.30-11-2024.csv,ok,ISIN,8,2",
+        "Notes [old].csv,unrecognised,,1,0",
+        "_blank.csv,empty,,0,0",
+    ]
 
 
 def test_loaded_reference_data_can_be_exported_as_parquet(spark, tmp_path):
@@ -73,6 +91,66 @@ def test_new_holdings_are_appended_with_an_added_column_and_then_summarised(spar
     assert "|2024|12|1|1|3|3|" in capsys.readouterr().out.replace(" ", "")
 
 
+@pytest.mark.parametrize("layout", ["flat folder", "single file"])
+@pytest.mark.parametrize("command", ["ingest", "close", "append", "merge"])
+def test_history_in_plain_parquet_is_still_read_after_a_load(spark, tmp_path, config, command, layout):
+    history = [position(month=(2024, month)) for month in (3, 4, 5)]
+    add_rows(tmp_path / ("store" if layout == "flat folder" else "export"), "fund_positions", history)
+    if layout == "single file":
+        exported = pq.read_table(tmp_path / "export" / "fund_positions.parquet")
+        pq.write_table(exported, tmp_path / "store" / "fund_positions.parquet")
+    assert main([command, "-c", config, "--quarantine", f"{tmp_path}/held"]) == 0
+    positions = Datasets(spark, f"{tmp_path}/store").positions
+    assert_rows(positions.where("fund_name = 'Alder'"), history)
+    assert spark.read.parquet(f"{tmp_path}/store/fund_positions.parquet").count() == 5
+
+
+def test_history_partitioned_in_another_way_keeps_its_rows_and_further_columns(spark, tmp_path, config):
+    history = positions_frame(spark, position(), position("Birch")).selectExpr("*", "'desk 7' AS account")
+    history.write.partitionBy("report_year").parquet(f"{tmp_path}/store/fund_positions.parquet")
+    assert main(["ingest", "-c", config]) == 0
+    stored = Datasets(spark, f"{tmp_path}/store").positions.select("fund_name", "account")
+    assert_rows(stored, [("Alder", "desk 7"), ("Birch", "desk 7"), ("Magnum", None), ("Magnum", None)])
+
+
+def test_files_beside_the_month_folders_stop_readers_and_writers(tmp_path, config):
+    assert main(["ingest", "-c", config]) == 0
+    add_rows(tmp_path / "store", "fund_positions", [position()])
+    before = data_files(tmp_path)
+    assert main(["report", "-c", config]) == main(["ingest", "-c", config]) == SETTINGS_REFUSED
+    assert data_files(tmp_path) == before
+
+
+def test_every_change_of_a_refresh_is_stored(spark, tmp_path):
+    positions = [position(f"F{number}", month=(2024, 11)) for number in range(75)]
+    store = write_store(tmp_path / "store", fund_positions=positions, equity_prices=QUOTES[:1])
+    command = ["reconcile", "--store", store, "--destination", f"{tmp_path}/table"]
+    assert main(command) == 0
+    add_rows(store, "equity_prices", QUOTES[1:])
+    assert main([*command, "--since", "2024-11-15", "--output", f"{tmp_path}/changes"]) == 0
+    (kept,) = (tmp_path / "table" / "_changes").iterdir()
+    assert len(published_lines(tmp_path / "changes")) == spark.read.parquet(str(kept)).count() == 75
+
+
+def test_an_append_with_a_checkpoint_reads_only_new_files(tmp_path, config):
+    command = ["append", "-c", config, "--quarantine", f"{tmp_path}/held", "--output", f"{tmp_path}/out"]
+    assert main(command) == 0
+    drop_file(tmp_path / "source", "Magnum.31-12-2024.csv", file_text(equity_line("BBB")), hours=1)
+    assert main(command) == 0
+    assert published_lines(tmp_path / "out") == ["Magnum.31-12-2024.csv,1,0,0,0"]
+
+
+def test_a_fund_is_taken_on_and_a_file_withdrawn(spark, tmp_path, config):
+    Path(tmp_path, "rules.csv").write_text("fund_name,date_format\nMagnum,dd-MM-yyyy\nYew,\n")
+    Path(tmp_path, "faulty.txt").write_text("Magnum.30-11-2024.csv\n")
+    with_rules = ["-c", config, "--rules", f"{tmp_path}/rules.csv"]
+    drop_file(tmp_path / "source", "Yew.20241130.csv", file_text(equity_line("BBB")))
+    assert main(["ingest", *with_rules]) == main(["onboard", *with_rules]) == 0
+    drop_file(tmp_path / "source", "Yew.20241231.csv", file_text(equity_line("CCC")), hours=1)
+    assert main(["ingest", *with_rules]) == main(["withdraw", "-c", config, "--files", f"{tmp_path}/faulty.txt"]) == 0
+    assert_rows(Datasets(spark, f"{tmp_path}/store").positions.select("symbol"), [("BBB",), ("CCC",)])
+
+
 def test_a_failed_job_gives_a_non_zero_status(tmp_path, config):
     drop_file(tmp_path / "source", "Nobody.30-11-2024.csv", file_text())
     assert main(["ingest", "--config", config, "--strict"]) == JOB_FAILED
