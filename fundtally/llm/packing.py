@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundtally.llm.side_tables import side_table
-from fundtally.llm.workers import ship_library
+from fundtally.llm.workers import prepare_workers
 from fundtally.sources.scratch import materialize, materialize_and_measure
 
 # A bin's id is its partition's number followed by this many bits that count the partition's bins.
@@ -132,7 +132,7 @@ def pack_pieces(
     """
     if capacity < 1 or not 2 <= fan_in <= block_rows:
         raise ValueError("capacity must be at least 1, and fan_in between 2 and block_rows")
-    ship_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     packer, placement = _Packer(capacity, nearly_full, fan_in, block_rows), StructType.fromDDL(_PLACEMENT)
     misfit = f"raise_error('a piece of length ' || length || ' fits no sequence of {capacity} tokens')"
     items = pieces.drop(*placement.names).where(f"if(length NOT BETWEEN 0 AND {capacity}, {misfit}, length > 0)")

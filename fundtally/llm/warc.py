@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fundtally.llm.workers import decoded, ship_library
+from fundtally.llm.workers import decoded, prepare_workers
 from fundtally.sources.filesystem import make_folder, qualified
 from fundtally.sources.scratch import materialize
 
@@ -150,7 +150,7 @@ def normalise_archives(spark: SparkSession, source: str, destination: str, level
     """
     if f"{qualified(spark, destination)}/".startswith(f"{qualified(spark, source)}/"):
         raise ValueError(f"the destination {destination} lies inside the source")
-    ship_library(spark)
+    prepare_workers(spark)
     make_folder(spark, destination)
     folder = quote(qualified(spark, destination), safe=":/@")
 
@@ -186,7 +186,7 @@ def read_records(index: DataFrame) -> DataFrame:
     A row has its `archive` and `offset`, its WARC `headers` by their names in lower case, and its
     `payload`: the block without any HTTP header, and so empty for a revisit.
     """
-    ship_library(index.sparkSession)
+    prepare_workers(index.sparkSession)
     schema = StructType.fromDDL("archive string, offset long, headers map<string, string>, payload binary")
     arrow_schema = to_arrow_schema(schema)
 

@@ -25,10 +25,20 @@ from fundtally.sources.scratch import shared_folder
 # Working arrays are many times the size of their texts. At this size they stay in the processor's cache.
 _SLICE_BYTES = 1 << 19
 
+# A batch is held several times over outside the executor's heap, and by default may have 64 MB.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 _supplied_contexts = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Get the session's Python workers this library and, unless it has its own limit, batches of a few megabytes."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors. An archive given to `spark-submit` already is."""
     package, context = Path(__file__).resolve().parents[1], spark.sparkContext
     if context in _supplied_contexts or not package.is_dir():
@@ -78,7 +88,7 @@ def per_text(
     spark: SparkSession, text: Column | str, compute: Callable[[list[bytes]], Sequence], returns: str
 ) -> Column:
     """A column of the type `returns`, for which `compute` turns a list of texts into a value for each."""
-    ship_library(spark)
+    prepare_workers(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
     def evaluate(texts: pa.Array) -> pa.Array:
@@ -100,7 +110,7 @@ def rows_per_text(
     For a list of texts, `compute` returns the position in that list of each row's text, and then the
     values of each new column.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     source = docs.select(*keys, utf8(text).alias("utf8_text"))
     schema = StructType(source.schema.fields[:-1] + StructType.fromDDL(columns).fields)
     arrow_schema = to_arrow_schema(schema)
