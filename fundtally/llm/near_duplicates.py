@@ -139,7 +139,7 @@ def _shared_buckets(sets: DataFrame) -> DataFrame:
     """Each `node` and `bucket` where the bucket's `crowd` is two or more."""
     members = sets.select("node", F.explode("buckets").alias("bucket"))
     crowds = members.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    return members.join(side_table(crowds, "shared-buckets"), "bucket")
+    return members.join(materialize(crowds, "shared-buckets"), "bucket")
 
 
 def _pairs_with_centres(members: DataFrame, centrality: DataFrame) -> DataFrame:
