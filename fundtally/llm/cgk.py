@@ -8,8 +8,9 @@ distance becomes a small Hamming distance. That is searched by bit sampling: a t
 embedding at a few random steps.
 
 Items are put in classes by size. A text is searched in windows of each class's size, less a stride of
-about a fifth at which they start. Items are indexed at every shift, so every copy lines up with a
-window. Walks and tables are added until trial copies with the most edits allowed are found often enough.
+about a fifth at which they start. Items are indexed at every shift within a stride, so each copy lines up
+with a window. Walks and tables are added until trial copies with the most edits allowed are found often
+enough.
 """
 
 from collections.abc import Iterator, Sequence
@@ -119,8 +120,10 @@ class _Grid:
 
     def __init__(self, items: Sequences, stride: int, windows: dict[int, int]):
         members, sizes = np.array(list(windows)), np.array(list(windows.values()))
-        entries, self._shift = enumerate_runs(items.lengths[members] - sizes + 1)
-        self._item, self._window = members[entries], sizes[entries]
+        entries, shifts = enumerate_runs(items.lengths[members] - sizes + 1)
+        # Every part of a long item then has two windows that line up, wherever its copy lies.
+        needed = shifts % _LARGEST_CLASS < 2 * stride
+        self._item, self._window, self._shift = members[entries[needed]], sizes[entries[needed]], shifts[needed]
         self._items, self._stride = items, stride
         self._repetitions: list[tuple[np.ndarray, list[_Table]]] = []
 
@@ -151,7 +154,8 @@ class _Grid:
                 embedding = embed(texts.symbols, texts.firsts[owner] + place, walk)
                 pairs += (table.collisions(embedding) for table in tables)
             columns, entries = np.concatenate(pairs, axis=1)
-            yield np.unique([owner[columns], self._item[entries], place[columns] - self._shift[entries]], axis=1)
+            columns, entries = np.divmod(np.unique(columns * len(self._item) + entries), len(self._item))
+            yield np.stack([owner[columns], self._item[entries], place[columns] - self._shift[entries]])
 
     def _add_walk(self, classes: list[int], coincidence: float, random: np.random.Generator) -> np.ndarray:
         """Add a walk with tables for the given window sizes, and return the entries that those hold."""

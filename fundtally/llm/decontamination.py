@@ -41,7 +41,7 @@ class LeakSearch:
     edit_rate: float = 0.15
     recall: float = 0.95
     min_words: int = 5
-    index_bytes: int = 4 << 20
+    index_bytes: int = 2 << 20
 
     def __post_init__(self) -> None:
         if not (0 <= self.edit_rate < 0.5 and 0 < self.recall < 1 and self.min_words >= 1):
