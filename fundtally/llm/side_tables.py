@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundtally.operators.joins import salted_lookup
 from fundtally.sources.scratch import materialize_and_measure
 
 BROADCAST_ROWS_SETTING = "spark.fundtally.llm.broadcastRows"
@@ -10,6 +11,12 @@ BROADCAST_ROWS_SETTING = "spark.fundtally.llm.broadcastRows"
 _BROADCAST_ROWS = 500_000
 
 
+def _stored(rows: DataFrame, label: str) -> tuple[DataFrame, bool]:
+    """The rows as written and read back, and whether they are few enough to be broadcast."""
+    stored, found = materialize_and_measure(rows, label, number="count(*)")
+    return stored, found.number <= int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS)))
+
+
 def side_table(rows: DataFrame, label: str) -> DataFrame:
     """Store rows of a few fixed-width columns for joining to texts.
 
@@ -17,9 +24,18 @@ def side_table(rows: DataFrame, label: str) -> DataFrame:
     broadcast, which spares the texts a shuffle. More are joined by a shuffle, in which adaptive
     execution splits hot keys. The result of the join is the same either way.
     """
-    stored, found = materialize_and_measure(rows, label, number="count(*)")
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS)))
-    return F.broadcast(stored) if found.number <= limit else stored
+    stored, is_small = _stored(rows, label)
+    return F.broadcast(stored) if is_small else stored
+
+
+def join_by_content(rows: DataFrame, table: DataFrame, digest: str, label: str) -> DataFrame:
+    """Left-join `rows` to a `side_table` on a digest of their content.
+
+    In a shuffle, the rows of one digest would meet in one task, and compress too well for adaptive
+    execution to notice. Their keys are therefore salted.
+    """
+    stored, is_small = _stored(table, label)
+    return rows.join(F.broadcast(stored), digest, "left") if is_small else salted_lookup(rows, stored, [digest], "left")
 
 
 def document_key(docs: DataFrame, id_column: str, text_column: str) -> Column:

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundtally.llm.side_tables import side_table
+from fundtally.llm.side_tables import join_by_content
 
 PAGE_ID_HEADER = "Page-ID"
 
@@ -77,7 +77,7 @@ def warc_records(
         "Content-Type": F.lit("application/http; msgtype=response"),
         "Content-Length": F.octet_length("block"),
     }
-    blocks = captures.join(side_table(originals, "repeated-payloads"), "digest", "left").withColumn("block", block)
+    blocks = join_by_content(captures, originals, "digest", "repeated-payloads").withColumn("block", block)
     return blocks.select(F.concat(_head("WARC/1.1", fields), "block").alias("record"))
 
 

@@ -8,6 +8,7 @@ from collections import Counter
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from fundtally.llm import queries
 from fundtally.llm.warc import normalise_archives, read_index, read_records
@@ -92,6 +93,15 @@ def test_odd_pages_come_back_from_their_archives(spark, tmp_path, plans):
         assert counted(queries.archived_pages(spark, str(tmp_path)), "*") == expected_records(rows)
 
 
+def test_a_payload_on_a_third_of_all_pages_is_written_by_several_tasks(spark):
+    html = "repeat(string(if(id % 3 = 0, 0, id)), 5) AS html"
+    crowded = spark.range(0, 450_000, numPartitions=4).selectExpr("id AS page_id", "'x://a' AS url", html)
+    with session_settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "32"}):
+        records = warc_records(crowded, revisit_from_bytes=5).where("contains(record, 'WARC-Type: revisit')")
+        per_task = [row["count"] for row in records.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 149_999 and max(per_task) < 75_000
+
+
 def test_a_revisit_has_the_headers_that_the_format_asks_for(spark):
     both = warc_records(pages(spark, [(1, "x://a", "ab"), (2, "x://b", "ab")]), datetime(2024, 5, 6, tzinfo=UTC), 2)
     heads = (row.record.split("\r\n\r\n")[0] for row in sorted(both.collect()))
