@@ -33,15 +33,16 @@ def _bracketed(symbol: str) -> str:
     return rf" {{0,3}}[\[({{<] ?(?:{symbol}) ?[\])}}>] {{0,3}}"
 
 
-_DOT = "|".join([_bracketed(r"dot|\."), r"(?<=\w) dot (?=\w)"])
+_DOT = "|".join([_bracketed(r"dot|\."), r"(?<=\w) dot (?=\w)", "(?-i:_DOT_)"])
 _LABEL = r"[\w-]{1,63}"
 _DISGUISED_DOMAIN = rf"(?:{_LABEL}\.){{0,4}}{_LABEL}(?:{_DOT})(?:{_LABEL}(?:\.|{_DOT})){{0,4}}(?:{_COMMON_ENDINGS})\b"
-_AT = "|".join([_bracketed("at|@"), r"(?<=\w) @ (?=\w)", rf"(?<=\w) at (?={_DISGUISED_DOMAIN})"])
+_CAPITAL_AT = "(?-i:(?<=[a-z0-9])(?: AT |_AT_)(?=[a-z0-9]))"
+_AT = "|".join([_bracketed("at|@"), r"(?<=\w) @ (?=\w)", _CAPITAL_AT, rf"(?<=\w) at (?={_DISGUISED_DOMAIN})"])
 _SYMBOLS = {"at": "@", "dot": ".", "plus": "+"}
 _SPELLED_SYMBOL = rf"(?P<at>{_AT})|(?P<dot>{_DOT})|(?P<plus>\bplus ?(?=[0-9]))"
 
 # Matches the UTF-8 bytes of any text in which normalising could bring a digit or an at sign to light.
-MAY_BE_DISGUISED = rf"(?i)\b(?:{_DIGIT}|dot)\b|[\[({{<] ?(?:at|\.)|(?-i:[\xc2\xc9-\xff])"
+MAY_BE_DISGUISED = rf"(?i)\b(?:{_DIGIT}|dot)\b|[\[({{<] ?(?:at|\.)|(?-i:[\xc2\xc9-\xff]|[ _]AT[ _][a-z0-9]|_AT_)"
 
 
 class _PlainForms(dict):
@@ -102,7 +103,7 @@ def _origin(edits: list[_Edit], position: int) -> tuple[int, int]:
 
 
 class Normalised:
-    """A `text` with look-alike and invisible characters, spelled digits and spelled symbols made plain."""
+    """A `text` with look-alike and invisible characters, English digit words and spelled symbols made plain."""
 
     def __init__(self, source: str):
         self.text = source if source.isascii() else source.translate(_PLAIN_FORMS)

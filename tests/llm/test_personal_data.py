@@ -18,6 +18,7 @@ CARD = "4111111111111111"
 FRAGMENTS = [
     *"@@...  --+()a0199é\n",
     *(CARD, "255", "256", "0007", "1.2.3.4", "+44 20 7946", "x@y.z", "com", " at ", " dot ", "[at]", " (DOT) ", "{.}"),
+    *(" AT ", "_AT_", "_DOT_"),
     *("five ", "double oh", "plus ", "\N{ZERO WIDTH SPACE}", "\N{FULLWIDTH COMMERCIAL AT}", "\N{FULLWIDTH DIGIT ONE}"),
 ]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)
@@ -67,6 +68,8 @@ def test_every_normalised_character_is_traced_to_its_source_in_order(text):
         ("email", "jo(AT)mail(.)example(dot)org"),
         ("email", "jo dot doe at mail.example dot com"),
         ("email", "jo @ example.net"),
+        ("email", "jo AT example.net"),
+        ("email", "jo_AT_example_DOT_net"),
         ("email", "j\N{CYRILLIC SMALL LETTER O}e\N{FULLWIDTH COMMERCIAL AT}ex\N{ZERO WIDTH SPACE}ample.com"),
         ("email", "\N{MATHEMATICAL BOLD SMALL J}o@example\N{IDEOGRAPHIC FULL STOP}com"),
         ("ip", "192[.]0[.]2[.]17"),
@@ -84,7 +87,7 @@ def test_a_disguised_identifier_is_found_at_its_source_characters(kind, disguise
 
 @pytest.mark.parametrize(
     "text",
-    ["Look at the dot on the map.", "It is sold at example.com now", "one or two, plus three", "v1.2.3 at 10.30"],
+    ["Look at the dot on the map.", "It is sold at example.com now", "one or two, plus three", "MEET AT NOON.BYE"],
 )
 def test_ordinary_prose_is_left_alone(text):
     assert find_spans(text) == []
