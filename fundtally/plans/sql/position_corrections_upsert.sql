@@ -1,5 +1,5 @@
 -- uses: latest_offers, positions
-SELECT * EXCLUDE (instrument_id, ninth_field, file_name, turn), file_name AS source_file FROM latest_offers
+SELECT * EXCLUDE (instrument_id, ninth_field, file_name, line_no, turn), file_name AS source_file FROM latest_offers
 UNION ALL
 SELECT positions.* EXCLUDE (instrument_id, month_start), NULL
 FROM positions
