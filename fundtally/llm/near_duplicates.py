@@ -2,10 +2,11 @@
 
 1. Each text is sketched once. Of those with equal shingle sets, one stands for all from then on.
 2. Sketches are cut into bands, and texts that share a band's bucket become candidates.
-3. Each candidate is compared with one other: the most central text of its buckets. That links a crowd
-   of near copies with as many comparisons as it has members.
+3. Each candidate is compared with one other: the text that is the centre of most of its buckets. That
+   links a crowd of near copies with as many comparisons as it has members.
 4. Buckets whose members are now in one group are settled. For the members of the others, exact bounds
-   on the overlap rule out pairs without listing them, and the pairs that remain are compared.
+   on the overlap rule out pairs without listing them. Crowds that are still in many groups are merged
+   around random leaders, and only the pairs that remain between groups after that are all compared.
 
 Every comparison is made on the two texts' full shingle sets. No bucket is capped or gathered in one
 task, and no link between two members of a bucket is lost.
@@ -13,6 +14,7 @@ task, and no link between two members of a bucket is lost.
 
 from dataclasses import dataclass
 from functools import lru_cache, partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,14 @@ from fundtally.operators.graph import connected_components
 from fundtally.operators.joins import lookup
 from fundtally.sources.scratch import materialize, materialize_and_measure
 
+# More groups than this with one shingle in their prefix are a crowd.
+_CROWD = 32
+
+# Leaders are drawn again for as long as this share of their pairs turns out to be alike.
+_WORTHWHILE_SHARE = 0.02
+
+_CELL = ["shingle", "b_root", "b_size"]
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -122,17 +132,44 @@ def _linked_sets(sets: DataFrame, texts: DataFrame, likeness: Likeness) -> DataF
     wanted = side_table(sets.join(centrality, "node", "left_semi").select("key", "node"), "candidate-keys")
     candidates = materialize(texts.join(wanted, "key").select("node", "text").dropDuplicates(["node"]), "texts")
 
-    tried = materialize(_pairs_with_centres(members, centrality), "pairs")
-    roots = connected_components(_confirmed(tried, candidates, likeness))
-    unsettled = side_table(_unsettled(_with_roots(members, roots)), "unsettled")
+    groups = _Groups(candidates, likeness)
+    groups.compare(_pairs_with_centres(members, centrality))
+    unsettled = side_table(_unsettled(groups.with_roots(members)), "unsettled")
     prefixes = materialize(_prefixes(candidates.join(unsettled, "node"), likeness), "prefixes")
+    for draw in count():
+        if groups.compare(_pairs_with_leaders(groups.with_roots(prefixes), likeness, draw)) < _WORTHWHILE_SHARE:
+            break
     # One good pair is enough to join two large groups, and spares listing all their others.
-    for pairs_of in (_most_promising_pairs, _all_possible_pairs):
-        pairs = pairs_of(_with_roots(prefixes, roots), likeness).join(tried, ["a", "b"], "left_anti")
-        pairs, found = materialize_and_measure(pairs, "pairs", number="count(*)")
-        if found.number:
-            roots, tried = _joined(roots, _confirmed(pairs, candidates, likeness)), tried.union(pairs)
-    return roots
+    groups.compare(_most_promising_pairs(groups.with_roots(prefixes), likeness))
+    groups.compare(_all_possible_pairs(groups.with_roots(prefixes), likeness))
+    return groups.roots
+
+
+class _Groups:
+    """The groups that the confirmed links between `texts` form so far. Each is named by a node, its root."""
+
+    def __init__(self, texts: DataFrame, likeness: Likeness):
+        self._texts, self._likeness = texts, likeness
+        self._tried = texts.selectExpr("node AS a", "node AS b").limit(0)
+        self.roots = self._tried.toDF("node", "root")
+
+    def with_roots(self, rows: DataFrame) -> DataFrame:
+        return _with_roots(rows, self.roots, "node")
+
+    def compare(self, pairs: DataFrame) -> float:
+        """Merge groups along those pairs of nodes `a` and `b` that are alike. Returns their share of the new pairs."""
+        pairs, new = materialize_and_measure(pairs.join(self._tried, ["a", "b"], "left_anti"), "pairs", n="count(*)")
+        if not new.n:
+            return 0.0
+        self._tried = self._tried.union(pairs)
+        links, alike = materialize_and_measure(_confirmed(pairs, self._texts, self._likeness), "links", n="count(*)")
+        if alike.n:
+            for end in ("a", "b"):
+                links = _with_roots(links, self.roots, end).withColumn(end, F.col("root")).drop("root")
+            merged = connected_components(links)
+            moved = _with_roots(self.roots.toDF("node", "old_root"), merged, "old_root").select("node", "root")
+            self.roots = materialize(moved.union(merged), "roots")
+        return alike.n / new.n
 
 
 def _shared_buckets(sets: DataFrame) -> DataFrame:
@@ -143,11 +180,17 @@ def _shared_buckets(sets: DataFrame) -> DataFrame:
 
 
 def _pairs_with_centres(members: DataFrame, centrality: DataFrame) -> DataFrame:
-    """Pair each node `a` with the node `b` of its buckets that shares buckets with the most others."""
+    """Pair each node `a` with the other node `b` that is the centre, the best connected, of most of its buckets."""
     ranked = members.join(centrality, "node")
     centres = ranked.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("centre"))
-    best = lookup(members, centres, ["bucket"]).groupBy("node").agg(F.max("centre").alias("centre"))
-    return best.selectExpr("node AS a", "centre.node AS b").where("a <> b")
+    votes = "transform(centres, centre -> struct(size(filter(centres, other -> other = centre)), centre))"
+    return (
+        lookup(members, centres, ["bucket"])
+        .where("node <> centre.node")
+        .groupBy("node")
+        .agg(F.collect_list("centre").alias("centres"))
+        .selectExpr("node AS a", f"array_max({votes}).centre.node AS b")
+    )
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -168,19 +211,10 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
     return both.select("a", "b", alike.alias("alike")).where("alike").drop("alike")
 
 
-def _with_roots(rows: DataFrame, roots: DataFrame, node: str = "node") -> DataFrame:
+def _with_roots(rows: DataFrame, roots: DataFrame, node: str) -> DataFrame:
     return rows.join(roots.toDF(node, "root"), node, "left").withColumn("root", F.coalesce("root", node))
 
 
-def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
-    """`roots` after more links have been found."""
-    for end in ("a", "b"):
-        links = _with_roots(links, roots, end).withColumn(end, F.col("root")).drop("root")
-    merged = connected_components(links)
-    moved = _with_roots(roots.toDF("node", "old_root"), merged, "old_root").select("node", "root")
-    return materialize(moved.union(merged), "roots")
-
-
 def _spanning_groups(rows: DataFrame, by: str) -> DataFrame:
     """The values of the column `by` that occur under more than one root, with their number of `holders`."""
     found = rows.groupBy(by).agg(F.count("*").alias("holders"), F.expr("min(root) < max(root) AS spans"))
@@ -216,15 +250,29 @@ def _prefixes(texts: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
-_CELL = ["shingle", "b_root", "b_size"]
-
-
 def _smaller_sides(prefixes: DataFrame, likeness: Likeness) -> DataFrame:
     """The prefix entries that could link their node `b` to one that is at least as large."""
     entries = prefixes.where(likeness.could_link("reach", "size", "size"))
     return entries.selectExpr("shingle", "node AS b", "root AS b_root", "size AS b_size", "reach AS b_reach")
 
 
+def _pairs_with_leaders(prefixes: DataFrame, likeness: Likeness, draw: int) -> DataFrame:
+    """Each shingle with a crowd draws one of its groups, whose best node leads. Pair each node with one leader."""
+    entry = F.struct(F.xxhash64("b_root", F.lit(draw)).alias("lot"), "b_reach", "b_size", "b_root", "b")
+    leaders = (
+        _smaller_sides(prefixes, likeness)
+        .groupBy("shingle")
+        .agg(F.count_distinct("b_root").alias("groups"), F.max(entry).alias("leader"))
+        .where(F.col("groups") > _CROWD)
+    )
+    return (
+        lookup(prefixes, leaders.select("shingle", "leader.*"), ["shingle"])
+        .where(f"root <> b_root AND {likeness.could_link('least(reach, b_reach)', 'size', 'b_size')}")
+        .groupBy(F.col("node").alias("a"))
+        .agg(F.max_by("b", "lot").alias("b"))
+    )
+
+
 def _reachable_cells(prefixes: DataFrame, likeness: Likeness) -> DataFrame:
     """Prefix entries with each cell in which they could find a partner, and that cell's `best` member.
 

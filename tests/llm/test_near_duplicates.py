@@ -90,20 +90,35 @@ def test_the_sample_corpus_has_the_groups_of_comparing_all_pairs(spark, small_st
     assert counted(queries.near_duplicate_documents(spark, small_store), "*") == plain_groups(rows)
 
 
-def test_crowds_take_about_one_comparison_per_member(spark):
-    draw = random.Random(4)
+def crowd_with_outsiders(draw: random.Random) -> list[list[str]]:
     original, passage = words(draw, 150), words(draw, 80)
-    texts = [edited(draw, original, draw.choice([1, 2, 12])) for _ in range(1500)]
-    texts += [passage + words(draw, 40) for _ in range(1500)]
-    confirm, compared = near_duplicates._confirmed, []
+    copies = [edited(draw, original, draw.choice([1, 2, 12])) for _ in range(1500)]
+    return copies + [passage + words(draw, 40) for _ in range(1500)]
+
+
+def crowds_of_related_variants(draw: random.Random) -> list[list[str]]:
+    original = words(draw, 200)
+    return [edited(draw, original[:length], 1) for length in (200, 200, 140, 95) for _ in range(500)]
+
+
+def crowd_without_a_centre(draw: random.Random) -> list[list[str]]:
+    scroll = words(draw, 400)
+    return [edited(draw, scroll[draw.randrange(200) :][: draw.randint(100, 200)], 1) for _ in range(1500)]
+
+
+@pytest.mark.parametrize(
+    ("crowds", "per_text"), [(crowd_with_outsiders, 2), (crowds_of_related_variants, 2), (crowd_without_a_centre, 6)]
+)
+def test_crowds_take_a_few_comparisons_per_member(spark, crowds, per_text):
+    texts, confirm, compared = crowds(random.Random(4)), near_duplicates._confirmed, []
 
     def count_and_confirm(pairs, *others):
         compared.append(pairs.count())
         return confirm(pairs, *others)
 
     with patch.object(near_duplicates, "_confirmed", count_and_confirm):
-        groups = near_duplicate_groups(documents(spark, list(enumerate(map(" ".join, texts)))))
-    assert max(counted(groups, "component_id").values()) > 900 and sum(compared) < 2 * len(texts)
+        groups = near_duplicate_groups(documents(spark, enumerate(map(" ".join, texts))))
+    assert max(counted(groups, "component_id").values()) > 900 and sum(compared) < per_text * len(texts)
 
 
 def test_one_row_of_each_group_stays_among_null_and_repeated_ids(spark):
