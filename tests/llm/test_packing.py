@@ -67,7 +67,7 @@ def expected_pieces(tokenizer, rows, capacity: int):
             yield doc_id, piece, start, end - start, np.array(ids[start:end], TOKEN_ID).tobytes()
 
 
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(st.lists(st.text() | st.sampled_from([" ", "\n", "'s", "'LL", "12", "<|endoftext|>", "\x1c", "\x85", "\xa0"])))
 def test_the_fast_encoder_agrees_with_the_tokenizer(encoder, tokenizer, parts):
     text = "".join(parts)

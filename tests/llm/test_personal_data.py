@@ -43,7 +43,7 @@ def plain_identifiers(text: str) -> list[tuple]:
     return [(kind, *match.span()) for kind, match, valid in matches if valid(match[0])]
 
 
-@settings(max_examples=1500, deadline=None)
+@settings(max_examples=1500)
 @given(TEXTS)
 def test_plain_spans_are_those_of_the_plain_patterns_and_no_text_is_skipped_wrongly(text):
     spans = find_spans(text)

@@ -29,7 +29,7 @@ def plain_judgement(url: str) -> tuple:
     return (host, path, rule.name, rule.verdict) if rule else (host, path, None)
 
 
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(st.lists(GLOBS, max_size=60), st.lists(st.text("abé/*\n𝔷", max_size=6), max_size=30))
 def test_the_automaton_finds_the_first_pattern_that_a_regular_expression_does(globs, texts):
     automaton = GlobAutomaton(["".join(tokens) + ending for tokens, (ending, _) in globs])
@@ -45,7 +45,7 @@ def test_thousands_of_patterns_run_across_word_boundaries():
     assert matches.tolist() == [*range(0, 2000, 40), -1, -1]
 
 
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(st.lists(st.sampled_from(URL_PARTS)))
 def test_site_rules_fit_as_they_do_when_tried_one_by_one(parts):
     for url in ("".join(parts), "http://" + "".join(parts)):
