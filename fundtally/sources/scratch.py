@@ -4,17 +4,18 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fundtally.errors import InvalidSettings
-from fundtally.session import runs_in_one_process, session_settings
+from fundtally.session import runs_in_one_process
 from fundtally.sources.filesystem import working_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_PRIVATE_FOLDER_SETTING = "spark.fundtally.scratch.folder"
+_private_folder: ContextVar[str | None] = ContextVar("private_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    parent = spark.conf.get(_PRIVATE_FOLDER_SETTING, None) or f"{shared_folder(spark)}/fundtally"
+    parent = _private_folder.get() or f"{shared_folder(spark)}/fundtally"
     return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
@@ -42,11 +43,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def private_scratch(spark: SparkSession) -> Iterator[None]:
     """Keep a block's scratch files in one new folder, which is removed once the block has succeeded.
 
-    Results may read from those files, so they have to be used or written inside the block.
+    Results may read from those files, so they have to be used or written inside the block. Other
+    threads that share the session are not affected.
     """
     with working_folder(spark, f"{shared_folder(spark)}/fundtally") as folder:
-        with session_settings(spark, {_PRIVATE_FOLDER_SETTING: folder}):
+        token = _private_folder.set(folder)
+        try:
             yield
+        finally:
+            _private_folder.reset(token)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

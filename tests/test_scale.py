@@ -1,6 +1,7 @@
 """Properties of the plans that matter on a cluster: pruning, hot keys and shared scratch space."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from unittest.mock import Mock, patch
 from urllib.parse import unquote, urlsplit
@@ -127,6 +128,8 @@ def test_scratch_files_lie_in_the_shared_folder_and_private_ones_are_removed(spa
     kept = files_of("kept")
     with scratch.private_scratch(spark):
         private = files_of("private")
+        with ThreadPoolExecutor() as another_thread:
+            kept += another_thread.submit(files_of, "elsewhere").result()
     shared = urlsplit(scratch.shared_folder(spark)).path
     assert all(path.is_relative_to(shared) for path in kept + private)
     assert kept and all(map(Path.exists, kept))
