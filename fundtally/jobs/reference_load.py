@@ -1,6 +1,7 @@
 """Set up the master reference store from raw price and instrument tables, accounting for every row."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial, reduce
 
 from pyspark import inheritable_thread_target
@@ -12,6 +13,7 @@ from fundtally.functions.dates import parse_iso_date, parse_month_first_date
 from fundtally.operators.copies import one_row_per_copy
 from fundtally.operators.validation import LOADED, assess_instruments, assess_quotes, with_repeats
 from fundtally.schemas import TABLES
+from fundtally.sources.quarantine import Quarantine
 from fundtally.sources.scratch import materialize
 from fundtally.sources.stores import FolderStore, Store, check_destinations
 
@@ -38,22 +40,22 @@ def load_reference_data(source: Store, target: Store, quarantine: str) -> DataFr
     with ThreadPoolExecutor(len(_ASSESSMENTS) if in_folder else 1) as pool:
         for check in [pool.submit(in_session(source.check), table) for table in _ASSESSMENTS]:
             check.result()
-        loads = [pool.submit(in_session(_load_table), source, target, table, quarantine) for table in _ASSESSMENTS]
+        load_table = partial(_load_table, source, target, quarantine=quarantine)
+        loads = [pool.submit(copy_context().run, in_session(load_table), table) for table in _ASSESSMENTS]
         outcomes = reduce(DataFrame.unionByName, (load.result() for load in loads))
     return outcomes.groupBy("source_table", "outcome").agg(F.count("*").alias("row_count"))
 
 
 def _load_table(source: Store, target: Store, table: str, quarantine: str) -> DataFrame:
-    set_aside = f"{quarantine}/{table}"
+    set_aside = Quarantine(target.spark, quarantine)
     assessed = materialize(with_repeats(_ASSESSMENTS[table](source.read(table))), "assessed")
     loaded = assessed.where(F.col("outcome") == LOADED).select(*TABLES[table].names)
     # Quotes are thereby in order of date, so that a reader of recent ones can skip the rest.
     target.replace(table, loaded.sortWithinPartitions(loaded.columns[0]))
-    refused = one_row_per_copy(assessed.where(F.col("outcome") != LOADED))
-    refused.hint("rebalance").write.parquet(set_aside, mode="overwrite")
+    set_aside.replace(table, one_row_per_copy(assessed.where(F.col("outcome") != LOADED)))
     return (
         target.read(table)
         .select(F.lit(LOADED).alias("outcome"))
-        .unionByName(target.spark.read.schema("outcome string").parquet(set_aside))
+        .unionByName(set_aside.read(table, assessed.select("outcome").schema))
         .withColumn("source_table", F.lit(table))
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundtally.datasets import Datasets
 from fundtally.operators import feed_checks, feeds, keys
+from fundtally.sources.filesystem import replacing
 
 
 def feed_file_names(spark: SparkSession, store: str) -> DataFrame:
@@ -23,7 +24,8 @@ def feed_line_quarantine(spark: SparkSession, store: str, destination: str | Non
     data = Datasets(spark, store)
     path = data.destination(destination, "malformed-lines")
     malformed = feed_checks.malformed_lines(data.files)
-    malformed.hint("rebalance").write.parquet(path, mode="overwrite")
+    with replacing(spark, path) as draft:
+        malformed.hint("rebalance").write.parquet(draft)
     return spark.read.schema(malformed.schema).parquet(path)
 
 

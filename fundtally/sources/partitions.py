@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
 from fundtally.schemas import MONTH
-from fundtally.sources.filesystem import exists
+from fundtally.sources.filesystem import exists, replacing
 
 Month = tuple[int, int]
 MonthColumns = tuple[str, str]
@@ -41,8 +41,9 @@ def _balanced(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def write_table(rows: DataFrame, path: str, by: MonthColumns = MONTH) -> None:
-    """Write a table, replacing all of an earlier one."""
-    _balanced(rows, by).write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(by))
+    """Write a table, which replaces all of an earlier one once it is complete."""
+    with replacing(rows.sparkSession, path) as draft:
+        _balanced(rows, by).write.parquet(draft, partitionBy=list(by))
 
 
 def _appender(rows: DataFrame) -> DataFrameWriter:

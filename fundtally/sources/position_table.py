@@ -22,7 +22,7 @@ from fundtally.sources.filesystem import (
     write_new_text,
 )
 from fundtally.sources.parquet_layout import require_one_layout, require_stored_columns, takes_month_folders
-from fundtally.sources.partitions import Month, append_rows, append_unlisted, in_months, replace_months, write_table
+from fundtally.sources.partitions import Month, append_rows, append_unlisted, in_months, replace_months
 
 log = logging.getLogger(__name__)
 
@@ -164,7 +164,7 @@ class ParquetPositions(PositionTable):
     def _partition(self, schema: StructType) -> None:
         log.warning("%s is not partitioned by month; rewriting it so, and keeping the original beside it", self.path)
         with replacing(self.spark, self.path) as draft:
-            write_table(self._scan(self.path, schema), draft)
+            append_rows(self._scan(self.path, schema), draft)
             declare_schema(self.spark, draft, schema)
 
     def _scan(self, path: str, schema: StructType | None = None) -> DataFrame:
