@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType, StructField, StructType
 
-from fundtally.errors import FundtallyError, InvalidSettings
+from fundtally.errors import FundtallyError, InvalidSettings, SchemaMismatch
 from fundtally.schemas import FUND_MONTH, POSITIONS, column_name, heading, require_columns
 from fundtally.session import runs_in_one_process
 from fundtally.sources.filesystem import qualified
@@ -81,6 +81,8 @@ class Database:
         of the columns `split_by` that have an index, and failing that or beyond that by the numeric ones.
         """
         reader = self.spark.read.options(**self.endpoint.options, fetchsize=_ROWS_PER_CALL)
+        if missing := set(types.names) - set(map(column_name, reader.jdbc(self.url, table).columns)):
+            raise SchemaMismatch(f"{table}: {', '.join(sorted(missing))} is missing")
         rows = reader.jdbc(self.url, table, predicates=self._split(table, types, split_by)).coalesce(self.connections)
         rows = rows.drop(*self.endpoint.generated_columns(table))
         rows = rows.toDF(*map(column_name, rows.columns))

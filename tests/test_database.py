@@ -7,6 +7,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from fundtally.errors import SchemaMismatch
 from fundtally.jobs.month_end import close_month
 from fundtally.jobs.reference_load import load_reference_data
 from fundtally.plans.definitions import sql_definition
@@ -127,3 +128,15 @@ def test_reads_are_split_by_the_index_over_the_whole_table(spark, store):
     per_task = [read for _, read in rows_of(store.position_table().read().groupBy(F.spark_partition_id()).count())]
     assert all('"FUND NAME"' in condition for condition in ranges)
     assert sum(per_task) == 4800 and max(per_task) < 4800 / 3
+
+
+def test_sqlite_gets_a_single_connection(spark):
+    database = DatabaseStore(spark, "jdbc:sqlite:unopened.db").database
+    assert database.connections == 1
+    assert database._ranges("fund_positions", ["price"], database.connections, "1 = 1") == ["1 = 1"]
+
+
+def test_a_table_without_one_of_its_columns_is_refused(spark, store):
+    store.replace("equity_prices", frame(spark, "price_date string, ticker string, price double", []))
+    with pytest.raises(SchemaMismatch, match="symbol is missing"):
+        store.read("equity_prices")
