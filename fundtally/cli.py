@@ -9,7 +9,6 @@ import argparse
 import inspect
 import logging
 import tomllib
-import uuid
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -54,6 +53,7 @@ _OPTIONS = {
     "store": {"help": "folder of Parquet tables, or JDBC URL"},
     "source": {"help": "where the input lies"},
     "checkpoint": {"help": "folder that remembers which files are done"},
+    "progress": {"help": "folder that remembers which file names this command has taken; default: read all files"},
     "rules": {"help": "CSV file or Parquet table of fund_name and date_format; default: the store's, or standard"},
     "quarantine": {"help": "folder for the input that is set aside"},
     "strict": {"help": "fail on bad input instead of setting it aside", "action": argparse.BooleanOptionalAction},
@@ -78,12 +78,9 @@ class _Command:
     optional: tuple[str, ...] = ()
 
 
-def _loading(store: Store, options: Namespace, job: str | None = None) -> IngestSettings:
-    """How to read the drop folder. A `job` other than ingestion has a checkpoint of its own, or reads all files."""
-    checkpoint = options.checkpoint
-    if job:
-        checkpoint = f"{checkpoint.rstrip('/')}-{job}" if checkpoint else new_folder(store.spark, job)
-        checkpoint += f"/{uuid.uuid5(uuid.NAMESPACE_URL, options.source.rstrip('/'))}"
+def _loading(store: Store, options: Namespace, checkpoint: str | None) -> IngestSettings:
+    """How to read the drop folder; without a checkpoint, all of it."""
+    checkpoint = checkpoint or new_folder(store.spark, "progress")
     strict, limit = bool(options.strict), options.max_files_per_batch
     loading = IngestSettings(options.source, checkpoint, options.quarantine, strict, limit)
     check_destinations(store, loading.checkpoint, loading.quarantine_folder, keep=(loading.source,))
@@ -109,7 +106,7 @@ def _load_reference(spark: SparkSession, options: Namespace) -> DataFrame:
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Load the new files of the drop folder at --source into the positions table."""
     store = open_store(spark, options.store)
-    ingest(store.position_table(), rules_in_force(store, options.rules), _loading(store, options))
+    ingest(store.position_table(), rules_in_force(store, options.rules), _loading(store, options, options.checkpoint))
 
 
 def _report(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -121,32 +118,34 @@ def _close(spark: SparkSession, options: Namespace) -> DataFrame:
     """The month-end run: ingest, then report."""
     store = open_store(spark, options.store)
     rules = rules_in_force(store, options.rules)
-    return close_month(store.position_table(), rules, _loading(store, options), _reporting(options))
+    return close_month(store.position_table(), rules, _loading(store, options, options.checkpoint), _reporting(options))
 
 
 def _append(spark: SparkSession, options: Namespace) -> DataFrame:
     """Append the holdings in the files at --source that are not stored yet, bonds included."""
     store = open_store(spark, options.store)
     rules = rules_in_force(store, options.rules)
-    return append_from_folder(store.position_table(), rules, _loading(store, options, "append"))
+    return append_from_folder(store.position_table(), rules, _loading(store, options, options.progress))
 
 
 def _merge(spark: SparkSession, options: Namespace) -> None:
     """Merge the corrected files at --source, so that the latest delivery of each holding wins."""
     store = open_folder_store(spark, options.store)
-    merge_from_folder(store.position_table(), rules_in_force(store, options.rules), _loading(store, options, "merge"))
+    rules = rules_in_force(store, options.rules)
+    merge_from_folder(store.position_table(), rules, _loading(store, options, options.progress))
 
 
 def _withdraw(spark: SparkSession, options: Namespace) -> DataFrame:
     """Take the files named in --files back out of the positions table, and let in the lines that they kept out."""
     store, files = open_folder_store(spark, options.store), spark.read.text(options.files).toDF("file_name")
-    return withdraw_files(store.position_table(), files, Quarantine(spark, _loading(store, options).quarantine_folder))
+    quarantine = Quarantine(spark, _loading(store, options, options.checkpoint).quarantine_folder)
+    return withdraw_files(store.position_table(), files, quarantine)
 
 
 def _onboard(spark: SparkSession, options: Namespace) -> DataFrame:
     """Adopt a date format for each fund that lacks one, and load the set-aside files that are usable now."""
     store = open_store(spark, options.store)
-    return backfill(store, rules_in_force(store, options.rules), _loading(store, options))
+    return backfill(store, rules_in_force(store, options.rules), _loading(store, options, options.checkpoint))
 
 
 def _reconcile(spark: SparkSession, options: Namespace) -> DataFrame | None:
@@ -201,15 +200,15 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame:
 
 _LOAD, _LOAD_CHOICES = ("source", "checkpoint"), ("rules", "quarantine", "strict", "max_files_per_batch")
 _REPORTS = ("reconciliation_report", "top_fund_report")
-_PATHS = (*_LOAD, *_REPORTS, "rules", "quarantine", "destination", "files")
+_PATHS = (*_LOAD, *_REPORTS, "progress", "rules", "quarantine", "destination", "files")
 
 _COMMANDS = {
     "load-reference": _Command(_load_reference, ("store", "source", "quarantine"), ("output",)),
     "ingest": _Command(_ingest, ("store", *_LOAD), _LOAD_CHOICES),
     "report": _Command(_report, ("store", *_REPORTS), ("output",)),
     "close": _Command(_close, ("store", *_LOAD, *_REPORTS), (*_LOAD_CHOICES, "output")),
-    "append": _Command(_append, ("store", "source", "quarantine"), ("checkpoint", "rules", "strict", "output")),
-    "merge": _Command(_merge, ("store", "source", "quarantine"), ("checkpoint", "rules")),
+    "append": _Command(_append, ("store", "source", "quarantine"), ("progress", "rules", "strict", "output")),
+    "merge": _Command(_merge, ("store", "source", "quarantine"), ("progress", "rules")),
     "withdraw": _Command(_withdraw, ("store", *_LOAD, "files"), ("quarantine", "output")),
     "onboard": _Command(_onboard, ("store", *_LOAD), (*_LOAD_CHOICES, "output")),
     "reconcile": _Command(_reconcile, ("store", "destination"), ("since", "output")),

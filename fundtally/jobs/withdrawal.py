@@ -17,7 +17,8 @@ def withdraw_files(table: ParquetPositions, files: DataFrame, quarantine: Quaran
 
     Each freed key of fund, month and symbol passes to the first of the rejected lines in `quarantine`
     whose file is not withdrawn. The table remembers the files, so no later load brings them back. Only
-    months with a change are rewritten, and a stopped withdrawal can be run again.
+    months with a change are rewritten, and a stopped withdrawal can be run again. This undoes ingestion;
+    rows that a merge has replaced do not come back.
 
     Returns the stored list of all lines that withdrawals have `removed` or `admitted` (`change_kind`).
     """

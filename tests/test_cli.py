@@ -132,8 +132,9 @@ def test_every_change_of_a_refresh_is_stored(spark, tmp_path):
     assert len(published_lines(tmp_path / "changes")) == spark.read.parquet(str(kept)).count() == 75
 
 
-def test_an_append_with_a_checkpoint_reads_only_new_files(tmp_path, config):
+def test_an_append_that_keeps_its_progress_reads_only_new_files(tmp_path, config):
     command = ["append", "-c", config, "--quarantine", f"{tmp_path}/held", "--output", f"{tmp_path}/out"]
+    command += ["--progress", f"{tmp_path}/progress"]
     assert main(command) == 0
     drop_file(tmp_path / "source", "Magnum.31-12-2024.csv", file_text(equity_line("BBB")), hours=1)
     assert main(command) == 0
