@@ -116,9 +116,9 @@ class Arrivals:
         return self.listing().join(texts, "file_key", "left").drop("file_key").fillna({"csv_text": ""})
 
     def _scan(self, reader: DataFrameReader, *columns: str) -> DataFrame:
-        # Keys are escaped like URLs, so they hold neither double quotes nor backslashes.
-        keys = ", ".join(f'"{file.key}"' for file in self.files) or "NULL"
-        wanted = reader.load(self.folder, **_WITHOUT_CHECKSUMS).where(f"_metadata.file_name IN ({keys})")
+        # Keys are escaped like URLs, which leaves the quote as the only character that SQL would misread.
+        keys = "', '".join(file.key.replace("'", r"\'") for file in self.files)
+        wanted = reader.load(self.folder, **_WITHOUT_CHECKSUMS).where(f"_metadata.file_name IN ('{keys}')")
         rows = wanted.selectExpr("_metadata.file_name AS file_key", *columns)
         hidden = [file for file in self.files if file.key.startswith(_COPIED) and file.name.startswith(("_", "."))]
         if not hidden:
