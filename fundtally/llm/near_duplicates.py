@@ -30,7 +30,7 @@ from fundtally.operators.graph import connected_components
 from fundtally.operators.joins import lookup
 from fundtally.sources.scratch import materialize, materialize_and_measure
 
-# More groups than this with one shingle in their prefix are a crowd.
+# More groups than this with one shingle in their prefix are a crowd, and so are more members of one group.
 _CROWD = 32
 
 # Leaders are drawn again for as long as this share of their pairs turns out to be alike.
@@ -135,13 +135,14 @@ def _linked_sets(sets: DataFrame, texts: DataFrame, likeness: Likeness) -> DataF
     groups = _Groups(candidates, likeness)
     groups.compare(_pairs_with_centres(members, centrality))
     unsettled = side_table(_unsettled(groups.with_roots(members)), "unsettled")
-    prefixes = materialize(_prefixes(candidates.join(unsettled, "node"), likeness), "prefixes")
+    shingles = _shingles(candidates.join(unsettled, "node"), likeness)
+    prefixes = materialize(_prefixes(shingles, likeness), "prefixes")
     for draw in count():
         if groups.compare(_pairs_with_leaders(groups.with_roots(prefixes), likeness, draw)) < _WORTHWHILE_SHARE:
             break
     # One good pair is enough to join two large groups, and spares listing all their others.
     groups.compare(_most_promising_pairs(groups.with_roots(prefixes), likeness))
-    groups.compare(_all_possible_pairs(groups.with_roots(prefixes), likeness))
+    groups.compare(_all_possible_pairs(groups.with_roots(prefixes), groups.with_roots(candidates), likeness))
     return groups.roots
 
 
@@ -226,12 +227,8 @@ def _unsettled(members: DataFrame) -> DataFrame:
     return lookup(members, _spanning_groups(members, "bucket"), ["bucket"]).select("node", "root").distinct()
 
 
-def _prefixes(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """For each node, every `shingle` that could be the rarest that it has in common with a partner of another group.
-
-    Only shingles that occur in several groups can be in common. With those in order of rarity, the
-    overlap is at most the number that is left from this one on: its `reach`.
-    """
+def _shingles(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each `node`, with its `root` and `size`, once for every `shingle` of its text."""
 
     def shingles_of(part: list[bytes]) -> tuple:
         sets = shingle_hashes(part, likeness.shingle_words)
@@ -239,7 +236,15 @@ def _prefixes(texts: DataFrame, likeness: Likeness) -> DataFrame:
         owners, _ = enumerate_runs(sizes)
         return owners, sizes[owners], np.concatenate(sets).view(np.int64)
 
-    shingles = rows_per_text(texts, ["node", "root"], "text", shingles_of, "size long, shingle long")
+    return rows_per_text(texts, ["node", "root"], "text", shingles_of, "size long, shingle long")
+
+
+def _prefixes(shingles: DataFrame, likeness: Likeness) -> DataFrame:
+    """For each node, every `shingle` that could be the rarest that it has in common with a partner of another group.
+
+    Only shingles that occur in several groups can be in common. With those in order of rarity, the
+    overlap is at most the number that is left from this one on: its `reach`.
+    """
     return (
         shingles.join(materialize(_spanning_groups(shingles, "shingle"), "shared-shingles"), "shingle")
         .groupBy("node", "size")
@@ -274,11 +279,12 @@ def _pairs_with_leaders(prefixes: DataFrame, likeness: Likeness, draw: int) -> D
 
 
 def _reachable_cells(prefixes: DataFrame, likeness: Likeness) -> DataFrame:
-    """Prefix entries with each cell in which they could find a partner, and that cell's `best` member.
+    """Prefix entries with each cell in which they could find a partner, and the `best` of its `members`.
 
     A cell is all entries of one shingle, group and size, so a crowd appears here as a few rows.
     """
-    cells = _smaller_sides(prefixes, likeness).groupBy(*_CELL).agg(F.max(F.struct("b_reach", "b")).alias("best"))
+    summary = (F.max(F.struct("b_reach", "b")).alias("best"), F.count("*").alias("members"))
+    cells = _smaller_sides(prefixes, likeness).groupBy(*_CELL).agg(*summary)
     return (
         lookup(prefixes, cells, ["shingle"])
         .where("root <> b_root AND (size > b_size OR size = b_size AND root > b_root)")
@@ -293,7 +299,21 @@ def _most_promising_pairs(prefixes: DataFrame, likeness: Likeness) -> DataFrame:
     return best.select("pair.a", "pair.b")
 
 
-def _all_possible_pairs(prefixes: DataFrame, likeness: Likeness) -> DataFrame:
+def _within_reach_of_crowds(cells: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Leave out the cells of a large group if all its members together have too little in common with the node."""
+    aims = cells.where(F.col("members") > _CROWD).selectExpr("node", "b_root AS root").distinct()
+    stock = _shingles(texts.join(aims, "root", "left_semi"), likeness).select("root", "shingle").distinct()
+    sought = _shingles(texts.drop("root").join(aims, "node"), likeness)
+    overlaps = lookup(sought, stock, ["root", "shingle"]).groupBy("node", F.col("root").alias("b_root")).count()
+    bounded = cells.join(overlaps, ["node", "b_root"], "left")
+    return bounded.where(likeness.could_link("coalesce(count, reach)", "size", "b_size"))
+
+
+def _all_possible_pairs(prefixes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The pairs of nodes in different groups that the bounds do not rule out."""
-    pairs = _reachable_cells(prefixes, likeness).join(_smaller_sides(prefixes, likeness), _CELL)
+    crowded = f"any(members > {_CROWD})"
+    cells, found = materialize_and_measure(_reachable_cells(prefixes, likeness), "cells", crowded=crowded)
+    if found.crowded:
+        cells = _within_reach_of_crowds(cells, texts, likeness)
+    pairs = cells.join(_smaller_sides(prefixes, likeness), _CELL)
     return pairs.where(likeness.could_link("b_reach", "size", "b_size")).selectExpr("node AS a", "b").distinct()

@@ -45,6 +45,8 @@ def hard_corpus() -> list[tuple]:
     scroll, passage = words(draw, 600), words(draw, 60)
     texts += [scroll[start : start + 100] for start in range(0, 500, 12)]
     texts += [words(draw, draw.randrange(30)) + passage + words(draw, draw.randrange(12)) for _ in range(120)]
+    combined = crowds_that_combine_the_same_passages(draw, copies=20)
+    texts += combined + [text[: draw.randint(90, 120)] for text in combined[::25]]
     exactly = words(draw, 9)
     texts += [exactly[:7], exactly[:8], exactly[1:], ["one"], ["ONE"], ["É"], ["é"], ["a"] * 4, ["a"] * 5, ["a"] * 900]
     return list(zip(draw.sample(range(-500, 500), len(texts)), map(" ".join, texts)))
@@ -78,10 +80,10 @@ def test_sketches_at_the_threshold_concentrate_and_share_a_bucket(union):
     assert (banding.buckets(whole) == banding.buckets(part)).any(axis=1).all()
 
 
-@pytest.mark.parametrize("plans", [{}, AS_IF_LARGE])
-def test_groups_are_those_of_comparing_all_pairs(spark, plans):
+@pytest.mark.parametrize(("plans", "crowd"), [({}, near_duplicates._CROWD), (AS_IF_LARGE, 3)])
+def test_groups_are_those_of_comparing_all_pairs(spark, plans, crowd):
     rows = [*hard_corpus(), (900, None), (901, ""), (902, " \t\n")]
-    with session_settings(spark, plans):
+    with session_settings(spark, plans), patch.object(near_duplicates, "_CROWD", crowd):
         assert counted(near_duplicate_groups(documents(spark, rows)), "*") == plain_groups(rows)
 
 
@@ -106,10 +108,23 @@ def crowd_without_a_centre(draw: random.Random) -> list[list[str]]:
     return [edited(draw, scroll[draw.randrange(200) :][: draw.randint(100, 200)], 1) for _ in range(1500)]
 
 
+def crowds_that_combine_the_same_passages(draw: random.Random, copies: int = 400) -> list[list[str]]:
+    """Each body comes with either footer, so its shingles are the rarest of texts that are not alike."""
+    bodies, footers = [words(draw, 100) for _ in range(3)], [words(draw, 22) for _ in range(2)]
+    originals = [body + footer for body in bodies for footer in footers]
+    return [edited(draw, original, 1) for original in originals for _ in range(copies)]
+
+
 @pytest.mark.parametrize(
-    ("crowds", "per_text"), [(crowd_with_outsiders, 2), (crowds_of_related_variants, 2), (crowd_without_a_centre, 6)]
+    ("crowds", "largest", "per_text"),
+    [
+        (crowd_with_outsiders, 901, 2),
+        (crowds_of_related_variants, 1000, 2),
+        (crowds_that_combine_the_same_passages, 400, 2),
+        (crowd_without_a_centre, 1500, 6),
+    ],
 )
-def test_crowds_take_a_few_comparisons_per_member(spark, crowds, per_text):
+def test_crowds_take_a_few_comparisons_per_member(spark, crowds, largest, per_text):
     texts, confirm, compared = crowds(random.Random(4)), near_duplicates._confirmed, []
 
     def count_and_confirm(pairs, *others):
@@ -118,7 +133,7 @@ def test_crowds_take_a_few_comparisons_per_member(spark, crowds, per_text):
 
     with patch.object(near_duplicates, "_confirmed", count_and_confirm):
         groups = near_duplicate_groups(documents(spark, enumerate(map(" ".join, texts))))
-    assert max(counted(groups, "component_id").values()) > 900 and sum(compared) < per_text * len(texts)
+    assert max(counted(groups, "component_id").values()) >= largest and sum(compared) < per_text * len(texts)
 
 
 def test_one_row_of_each_group_stays_among_null_and_repeated_ids(spark):
