@@ -44,7 +44,9 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each piece of each row its token ids and its place in a sequence. A null or empty text is one end token."""
-    return pack_pieces(token_pieces(docs).withColumn("ids_crc32", F.crc32("token_ids"))).select(
+    # Written in between, so that a task needs one Python worker at a time and not two.
+    pieces = materialize(token_pieces(docs).withColumn("ids_crc32", F.crc32("token_ids")), "token-pieces")
+    return pack_pieces(pieces).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "token_ids"
     )
 
