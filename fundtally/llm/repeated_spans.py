@@ -44,7 +44,7 @@ def sentence_spans(text: str, sentences: int, min_chars: int) -> Iterator[tuple[
                 yield wording, start, end
 
 
-def _without(text: str, cuts: list[dict], min_chars: int) -> tuple[str | None, int, int]:
+def _without(text: str, cuts: list[dict]) -> tuple[str | None, int, int]:
     """The text less the passages that sorted `cuts` cover, or None if it stays; their number and characters."""
     passages = []
     for cut in cuts:
@@ -55,11 +55,10 @@ def _without(text: str, cuts: list[dict], min_chars: int) -> tuple[str | None, i
     kept, position = [], 0
     for start, end in passages:
         wording = text[start:end].rstrip()
-        if len(wording) >= min_chars:
-            # The line break after a passage stays if the line has other text before the passage.
-            ends_shared_line = "\n" in text[start + len(wording) : end] and text[start - 1 : start] not in ("", "\n")
-            kept.append(text[position:start])
-            position = start + len(wording) if ends_shared_line else end
+        # The line break after a passage stays if the line has other text before the passage.
+        ends_shared_line = "\n" in text[start + len(wording) : end] and text[start - 1 : start] not in ("", "\n")
+        kept.append(text[position:start])
+        position = start + len(wording) if ends_shared_line else end
     shortened = "".join([*kept, text[position:]])
     return shortened if kept else None, len(kept), len(text) - len(shortened)
 
@@ -69,8 +68,8 @@ def remove_repeated_spans(
 ) -> DataFrame:
     """Cut from each text the sentences of every span (see `sentence_spans`) that has occurred before.
 
-    Earlier means under a smaller integer id, or earlier in the same text. Short sentences recur by
-    chance, so covered stretches of fewer than `min_chars` characters stay. `removed_passages` and
+    Earlier means under a smaller integer id, or earlier in the same text. A run of `sentences` sentences
+    is cut however short it is; `min_chars` only adds long runs of fewer sentences. `removed_passages` and
     `removed_chars` are added, in place of earlier columns of those names; all other columns are kept.
 
     Every row stays, if need be with an empty text, and null texts stay null. Null ids come last. Rows
@@ -90,7 +89,7 @@ def remove_repeated_spans(
         return list(zip(*rows)) or [[]] * 6
 
     def apply_cuts(texts: pa.Array, cuts: pa.Array) -> pa.Array:
-        results = (_without(decoded(text.as_py()), own.as_py() or [], min_chars) for text, own in zip(texts, cuts))
+        results = (_without(decoded(text.as_py()), own.as_py() or []) for text, own in zip(texts, cuts))
         return pa.array(results, _ARROW_RESULT)
 
     rank, version = F.coalesce(docs[id_column].cast("long"), F.lit(_LAST_ID)), F.xxhash64(docs[text_column])

@@ -1,7 +1,6 @@
 """Removing repeated passages, against going through the corpus in order with a set of what was seen."""
 
 import random
-from itertools import groupby
 
 import pytest
 
@@ -22,9 +21,7 @@ def plainly_deduplicated(corpus: list[list[str]], min_chars: int) -> list[str]:
                 if span in seen:
                     covered[first : first + len(span)] = [True] * len(span)
                 seen.add(span)
-        alike = groupby(zip(covered, sentences), key=lambda pair: pair[0])
-        stretches = ((repeated, " ".join(text for _, text in run)) for repeated, run in alike)
-        results.append(" ".join(text for repeated, text in stretches if not repeated or len(text) < min_chars))
+        results.append(" ".join(text for repeated, text in zip(covered, sentences) if not repeated))
     return results
 
 
@@ -58,7 +55,18 @@ def test_layout_hides_no_repeat_and_the_lines_around_it_stay(spark):
         (5, "Yes. No. Maybe. More words."),
     ]
     found = [row.text for row in sorted(remove_repeated_spans(documents(spark, rows)).collect())]
-    assert found == [passage, "Before.\nAfter.", "Earlier. \nLater.", rows[3][1], rows[4][1]]
+    assert found == [passage, "Before.\nAfter.", "Earlier. \nLater.", rows[3][1], "More words."]
+
+
+def test_a_repeat_that_starts_and_ends_in_mid_sentence_loses_its_few_short_sentences(spark):
+    draw = random.Random(4)
+    before, after = sentence(draw, 25), sentence(draw, 25)[:-1]
+    inner = " ".join(sentence(draw, 2) for _ in range(3))
+    rows = [(1, f"First {before} {inner} {after} here."), (2, f"Second {before} {inner} {after} there.")]
+    assert counted(remove_repeated_spans(documents(spark, rows)), "text", "removed_passages", "removed_chars") == {
+        (rows[0][1], 0, 0): 1,
+        (f"Second {before} {after} there.", 1, len(inner) + 1): 1,
+    }
 
 
 def test_odd_rows_all_stay_with_a_defined_text(spark):
