@@ -4,8 +4,11 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
+    """`opening`, if given, is a start of `wording` by which a shortened or modified copy is still recognised."""
+
     license: str
     wording: str
+    opening: str = ""
 
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -23,6 +26,12 @@ SOFTWARE."""
 _ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
 hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""
 
+_ISC_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR
+ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR
+PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH
+THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+
 _BSD_2 = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
 that the following conditions are met:
 Redistributions of source code must retain the above copyright notice, this list of conditions and the following
@@ -30,9 +39,23 @@ disclaimer.
 Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
 disclaimer in the documentation and/or other materials provided with the distribution."""
 
-_BSD_3 = f"""{_BSD_2}
-Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
-products derived from this software without specific prior written permission."""
+_NO_ENDORSEMENT = """Neither the name of the copyright holder nor the names of its contributors may be used to endorse
+or promote products derived from this software without specific prior written permission."""
+
+_BSD_3 = f"{_BSD_2}\n{_NO_ENDORSEMENT}"
+
+_BSD_4 = f"""{_BSD_2}
+All advertising materials mentioning features or use of this software must display the following acknowledgement:
+This product includes software developed by the copyright holder.
+{_NO_ENDORSEMENT}"""
+
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT,
+INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY
+THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN
+ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
 _APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at"""
@@ -45,6 +68,18 @@ _MPL_HEADER = "This Source Code Form is subject to the terms of the Mozilla Publ
 
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
+_UNLICENSE_TERMS = """Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either
+in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.
+In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and all copyright
+interest in the software to the public domain. We make this dedication for the benefit of the public at large and to
+the detriment of our heirs and successors. We intend this dedication to be an overt act of relinquishment in
+perpetuity of all present and future rights to this software under copyright law.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO
+THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
+ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+For more information, please refer to <https://unlicense.org/>"""
+
 _GNU_LICENSES = (
     ("GPL-2.0", "General Public License", "2"),
     ("GPL-3.0", "General Public License", "3"),
@@ -66,14 +101,15 @@ STANDARD_TEMPLATES = (
     Template("MIT", _MIT),
     Template("MIT", "under the MIT License"),
     Template("MIT", "under the terms of the MIT License"),
-    Template("ISC", _ISC),
-    Template("BSD-2-Clause", _BSD_2),
-    Template("BSD-3-Clause", _BSD_3),
+    Template("ISC", f"{_ISC}\n{_ISC_DISCLAIMER}", opening=_ISC),
+    Template("BSD-2-Clause", f"{_BSD_2}\n{_BSD_DISCLAIMER}", opening=_BSD_2),
+    Template("BSD-3-Clause", f"{_BSD_3}\n{_BSD_DISCLAIMER}", opening=_BSD_3),
+    Template("BSD-4-Clause", f"{_BSD_4}\n{_BSD_DISCLAIMER}", opening=_BSD_4),
     Template("Apache-2.0", _APACHE_HEADER),
     Template("Apache-2.0", "Apache License, Version 2.0"),
     Template("Apache-2.0", "under the Apache License 2.0"),
     Template("MPL-2.0", _MPL_HEADER),
-    Template("Unlicense", _UNLICENSE),
+    Template("Unlicense", f"{_UNLICENSE}\n{_UNLICENSE_TERMS}", opening=_UNLICENSE),
     Template("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication"),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved"),
     *(

@@ -38,12 +38,19 @@ _COMPRESSION = zstandard.ZstdCompressionParameters(
 _WINNING_RANKS = 6
 _WINNING_REDUCTION = 0.25
 
+# What follows a license's opening is a version of its remainder if at most this share of the words differ.
+_RESEMBLANCE = 0.5
+
 
 class LicenseMatch(NamedTuple):
     """License wording from character `start` up to `end`.
 
     `reduction` is the size that its template saved, as a share of the template's cost. `missing` and
     `added` are the words by which it departs from the template.
+
+    If only a template's opening is confirmed, the range is that of the opening, and the differences are
+    still those from the whole wording. A remainder that is absent is all `missing`. One that is there, but
+    altered or after further clauses, makes the license `LicenseRef-Modified-<identifier>`.
     """
 
     license: str
@@ -58,16 +65,31 @@ def _normal(word: str) -> str:
     return _SPELLINGS.get(word.lower(), word.lower())
 
 
+def _words(wording: str) -> list[str]:
+    return [_normal(word) for word in _WORD.findall(wording)]
+
+
+def _differences(expected: list[str], found: list[str]) -> tuple[list[str], list[str]]:
+    """The missing and the added words."""
+    missing, added = [], []
+    for change, *ranges in SequenceMatcher(None, expected, found, autojunk=False).get_opcodes():
+        if change != "equal":
+            missing += expected[slice(*ranges[:2])]
+            added += found[slice(*ranges[2:])]
+    return missing, added
+
+
 def _as_bytes(words: Sequence[str]) -> bytes:
     return f" {' '.join(words)} ".encode()
 
 
 class _Candidate:
-    """A template, ready to be tried on blocks."""
+    """A template's whole wording or its opening, ready to be tried on blocks."""
 
-    def __init__(self, template: Template):
+    def __init__(self, template: Template, part: str):
         self.license = template.license
-        self.words = [_normal(word) for word in _WORD.findall(template.wording)]
+        self.words = _words(part)
+        self.remainder = _words(template.wording)[len(self.words) :]
         self.content = _as_bytes(self.words)
         # Zstandard does not index the last bytes of a dictionary.
         dictionary = zstandard.ZstdCompressionDict(self.content + bytes(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -78,22 +100,33 @@ class _Candidate:
         edits, start, end = best_alignment(self.words, block)
         if edits > tolerance * len(self.words):
             return None
-        found, missing, added = block[start:end], [], []
-        for change, *ranges in SequenceMatcher(None, self.words, found, autojunk=False).get_opcodes():
-            if change != "equal":
-                missing += self.words[slice(*ranges[:2])]
-                added += found[slice(*ranges[2:])]
+        missing, added = _differences(self.words, block[start:end])
         if DECISIVE_WORDS.intersection(missing + added) or any(word[0].isdigit() for word in missing):
             return None
         return LicenseMatch(self.license, start, end, round(reduction, 3), missing, added)
 
+    def with_remainder(self, match: LicenseMatch, following: list[str]) -> LicenseMatch:
+        """Add to the match of an opening how the words that follow it depart from the rest of the template."""
+        if not self.remainder:
+            return match
+        edits, _, end = best_alignment(self.remainder, following)
+        if edits > _RESEMBLANCE * len(self.remainder):
+            return match._replace(missing=match.missing + self.remainder)
+        missing, added = _differences(self.remainder, following[:end])
+        name = f"LicenseRef-Modified-{self.license}" if missing or added else self.license
+        return match._replace(license=name, missing=match.missing + missing, added=match.added + added)
+
 
 class LicenseScanner:
     """Finds `templates` in texts, with differences in at most the share `tolerance` of their words."""
 
     def __init__(self, templates: Sequence[Template], cues: Sequence[str], tolerance: float):
         self.cue = re.compile("(?i)" + "|".join(map(re.escape, cues)), re.ASCII)
-        self._candidates = [_Candidate(template) for template in templates]
+        self._candidates = [
+            _Candidate(template, part)
+            for template in templates
+            for part in filter(None, (template.wording, template.opening))
+        ]
         self._plain = zstandard.ZstdCompressor(compression_params=_COMPRESSION)
         self._tolerance = tolerance
         # Twice as far as the templates need, for indentation, comment marks and changed words.
@@ -107,7 +140,7 @@ class LicenseScanner:
             for match in self._matches([_normal(word[0]) for word in block]):
                 matches.append(match._replace(start=block[match.start].start(), end=block[match.end - 1].end()))
         kept = []
-        for match in sorted(matches, key=lambda match: (match.start, -match.end)):
+        for match in sorted(matches, key=lambda match: (match.start, -match.end, len(match.missing))):
             if not kept or match.start >= kept[-1].end:
                 kept.append(match)
         return kept
@@ -151,8 +184,9 @@ class LicenseScanner:
             block = words[first:last]
             if not self.cue.search(" ".join(block)):
                 continue
-            confirmed = (winner.confirm(block, reduction, self._tolerance) for reduction, winner in self.ranking(block))
-            if best := max(filter(None, confirmed), key=_agreement, default=None):
+            tried = {winner: winner.confirm(block, saved, self._tolerance) for saved, winner in self.ranking(block)}
+            if winner := max(filter(tried.get, tried), key=lambda each: _agreement(tried[each]), default=None):
+                best = winner.with_remainder(tried[winner], block[tried[winner].end :])
                 yield best._replace(start=first + best.start, end=first + best.end)
                 unexplained += (first, first + best.start), (first + best.end, last)
 

@@ -54,6 +54,40 @@ def test_wording_that_only_resembles_a_license_is_not_confirmed(text):
     assert licenses_in(text) == []
 
 
+def with_clause(clause: str) -> str:
+    return FULL_TEXTS["BSD-2-Clause"].replace("with the distribution.", f"with the distribution.\n{clause}.")
+
+
+# These clauses are made up for the test.
+@pytest.mark.parametrize(
+    ("clause", "name"),
+    [
+        ("Military use is forbidden", "BSD-2-Clause"),
+        ("It may not be sold", "LicenseRef-Modified-BSD-2-Clause"),
+        ("Every user must send us a postcard each year " * 4, "LicenseRef-Modified-BSD-2-Clause"),
+    ],
+)
+def test_a_clause_before_the_disclaimer_is_listed(clause, name):
+    [match] = SCANNER.scan(with_clause(clause))
+    assert (match.license, match.missing, match.added) == (name, [], clause.lower().split())
+
+
+def test_the_advertising_clause_makes_it_the_four_clause_license():
+    clause = """All advertising materials mentioning features or use of this software must display the following
+    acknowledgement: This product includes software developed by Made Up Ltd."""
+    [match] = SCANNER.scan(FULL_TEXTS["BSD-3-Clause"].replace("Neither", f"{clause}\nNeither"))
+    assert (match.license, match.added) == ("BSD-4-Clause", ["made", "up", "ltd"])
+
+
+@pytest.mark.parametrize(
+    ("name", "last_words"),
+    [("ISC", "all copies."), ("BSD-2-Clause", "the distribution."), ("Unlicense", "public domain.")],
+)
+def test_an_opening_alone_is_found_and_the_rest_is_missing(name, last_words):
+    [match] = SCANNER.scan(FULL_TEXTS[name].partition(last_words)[0] + last_words)
+    assert (match.license, match.added) == (name, []) and "liable" in match.missing
+
+
 def test_many_licenses_in_a_row_are_each_found_once():
     chosen = random.Random(1).choices(STANDARD_TEMPLATES, k=150)
     assert licenses_in("\n".join(template.wording for template in chosen)) == [template.license for template in chosen]
