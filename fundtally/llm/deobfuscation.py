@@ -42,7 +42,7 @@ _SYMBOLS = {"at": "@", "dot": ".", "plus": "+"}
 _SPELLED_SYMBOL = rf"(?P<at>{_AT})|(?P<dot>{_DOT})|(?P<plus>\bplus ?(?=[0-9]))"
 
 # Matches the UTF-8 bytes of any text in which normalising could bring a digit or an at sign to light.
-MAY_BE_DISGUISED = rf"(?i)\b(?:{_DIGIT}|dot)\b|[\[({{<] ?(?:at|\.)|(?-i:[\xc2\xc9-\xff]|[ _]AT[ _][a-z0-9]|_AT_)"
+MAY_BE_DISGUISED = rf"(?i)\b(?:{_DIGIT}|dot)\b|[\[({{<] ?(?:at|\.)|(?-i:[\xc2\xc9-\xff]|[ _]AT[ _][a-z0-9]|_AT_|_DOT_)"
 
 
 class _PlainForms(dict):

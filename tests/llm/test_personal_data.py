@@ -5,7 +5,7 @@ import re
 import time
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from fundtally.llm import personal_data, queries
@@ -45,6 +45,7 @@ def plain_identifiers(text: str) -> list[tuple]:
 
 @settings(max_examples=1500)
 @given(TEXTS)
+@example("jo at example_DOT_com")
 def test_plain_spans_are_those_of_the_plain_patterns_and_no_text_is_skipped_wrongly(text):
     spans = find_spans(text)
     assert [span[:3] for span in spans if span.plain] == plain_identifiers(text)
@@ -122,6 +123,11 @@ def test_odd_rows_are_searched_and_redacted(spark):
     assert redact_personal_data(documents(spark, [])).collect() == []
 
 
+def test_an_address_whose_only_sign_is_a_capital_dot_is_redacted(spark):
+    docs = documents(spark, [(1, "Write to jo at example_DOT_com soon")])
+    assert counted(redact_personal_data(docs), "text") == {("Write to <EMAIL> soon",): 1}
+
+
 def test_the_report_on_the_sample_corpus_is_that_of_the_plain_patterns(spark, medium_store):
     report = {row.doc_id: row for row in queries.personal_data_report(spark, medium_store).collect()}
     for doc in queries.read_table(spark, medium_store, "documents").collect():
