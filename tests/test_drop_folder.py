@@ -34,3 +34,14 @@ def test_a_batch_scans_only_its_own_files_and_ties_stay_together_over_a_stop(spa
         with suppress(Stopped):
             process_arrivals(spark, folder, str(tmp_path / "checkpoint"), handle, max_files_per_batch=2)
     assert scanned == ["a", "bcd", "e"] and not stops
+
+
+def test_overlooked_files_are_found_without_a_call_into_the_jvm_for_each_file(spark, folder):
+    for name in (*(f"{number}.csv" for number in range(300)), "_hidden.csv", ".0.csv.crc", "_folder/inner.csv"):
+        drop_file(folder, name, file_text())
+    drop_file(folder, "empty.csv", "")
+    client = spark.sparkContext._gateway._gateway_client
+    with patch.object(client, "send_command", wraps=client.send_command) as commands:
+        found = drop_folder.overlooked_files(spark, folder)
+    assert {file.name for file in found} == {"_hidden.csv", "empty.csv"}
+    assert sum(call.args[0].startswith("c\n") for call in commands.call_args_list) < 100
