@@ -33,3 +33,17 @@ def test_a_sieve_loses_no_row_and_no_match_however_full_it_is(spark, words):
 def test_loose_peers_shuffle_less_than_one_signature_for_each_band(spark):
     positions = year_of_positions(spark, funds=300)
     assert shuffled_bytes(spark, lambda: loose_peers(positions).collect()) < 300 * 168 * 105
+
+
+@pytest.fixture
+def table(spark, tmp_path):
+    return copy_positions(year_of_positions(spark), str(tmp_path / "positions"))
+
+
+def test_a_load_does_not_shuffle_the_stored_reports_of_other_funds(spark, table, tmp_path):
+    settings = IngestSettings(str(tmp_path / "drop"), str(tmp_path / "checkpoint"))
+    for month in range(1, 13):
+        builders.drop_file(settings.source, f"F0.2024{month:02}28.csv", builders.file_text(builders.equity_line("A")))
+    rules = builders.frame(spark, "feed_rules", [("F0", "yyyyMMdd")])
+    assert shuffled_bytes(spark, lambda: ingest(table, rules, settings)) < 100_000
+    assert table.read().count() == 30_012
