@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundtally.operators.joins import salted_lookup
+from fundtally.operators.joins import salted_lookup, sieve
 from fundtally.operators.keys import SYMBOL_KEY
 from fundtally.schemas import ORIGIN
 from fundtally.sources.partitions import append_unlisted, in_months, months_in
@@ -25,8 +25,8 @@ def withdraw_files(table: ParquetPositions, files: DataFrame, quarantine: Quaran
     table.prepare()
     table.note_withdrawn(files)
     stored, withdrawn = table.read_with_origin(), table.withdrawn_files()
-    removed = salted_lookup(stored.where("file_name IS NOT NULL"), withdrawn, ["file_name"], "left_semi")
-    removed = materialize(removed, "removed-rows")
+    suspect, clear = sieve(stored, withdrawn, ["file_name"])
+    removed = materialize(salted_lookup(suspect, withdrawn, ["file_name"], "left_semi"), "removed-rows")
     months = months_in(removed)
     rejected = quarantine.read(REJECTED_LINES, stored.schema).where(in_months(months))
     admitted = materialize(_successors(rejected.join(withdrawn, "file_name", "left_anti"), removed), "admitted-lines")
@@ -37,8 +37,8 @@ def withdraw_files(table: ParquetPositions, files: DataFrame, quarantine: Quaran
     changes = changes.unionByName(admitted.selectExpr("*", "'admitted' AS change_kind"))
     append_unlisted(changes, record, ["file_name", "line_no", "change_kind"])
     if months:
-        staying = salted_lookup(stored.where(in_months(months)), withdrawn, ["file_name"], "left_anti")
-        table.rewrite_months(staying.unionByName(admitted), months)
+        staying = clear.unionByName(salted_lookup(suspect, withdrawn, ["file_name"], "left_anti"))
+        table.rewrite_months(staying.where(in_months(months)).unionByName(admitted), months)
     return table.spark.read.schema(changes.schema).parquet(record)
 
 

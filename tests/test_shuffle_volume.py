@@ -47,3 +47,18 @@ def test_a_load_does_not_shuffle_the_stored_reports_of_other_funds(spark, table,
     rules = builders.frame(spark, "feed_rules", [("F0", "yyyyMMdd")])
     assert shuffled_bytes(spark, lambda: ingest(table, rules, settings)) < 100_000
     assert table.read().count() == 30_012
+
+
+@pytest.fixture
+def restated(spark):
+    """All positions of one fund, sent again at another price."""
+    lines = year_of_positions(spark).where("fund_name = 'F0'").drop("price")
+    origin = ("timestamp_seconds(0) AS arrived_at", "'F0.csv' AS file_name", "monotonically_increasing_id() AS line_no")
+    return lines.selectExpr("*", "99D AS price", *origin)
+
+
+def test_a_withdrawal_does_not_shuffle_the_rows_that_stay(spark, table, restated, tmp_path):
+    table.append(restated)
+    quarantine = Quarantine(spark, str(tmp_path / "quarantine"))
+    assert shuffled_bytes(spark, lambda: withdraw_files(table, restated, quarantine)) < 300_000
+    assert_rows(table.read().selectExpr("count(*)", "max(price)"), [(30_000, 12.0)])
