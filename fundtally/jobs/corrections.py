@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundtally.errors import RejectedInput
-from fundtally.operators.joins import salted_lookup
-from fundtally.operators.keys import classify_by_holding, contested_holdings, latest_delivery_wins
+from fundtally.operators.joins import sieve
+from fundtally.operators.keys import classify_by_holding, contested_holdings, latest_delivery_wins, sieve_contested
 from fundtally.operators.positions import identified, with_instrument_id
 from fundtally.schemas import FUND_MONTH, MONTH
 from fundtally.settings import IngestSettings
@@ -29,8 +29,10 @@ def append_new_holdings(table: PositionTable, offered: DataFrame, quarantine: st
     table.prepare()
     offered, found = materialize_and_measure(offered, "offered", months=f"collect_set(array({', '.join(MONTH)}))")
     stored = table.read().where(in_months({tuple(month) for month in found.months}))
-    stored = salted_lookup(stored, offered.select(*FUND_MONTH).distinct(), FUND_MONTH, "left_semi")
-    lines = classify_by_holding(offered, materialize(contested_holdings(offered, stored), "contested"))
+    stored, _ = sieve(stored, offered, FUND_MONTH)
+    doubtful, settled = sieve_contested(offered, stored)
+    contested = materialize(contested_holdings(doubtful, stored), "contested")
+    lines = settled.unionByName(materialize(classify_by_holding(doubtful, contested), "classified"))
     if strict and (conflict := lines.where("outcome = 'conflict'").first()):
         raise RejectedInput(f"{conflict.file_name}, line {conflict.line_no} conflicts with the row holding its key")
     Quarantine(table.spark, quarantine).add(NOT_APPENDED, lines.where("outcome IN ('conflict', 'keyless')"))

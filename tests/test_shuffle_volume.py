@@ -62,3 +62,10 @@ def test_a_withdrawal_does_not_shuffle_the_rows_that_stay(spark, table, restated
     quarantine = Quarantine(spark, str(tmp_path / "quarantine"))
     assert shuffled_bytes(spark, lambda: withdraw_files(table, restated, quarantine)) < 300_000
     assert_rows(table.read().selectExpr("count(*)", "max(price)"), [(30_000, 12.0)])
+
+
+def test_a_keyed_append_does_not_shuffle_the_stored_reports_of_other_funds(spark, table, restated, tmp_path):
+    def append() -> None:
+        assert_rows(append_new_holdings(table, restated, str(tmp_path / "quarantine")), [("F0.csv", 0, 0, 300, 0)])
+
+    assert shuffled_bytes(spark, append) < 300_000
