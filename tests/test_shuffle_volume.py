@@ -69,3 +69,10 @@ def test_a_keyed_append_does_not_shuffle_the_stored_reports_of_other_funds(spark
         assert_rows(append_new_holdings(table, restated, str(tmp_path / "quarantine")), [("F0.csv", 0, 0, 300, 0)])
 
     assert shuffled_bytes(spark, append) < 300_000
+
+
+def test_a_large_table_is_copied_into_its_months_without_a_shuffle(spark, tmp_path):
+    path = str(tmp_path / "positions")
+    assert shuffled_bytes(spark, lambda: copy_positions(year_of_positions(spark), path)) == 0
+    months = ParquetPositions(spark, path).read().groupBy("report_month").count()
+    assert_rows(months, [(month, 2500) for month in range(1, 13)])
