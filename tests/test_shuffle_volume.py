@@ -76,3 +76,8 @@ def test_a_large_table_is_copied_into_its_months_without_a_shuffle(spark, tmp_pa
     assert shuffled_bytes(spark, lambda: copy_positions(year_of_positions(spark), path)) == 0
     months = ParquetPositions(spark, path).read().groupBy("report_month").count()
     assert_rows(months, [(month, 2500) for month in range(1, 13)])
+
+
+def test_a_merge_does_not_shuffle_the_reports_that_it_leaves_alone(spark, table, restated, tmp_path):
+    assert shuffled_bytes(spark, lambda: merge_corrections(table, restated, str(tmp_path / "quarantine"))) < 300_000
+    assert_rows(table.read().selectExpr("count(*)", "count_if(price = 99)"), [(30_000, 300)])
