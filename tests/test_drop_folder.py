@@ -45,3 +45,18 @@ def test_overlooked_files_are_found_without_a_call_into_the_jvm_for_each_file(sp
         found = drop_folder.overlooked_files(spark, folder)
     assert {file.name for file in found} == {"_hidden.csv", "empty.csv"}
     assert sum(call.args[0].startswith("c\n") for call in commands.call_args_list) < 100
+
+
+def test_small_files_share_tasks_and_give_the_lines_that_large_ones_do(spark, folder, tmp_path):
+    # Made up, and in part corrupt on purpose: odd line ends, byte order marks and bytes that are not UTF-8.
+    contents = [b"\n", b"a", b"a\n\n", b"\xef\xbb\xbfa\r\n\xef\xbb\xbfb\rc\r\r\n", b"\xe9\n\xe2\x80\xa8x\xe2\x80"]
+    tasks, batches = spark.sparkContext.defaultParallelism, []
+    Path(folder).mkdir()
+    for number, content in enumerate(contents * tasks):
+        Path(folder, f"{number}.csv").write_bytes(content)
+    process_arrivals(spark, folder, str(tmp_path / "checkpoint"), batches.append)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        assert batches[0].lines().selectExpr("spark_partition_id()").distinct().count() <= tasks
+        in_one_piece = rows_of(batches[0].lines().selectExpr("file_key", "make_valid_utf8(line)"))
+    with patch.object(drop_folder, "_SMALL_FILE_BYTES", 0):
+        assert_rows(batches[0].lines().selectExpr("file_key", "make_valid_utf8(line)"), in_one_piece)
