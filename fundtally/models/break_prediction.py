@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fundtally.functions.dates import month_index
 from fundtally.operators.joins import lookup
 from fundtally.operators.reconciliation import is_material
-from fundtally.schemas import HOLDING
+from fundtally.schemas import HOLDING, MONTH
 from fundtally.sources.scratch import materialize
 
 # A record is blended with this many imaginary examples at the overall rate, so short ones count little.
@@ -24,6 +24,8 @@ _PRIOR_EXAMPLES = 10
 # The penalty on the correction is this much, plus one over the number of examples of the rarer label.
 _RIDGE = 0.003
 
+_FEATURES = ("fund_record", "instrument_record", "holding_record", "broke_last", "price_jumped", "price_age")
+
 
 def _earlier(key: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*key).orderBy("month_no").rowsBetween(Window.unboundedPreceding, -1)
@@ -33,6 +35,11 @@ def _log_odds(rate: Column) -> Column:
     return F.log(rate / (1 - rate))
 
 
+def _counted() -> dict[str, Column]:
+    """What one example adds to a record."""
+    return {"breaks": F.col("is_break").cast("int"), "examples": F.lit(1)}
+
+
 def _record(key: Sequence[str], overall_rate: float) -> Column:
     """How far the key's smoothed share of breaks in earlier months lies from the overall one, in log odds."""
     breaks, examples = (F.coalesce(F.sum(name).over(_earlier(key)), F.lit(0)) for name in ("breaks", "examples"))
@@ -40,7 +47,19 @@ def _record(key: Sequence[str], overall_rate: float) -> Column:
     return _log_odds(rate) - _log_odds(F.lit(overall_rate))
 
 
-def _with_features(examples: DataFrame, overall_rate: float) -> DataFrame:
+def _with_monthly(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Add the columns that `table` has for each row's `key` and `month_no`.
+
+    The join is on the key alone, so a holding's months stay side by side, where they compress well.
+    """
+    values = F.struct(*table.drop(key, "month_no").columns)
+    by_month = table.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("month_no", values))).alias("months"))
+    joined = lookup(rows, by_month, [key]).withColumn("monthly", F.expr("months[month_no]"))
+    return joined.select(*rows.columns, "monthly.*")
+
+
+def _with_features(examples: DataFrame, overall_rate: float, scored: Column) -> DataFrame:
+    """The examples' `features` and `fund_log_odds`. Only those to be `scored` keep their fund and instrument."""
     counts = (F.sum("breaks").alias("breaks"), F.count("*").alias("examples"))
     funds = (
         examples.groupBy("fund_name", "month_no")
@@ -59,24 +78,23 @@ def _with_features(examples: DataFrame, overall_rate: float) -> DataFrame:
         )
     )
     holding = ["fund_name", "instrument_id"]
-    own_history = examples.withColumns(
-        {"holding_record": _record(holding, overall_rate), "broke_last": F.last("is_break").over(_earlier(holding))}
+    own_history = (
+        examples.selectExpr(*holding, "month_no", "is_break", "datediff(last_day(ref_date), ref_date) AS days_old")
+        .repartition(*holding)
+        .withColumns(_counted())
+        .withColumn("holding_record", _record(holding, overall_rate))
+        .withColumn("broke_last", F.last("is_break").over(_earlier(holding)))
     )
-    features = (
-        "fund_record",
-        "instrument_record",
-        "holding_record",
-        "broke_last",
-        "price_jumped",
-        "log1p(datediff(last_day(ref_date), ref_date))",
-    )
-    joined = lookup(lookup(own_history, funds, ["fund_name", "month_no"]), instruments, ["instrument_id", "month_no"])
-    return joined.select(
-        *HOLDING,
+    joined = own_history
+    for table, key in ((funds, "fund_name"), (instruments, "instrument_id")):
+        joined = _with_monthly(joined, table, key).withColumn(key, F.when(scored, F.col(key)))
+    joined = joined.withColumn("price_age", F.log1p("days_old")).select(*holding, "month_no", "is_break", *_FEATURES)
+    return materialize(joined, "break-features").select(
+        *holding,
         "month_no",
         "is_break",
         (F.col("fund_record") + _log_odds(F.lit(overall_rate))).alias("fund_log_odds"),
-        F.array(*(F.expr(f"coalesce(double({feature}), 0)") for feature in features)).alias("features"),
+        F.array(*(F.expr(f"coalesce(double({feature}), 0)") for feature in _FEATURES)).alias("features"),
     )
 
 
@@ -98,17 +116,17 @@ def predict_breaks(details: DataFrame) -> DataFrame:
         .groupBy(*HOLDING, "ref_date", "ref_price")
         .agg(F.max(is_material()).alias("is_break")),
         "break-examples",
-    ).withColumns({"month_no": month_index(), "breaks": F.col("is_break").cast("int"), "examples": F.lit(1)})
+    ).withColumns({"month_no": month_index(), **_counted()})
 
-    per_month = examples.groupBy("month_no").agg(F.sum("breaks").alias("breaks"), F.count("*").alias("n"))
+    per_month = examples.groupBy("month_no", *MONTH).agg(F.sum("breaks").alias("breaks"), F.count("*").alias("n"))
     months = sorted(per_month.collect())
-    in_latest_month = F.col("month_no") == (months.pop().month_no if months else 0)
+    latest = months.pop() if months else dict.fromkeys(per_month.columns, 0)
+    in_latest_month = F.col("month_no") == latest["month_no"]
     breaks, total = sum(month.breaks for month in months), sum(month.n for month in months)
 
-    featured = materialize(_with_features(examples, (breaks + 0.5) / (total + 1)), "break-features")
+    featured = _with_features(examples, (breaks + 0.5) / (total + 1), scored=in_latest_month)
     log_odds = F.col("fund_log_odds")
     if rarer_examples := min(breaks, total - breaks):
         log_odds += _fit_correction(featured.where(~in_latest_month), rarer_examples)
-    return featured.where(in_latest_month).select(
-        *HOLDING, "is_break", (1 / (1 + F.exp(-log_odds))).alias("break_probability")
-    )
+    scored = featured.where(in_latest_month).withColumns({name: F.lit(latest[name]) for name in MONTH})
+    return scored.select(*HOLDING, "is_break", (1 / (1 + F.exp(-log_odds))).alias("break_probability"))

@@ -81,3 +81,14 @@ def test_a_large_table_is_copied_into_its_months_without_a_shuffle(spark, tmp_pa
 def test_a_merge_does_not_shuffle_the_reports_that_it_leaves_alone(spark, table, restated, tmp_path):
     assert shuffled_bytes(spark, lambda: merge_corrections(table, restated, str(tmp_path / "quarantine"))) < 300_000
     assert_rows(table.read().selectExpr("count(*)", "count_if(price = 99)"), [(30_000, 300)])
+
+
+def test_break_examples_are_shuffled_as_narrow_rows(spark):
+    details = year_of_positions(spark).selectExpr(
+        "*",
+        "symbol AS instrument_id",
+        "make_date(report_year, report_month, 28) AS ref_date",
+        "10D AS ref_price",
+        "price - 10 AS price_break",
+    )
+    assert shuffled_bytes(spark, lambda: predict_breaks(details).collect()) < 30_000 * 80
