@@ -12,31 +12,39 @@ from pyspark.sql import functions as F
 from fundtally.operators.joins import lookup, salted_lookup
 from fundtally.operators.positions import with_instrument_id
 from fundtally.operators.prices import by_report_month
-from fundtally.schemas import FUND_MONTH, HOLDING, INSTRUMENT_MONTH
-from fundtally.sources.scratch import materialize
+from fundtally.schemas import HOLDING, INSTRUMENT_MONTH
+from fundtally.sources.scratch import materialize, materialize_and_measure
 
 _QUARTILE_ACCURACY = 1000
 
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_SPAN = 1.349
 
+# These keep a steady history from making every step an outlier.
+_LEAST_SPREADS = {"log_quantity": 0.4, "log_size": 0.5, "log_profit": 0.05, "log_price": 0.02}
 
-def _usual(measure: str) -> Column:
-    """Aggregate: the `quartiles` of a measure and the `number` of its values."""
+# The usual values of up to this many funds are broadcast.
+_BROADCAST_FUNDS = 500_000
+
+_MONTH_KEY = "shiftleft(bigint(report_year), 32) + report_month"
+
+
+def _usual(measure: str) -> list[Column]:
+    """Aggregates: the `middle` and `spread` of a measure and the `number` of its values."""
     quartiles = F.percentile_approx(measure, [0.25, 0.5, 0.75], _QUARTILE_ACCURACY)
-    return F.struct(quartiles.alias("quartiles"), F.count(measure).alias("number")).alias(f"usual_{measure}")
+    spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_SPAN, F.lit(_LEAST_SPREADS[measure]))
+    values = {"middle": quartiles[1], "spread": spread, "number": F.count(measure)}
+    return [value.alias(f"{measure}_{name}") for name, value in values.items()]
 
 
 def _doubt(measure: str) -> str:
     """SQL for how little the usual values of a measure say: 1 for a single one, and soon next to 0."""
-    return f"pow(greatest(usual_{measure}.number, 1), -2)"
+    return f"pow(greatest({measure}_number, 1), -2)"
 
 
-def _deviation(measure: str, least_spread: float) -> str:
-    """SQL for a damped robust z-score. `least_spread` keeps a steady history from making every step an outlier."""
-    low, middle, high = (f"usual_{measure}.quartiles[{place}]" for place in range(3))
-    spread = f"greatest(({high} - {low}) / {_QUARTILE_SPAN}, {least_spread})"
-    return f"({measure} - {middle}) / {spread} * (1 - {_doubt(measure)})"
+def _deviation(measure: str) -> str:
+    """SQL for a damped robust z-score."""
+    return f"({measure} - {measure}_middle) / {measure}_spread * (1 - {_doubt(measure)})"
 
 
 def _above(deviation: str) -> str:
@@ -52,26 +60,52 @@ _MEASURES = {
 }
 
 SIGNALS = {
-    "quantity_vs_history": f"abs({_deviation('log_quantity', 0.4)})",
-    "size_vs_fund": _above(_deviation("log_size", 0.5)),
-    "profit_vs_fund": _above(_deviation("log_profit", 0.05)),
-    "price_vs_peers": f"abs({_deviation('log_price', 0.02)})",
+    "quantity_vs_history": f"abs({_deviation('log_quantity')})",
+    "size_vs_fund": _above(_deviation("log_size")),
+    "profit_vs_fund": _above(_deviation("log_profit")),
+    "price_vs_peers": f"abs({_deviation('log_price')})",
     "price_vs_reference": f"abs(log_price - asinh(1000 * eom_price)) / 0.05 * {_doubt('log_price')}",
     "value_vs_price": "abs(asinh(market_value) - asinh(price * quantity)) / 0.01",
 }
 
 
 def _usual_values(holdings: DataFrame, month_prices: DataFrame) -> DataFrame:
-    """Each holding with what is usual for it, for its instrument and for its fund, and with its reference price."""
-    known = holdings.where("instrument_id IS NOT NULL")
-    history = known.groupBy("fund_name", "instrument_id").agg(_usual("log_quantity"))
+    """One row per fund and instrument: its usual quantity, and by month held the usual and the reference `prices`."""
     references = by_report_month(month_prices).where("eom_price > 0").select(*INSTRUMENT_MONTH, "eom_price")
-    peers = known.groupBy(*INSTRUMENT_MONTH).agg(_usual("log_price")).join(references, list(INSTRUMENT_MONTH), "left")
-    funds = holdings.groupBy("fund_name").agg(_usual("log_size"), _usual("log_profit"))
-    usual = holdings.select(*HOLDING)
-    for table, key in ((history, ["fund_name", "instrument_id"]), (peers, INSTRUMENT_MONTH), (funds, ["fund_name"])):
-        usual = lookup(usual, table, key, "left")
-    return usual
+    peers = (
+        holdings.dropna(subset=INSTRUMENT_MONTH)
+        .groupBy(*INSTRUMENT_MONTH)
+        .agg(*_usual("log_price"))
+        .join(references, list(INSTRUMENT_MONTH), "left")
+    )
+    monthly = F.struct(F.expr(_MONTH_KEY), F.struct(*peers.drop(*INSTRUMENT_MONTH).columns))
+    prices = peers.groupBy("instrument_id").agg(F.map_from_entries(F.collect_list(monthly)).alias("prices"))
+    # A history has one row a month, which takes less room in a shuffle than a partial summary does.
+    histories = (
+        holdings.selectExpr(*HOLDING, "if(instrument_id IS NULL, NULL, log_quantity) AS log_quantity")
+        .repartition("fund_name", "instrument_id")
+        .groupBy("fund_name", "instrument_id")
+        .agg(*_usual("log_quantity"), F.expr(f"collect_list({_MONTH_KEY}) AS months"))
+    )
+    when_held = F.expr("map_filter(prices, (month, usual) -> array_contains(months, month))")
+    return lookup(histories, prices, ["instrument_id"], "left").withColumn("prices", when_held).drop("months")
+
+
+def _with_usual_values(positions: DataFrame, holdings: DataFrame, month_prices: DataFrame) -> DataFrame:
+    """Give each position the `_usual_values` of its holding, and those of its fund."""
+    funds = holdings.groupBy("fund_name").agg(*_usual("log_size"), *_usual("log_profit"))
+    funds, found = materialize_and_measure(funds, "usual-by-fund", number="count(*)")
+    # Inside a struct a null id matches a null id, so such positions are still compared with their fund.
+    held, key, month = F.struct("instrument_id"), ["fund_name", "held"], F.expr(_MONTH_KEY)
+    usual = _usual_values(holdings, month_prices).withColumn("held", held).drop("instrument_id")
+    positions = positions.withColumn("held", F.when(month.isNotNull(), held))
+    if found.number > _BROADCAST_FUNDS:
+        compared = salted_lookup(positions, lookup(usual, funds, ["fund_name"], "left"), key, "left")
+    else:
+        own_fund = F.expr("fund_name = fund AND held IS NOT NULL")
+        funds = F.broadcast(funds.withColumnRenamed("fund_name", "fund"))
+        compared = salted_lookup(positions, usual, key, "left").join(funds, own_fund, "left")
+    return compared.withColumn("prices", F.col("prices")[month]).select("*", "prices.*")
 
 
 def score_positions(positions: DataFrame, month_prices: DataFrame) -> DataFrame:
@@ -81,16 +115,15 @@ def score_positions(positions: DataFrame, month_prices: DataFrame) -> DataFrame:
     fund's other holdings, and the market value with price times quantity. The price is compared with
     the other funds' prices and with the reference price, which counts the less the more funds there are.
 
-    All comparing is done on holdings, so the positions are aggregated once and joined once.
+    What is usual is worked out on holdings, so the positions are aggregated once and joined once.
     """
-    measured = with_instrument_id(positions).withColumns({name: F.expr(sql) for name, sql in _MEASURES.items()})
-    holdings = materialize(measured.groupBy(*HOLDING).agg(*(F.max(name).alias(name) for name in _MEASURES)), "holdings")
-    # Inside a struct a null id matches a null id, so such positions are still compared with their fund.
-    held = F.struct("instrument_id").alias("held")
-    usual = _usual_values(holdings, month_prices).select("*", held).drop("instrument_id")
+    positions, measures = with_instrument_id(positions), {name: F.expr(sql) for name, sql in _MEASURES.items()}
+    largest = (F.max(measure).alias(name) for name, measure in measures.items())
+    holdings = materialize(positions.groupBy(*HOLDING).agg(*largest), "holdings")
     strongest = " ".join(f"WHEN {name} THEN '{name}'" for name in SIGNALS)
     return (
-        salted_lookup(measured.select("*", held), usual, [*FUND_MONTH, "held"], "left")
+        _with_usual_values(positions, holdings, month_prices)
+        .withColumns(measures)
         .selectExpr(
             *HOLDING, "price", "quantity", "market_value", *(f"{sql} AS {name}" for name, sql in SIGNALS.items())
         )

@@ -83,6 +83,18 @@ def test_a_merge_does_not_shuffle_the_reports_that_it_leaves_alone(spark, table,
     assert_rows(table.read().selectExpr("count(*)", "count_if(price = 99)"), [(30_000, 300)])
 
 
+def test_usual_values_are_not_shuffled_again_for_every_month_of_a_holding(spark):
+    positions, prices = year_of_positions(spark), month_prices(builders.quotes_frame(spark))
+    assert shuffled_bytes(spark, lambda: anomalies.score_positions(positions, prices).toArrow()) < 30_000 * 200
+
+
+def test_anomaly_scores_are_the_same_with_too_many_funds_to_broadcast(spark):
+    positions, prices = year_of_positions(spark, funds=1), month_prices(builders.quotes_frame(spark))
+    expected = rows_of(anomalies.score_positions(positions, prices))
+    with patch.object(anomalies, "_BROADCAST_FUNDS", 0):
+        assert_rows(anomalies.score_positions(positions, prices), expected)
+
+
 def test_break_examples_are_shuffled_as_narrow_rows(spark):
     details = year_of_positions(spark).selectExpr(
         "*",
